@@ -1,0 +1,109 @@
+"""Following the answers of analysts and field staff as they come in."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyroll.operators import corrections as passes
+from tallyroll.operators.as_of import with_next_event
+from tallyroll.operators.joins import join_skewed
+from tallyroll.operators.records import identified, normalize, stack, unidentified
+from tallyroll.session import run_together
+from tallyroll.sources.dataset import load_records
+from tallyroll.storage.outputs import Outputs
+from tallyroll.storage.scratch import materialize
+from tallyroll.storage.tables import changes_between
+from tallyroll.streaming.runner import Pace, read_stream, run_batches
+
+# A correction answers an entry only if it is submitted within this time of the entry's arrival.
+ANSWER_WITHIN = "INTERVAL 720 HOURS"
+
+_PERSON = ("name", "source")
+_ANSWER_SCHEMA = "name string, source string, submitted_at timestamp_ntz, id string"
+_REQUEST_SCHEMA = (
+    "row_ord bigint, name string, source string, received_at timestamp_ntz, "
+    "answer struct<submitted_at: timestamp_ntz, id: string>"
+)
+
+
+def stream_apply_decisions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep the table of corrected entries current while decisions come in.
+
+    After each batch the rules are settled anew, and only the entries of IDs whose outcome changed are
+    written. A decision that contradicts an earlier one thus takes the earlier change back.
+    """
+    outputs = Outputs(spark, out_dir)
+    entries = load_records(spark, data_dir).select("row_ord", F.col("id").alias("old_id"))
+    asked = outputs.table("replacements")
+    moves = outputs.table("id_moves", ["old_id"], "old_id string, id string")
+    corrected = outputs.table("corrected_entries", ["row_ord"])
+
+    def store(batch: DataFrame, number: int) -> None:
+        asked.append(batch.distinct(), number)
+        current = (
+            passes.id_moves(passes.settle(asked.read(), ["pass_no", "old_id"]))
+            .select("old_id", F.col("decided_id").alias("id"))
+            .where(~F.col("id").eqNullSafe(F.col("old_id")))
+        )
+        changed = materialize(changes_between(moves.read(before=number), current, moves.keys))
+        affected = join_skewed(entries, changed, moves.keys, "inner", spread_by="row_ord")
+        run_together(lambda: corrected.merge(affected, number), lambda: moves.merge(changed, number))
+
+    decisions = passes.replacements(read_stream(spark, data_dir, "alert_decisions", pace))
+    run_batches(decisions.select("pass_no", "old_id", "new_id"), store, outputs, "decisions", pace)
+    return corrected.read()
+
+
+def stream_correction_turnaround(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
+    """Match each unidentified entry with the first valid ID that field staff send for it in time.
+
+    Either may arrive first. Spark's stream-stream join would pair every entry of a filler name with
+    every correction of it, so both sides are stored and an as-of join finds the one answer.
+    """
+    outputs = Outputs(spark, out_dir)
+    requests = outputs.table("id_requests", ["row_ord"], _REQUEST_SCHEMA)
+    answers = outputs.table("id_answers", schema=_ANSWER_SCHEMA)
+
+    def store(batch: DataFrame, number: int) -> None:
+        batch = materialize(batch)
+        is_request = F.col("row_ord").isNotNull()
+        arrived = answers.append(batch.where(~is_request).select(*_PERSON, "submitted_at", "id"), number)
+        raised = batch.where(is_request).select("row_ord", *_PERSON, "received_at")
+        due = stack([_reopened(requests.read(before=number), arrived), raised.withColumn("is_new", F.lit(True))])
+        named = batch.select(*_PERSON).distinct()
+        relevant = join_skewed(answers.read(), named, _PERSON, "left_semi", spread_by="submitted_at")
+        requests.merge(_answered(due, relevant), number)
+
+    entries = unidentified(normalize(read_stream(spark, data_dir, "roster_rows", pace)))
+    found = identified(passes.trim_cells(read_stream(spark, data_dir, "id_corrections", pace)))
+    both = stack([entries.select("row_ord", *_PERSON, "received_at"), found])
+    run_batches(both, store, outputs, "turnaround", pace)
+    # Subtracting gives an interval, which casts to its whole seconds in any session time zone.
+    wait = (F.col("answer.submitted_at") - F.col("received_at")).cast("long")
+    return requests.read().select("row_ord", F.col("answer.id").alias("new_id"), wait.alias("wait_seconds"))
+
+
+def _reopened(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """The stored requests to which one of the new answers could be the first."""
+    spans = answers.groupBy(*_PERSON).agg(
+        F.min("submitted_at").alias("earliest"), F.max("submitted_at").alias("latest")
+    )
+    open_until = F.coalesce("answer.submitted_at", F.col("received_at") + F.expr(ANSWER_WITHIN))
+    return (
+        join_skewed(requests, spans, _PERSON, "inner", spread_by="row_ord")
+        .where((F.col("received_at") <= F.col("latest")) & (F.col("earliest") <= open_until))
+        .select(*requests.columns, F.lit(False).alias("is_new"))
+    )
+
+
+def _answered(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """The requests that are new or have a new first answer."""
+    matched = with_next_event(requests, answers, _PERSON, "received_at", "submitted_at", "row_ord")
+    in_time = F.col("event.submitted_at") <= F.col("received_at") + F.expr(ANSWER_WITHIN)
+    answer = F.when(in_time, F.col("event"))
+    return matched.where(F.col("is_new") | ~answer.eqNullSafe(F.col("answer"))).select(
+        "row_ord", *_PERSON, "received_at", answer.alias("answer")
+    )
