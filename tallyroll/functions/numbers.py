@@ -26,7 +26,7 @@ def as_text(value: Column, data_type: DataType) -> Column:
             .when(F.abs(value) < float("inf"), _shortest_plain(value, data_type))
         )
     if isinstance(data_type, DecimalType) and data_type.scale > 0:
-        return F.regexp_replace(F.format_string(f"%.{data_type.scale}f", value), r"\.?0*\z", "")
+        return F.call_function("format_number", value, F.lit("0." + "#" * data_type.scale))
     return value.cast("string")
 
 

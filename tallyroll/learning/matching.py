@@ -96,6 +96,6 @@ def resolve_with_model(
     }
     blocks = [block_key(*columns) for columns in _BLOCKS]
     candidates = links_to_first(nodes.withColumns(parts), blocks).distinct().toDF("node_1", "node_2")
-    scored = score(compare(with_both_sides(materialize(candidates), nodes, "node")), model, TRAITS)
+    scored = score(compare(with_both_sides(materialize(candidates), nodes, "node")), model)
     links = scored.where(F.col("score") >= threshold).select("node_1", "node_2")
     return assign_people(entries, nodes, list(TRAITS), links)

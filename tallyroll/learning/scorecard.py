@@ -79,17 +79,18 @@ def fit_without_labels(compared: DataFrame, comparisons: Sequence[str]) -> DataF
     return _as_model(compared.sparkSession, design, {ALL_FOLDS: weights})
 
 
-def score(compared: DataFrame, model: DataFrame, comparisons: Sequence[str]) -> DataFrame:
-    """Add ``score``, a probability, from the weights of each pair's ``fold`` or else of all folds."""
-    if "fold" not in compared.columns:
-        compared = compared.withColumn("fold", F.lit(ALL_FOLDS))
-    entry = F.struct(F.concat_ws("=", "comparison", "level"), "weight")
-    cards = model.groupBy("fold").agg(F.map_from_entries(F.collect_list(entry)).alias("_card"))
-    terms = [F.lit(f"{_PRIOR}="), *(F.concat(F.lit(f"{each}="), each) for each in comparisons)]
-    log_odds = sum(F.zeroifnull(F.try_element_at("_card", term)) for term in terms)
-    # There is one card per fold.
-    scored = compared.join(F.broadcast(cards), "fold")
-    return scored.withColumn("score", 1 / (1 + F.exp(-log_odds))).drop("_card")
+def score(compared: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``score``, a probability, from the weights of each pair's ``fold`` or else of all folds.
+
+    A level that the model has never seen counts for nothing.
+    """
+    by_fold = model.toArrow().to_pandas().pivot(index=["comparison", "level"], columns="fold")
+    fold = F.col("fold") if "fold" in compared.columns else F.lit(ALL_FOLDS)
+    terms = []
+    for (comparison, level), weights in by_fold.iterrows():
+        applies = F.lit(True) if comparison == _PRIOR else F.col(comparison) == level
+        terms.append(F.when(applies, F.lit(weights.to_numpy())[fold - ALL_FOLDS]).otherwise(0.0))
+    return compared.withColumn("score", 1 / (1 + F.exp(-sum(terms))))
 
 
 def _patterns(compared: DataFrame, columns: Sequence[str]) -> pd.DataFrame:

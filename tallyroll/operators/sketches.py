@@ -63,8 +63,10 @@ def heavy_ids(records: DataFrame, one_in: int = 5000) -> DataFrame:
         F.count("*").alias("entries"),
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    # Spark cannot combine no sketches at all, and with a grouping key it is never asked to.
     return (
-        lanes.agg(
+        lanes.groupBy(F.lit("all"))
+        .agg(
             F.call_function("approx_top_k_estimate", merged, F.lit(2 * one_in)).alias("top"),
             F.sum("entries").alias("total"),
         )

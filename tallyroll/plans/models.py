@@ -24,7 +24,7 @@ def learn_alert_decisions(spark: SparkSession, data_dir: str, out_dir: str | Non
     labelled = matching.label_alerts(alerts, load_decisions(spark, data_dir))
     compared = materialize(labelled.select("id_1", "id_2", "label", fold, *comparisons))
     model = _train(compared, comparisons, Outputs(spark, out_dir), "alert")
-    return scorecard.score(compared, model, comparisons).select("id_1", "id_2", "label", "score")
+    return scorecard.score(compared, model).select("id_1", "id_2", "label", "score")
 
 
 def learn_record_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,7 +34,7 @@ def learn_record_match(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     compared = _verified_pairs(spark, data_dir)
     model = _train(compared, TRAITS, Outputs(spark, out_dir), "match")
-    return scorecard.score(compared, model, TRAITS).select(
+    return scorecard.score(compared, model).select(
         "pair_id",
         F.col("label").alias("same_person"),
         "score",
@@ -51,7 +51,7 @@ def learn_match_without_labels(
     compared = materialize(compared.select("pair_id", *TRAITS))
     weights = scorecard.fit_without_labels(compared, TRAITS)
     model = Outputs(spark, out_dir).table("match_weights").replace(weights)
-    return scorecard.score(compared, model, TRAITS).select("pair_id", "score")
+    return scorecard.score(compared, model).select("pair_id", "score")
 
 
 def learned_person_resolution(

@@ -45,7 +45,7 @@ def participant_table_merge(spark: SparkSession, data_dir: str, out_dir: str | N
 
     Only the IDs that an edit takes an entry from or gives one to are counted again.
     """
-    table = Outputs(spark, out_dir).table("participants", keys=["id"])
+    table = Outputs(spark, out_dir).table("merged_participants", keys=["id"])
     records = load_spread_records(spark, data_dir).select(*RECORD_COLUMNS)
 
     def store_unedited() -> None:

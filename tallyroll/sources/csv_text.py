@@ -30,7 +30,10 @@ def decode(files: DataFrame) -> DataFrame:
         .select(*described, "headings", F.posexplode_outer("records").alias("row_no", "record"))
     )
     return use_all_cores(rows, *described, "row_no").select(
-        *described, F.col("row_no").cast("long"), "headings", _fields(F.col("record")).alias("cells")
+        *described,
+        F.zeroifnull("row_no").cast("long").alias("row_no"),
+        "headings",
+        _fields(F.col("record")).alias("cells"),
     )
 
 

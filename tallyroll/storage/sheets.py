@@ -18,6 +18,14 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_WRITING = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    # On a local disk Hadoop would keep a checksum beside each file, and refuse it once it is edited.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 
 class IfExists(Enum):
     """What to do when a sheet has been handed out before."""
@@ -34,8 +42,7 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
         for field in rows.schema
         if isinstance(field.dataType, (ArrayType, MapType, StructType))
     }
-    writer = rows.withColumns(nested).write.format("csv").options(**_DIALECT)
-    return writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    return rows.withColumns(nested).write.format("csv").options(**_DIALECT, **_WRITING)
 
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:
