@@ -1,4 +1,4 @@
-"""Run any job from the command line: ``python -m tallyroll JOB DATA_DIR [OUT_DIR] [options]``."""
+"""Run any job from the command line: ``python -m tallyroll JOB ...``."""
 
 import argparse
 import inspect
@@ -13,6 +13,7 @@ from tallyroll.plans import (
     audit,
     cycle,
     estimates,
+    files,
     ingest,
     linkage,
     models,
@@ -26,11 +27,38 @@ from tallyroll.storage.sheets import IfExists
 from tallyroll.streaming import alerts, answers, counts, intake
 from tallyroll.streaming.runner import Pace
 
+Job = Callable[..., DataFrame]
+
 _BATCH = (cycle, ingest, audit, review, upkeep, reports, linkage, estimates, models)
 _STREAMING = (intake, counts, alerts, answers)
 
+# How each keyword parameter of a job appears on the command line.
+_OPTIONS = {
+    "strict": ("--strict", "stop on a missing file or a conflict", {"action": "store_true"}),
+    "corrected": ("--corrected", "apply the returned sheets first", {"action": "store_true"}),
+    "if_exists": (
+        "--overwrite",
+        "hand out new review queues although there are some already",
+        {"action": "store_const", "const": IfExists.REPLACE},
+    ),
+    "only_invalid": (
+        "--replace-valid-ids",
+        "let field staff's IDs replace a namesake's valid ID too",
+        {"action": "store_false"},
+    ),
+    "decisions": ("--decisions", "where the filled-in alert queue is", {"metavar": "PATH"}),
+    "corrections": ("--corrections", "where the completed invalid IDs are", {"metavar": "PATH"}),
+    "per_program": ("--per-program", "how many alerts to list per program", {"type": int}),
+    "seed": ("--seed", "choose another sample", {"type": int}),
+    "pace": (
+        "--every",
+        "keep running, and look for new files this often, as in '1 minute'",
+        {"metavar": "INTERVAL", "type": lambda interval: Pace(every=interval)},
+    ),
+}
+
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def data_folder_jobs() -> dict[str, Job]:
     """Every public function that needs only a session and a data folder, by name."""
     return {
         name: function
@@ -45,65 +73,51 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
-    name, as_csv = options.pop("job"), options.pop("csv")
-    job = jobs()[name]
+    job, out_dir = options["job"], options["out_dir"]
     parameters = inspect.signature(job).parameters
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session()
     try:
         result = job(spark, **{key: value for key, value in options.items() if key in parameters})
-        if options["out_dir"]:
-            outputs = Outputs(spark, options["out_dir"])
-            result = outputs.table(f"results/{name}").replace(result)
-            if as_csv:
-                outputs.sheet(f"results/{name}_csv").write(result, IfExists.REPLACE)
+        if out_dir:
+            results = Outputs(spark, f"{out_dir}/results")
+            result = results.table(job.__name__).replace(result)
+            if options["csv"]:
+                results.sheet(f"{job.__name__}_csv").write(result, IfExists.REPLACE)
         result.show(truncate=40)
     except RosterError as error:
-        print(f"{name} stopped: {error}", file=sys.stderr)
+        print(f"{job.__name__} stopped: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def _required_parameters(function: Callable) -> list[str]:
-    parameters = inspect.signature(function).parameters.values()
+def _required_parameters(job: Job) -> list[str]:
+    parameters = inspect.signature(job).parameters.values()
     return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyroll", description="Count unique participants.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for job in (files.start_review, files.finish_review, *data_folder_jobs().values()):
         purpose = inspect.getdoc(job)
         summary = purpose.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=purpose)
-        _add_options(command, inspect.signature(job).parameters)
+        _add_arguments(commands.add_parser(job.__name__, help=summary, description=purpose), job)
     return parser
 
 
-def _add_options(command: argparse.ArgumentParser, parameters) -> None:
-    command.add_argument("data_dir", help="the folder that holds the input tables")
-    command.add_argument("out_dir", nargs="?", help="where to store the outputs and the result")
+def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
+    command.set_defaults(job=job)
+    required = _required_parameters(job)
+    if "data_dir" in required:
+        command.add_argument("data_dir", help="the folder that holds the input tables")
+    optional = None if "out_dir" in required else "?"
+    command.add_argument("out_dir", nargs=optional, help="where to store outputs and the result")
+    if "rosters" in required:
+        command.add_argument("rosters", nargs="+", help="one workbook or folder per program")
     command.add_argument("--csv", action="store_true", help="store the result as CSV as well")
-    if "strict" in parameters:
-        command.add_argument("--strict", action="store_true", help="stop instead of reporting")
-    if "if_exists" in parameters:
-        command.add_argument(
-            "--overwrite",
-            dest="if_exists",
-            action="store_const",
-            const=IfExists.REPLACE,
-            default=IfExists.REFUSE,
-            help="hand out new review queues although there are some already",
-        )
-    if "seed" in parameters:
-        command.add_argument("--seed", type=int, default=0, help="choose another sample")
-    if "pace" in parameters:
-        command.add_argument(
-            "--every",
-            dest="pace",
-            metavar="INTERVAL",
-            type=lambda interval: Pace(every=interval),
-            default=Pace(),
-            help="keep running, and look for new files this often, as in '1 minute'",
-        )
+    for name, parameter in inspect.signature(job).parameters.items():
+        if parameter.kind is parameter.KEYWORD_ONLY:
+            flag, purpose, settings = _OPTIONS[name]
+            command.add_argument(flag, dest=name, default=parameter.default, help=purpose, **settings)

@@ -1,12 +1,20 @@
 """Roster order, and lists that follow it."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# More than the span of a bigint, so that all rows of a program come before those of the next.
+_PLACES_PER_PROGRAM = Decimal(2 * 10**19)
+
 
 def roster_order() -> Column:
-    """An entry's place when the rosters are stacked: by program, then by row."""
-    return F.struct("source_ord", "row_ord")
+    """An entry's place when the rosters are stacked: by program, then by row.
+
+    It is one number and not a struct, so that Spark finds a group's first entry without sorting.
+    """
+    return F.col("source_ord") * F.lit(_PLACES_PER_PROGRAM) + F.col("row_ord")
 
 
 def join_in_order(value: Column, order: Column, separator: str) -> Column:

@@ -24,7 +24,11 @@ WHITE_SPACE = "".join(chr(code) for low, high in _WHITE_SPACE_RANGES for code in
 
 def trim(text: Column | str) -> Column:
     """Strip white space from both ends. Spark's own ``trim`` leaves tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = F.col(text) if isinstance(text, str) else text
+    # Most texts start and end in visible ASCII, which is far quicker to see than to trim.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def upper(text: Column | str) -> Column:

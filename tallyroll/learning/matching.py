@@ -10,13 +10,7 @@ from tallyroll.operators.alerts import typo_pairs
 from tallyroll.operators.corrections import trim_cells
 from tallyroll.operators.joins import join_skewed
 from tallyroll.operators.participants import id_counts
-from tallyroll.operators.people import (
-    assign_people,
-    best_records,
-    block_key,
-    distinct_profiles,
-    links_to_first,
-)
+from tallyroll.operators.people import assign_people, best_records, distinct_profiles, links_to_first
 from tallyroll.operators.typos import unordered_pair
 from tallyroll.storage.scratch import materialize
 from tallyroll.vocabulary import DIFFERENT_PEOPLE, KEEP_FIRST, KEEP_SECOND
@@ -94,8 +88,7 @@ def resolve_with_model(
         "last_name": F.element_at(name_words, -1),
         "sorted_name": F.array_join(F.sort_array(name_words), " "),
     }
-    blocks = [block_key(*columns) for columns in _BLOCKS]
-    candidates = links_to_first(nodes.withColumns(parts), blocks).distinct().toDF("node_1", "node_2")
+    candidates = links_to_first(nodes.withColumns(parts), _BLOCKS).distinct().toDF("node_1", "node_2")
     scored = score(compare(with_both_sides(materialize(candidates), nodes, "node")), model)
     links = scored.where(F.col("score") >= threshold).select("node_1", "node_2")
     return assign_people(entries, nodes, list(TRAITS), links)

@@ -17,7 +17,6 @@ from tallyroll.vocabulary import NAME_SEPARATOR, SHARED_ID_ALERT, TYPO_ALERT, UN
 
 MAX_TYPO_EDITS = 2
 
-ALERT_COLUMNS = ("id_1", "id_2", "names", "distance", "alert_type")
 ANSWER_COLUMNS = ("decision", "correct_id", "comments")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.operators.joins import join_skewed
-from tallyroll.storage.scratch import materialize
+from tallyroll.storage.scratch import materialize, materialize_counting
 
 # Once contraction has left no more edges than this, one task finishes them in a fraction of a
 # second, where each further step would take several Spark jobs.
@@ -26,13 +26,12 @@ def connected_components(edges: DataFrame, small_remainder: int = SMALL_REMAINDE
 
     Edges have no direction. A node whose only edges lead to itself gets no row.
     """
-    edges = materialize(_simplify(edges.toDF("a", "b")))
+    edges = materialize(edges.toDF("a", "b").where(F.col("a") != F.col("b")))
     levels = []
     for step in count():
         groups = materialize(_join_smallest_neighbour(edges, step))
         levels.append(groups)
-        edges = materialize(_contract(edges, groups))
-        remaining = edges.count()
+        edges, remaining = materialize_counting(_contract(edges, groups))
         if remaining <= small_remainder:
             break
     labels = materialize(_finish(edges)) if remaining else levels.pop()
@@ -41,13 +40,6 @@ def connected_components(edges: DataFrame, small_remainder: int = SMALL_REMAINDE
     return labels
 
 
-def _simplify(edges: DataFrame) -> DataFrame:
-    ordered = edges.where(F.col("a") != F.col("b")).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    )
-    return ordered.distinct()
-
-
 def _join_smallest_neighbour(edges: DataFrame, step: int) -> DataFrame:
     ranked = [
         F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("node"))
@@ -58,8 +50,14 @@ def _join_smallest_neighbour(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    """The distinct edges between different groups."""
     first_moved = _relabel(edges.withColumn("origin", F.col("a")), "a", groups, spread_by="b")
-    return _simplify(_relabel(first_moved, "b", groups, spread_by="origin", sample_from=edges))
+    return (
+        _relabel(first_moved, "b", groups, spread_by="origin", sample_from=edges)
+        .where(F.col("a") != F.col("b"))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, **spreading) -> DataFrame:

@@ -126,9 +126,11 @@ def backfill(
     return matched.withColumn("id", F.coalesce(new_id, "id")).drop("_found")
 
 
-def trace(records: DataFrame, by_id: DataFrame, by_name: DataFrame) -> DataFrame:
+def trace(
+    records: DataFrame, by_id: DataFrame, by_name: DataFrame, only_invalid: bool = False
+) -> DataFrame:
     """Run all three passes with the given decision and correction rules, keeping ``ID_BY_PASS``."""
-    return backfill(trace_decisions(records, by_id), by_name, sample_from=records)
+    return backfill(trace_decisions(records, by_id), by_name, only_invalid, sample_from=records)
 
 
 def without_trace(traced: DataFrame) -> DataFrame:

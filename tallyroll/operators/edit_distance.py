@@ -1,50 +1,60 @@
 """An exact join on Levenshtein distance, run as an equi-join on signatures.
 
-Two keys within ``k`` edits are sure to share a signature, and only keys that share one are compared.
-
-* A short key's signatures are the texts left after deleting up to ``k`` characters (Bocek, Hunt and
-  Stiller, "Fast Similarity Search in Large Dictionaries", 2007). Nearly the whole key goes into
-  each, so common prefixes and dense ID ranges make no large groups of false candidates.
-* A long key has too many of those. It is cut into ``k + 1`` pieces instead, one of which no edit
-  touches (Li, Deng, Wang and Feng, "Pass-Join", 2011). Each piece names a block.
-* A block can be crowded, as when many keys start with the same boilerplate. Its keys then lose the
-  prefix and suffix that all of them share, and are split further by deletions from what remains.
+Two keys within ``k`` edits are sure to share a signature, and only keys that share one are
+compared. There are two kinds of signature, and the measured sizes of the blocks choose between them:
+
+* *Pieces.* Of ``k + 1`` pieces of a key, one is touched by no edit (Li, Deng, Wang and Feng,
+  "Pass-Join", 2011). Each piece names a block. A key has few of these however long it is, but many
+  keys may share one.
+* *Deletions.* Both keys turn into the same text when up to ``k`` characters are deleted (Bocek, Hunt
+  and Stiller, "Fast Similarity Search in Large Dictionaries", 2007). A key has dozens of these, but
+  nearly all of it goes into each, so hardly any keys share one without being near.
+
+Pieces are used while the blocks stay small. Once they fill up, as with millions of IDs, short keys
+change over to deletions. A block that is still crowded, as when long keys share boilerplate, is
+split by deletions from what is left of its keys without their common start and end.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import comb, factorial
+from math import factorial, inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.functions.text import common_prefix_length, within_edits
 from tallyroll.operators.joins import join_skewed
-from tallyroll.operators.sizing import broadcast_limit, shuffle_partitions, spread
+from tallyroll.operators.sizing import broadcast_limit, spread
 from tallyroll.storage.scratch import materialize
 
-# A block is crowded when comparing its keys directly takes more comparisons per key than this.
-CROWDED_BLOCK = 200
+# A block is crowded when each of its keys would be compared with more characters than this.
+CROWDED_BLOCK = 30_000
 
-# The most signature bytes put in one hash table, whether broadcast or built from a partition.
-_HASH_TABLE_BYTES = 48 * 2**20
+# A right key uses deletions if its pieces would be narrower than this. The second width takes over
+# once the given share of all signatures lies in crowded blocks.
+_NARROWEST_PIECES = (2, 6)
+_FILLED_UP_SHARE = 0.1
 
-# Each key becomes dozens of signatures, so a task is given few keys.
+# Each key may become dozens of signatures, so a task is given few keys.
 _KEY_BYTES_PER_TASK = 2 * 2**20
 
 
 @dataclass(frozen=True)
 class Nearness:
-    """Which rows count as near each other.
-
-    Their ``key`` columns are at most ``max_dist`` edits apart, and their ``within`` columns are
-    equal. Keys longer than ``short_length`` are blocked by pieces, which affects only the cost.
-    """
+    """Rows are near if their ``key`` is at most ``max_dist`` edits apart and ``within`` is equal."""
 
     key: str
     max_dist: int = 2
     within: Sequence[str] = ()
-    short_length: int = 20
+
+
+@dataclass(frozen=True)
+class _Blocking:
+    """How keys become signatures, and an upper bound on the bytes of the left side's."""
+
+    narrowest: int
+    affixes: DataFrame | None
+    left_bytes: float
 
 
 def near_pairs(
@@ -70,150 +80,147 @@ def having_neighbour(
 def _join(
     left: DataFrame, right: DataFrame, nearness: Nearness, where: Column | None, how: str
 ) -> DataFrame:
-    sizes = _block_sizes(left, right, nearness)
-    is_crowded = F.col("_block").isNotNull() & (F.col("_load") > CROWDED_BLOCK)
-    crowded, left_bytes = sizes.agg(F.count_if(is_crowded), F.sum("_left_bytes")).first()
-    if crowded:
-        affixes = _shared_affixes(left, right, materialize(sizes.where(is_crowded)), nearness)
-        strategy = "merge"
-    else:
-        affixes = None
-        strategy = _strategy(left, left_bytes or 0) if how == "inner" else "merge"
-
+    blocking = _choose_blocking(left, right, nearness)
     first, second = F.col(f"{nearness.key}_1"), F.col(f"{nearness.key}_2")
+    bigrams_1, bigrams_2 = F.col("_bigrams_1"), F.col("_bigrams_2")
     condition = [
         F.col("_signature_1") == F.col("_signature_2"),
         *(F.col(f"{column}_1") == F.col(f"{column}_2") for column in nearness.within),
+        # An edit breaks two bigrams at most, which rules out most candidates in a few instructions.
+        F.bit_count(bigrams_1.bitwiseAND(F.bitwise_not(bigrams_2))) <= 2 * nearness.max_dist,
+        F.bit_count(bigrams_2.bitwiseAND(F.bitwise_not(bigrams_1))) <= 2 * nearness.max_dist,
         F.lit(True) if where is None else where,
         (first == second) | within_edits(first, second, nearness.max_dist),
     ]
+    # Spark's own estimate ignores the fan-out, so the measured size chooses the join.
+    fits = how == "inner" and blocking.left_bytes <= broadcast_limit(left.sparkSession)
     return (
-        _signatures(left, affixes, nearness, "_1")
-        .hint(strategy)
-        .join(_signatures(right, affixes, nearness, "_2"), condition, how)
-        .drop("_signature_1", "_signature_2")
+        _signatures(left, blocking, nearness, is_left=True)
+        .hint("broadcast" if fits else "merge")
+        .join(_signatures(right, blocking, nearness, is_left=False), condition, how)
+        .drop("_signature_1", "_signature_2", "_bigrams_1", "_bigrams_2")
     )
 
 
-def _strategy(left: DataFrame, signature_bytes: int) -> str:
-    """Choose the join by measured size, since Spark's own estimate ignores the fan-out."""
-    spark = left.sparkSession
-    if signature_bytes <= _HASH_TABLE_BYTES and broadcast_limit(spark) > 0:
-        return "broadcast"
-    if signature_bytes <= _HASH_TABLE_BYTES * shuffle_partitions(spark):
-        return "shuffle_hash"
-    return "merge"
-
-
-def _blocks(nearness: Nearness) -> Column:
-    """A key's blocks: null if it may be near a short key, and a hash for each piece if it is long."""
-    key, k = F.col(nearness.key), nearness.max_dist
-    length = F.length(key)
-    # Edits move the untouched piece by at most this much, seen from the nearer end of the key.
-    slack = [min(piece, k - piece) for piece in range(k + 1)]
-
-    def pieces(shorter_length: Column) -> list[Column]:
-        width = F.greatest((shorter_length - sum(slack)) / (k + 1), F.lit(0)).cast("int")
-        hashes = []
-        for piece, steps in enumerate(slack):
-            for shift in range(steps + 1):
-                offset = width * steps + sum(range(steps)) + shift
-                start = offset + 1 if steps == piece else length - offset - width + 1
-                text = F.substring(key, start, width)
-                hashes.append(F.xxhash64(*nearness.within, F.lit(piece), text))
-        return hashes
-
-    # A pair is cut by the length of its shorter key, and these two cover all such lengths.
-    shortest = F.greatest(length - k, F.lit(nearness.short_length + 1))
-    by_pieces = F.array_distinct(F.array(*pieces(length), *pieces(shortest)))
-    whole = F.array(F.lit(None).cast("long"))
-    return (
-        F.when(length <= nearness.short_length, whole)
-        .when(length <= nearness.short_length + k, F.concat(whole, by_pieces))
-        .when(key.isNotNull(), by_pieces)
-    )
-
-
-def _blocked_keys(left: DataFrame, right: DataFrame, nearness: Nearness) -> DataFrame:
+def _choose_blocking(left: DataFrame, right: DataFrame, nearness: Nearness) -> _Blocking:
     columns = [nearness.key, *nearness.within]
-    both = left.select(*columns, F.lit(True).alias("_is_left")).union(
-        right.select(*columns, F.lit(False))
-    )
-    return both.withColumn("_block", F.explode(_blocks(nearness)))
-
-
-def _block_sizes(left: DataFrame, right: DataFrame, nearness: Nearness) -> DataFrame:
-    """Per block, the comparisons per key and an upper bound on the bytes of its left signatures."""
-    k, is_left = nearness.max_dist, F.col("_is_left")
-    lefts, rights = F.count_if(is_left), F.count_if(~is_left)
-    variants_by_length = [
-        sum(comb(length, deleted) for deleted in range(k + 1))
-        for length in range(nearness.short_length + k + 1)
-    ]
-    variants = F.coalesce(F.get(F.lit(variants_by_length), F.length(nearness.key)), F.lit(1))
-    row_bytes = F.octet_length(nearness.key).cast("long") + 8 * (len(left.columns) + 3)
-    return (
-        _blocked_keys(left, right, nearness)
-        .groupBy("_block")
-        .agg(
-            (lefts / (lefts + rights) * rights).alias("_load"),
-            F.sum(F.when(is_left, variants * row_bytes)).alias("_left_bytes"),
+    lefts = left.select(*columns, F.lit(True).alias("_is_left"))
+    rights = right.select(*columns, F.lit(False).alias("_is_left"))
+    for narrowest in _NARROWEST_PIECES:
+        members = _in_blocks(lefts, nearness, narrowest, is_left=True).union(
+            _in_blocks(rights, nearness, narrowest, is_left=False)
         )
+        sizes = _block_sizes(members, nearness, len(left.columns))
+        [(crowded_share, left_bytes)] = sizes.agg(
+            F.sum(F.when(F.col("_is_crowded"), F.col("_keys"))) / F.sum("_keys"),
+            F.zeroifnull(F.sum("_left_bytes")),
+        ).collect()
+        if not crowded_share:
+            return _Blocking(narrowest, None, left_bytes)
+        if crowded_share < _FILLED_UP_SHARE:
+            break
+    crowded = materialize(sizes.where("_is_crowded").select("_block", "_load"))
+    return _Blocking(narrowest, _shared_affixes(members, crowded, nearness), inf)
+
+
+def _in_blocks(rows: DataFrame, nearness: Nearness, narrowest: int, is_left: bool) -> DataFrame:
+    """One row per key and ``_block``: the hash of a piece, or null where deletions are to be used.
+
+    A right key is cut by its own length. A left key looks for the pieces of every length that a
+    key near it can have, in every place that edits can have moved them to.
+    """
+    key, k, width = F.col(nearness.key), nearness.max_dist, F.col("_width")
+    reach = k if is_left else 0
+    widths = [((F.length(key) + more) / (k + 1)).cast("int") for more in sorted({-reach, 0, reach})]
+    usable = F.array_distinct(F.array(*(F.when(each >= narrowest, each) for each in widths)))
+    pieces = []
+    for before in range(k + 1):
+        # The untouched piece has no more edits than pieces on either side of it.
+        after = k - before
+        start = width * before + 1 if before <= after else width * -(after + 1)
+        slack = min(before, after, reach)
+        for shift in range(-slack, slack + 1):
+            text = F.substring(key, start + shift, width)
+            pieces.append(F.xxhash64(*nearness.within, F.lit(before), text))
+    blocks = F.when(width.isNull(), F.array(F.lit(None))).otherwise(F.array(*pieces))
+    cut = rows.where(key.isNotNull()).withColumn("_width", F.explode(usable))
+    return cut.withColumn("_block", F.explode(blocks))
+
+
+def _block_sizes(members: DataFrame, nearness: Nearness, left_columns: int) -> DataFrame:
+    """Per block, its keys, the comparisons per key, and the most its left signatures can weigh."""
+    k, length, is_left = nearness.max_dist, F.length(nearness.key), F.col("_is_left")
+    variants = F.when(F.col("_block").isNull(), F.pow(length + k, k) / factorial(k)).otherwise(1)
+    row_bytes = F.octet_length(nearness.key) + 8 * (left_columns + 4)
+    load = F.count_if(is_left) / F.count("*") * F.count_if(~is_left)
+    return members.groupBy("_block").agg(
+        F.count("*").alias("_keys"),
+        load.alias("_load"),
+        (F.col("_block").isNotNull() & (load * F.avg(length) > CROWDED_BLOCK)).alias("_is_crowded"),
+        F.sum(F.when(is_left, variants * row_bytes)).alias("_left_bytes"),
     )
 
 
-def _shared_affixes(
-    left: DataFrame, right: DataFrame, crowded: DataFrame, nearness: Nearness
-) -> DataFrame:
+def _shared_affixes(members: DataFrame, crowded: DataFrame, nearness: Nearness) -> DataFrame:
     """How many characters all keys of a crowded block share at the start and at the end.
 
     A block is left out if what remains is so long that deletions would cost more than comparing.
     """
     key, k = F.col(nearness.key), nearness.max_dist
-    keys = _blocked_keys(left, right, nearness).where(F.col("_block").isNotNull())
-    members = join_skewed(keys, crowded, ["_block"], "inner", spread_by=nearness.key)
     head = common_prefix_length(F.min(key), F.max(key))
     tail = common_prefix_length(F.min(F.reverse(key)), F.max(F.reverse(key)))
-    affixes = members.groupBy("_block", "_load").agg(
-        head.alias("_head"),
-        F.least(tail, F.min(F.length(key)) - head).alias("_tail"),
-        F.avg(F.length(key)).alias("_length"),
+    affixes = (
+        join_skewed(members.dropna(subset="_block"), crowded, ["_block"], "inner", spread_by=nearness.key)
+        .groupBy("_block", "_load")
+        .agg(
+            head.alias("_head"),
+            F.least(tail, F.min(F.length(key)) - head).alias("_tail"),
+            F.avg(F.length(key)).alias("_length"),
+        )
     )
     variants = F.pow(F.col("_length") - F.col("_head") - F.col("_tail"), k) / factorial(k)
     return materialize(affixes.where(variants < F.col("_load")).select("_block", "_head", "_tail"))
 
 
-def _signatures(
-    side: DataFrame, affixes: DataFrame | None, nearness: Nearness, suffix: str
-) -> DataFrame:
-    key = F.col(nearness.key)
-    rows = side.withColumn("_block", F.explode(_blocks(nearness)))
+def _signatures(side: DataFrame, blocking: _Blocking, nearness: Nearness, is_left: bool) -> DataFrame:
+    key, suffix = F.col(nearness.key), "_1" if is_left else "_2"
+    rows = spread(side, nearness.key, *nearness.within, bytes_per_task=_KEY_BYTES_PER_TASK)
+    rows = rows.withColumn("_bigrams", _bigram_bits(key))
+    rows = _in_blocks(rows, nearness, blocking.narrowest, is_left)
     text = F.when(F.col("_block").isNull(), key)
-    if affixes is not None:
-        rows = join_skewed(rows, affixes, ["_block"], spread_by=nearness.key)
+    if blocking.affixes is not None:
+        rows = join_skewed(rows, blocking.affixes, ["_block"], spread_by=nearness.key)
+        rows = spread(rows, nearness.key, "_block", bytes_per_task=_KEY_BYTES_PER_TASK)
         head, tail = F.col("_head"), F.col("_tail")
         text = text.when(head.isNotNull(), F.substring(key, head + 1, F.length(key) - head - tail))
-    rows = spread(rows, nearness.key, *nearness.within, bytes_per_task=_KEY_BYTES_PER_TASK)
-    variants = _deletion_variants(rows, text.otherwise(""), nearness.max_dist)
-    return variants.select(
-        *(F.col(column).alias(column + suffix) for column in side.columns),
+    return _deletion_variants(rows, text.otherwise(""), nearness.max_dist).select(
+        *(F.col(column).alias(column + suffix) for column in [*side.columns, "_bigrams"]),
         F.xxhash64(*nearness.within, "_block", "_variant").alias("_signature" + suffix),
     )
 
 
+def _bigram_bits(key: Column) -> Column:
+    """The pairs of neighbouring characters in a key, its ends included, hashed into 64 bits."""
+    return F.aggregate(
+        F.regexp_extract_all(F.concat(F.lit("^"), key, F.lit("$")), F.lit("(?s)(?=(..))."), 1),
+        F.lit(0).cast("long"),
+        lambda bits, bigram: bits.bitwiseOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(bigram))
+        ),
+    )
+
+
 def _deletion_variants(rows: DataFrame, text: Column, deletions: int) -> DataFrame:
     """One row for each distinct ``_variant`` that up to ``deletions`` deletions leave of ``text``."""
     # In UTF-32 every character has four bytes, so cutting one out needs no scan of the text.
     width = 4
     variant, at = F.col("_variant"), F.col("_at")
     rows = rows.withColumns({"_variant": F.encode(text, "UTF-32"), "_at": F.lit(1)})
+    # The position just past the end deletes nothing, and a run is only cut at its start.
+    positions = F.explode(F.sequence(at, F.length(variant) + 1, F.lit(width)))
+    differs = F.substring(variant, at, width) != F.substring(variant, at - width, width)
+    shortened = F.overlay(variant, F.lit(b""), at, width)
     for _ in range(deletions):
-        # The position just past the end deletes nothing, and a run is only cut at its start.
-        positions = F.sequence(at, F.length(variant) + 1, F.lit(width))
-        starts_run = F.substring(variant, at, width) != F.substring(variant, at - width, width)
-        rows = (
-            rows.withColumn("_at", F.explode(positions))
-            .where((at == 1) | starts_run)
-            .withColumn("_variant", F.overlay(variant, F.lit(b""), at, width))
-        )
+        rows = rows.withColumn("_at", positions).where((at == 1) | differs)
+        rows = rows.withColumn("_variant", shortened)
     return rows

@@ -4,22 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.functions.identifiers import is_valid_id
-from tallyroll.operators.alerts import ANSWER_COLUMNS
+from tallyroll.operators.alerts import ANSWER_COLUMNS, ids_in_review
 from tallyroll.operators.corrections import (
+    backfill,
     correction_rules,
     decision_rules,
     match_columns,
     replacements,
-    settle,
     trace_decisions,
     trim_cells,
     with_found_id,
     with_replacement,
 )
 from tallyroll.operators.joins import join_null_safe, join_skewed
-from tallyroll.operators.participants import id_counts
-from tallyroll.operators.records import stack
+from tallyroll.operators.participants import classify, id_counts, id_usage, roll_up
+from tallyroll.operators.programs import attendance
+from tallyroll.operators.records import stack, unidentified
 from tallyroll.storage.scratch import materialize
+from tallyroll.vocabulary import IN_REVIEW
 
 ALERT_KEYS = ("id_1", "id_2")
 _DECISION_STAMP = ("decided_at", "decision_row")
@@ -98,6 +100,32 @@ def count_corrections(corrections: DataFrame) -> DataFrame:
     )
 
 
+def progress_by_program(
+    records: DataFrame, decisions: DataFrame, corrections: DataFrame
+) -> DataFrame:
+    """Per program, its IDs in review and its unidentified entries, and how many have an answer.
+
+    An ID is answered by any decision that names it, and an entry by one valid ID for its name.
+    """
+    participants = materialize(roll_up(id_usage(records), attendance()))
+    named = trim_cells(decisions).where(F.col("decision") != "")
+    decided = named.select(F.explode(F.array(*ALERT_KEYS)).alias("id"), F.lit(1).alias("ids_decided"))
+    ids = (
+        classify(participants, ids_in_review(participants))
+        .where(F.col("status") == IN_REVIEW)
+        .join(decided.distinct(), "id", "left")
+        .select(F.explode("attendance.source").alias("source"), "ids_decided")
+        .withColumn("ids_in_review", F.lit(1))
+    )
+    entries = backfill(unidentified(records), correction_rules(corrections)).select(
+        "source",
+        F.lit(1).alias("invalid_entries"),
+        F.when(is_valid_id("id"), 1).alias("entries_identified"),
+    )
+    counts = ("ids_in_review", "ids_decided", "invalid_entries", "entries_identified")
+    return stack([ids, entries]).groupBy("source").agg(*(F.count(each).alias(each) for each in counts))
+
+
 def latest_answers(*sheets: DataFrame) -> DataFrame:
     """For each pair of IDs that has a decision in any of the sheets, the most recent one."""
     columns = (*ANSWER_COLUMNS, *_DECISION_STAMP)
@@ -118,45 +146,3 @@ def with_answers(alerts: DataFrame, answers: DataFrame) -> DataFrame:
         .otherwise("decided")
     )
     return join_null_safe(alerts, answers, ALERT_KEYS, "full").withColumn("state", state)
-
-
-def follow_chains(decisions: DataFrame) -> DataFrame:
-    """Follow every replaced ID to its ``final_id``, or into a ``conflict`` or a ``loop``.
-
-    Each step joins the unfinished walks to the walks of the IDs they have reached, doubling their
-    length. A step that finishes no walk shows that the rest go in circles.
-    """
-    pointers = replacements(decisions).where(F.col("old_id") != F.col("new_id"))
-    walks = materialize(
-        settle(pointers, ["old_id"]).select(
-            F.col("old_id").alias("id"),
-            F.when(F.col("targets") > 1, "conflict").alias("state"),
-            F.col("new_id").alias("reached"),
-            F.lit(1).cast("long").alias("hops"),
-        )
-    )
-    is_open = F.col("state").isNull()
-    finished, open_before = [], None
-    while (open_now := walks.where(is_open).count()) not in (0, open_before):
-        extended = _extend(walks.where(is_open), stack([*finished, walks]))
-        finished.append(walks.where(~is_open))
-        walks, open_before = materialize(extended), open_now
-    is_resolved = F.col("state") == "resolved"
-    return stack([*finished, walks]).select(
-        "id",
-        F.coalesce("state", F.lit("loop")).alias("state"),
-        F.when(is_resolved, F.col("reached")).alias("final_id"),
-        F.when(is_resolved, F.col("hops")).alias("hops"),
-    )
-
-
-def _extend(open_walks: DataFrame, all_walks: DataFrame) -> DataFrame:
-    onward = all_walks.select(
-        F.col("id").alias("reached"), F.struct("state", "reached", "hops").alias("onward")
-    )
-    return join_skewed(open_walks, onward, ["reached"], spread_by="id").select(
-        "id",
-        F.when(F.col("onward").isNull(), "resolved").otherwise(F.col("onward.state")).alias("state"),
-        F.coalesce("onward.reached", "reached").alias("reached"),
-        (F.col("hops") + F.zeroifnull("onward.hops")).alias("hops"),
-    )

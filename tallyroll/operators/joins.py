@@ -12,6 +12,7 @@ _SALT = "_salt"
 
 # The sample only decides how rows are spread over tasks; every row takes part in the join.
 _SAMPLE_FRACTION = 0.02
+_FEWEST_SAMPLED_ROWS = 4
 
 # Any key beyond the hottest thousand holds under a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
@@ -61,6 +62,7 @@ def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
         .sample(_SAMPLE_FRACTION, seed=0)
         .rollup("key_hash")
         .agg(F.count("*").alias("rows"))
+        .where(F.col("rows") >= _FEWEST_SAMPLED_ROWS)
         .orderBy(F.desc("rows"), F.asc_nulls_first("key_hash"))
         .take(_MAX_HOT_KEYS + 1)
     )

@@ -60,6 +60,16 @@ def is_name_row() -> Column:
     return F.col("source").isNull()
 
 
+def merged_usage() -> list[Column]:
+    """Aggregates that make one row of ``id_usage`` out of several with the same ID and source."""
+    return [
+        F.min_by("name", "first").alias("name"),
+        F.min("first").alias("first"),
+        F.sum("occurrences").alias("occurrences"),
+        F.sum("name_count").alias("name_count"),
+    ]
+
+
 def roll_up(usage: DataFrame, *extra: Column) -> DataFrame:
     """The participant table, from ``id_usage``. The primary name is that of the first entry."""
     return usage.groupBy("id").agg(
@@ -104,8 +114,7 @@ def classify(participants: DataFrame, alerts: DataFrame | None = None) -> DataFr
 
 def name_slice(size: int = NAMES_PER_SLICE) -> Column:
     """The stretch of ``size`` roster rows in which a name first appears. It holds no more names."""
-    row = F.col("first.row_ord")
-    return F.struct(F.col("first.source_ord"), (row - row % size).alias("row_ord"))
+    return F.col("first") - F.pmod("first", size)
 
 
 def listed_names() -> Column:
@@ -114,24 +123,14 @@ def listed_names() -> Column:
     return join_in_order(name, F.col("first"), NAME_SEPARATOR)
 
 
-def profile_ids(records: DataFrame, names_per_slice: int = NAMES_PER_SLICE) -> DataFrame:
-    """The participant table with ``id_length`` and ``names``, the list of all names of an ID.
+def profile_ids(usage: DataFrame, names_per_slice: int = NAMES_PER_SLICE) -> DataFrame:
+    """As ``roll_up``, with ``id_length`` and ``names``, the list of all names of an ID.
 
     The list is sorted and joined slice by slice on many tasks; the last step only strings the
     finished slices together.
     """
     piece = F.when(is_name_row(), name_slice(names_per_slice)).alias("slice")
-    slices = (
-        id_usage(records)
-        .groupBy("id", "source", piece)
-        .agg(
-            F.min_by("name", "first").alias("name"),
-            F.min("first").alias("first"),
-            F.sum("occurrences").alias("occurrences"),
-            F.sum("name_count").alias("name_count"),
-            listed_names().alias("names"),
-        )
-    )
+    slices = usage.groupBy("id", "source", piece).agg(*merged_usage(), listed_names().alias("names"))
     names = join_in_order(F.when(is_name_row(), F.col("names")), F.col("first"), NAME_SEPARATOR)
     profile = roll_up(slices, names.alias("names"))
     return profile.withColumn("id_length", F.length("id").cast("long"))

@@ -1,7 +1,9 @@
 """Looking past the ID at who the entries are about."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,8 +53,7 @@ def ids_with_near_names(records: DataFrame, max_dist: int = 2) -> DataFrame:
     described = identified(records).where(F.col("birth_date").isNotNull() & (F.col("name") != ""))
     holders = materialize(described.select(*keys, "id").distinct())
     names = materialize(holders.groupBy(keys).count())
-    # The birth date narrows the search so much that even short names are best blocked by pieces.
-    nearness = Nearness("name", max_dist, within=["birth_date"], short_length=8)
+    nearness = Nearness("name", max_dist, within=["birth_date"])
     near = near_pairs(names.select(keys), names.select(keys), nearness, F.col("name_1") < F.col("name_2"))
     equal = names.where(F.col("count") > 1).select(*keys, "name", F.lit(0))
     links = near.select("birth_date_1", "name_1", "name_2", "distance").union(equal)
@@ -83,8 +84,8 @@ def resolve_by_agreement(records: DataFrame) -> DataFrame:
     entries = records.withColumns(traits).select("row_ord", *traits)
     is_linkable = sum(F.col(trait).isNotNull().cast("int") for trait in traits) >= 2
     nodes = materialize(distinct_profiles(entries.where(is_linkable), list(traits)))
-    blocks = [block_key(*pair) for pair in combinations(traits, 2)]
-    return assign_people(entries, nodes, list(traits), links_to_first(nodes, blocks))
+    links = links_to_first(nodes, combinations(traits, 2))
+    return assign_people(entries, nodes, list(traits), links)
 
 
 def distinct_profiles(entries: DataFrame, traits: list[str]) -> DataFrame:
@@ -92,21 +93,27 @@ def distinct_profiles(entries: DataFrame, traits: list[str]) -> DataFrame:
     return entries.groupBy(traits).agg(F.min("row_ord").alias("node"), F.count("*").alias("entries"))
 
 
-def block_key(*columns: str) -> Column:
-    """A value that rows share exactly if they agree on all ``columns``; null if any of them is."""
-    values = F.array(F.lit("+".join(columns)), *(F.col(each).cast("string") for each in columns))
-    return F.when(F.concat(*(F.col(each).cast("string") for each in columns)).isNotNull(), values)
+def links_to_first(nodes: DataFrame, blocks: Iterable[Sequence[str]]) -> DataFrame:
+    """An edge from each ``node`` to the ``first`` one that agrees with it on a block of columns.
 
+    Nulls agree with nothing. Values travel as two independent 64-bit hashes, which among a trillion
+    distinct values collide with a chance of one in 10^14.
+    """
+
+    def digest(number: int, columns: Sequence[str]) -> Column:
+        is_complete = reduce(and_, (F.col(column).isNotNull() for column in columns))
+        halves = (F.xxhash64(F.lit(2 * number + half), *columns) for half in (0, 1))
+        return F.when(is_complete, F.struct(*halves))
 
-def links_to_first(nodes: DataFrame, blocks: list[Column]) -> DataFrame:
-    """An edge from each ``node`` to the ``first`` node of every block that it is in."""
-    members = nodes.select("node", F.explode(F.array(*blocks)).alias("block")).dropna()
+    keys = ["high", "low"]
+    digests = F.array(*(digest(number, columns) for number, columns in enumerate(blocks)))
+    members = nodes.select("node", F.inline(digests).alias(*keys)).dropna()
     firsts = (
-        members.groupBy("block")
+        members.groupBy(keys)
         .agg(F.min("node").alias("first"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
-    linked = join_skewed(members, materialize(firsts), ["block"], "inner", spread_by="node")
+    linked = join_skewed(members, materialize(firsts), keys, "inner", spread_by="node")
     return linked.select("node", "first").where(F.col("node") != F.col("first"))
 
 

@@ -5,11 +5,12 @@ column along. The last two give the roster order, which Spark would not otherwis
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tallyroll.errors import require_columns
 from tallyroll.functions.identifiers import MIN_ID_LENGTH, is_valid_id
@@ -46,17 +47,17 @@ def consolidate(rosters: Mapping[str, DataFrame]) -> DataFrame:
         for field in roster.schema:
             types[field.name.lower()].add(field.dataType.simpleString())
     textual = {"name", "id", *(column for column, seen in types.items() if len(seen) > 1)}
-    aligned = [
-        roster.withColumns(
-            {
-                field.name: as_text(F.col(f"`{field.name}`"), field.dataType)
-                for field in roster.schema
-                if field.name.lower() in textual
-            }
-        )
-        for roster in tagged
-    ]
-    return normalize(stack(aligned))
+    return normalize(stack([with_text_columns(roster, textual) for roster in tagged]))
+
+
+def with_text_columns(frame: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Turn into text those of the lower-case ``columns`` that the frame has in another type."""
+    texts = {
+        field.name: as_text(F.col(f"`{field.name}`"), field.dataType)
+        for field in frame.schema
+        if field.name.lower() in columns and field.dataType != StringType()
+    }
+    return frame.withColumns(texts) if texts else frame
 
 
 def stack(frames: list[DataFrame]) -> DataFrame:

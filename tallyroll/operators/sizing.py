@@ -2,12 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark does not cut files into splits smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The size Spark plans with: that of the files read, and far more for the result of a join."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(frame: DataFrame) -> int:
+    """The size of the tables that ``frame`` reads."""
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -28,15 +37,12 @@ def spread(frame: DataFrame, *columns: str, bytes_per_task: int) -> DataFrame:
     Spark sizes tasks by the bytes they read, which would leave such a step on a few cores.
     """
     spark = frame.sparkSession
-    by_size = min(estimated_bytes(frame) // bytes_per_task, shuffle_partitions(spark))
+    by_size = min(scanned_bytes(frame) // bytes_per_task, shuffle_partitions(spark))
     return frame.repartition(max(by_size, spark.sparkContext.defaultParallelism), *columns)
 
 
 def use_all_cores(frame: DataFrame, *columns: str) -> DataFrame:
     """Repartition a scan that is too small to give every core a task; leave a large one alone."""
-    spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    if estimated_bytes(frame) >= cores * split_bytes:
-        return frame
-    return frame.repartition(cores, *columns)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    is_large = scanned_bytes(frame) >= cores * _SMALLEST_SPLIT_BYTES
+    return frame if is_large else frame.repartition(cores, *columns)

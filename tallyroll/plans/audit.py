@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions.text import trim
 from tallyroll.operators import alerts, id_quality, shared_ids, typos
-from tallyroll.operators.participants import by_frequency, id_counts, profile_ids
+from tallyroll.operators.participants import (
+    by_frequency,
+    id_counts,
+    id_usage,
+    is_name_row,
+    profile_ids,
+)
 from tallyroll.operators.records import unidentified
 from tallyroll.sources.dataset import load_decisions, load_records, load_spread_records, load_table
 from tallyroll.stages import Workspace
@@ -15,11 +21,17 @@ from tallyroll.storage.sheets import IfExists
 
 def id_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ID with its entries, names and programs, numbered from the most frequent down."""
-    return by_frequency(profile_ids(load_spread_records(spark, data_dir))).select(
+    return by_frequency(profile_ids(id_usage(load_spread_records(spark, data_dir)))).select(
         "id", "occurrences", "names", "name_count", "programs", "id_length", "position"
     )
 
 
+def singleton_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The IDs that no second entry bears out, each with the row that it stands on."""
+    counts = id_counts(load_records(spark, data_dir), F.min("row_ord").alias("row_ord"))
+    return alerts.seen_once(counts).select("id", "row_ord")
+
+
 def typo_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The IDs seen only once, each paired with every other ID that is one or two edits away."""
     counts = id_counts(load_spread_records(spark, data_dir), F.min("name").alias("primary_name"))
@@ -28,8 +40,8 @@ def typo_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_id_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The IDs used under more than one name, as when siblings show one document."""
-    profile = profile_ids(load_spread_records(spark, data_dir))
-    return alerts.as_shared_id_alerts(alerts.with_several_names(profile))
+    names = id_usage(load_spread_records(spark, data_dir)).where(is_name_row())
+    return alerts.as_shared_id_alerts(alerts.with_several_names(profile_ids(names)))
 
 
 def invalid_id_records(

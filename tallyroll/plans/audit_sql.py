@@ -34,6 +34,10 @@ SELECT p.id, occurrences, names, p.name_count, programs, length(p.id) AS id_leng
 FROM participants p JOIN name_lists n ON p.id IS NOT DISTINCT FROM n.id
 """
 
+SINGLETON_IDS = f"""
+WITH {RECORDS} SELECT id, row_ord FROM records QUALIFY count(*) OVER (PARTITION BY id) = 1
+"""
+
 TYPO_ALERTS = f"""
 WITH {AUDITED}
 SELECT id_1, id_2, coalesce(name, 'NA') AS names, distance, 'Posible_Error_Digitacion' AS alert_type

@@ -13,9 +13,9 @@ from tallyroll.sources.dataset import (
     load_corrections,
     load_decisions,
     load_spread_records,
-    load_table,
+    load_store_and_programs,
 )
-from tallyroll.stages import STAGES, Workspace
+from tallyroll.stages import STAGES, ReturnedSheets, Workspace
 from tallyroll.storage.scratch import materialize
 from tallyroll.storage.sheets import IfExists
 
@@ -30,29 +30,31 @@ def audit_rosters(
     if_exists: IfExists = IfExists.REFUSE,
 ) -> DataFrame:
     """Clean and store the rosters, write both review queues, and return the alert queue."""
-    records = load_spread_records(spark, data_dir)
-    return one_row_per_alert(stages.audit(records, Workspace(spark, out_dir), if_exists).alerts)
+    workspace = Workspace(spark, out_dir)
+    stages.audit(load_spread_records(spark, data_dir), workspace, if_exists)
+    return one_row_per_alert(workspace.alerts.read())
 
 
 def correct_records(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Apply the analysts' decisions, then the field staff's IDs, and store the corrected records."""
-    records = load_spread_records(spark, data_dir)
-    sheets = _review_sheets(spark, data_dir)
-    corrected = stages.correct(records, *sheets, Workspace(spark, out_dir), strict=strict)
+    records, sheets = load_spread_records(spark, data_dir), _returned_sheets(spark, data_dir)
+    corrected = stages.correct(records, sheets, Workspace(spark, out_dir), strict=strict)
     return corrected.select("row_ord", "source", "name", "id")
 
 
 def id_change_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the corrected records with a trail of every ID that changed, and return the trail."""
     workspace = Workspace(spark, out_dir)
-    records = load_spread_records(spark, data_dir)
-    stages.correct(records, *_review_sheets(spark, data_dir), workspace, log_changes=True)
+    records, sheets = load_spread_records(spark, data_dir), _returned_sheets(spark, data_dir)
+    stages.correct(records, sheets, workspace, log_changes=True)
     return workspace.change_log.read()
 
 
-def report_participants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def report_participants(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the deliverables for the uncorrected rosters, and return the participant table."""
     workspace = Workspace(spark, out_dir)
     participants = materialize(participants_of(load_spread_records(spark, data_dir)))
@@ -74,13 +76,8 @@ def executive_summary(
     against the alerts of the uncorrected rosters either way, as those are what analysts were given.
     """
     workspace = Workspace(spark, out_dir)
-    records = load_spread_records(spark, data_dir)
-    sheets = _review_sheets(spark, data_dir) if corrected else None
-    findings = stages.write_queues(records, workspace, if_exists)
-    participants = findings.participants
-    if sheets:
-        participants = materialize(participants_of(stages.correct(records, *sheets, workspace)))
-    stages.report(participants, findings.alerts, workspace)
+    sheets = _returned_sheets(spark, data_dir) if corrected else None
+    stages.run_at_once(load_spread_records(spark, data_dir), sheets, workspace, if_exists)
     return workspace.summary.read()
 
 
@@ -95,32 +92,29 @@ def corrected_summary(
     return executive_summary(spark, data_dir, out_dir, corrected=True, if_exists=if_exists)
 
 
-def run_stages(spark: SparkSession, data_dir: str, out_dir: str, until: str = "report") -> list[str]:
+def run_stages(
+    spark: SparkSession, data_dir: str, out_dir: str, until: str = "report"
+) -> list[str]:
     """Run the stages up to ``until`` that are not complete yet, and return their names.
 
     After the audit, each stage reads only stored tables. A queue that has been handed out is never
     written again, even if the audit that wrote it did not finish.
     """
     workspace = Workspace(spark, out_dir)
-
-    def audit() -> None:
+    wanted = STAGES[: STAGES.index(until) + 1]
+    due = [stage for stage in wanted if not workspace.is_complete(stage)]
+    if "audit" in due:
         stages.audit(load_spread_records(spark, data_dir), workspace, IfExists.KEEP)
-
-    def correct() -> None:
-        stages.correct(workspace.records.read(), *_review_sheets(spark, data_dir), workspace)
-
-    def report() -> None:
-        participants = materialize(participants_of(workspace.corrected_records.read()))
-        stages.report(participants, workspace.alerts.read(), workspace)
-
-    runners = dict(zip(STAGES[: STAGES.index(until) + 1], (audit, correct, report)))
-    due = [stage for stage in runners if not workspace.is_complete(stage)]
-    for stage in due:
-        runners[stage]()
+    if "correct" in due:
+        stages.correct(workspace.records.read(), _returned_sheets(spark, data_dir), workspace)
+    if "report" in due:
+        stages.report_corrected(workspace)
     return due
 
 
-def resume_review_cycle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def resume_review_cycle(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Audit, stop for review, then pick the cycle up again; return the corrected participants.
 
     Whatever an earlier run completed in ``out_dir`` is not done again.
@@ -131,26 +125,6 @@ def resume_review_cycle(spark: SparkSession, data_dir: str, out_dir: str | None
     return workspace.participants.read().drop("programs", "name_count")
 
 
-def count_workbooks(
-    store: DataFrame,
-    programs: DataFrame,
-    workspace: Workspace,
-    *,
-    strict: bool = False,
-    if_exists: IfExists = IfExists.REFUSE,
-) -> DataFrame:
-    """Audit and report on a store of workbooks, and return the six headline figures."""
-    for missing in workbooks.missing_workbooks(store, programs, strict):
-        log.warning("no workbook has been delivered: %s", missing)
-    grid = materialize(workbooks.decode(workbooks.with_program(store, programs)))
-    findings, _ = run_together(
-        lambda: stages.audit(workbooks.as_records(workbooks.entries(grid)), workspace, if_exists),
-        lambda: workspace.table("rejected_files").replace(workbooks.rejected_files(grid)),
-    )
-    stages.report(findings.participants, findings.alerts, workspace)
-    return workspace.summary.read()
-
-
 def workbook_count_run(
     spark: SparkSession,
     data_dir: str,
@@ -159,14 +133,23 @@ def workbook_count_run(
     strict: bool = False,
     if_exists: IfExists = IfExists.REFUSE,
 ) -> DataFrame:
-    """Go from the programs' workbooks to the queues, the deliverables and the six headline figures.
+    """Go from the programs' workbooks to the queues, the deliverables and the headline figures.
 
     A program without a workbook is logged or, with ``strict``, stops the run.
     """
-    store, programs = (load_table(spark, data_dir, name) for name in ("roster_workbooks", "programs"))
     workspace = Workspace(spark, out_dir)
-    return count_workbooks(store, programs, workspace, strict=strict, if_exists=if_exists)
+    workspace.check_queues(if_exists)
+    store, programs = load_store_and_programs(spark, data_dir)
+    for missing in workbooks.missing_workbooks(store, programs, strict):
+        log.warning("no workbook has been delivered: %s", missing)
+    grid = materialize(workbooks.decode(workbooks.with_program(store, programs)))
+    records, _ = run_together(
+        lambda: workspace.records.replace(workbooks.as_records(grid)),
+        lambda: workspace.table("rejected_files").replace(workbooks.rejected_files(grid)),
+    )
+    stages.run_at_once(records, None, workspace, if_exists)
+    return workspace.summary.read()
 
 
-def _review_sheets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load_decisions(spark, data_dir), load_corrections(spark, data_dir)
+def _returned_sheets(spark: SparkSession, data_dir: str) -> ReturnedSheets:
+    return ReturnedSheets(load_decisions(spark, data_dir), load_corrections(spark, data_dir))

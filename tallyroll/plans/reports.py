@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyroll.functions.identifiers import is_valid_id
 from tallyroll.operators import corrections as passes
 from tallyroll.operators import programs, review_effect, summaries
 from tallyroll.operators.alerts import ids_in_review
 from tallyroll.operators.participants import (
     classify,
     count_names,
+    id_counts,
     id_usage,
     in_one_program,
     in_several_programs,
@@ -32,6 +34,15 @@ from tallyroll.storage.scratch import materialize
 from tallyroll.vocabulary import PROGRAM_SEPARATOR
 
 
+def unique_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quick answer, without an audit: how many entries, distinct IDs and valid IDs there are."""
+    return id_counts(load_records(spark, data_dir)).agg(
+        F.zeroifnull(F.sum("occurrences")).alias("entries"),
+        F.count("*").alias("unique_ids"),
+        F.count_if(is_valid_id("id")).alias("valid_ids"),
+    )
+
+
 def participant_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One classified row per participant for when there has been no audit, so nobody is in review."""
     return classify(participants_of(load_spread_records(spark, data_dir)))

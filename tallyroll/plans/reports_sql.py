@@ -14,6 +14,13 @@ from tallyroll.plans.common_sql import (
     valid,
 )
 
+UNIQUE_COUNT = f"""
+WITH {RECORDS}
+SELECT count(*) AS entries, count(DISTINCT [id]) AS unique_ids,
+       count(DISTINCT id) FILTER ({valid("id")}) AS valid_ids
+FROM records
+"""
+
 PARTICIPANT_ROLLUP = f"""
 WITH {PARTICIPANTS}
 SELECT *, if(length(id) >= 5, 'Confirmado', 'Pendiente_Verificacion') AS status FROM participants

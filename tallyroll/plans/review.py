@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyroll.operators import corrections as passes
-from tallyroll.operators import feedback, shared_ids
-from tallyroll.sources.dataset import load_corrections, load_decisions, load_records
+from tallyroll.operators import chains, feedback, shared_ids
+from tallyroll.sources.dataset import (
+    load_corrections,
+    load_decisions,
+    load_records,
+    load_spread_records,
+)
 from tallyroll.sources.returned import read_corrections
 from tallyroll.storage.outputs import Outputs
 from tallyroll.storage.scratch import materialize
@@ -56,7 +61,16 @@ def decision_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_decision_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow successive decisions to each replaced ID's final one, exposing loops and conflicts."""
-    return feedback.follow_chains(load_decisions(spark, data_dir))
+    return chains.follow_chains(load_decisions(spark, data_dir))
+
+
+def apply_decision_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each entry the final ID of its chain of decisions, where one pass moves it only a hop.
+
+    An entry whose chain runs into a conflict or a loop keeps its ID, and ``state`` says so.
+    """
+    moved = chains.apply_chains(load_records(spark, data_dir), load_decisions(spark, data_dir))
+    return moved.select("row_ord", "old_id", "id", "state")
 
 
 def split_shared_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +110,14 @@ def correction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return feedback.judge_corrections(corrections, load_records(spark, data_dir))
 
 
-def count_returned_corrections(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
+def review_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each program's two queues has been answered, to show where review is behind."""
+    sheets = load_decisions(spark, data_dir), load_corrections(spark, data_dir)
+    return feedback.progress_by_program(load_spread_records(spark, data_dir), *sheets)
+
+
+def count_returned_corrections(spark: SparkSession, path: str) -> DataFrame:
     """Read the files that field staff returned, and count the usable corrections per program."""
-    counts = materialize(feedback.count_corrections(read_corrections(spark, path, file_format)))
+    counts = materialize(feedback.count_corrections(read_corrections(spark, path)))
     log.info("%d usable corrections", counts.agg(F.zeroifnull(F.sum("usable_rows"))).first()[0])
     return counts

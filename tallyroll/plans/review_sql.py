@@ -1,11 +1,13 @@
 """What the jobs on returned sheets return, in DuckDB SQL."""
 
 from tallyroll.plans.common_sql import (
+    AUDITED,
     CORRECTIONS,
     DECIDED,
     DECISIONS,
     RECORDS,
     SAME_NAME_AND_SOURCE,
+    classified,
     trimmed,
     valid,
 )
@@ -62,6 +64,12 @@ SELECT id, CASE WHEN targets IS NULL THEN 'resolved' WHEN targets > 1 THEN 'conf
 FROM ends LEFT JOIN pointers ON old_id = reached
 """
 
+APPLY_DECISION_CHAINS = f"""
+WITH {RECORDS}
+SELECT row_ord, id AS old_id, coalesce(final_id, id) AS id, state
+FROM records LEFT JOIN ({RESOLVE_DECISION_CHAINS}) USING (id)
+"""
+
 BACKFILL_IDS = f"""
 WITH {RECORDS}, {CORRECTIONS}
 SELECT row_ord, r.id AS old_id, coalesce(found_id, r.id) AS id
@@ -87,3 +95,15 @@ SELECT f.name, f.source, targets, count(row_ord) AS matched,
 FROM asked f LEFT JOIN records r ON {SAME_NAME_AND_SOURCE}
 GROUP BY f.name, f.source, targets
 """
+
+REVIEW_PROGRESS = f"""
+WITH {AUDITED}, {classified()}, {DECISIONS}, {CORRECTIONS},
+answered AS (SELECT unnest([id_1, id_2]) FROM sheet WHERE decision <> '')
+SELECT r.source,
+       count(DISTINCT id) FILTER (status = 'En_Revision') AS ids_in_review,
+       count(DISTINCT id) FILTER (status = 'En_Revision' AND id IN (FROM answered)) AS ids_decided,
+       count(*) FILTER (NOT {valid("id")}) AS invalid_entries,
+       count(*) FILTER (NOT {valid("id")} AND {valid("found_id")}) AS entries_identified
+FROM records r LEFT JOIN classified USING (id) LEFT JOIN found_ids f ON {SAME_NAME_AND_SOURCE}
+GROUP BY r.source HAVING ids_in_review + invalid_entries > 0
+"""

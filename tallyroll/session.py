@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -28,11 +29,11 @@ def build_session(
 
 
 def run_together(*actions: Callable[[], object]) -> list:
-    """Run actions that do not depend on each other at once, and return their results in order."""
+    """Run actions that do not depend on each other at once, and return their results in order.
+
+    Each runs in the caller's job group and context, so cancelling the caller cancels them too.
+    """
+    in_job_group = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(max_workers=_ACTIONS_AT_ONCE) as pool:
-        running = [pool.submit(_in_callers_job_group(action)) for action in actions]
+        running = [pool.submit(copy_context().run, in_job_group(action)) for action in actions]
         return [action.result() for action in running]
-
-
-def _in_callers_job_group(action: Callable[[], object]) -> Callable[[], object]:
-    return inheritable_thread_target(SparkSession.active())(action)

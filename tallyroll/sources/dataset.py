@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyroll.errors import MissingInputError, require_columns
-from tallyroll.operators.records import RECORD_COLUMNS, normalize
+from tallyroll.operators.records import RECORD_COLUMNS, normalize, with_text_columns
 from tallyroll.operators.sizing import use_all_cores
 from tallyroll.storage import filesystem
 
+# Wherever these occur they are read as text, even if a spreadsheet has made numbers of them.
+_ID_COLUMNS = ("id", "id_1", "id_2", "correct_id")
+
 
 def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
     path = f"{data_dir.rstrip('/')}/{table}.parquet"
@@ -16,7 +19,7 @@ def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
 
 
 def load_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(table_path(spark, data_dir, table))
+    return with_text_columns(spark.read.parquet(table_path(spark, data_dir, table)), _ID_COLUMNS)
 
 
 def load_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +46,16 @@ def load_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invalid-ID rows that field staff have returned."""
     return load_table(spark, data_dir, "id_corrections")
+
+
+def load_store_and_programs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The delivered workbooks, and the list of those that are expected."""
+    return load_table(spark, data_dir, "roster_workbooks"), load_table(spark, data_dir, "programs")
+
+
+def files_under(spark: SparkSession, path: str, extension: str) -> DataFrame:
+    """The files at or below ``path`` that have ``extension`` in either case, as binary rows."""
+    if not filesystem.exists(spark, path):
+        raise MissingInputError(f"{path} not found")
+    pattern = "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)

@@ -1,4 +1,4 @@
-"""Review sheets as people return them: CSV files or workbooks, with columns moved, added or dropped.
+"""Review sheets as people return them: CSV files or workbooks, with columns moved or dropped.
 
 Columns are found by heading, in English or Spanish, and every cell is read as trimmed text.
 """
@@ -9,47 +9,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.errors import MissingColumnError, MissingInputError
+from tallyroll.operators.records import stack
 from tallyroll.sources import csv_text, grids, workbooks
-from tallyroll.storage import filesystem
+from tallyroll.sources.dataset import files_under
 from tallyroll.storage.scratch import materialize
 from tallyroll.storage.sheets import Sheet
 from tallyroll.vocabulary import HEADINGS
 
 
-def read_decisions(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
+def read_decisions(spark: SparkSession, path: str) -> DataFrame:
     """The alert queue as analysts filled it in."""
     optional = ["alert_type", "correct_id", "comments"]
-    return read_returned(spark, path, ["id_1", "id_2", "decision"], optional, file_format)
+    return read_returned(spark, path, ["id_1", "id_2", "decision"], optional)
 
 
-def read_corrections(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
+def read_corrections(spark: SparkSession, path: str) -> DataFrame:
     """The invalid-ID queue as field staff completed it, with or without its program column."""
-    return read_returned(spark, path, ["name", "id"], ["source"], file_format)
+    return read_returned(spark, path, ["name", "id"], ["source"])
 
 
 def read_returned(
-    spark: SparkSession,
-    path: str,
-    required: Sequence[str],
-    optional: Sequence[str] = (),
-    file_format: str = "csv",
+    spark: SparkSession, path: str, required: Sequence[str], optional: Sequence[str] = ()
 ) -> DataFrame:
-    """Read a file, a folder of files, or the latest version of a ``Sheet``.
+    """Read a .csv or .xlsx file, a folder of them, or the latest version of a ``Sheet``.
 
     A file without one of the ``required`` columns stops the job. An ``optional`` column is returned
     if any file has it, and is null for the others.
     """
     sheet = Sheet(spark, path)
-    grid = materialize(_grid(spark, sheet.latest_folder() if sheet.exists() else path, file_format))
+    grid = materialize(_grid(spark, sheet.latest_folder() if sheet.exists() else path))
     has = {
         column: grids.position_of(column, HEADINGS[column]).isNotNull()
         for column in (*required, *optional)
     }
     checks = [
-        *(F.min(F.when(~has[column], F.col("file_name"))).alias(column) for column in required),
+        *(F.min(F.when(~has[column], F.col("file_id"))).alias(column) for column in required),
         *(F.bool_or(has[column]).alias(column) for column in optional),
     ]
-    found = grid.where(grids.is_header()).agg(*checks).first()
+    [found] = grid.where(grids.is_header()).agg(*checks).collect()
     for column in required:
         if found[column] is not None:
             raise MissingColumnError(f"{found[column]} has no column {column!r}")
@@ -59,13 +56,16 @@ def read_returned(
     )
 
 
-def _grid(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    if not filesystem.exists(spark, path):
-        raise MissingInputError(f"no returned sheet at {path}")
-    if file_format == "xlsx":
-        store = workbooks.store_from_folder(spark, path)
-        return workbooks.decode(store.select("file_id", "file_name", "content"))
-    if file_format == "csv":
-        files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-        return csv_text.decode(files.select("_metadata.file_name", F.col("value").alias("content")))
-    raise ValueError(f"returned sheets are 'csv' or 'xlsx', not {file_format!r}")
+def _grid(spark: SparkSession, path: str) -> DataFrame:
+    """The files at or below ``path`` as one grid, in which a file's ID is its path."""
+    file_id = F.col("path").alias("file_id")
+    texts, books = (files_under(spark, path, extension) for extension in ("csv", "xlsx"))
+    parts = []
+    if texts.inputFiles():
+        content = F.decode("content", "UTF-8").alias("content")
+        parts.append(csv_text.decode(texts.select(file_id, content)))
+    if books.inputFiles():
+        parts.append(workbooks.decode(books.select(file_id, "content")))
+    if not parts:
+        raise MissingInputError(f"no .csv or .xlsx file at {path}")
+    return stack(parts)

@@ -5,7 +5,7 @@ that the next one needs in a ``Workspace``, and the next can start in another ap
 """
 
 import logging
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from tallyroll.operators.participants import (
     classify,
     id_usage,
     in_several_programs,
+    participants_of,
     report_order,
     roll_up,
 )
@@ -25,7 +26,7 @@ from tallyroll.operators.summaries import headline_figures, program_split, statu
 from tallyroll.session import run_together
 from tallyroll.storage import filesystem
 from tallyroll.storage.outputs import Outputs
-from tallyroll.storage.scratch import materialize
+from tallyroll.storage.scratch import materialize, scratch_scope
 from tallyroll.storage.sheets import IfExists
 
 STAGES = ("audit", "correct", "report")
@@ -54,74 +55,78 @@ class Workspace(Outputs):
         self.program_split = self.table("program_split")
         self.status_shares = self.table("status_shares")
 
+    def check_queues(self, if_exists: IfExists) -> None:
+        """Refuse, if at all, before any work is done and before either queue is touched."""
+        self.alert_sheet.check_writable(if_exists)
+        self.invalid_sheet.check_writable(if_exists)
+
     def is_complete(self, stage: str) -> bool:
-        return filesystem.exists(self.spark, self._marker(stage))
+        """Whether ``stage`` has finished since the stages before it last did."""
+        finished = self._finished_stages()
+        last_run = {name: number for number, name in enumerate(finished)}
+        runs = [last_run.get(name, -1) for name in STAGES[: STAGES.index(stage) + 1]]
+        return runs[0] >= 0 and runs == sorted(runs)
 
     def mark_complete(self, stage: str) -> None:
         """Record that every output of ``stage`` has been written."""
-        filesystem.touch(self.spark, self._marker(stage))
-
-    def _marker(self, stage: str) -> str:
-        return f"{self.path}/completed_stages/{stage}"
-
+        number = len(self._finished_stages())
+        filesystem.touch(self.spark, f"{self.path}/finished_stages/{number:06d}-{stage}")
 
-@dataclass(frozen=True)
-class Findings:
-    """The stored results of an audit: the unclassified participant table, and the alerts."""
+    def _finished_stages(self) -> list[str]:
+        markers = filesystem.matching(self.spark, f"{self.path}/finished_stages/*")
+        return [marker.rpartition("-")[2] for marker in sorted(markers)]
 
-    participants: DataFrame
-    alerts: DataFrame
 
+class ReturnedSheets(NamedTuple):
+    """The two queues as analysts and field staff have filled them in."""
 
-def write_queues(records: DataFrame, workspace: Workspace, if_exists: IfExists) -> Findings:
-    """Hand out the alerts to analysts and the unidentified entries to field staff."""
-    _check_queues(workspace, if_exists)
+    decisions: DataFrame
+    corrections: DataFrame
 
-    def write_alerts() -> Findings:
-        usage = materialize(id_usage(records))
-        participants = materialize(roll_up(usage))
-        alerts = workspace.alerts.replace(alert_queue(usage, participants))
-        typos_first = alerts.orderBy(F.desc("alert_type"), F.asc_nulls_last("id_1"), "id_2", "slice")
-        workspace.alert_sheet.write(typos_first.drop("slice"), if_exists)
-        return Findings(participants, alerts)
-
-    findings, _ = run_together(
-        write_alerts, lambda: workspace.invalid_sheet.write(unidentified(records), if_exists)
-    )
-    return findings
 
+def audit(
+    records: DataFrame, workspace: Workspace, if_exists: IfExists = IfExists.REFUSE
+) -> DataFrame:
+    """Store the records and their alerts, and hand out both review queues.
 
-def audit(records: DataFrame, workspace: Workspace, if_exists: IfExists = IfExists.REFUSE) -> Findings:
-    """Store the cleaned records for the later stages, and write both review queues."""
-    _check_queues(workspace, if_exists)
-    findings = write_queues(workspace.records.replace(records), workspace, if_exists)
-    log.info("audit: %d distinct IDs", findings.participants.count())
+    Returns the uncorrected participant table, which ``report`` can take as it is.
+    """
+    workspace.check_queues(if_exists)
+    stored = workspace.records.replace(records)
+    participants = _store_alerts(stored, workspace)
+    _hand_out_queues(stored, workspace, if_exists)
+    log.info("the audit found %d distinct IDs", participants.count())
     workspace.mark_complete("audit")
-    return findings
+    return participants
 
 
 def correct(
     records: DataFrame,
-    decisions: DataFrame,
-    corrections: DataFrame,
+    sheets: ReturnedSheets,
     workspace: Workspace,
     *,
     strict: bool = False,
+    only_invalid: bool = False,
     log_changes: bool = False,
 ) -> DataFrame:
     """Apply both review sheets, and return the stored corrected records.
 
     Keys with contradicting targets change nothing and go to a side table; with ``strict`` they stop
-    the stage. With ``log_changes``, every change of an ID is written beside the records.
+    the stage. With ``only_invalid``, field staff's IDs never overwrite valid ones. With
+    ``log_changes``, every change of an ID is written beside the records.
     """
-    by_id, by_name = passes.decision_rules(decisions), passes.correction_rules(corrections)
-    by_id, by_name = run_together(lambda: materialize(by_id), lambda: materialize(by_name))
+    by_id, by_name = run_together(
+        lambda: materialize(passes.decision_rules(sheets.decisions)),
+        lambda: materialize(passes.correction_rules(sheets.corrections)),
+    )
     contested = [passes.conflicts(by_id), passes.conflicts(by_name).withColumn("pass_no", F.lit(3))]
     conflicts = workspace.conflicts.replace(stack(contested))
     if strict and (example := conflicts.first()):
-        raise ConflictingRulesError(f"{example} and any others are in {workspace.conflicts.path}")
+        raise ConflictingRulesError(
+            f"the sheets contradict themselves, as in {example}; see {workspace.conflicts.path}"
+        )
 
-    traced = passes.trace(records, by_id, by_name)
+    traced = passes.trace(records, by_id, by_name, only_invalid)
     if log_changes:
         workspace.change_log.replace(passes.change_log(traced))
     corrected = workspace.corrected_records.replace(passes.without_trace(traced))
@@ -149,7 +154,47 @@ def report(participants: DataFrame, alerts: DataFrame | None, workspace: Workspa
     workspace.mark_complete("report")
 
 
-def _check_queues(workspace: Workspace, if_exists: IfExists) -> None:
-    """Refuse before any work is done, and before either queue is touched."""
-    workspace.alert_sheet.check_writable(if_exists)
-    workspace.invalid_sheet.check_writable(if_exists)
+def report_corrected(workspace: Workspace) -> None:
+    """Report on the stored corrected records, against the alerts that the analysts were given."""
+    with scratch_scope(workspace.spark):
+        participants = materialize(participants_of(workspace.corrected_records.read()))
+        report(participants, workspace.alerts.read(), workspace)
+
+
+def run_at_once(
+    records: DataFrame, sheets: ReturnedSheets | None, workspace: Workspace, if_exists: IfExists
+) -> None:
+    """Write the queues and the deliverables in one run, correcting the records if given ``sheets``.
+
+    Nothing waits for people here, so the stages overlap and the uncorrected records are not stored.
+    """
+    workspace.check_queues(if_exists)
+    with scratch_scope(workspace.spark):
+        if sheets is None:
+            participants = _store_alerts(records, workspace)
+        else:
+            _, participants = run_together(
+                lambda: _store_alerts(records, workspace),
+                lambda: materialize(participants_of(correct(records, sheets, workspace))),
+            )
+        run_together(
+            lambda: _hand_out_queues(records, workspace, if_exists),
+            lambda: report(participants, workspace.alerts.read(), workspace),
+        )
+
+
+def _store_alerts(records: DataFrame, workspace: Workspace) -> DataFrame:
+    """Store the alerts, and return the participant table that they were found in."""
+    usage = materialize(id_usage(records))
+    participants = materialize(roll_up(usage))
+    workspace.alerts.replace(alert_queue(usage, participants))
+    return participants
+
+
+def _hand_out_queues(records: DataFrame, workspace: Workspace, if_exists: IfExists) -> None:
+    typos_first = (F.desc("alert_type"), F.asc_nulls_last("id_1"), "id_2", "slice")
+    alerts = workspace.alerts.read().orderBy(*typos_first).drop("slice")
+    run_together(
+        lambda: workspace.alert_sheet.write(alerts, if_exists),
+        lambda: workspace.invalid_sheet.write(unidentified(records), if_exists),
+    )

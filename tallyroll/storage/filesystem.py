@@ -1,5 +1,7 @@
 """The few file operations the jobs need, on any file system that Spark can reach."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -30,15 +32,21 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create a folder that did not exist before and that goes away when the application ends."""
-    path = f"{parent}/{name}"
-    filesystem, location = _resolve(spark, path)
-    if filesystem.exists(location):
-        raise FileExistsError(path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new folder with a random name, which goes away when the application ends at the latest.
+
+    It is the only thing that this library ever deletes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid4().hex}"
+        self._filesystem, self._location = _resolve(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)
 
 
 def _resolve(spark: SparkSession, path: str):

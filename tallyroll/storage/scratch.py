@@ -2,15 +2,20 @@
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyroll.errors import RosterError
-from tallyroll.storage import filesystem
+from tallyroll.storage.filesystem import TemporaryFolder
 
 _lock = threading.RLock()
-_scratch_by_application: dict[str, str] = {}
+_scratch_by_application: dict[str, TemporaryFolder] = {}
+_scoped_scratch: ContextVar[TemporaryFolder | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,19 +35,39 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, and return it as a table that has no lineage.
 
     Unlike a cached frame, the table survives lost executors, is read column by column, and has a
-    real size from which Spark can plan the joins that follow.
+    real size from which Spark can plan the joins that follow. It lasts until the application ends,
+    or the enclosing ``scratch_scope`` does.
     """
     spark = frame.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid4().hex}"
+    path = f"{_scratch_folder(spark).path}/{uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def _scratch_folder(spark: SparkSession) -> str:
+def materialize_counting(frame: DataFrame, condition: Column | bool = True) -> tuple[DataFrame, int]:
+    """As ``materialize``, and count on the way the rows that meet ``condition``."""
+    seen = Observation()
+    stored = materialize(frame.observe(seen, F.count_if(F.lit(condition)).alias("rows")))
+    return stored, seen.get["rows"]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized in the block when it ends, for work that stores all its results."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scoped_scratch.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        folder.remove()
+
+
+def _scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    if scoped := _scoped_scratch.get():
+        return scoped
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _scratch_by_application:
-            _scratch_by_application[application] = filesystem.make_temporary_folder(
-                spark, shared_folder(spark), f"scratch-{uuid4().hex}"
-            )
+            _scratch_by_application[application] = TemporaryFolder(spark, shared_folder(spark))
         return _scratch_by_application[application]

@@ -19,6 +19,8 @@ _DIALECT = {
 }
 
 _WRITING = {
+    # Each file has to open in a spreadsheet, and is read back by a single task.
+    "maxRecordsPerFile": 200_000,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     # On a local disk Hadoop would keep a checksum beside each file, and refuse it once it is edited.

@@ -72,7 +72,8 @@ def stream_correction_turnaround(
         is_request = F.col("row_ord").isNotNull()
         arrived = answers.append(batch.where(~is_request).select(*_PERSON, "submitted_at", "id"), number)
         raised = batch.where(is_request).select("row_ord", *_PERSON, "received_at")
-        due = stack([_reopened(requests.read(before=number), arrived), raised.withColumn("is_new", F.lit(True))])
+        reopened = _reopened(requests.read(before=number), arrived)
+        due = stack([reopened, raised.withColumn("is_new", F.lit(True))])
         named = batch.select(*_PERSON).distinct()
         relevant = join_skewed(answers.read(), named, _PERSON, "left_semi", spread_by="submitted_at")
         requests.merge(_answered(due, relevant), number)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyroll.functions.identifiers import is_valid_id
 from tallyroll.functions.times import entry_time
 from tallyroll.operators import edits
-from tallyroll.operators.participants import id_usage, is_name_row, roll_up
+from tallyroll.operators.participants import id_usage, is_name_row, merged_usage, roll_up
 from tallyroll.operators.programs import attendance
 from tallyroll.operators.records import RECORD_COLUMNS, identified, normalize, stack
 from tallyroll.operators.sizing import use_all_cores
@@ -22,8 +22,8 @@ LATE_AFTER = "INTERVAL 720 HOURS"
 
 _PARTICIPANT_SCHEMA = (
     "id string, primary_name string, occurrences bigint, programs string, program_count bigint, "
-    "name_count bigint, attendance array<struct<"
-    "source: string, first: struct<source_ord: bigint, row_ord: bigint>, occurrences: bigint>>"
+    "name_count bigint, "
+    "attendance array<struct<source: string, first: decimal(38, 0), occurrences: bigint>>"
 )
 _DAILY_COUNTS = ("entries", "participants", "invalid_entries", "late_entries")
 _PROGRAM_COUNTS = ("entries", "participants", "multi_program")
@@ -130,17 +130,8 @@ def _add_usage(participants: DataFrame, usage: DataFrame, new_names: DataFrame)
         "name_count",
     )
     counted = new_names.select("id", F.lit(1).alias("name_count"))
-    combined = (
-        stack([usage.drop("name_count"), counted, by_program, by_name])
-        .groupBy("id", "source")
-        .agg(
-            F.min_by("name", "first").alias("name"),
-            F.min("first").alias("first"),
-            _total("occurrences"),
-            _total("name_count"),
-        )
-    )
-    return roll_up(combined, attendance())
+    combined = stack([usage.drop("name_count"), counted, by_program, by_name])
+    return roll_up(combined.groupBy("id", "source").agg(*merged_usage()), attendance())
 
 
 def _contributions(members: DataFrame, entries: str, sign: int = 1) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyroll.sources.dataset import table_path
 from tallyroll.storage import filesystem
 from tallyroll.storage.outputs import Outputs
+from tallyroll.storage.scratch import scratch_scope
 
 SCHEMAS = {
     "roster_rows": (
@@ -34,6 +35,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _COPY_LANES = 256
@@ -101,5 +103,10 @@ def run_batches(
     pace: Pace,
 ) -> None:
     """Call ``store`` with each batch and its number. Numbers start at 1, leaving 0 for a base table."""
-    writer = stream.writeStream.foreachBatch(lambda batch, index: store(batch, index + 1))
-    run_query(writer.outputMode("update"), outputs, name, pace)
+
+    def store_and_tidy(batch: DataFrame, index: int) -> None:
+        with scratch_scope(outputs.spark):
+            store(batch, index + 1)
+
+    writer = stream.writeStream.foreachBatch(store_and_tidy).outputMode("update")
+    run_query(writer, outputs, name, pace)

@@ -44,7 +44,7 @@ SMALL_CORRECTIONS = correction_rows(
 # Two labels share a number and one label has two, so neither alone gives the roster order.
 _PROGRAMS = [("Base 1", 1), ("Base 2", 2), ("Base 10", 2), ("Base 2", 7), ("Sede/Ñ=3%", 3)]
 _ODD_IDS = [None, "", "0", "NA", "na", "N/A", "00000", "1234", "１２３４５", "🎉1234", "1.234.567.0"]
-_ODD_NAMES = [None, "", "NA", "anónimo", "A | B", 'di "x", y\\', "eva\r\nmora", "René Paz", "😀 Luz"]
+_ODD_NAMES = [None, "", "NA", "anónimo", "A | B", 'di "x", y\\', "eva\r\nmora", "Rene\u0301 Paz", "😀 Luz"]
 _DECISIONS = [*["Mantener_ID1", "Mantener_ID2"] * 4, "Personas_Distintas", "mantener_id1", "", None]
 
 
@@ -52,7 +52,7 @@ class _Dice(random.Random):
     def padded(self, text: str | None) -> str | None:
         if text is None or self.random() < 0.8:
             return text
-        return self.choice(["", " ", "\t", "\xa0"]) + text + self.choice(["\n", "　", "\r\n"])
+        return self.choice(["", " ", "\t", "\xa0"]) + text + self.choice(["\n", "\u3000", "\r\n"])
 
     def mistyped(self, text: str, letters: str = "0123456789") -> str:
         for _ in range(self.randint(1, 2)):

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyroll.operators import edit_distance
 from tallyroll.operators.edit_distance import Nearness, having_neighbour, near_pairs
-from tests.support import bag, levenshtein, plan_of, rows
+from tallyroll.operators.sizing import is_small
+from tests.support import bag, levenshtein, plan_of, rows, session_settings
 
 ALL_SHORT_KEYS = ["".join(key) for length in range(5) for key in product("0ñ🎉", repeat=length)]
 
@@ -39,38 +40,50 @@ def test_every_short_key(spark, max_dist):
     assert bag(rows(found)) == compare_all(ALL_SHORT_KEYS, ALL_SHORT_KEYS, max_dist)
 
 
-@pytest.mark.parametrize(("max_dist", "short_length"), [(1, 20), (2, 20), (2, 3), (3, 8), (4, 0)])
-def test_keys_of_every_length_around_the_cut(spark, max_dist, short_length):
+@pytest.mark.parametrize(
+    ("max_dist", "crowded_block"), [(1, 10**9), (2, 10**9), (4, 10**9), (1, 0), (2, 0), (2, 150)]
+)
+def test_keys_of_every_length_with_either_kind_of_signature(
+    spark, monkeypatch, max_dist, crowded_block
+):
+    monkeypatch.setattr(edit_distance, "CROWDED_BLOCK", crowded_block)
     dice = random.Random(max_dist)
     stems = ["".join(dice.choices("0123456789🎉", k=length)) for length in [*range(1, 30), 90]]
     left, right = (
         {with_slips(dice, stem, dice.randint(0, max_dist)) for stem in stems for _ in range(7)}
         for _ in range(2)
     )
-    nearness = Nearness("key", max_dist, short_length=short_length)
-    found = near_pairs(keys(spark, left), keys(spark, right), nearness)
+    found = near_pairs(keys(spark, left), keys(spark, right), Nearness("key", max_dist))
     assert bag(rows(found)) == compare_all(left, right, max_dist)
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
-@given(st.sets(st.text("01", max_size=12), min_size=60, max_size=120), st.integers(0, 12))
-def test_any_keys_and_any_cut(spark, values, short_length):
+@given(st.sets(st.text("01^$", max_size=12), min_size=60, max_size=120))
+def test_any_keys(spark, values):
     side = keys(spark, values)
-    found = near_pairs(side, side, Nearness("key", short_length=short_length))
-    assert bag(rows(found)) == compare_all(values, values, 2)
+    assert bag(rows(near_pairs(side, side, Nearness("key")))) == compare_all(values, values, 2)
 
 
-@pytest.mark.parametrize("template", ["{}" + "x" * 300, "EXPEDIENTE-2024-{}-SEDE-CENTRAL-NORTE"])
-def test_keys_that_share_boilerplate_are_split_and_lose_no_pair(spark, no_broadcast, template, monkeypatch):
+@pytest.mark.parametrize(
+    ("template", "crowded_block"),
+    [("{}" + "x" * 300, edit_distance.CROWDED_BLOCK), ("EXPEDIENTE-2024-{}-SEDE-NORTE", 1000)],
+    ids=["long tail", "both ends"],
+)
+def test_keys_that_share_boilerplate_are_split_and_lose_no_pair(
+    spark, no_broadcast, monkeypatch, template, crowded_block
+):
     dice = random.Random(5)
     serials = {with_slips(dice, f"{dice.randrange(10**5):05d}", 1) for _ in range(600)}
-    split = []
-    measure = edit_distance._shared_affixes
+    split, measure = [], edit_distance._shared_affixes
+    monkeypatch.setattr(edit_distance, "CROWDED_BLOCK", crowded_block)
     monkeypatch.setattr(
         edit_distance, "_shared_affixes", lambda *given: split.append(measure(*given)) or split[0]
     )
     side = keys(spark, map(template.format, serials))
-    expected = [(template.format(a), template.format(b), d) for a, b, d in compare_all(serials, serials, 2)]
+    expected = [
+        (template.format(first), template.format(second), distance)
+        for first, second, distance in compare_all(serials, serials, 2)
+    ]
     assert bag(rows(near_pairs(side, side, Nearness("key")))) == bag(expected)
     assert split[0].count() > 0
 
@@ -95,10 +108,11 @@ def test_pairs_stay_within_their_group_and_carry_their_columns(spark):
     assert sorted(rows(found, "n_1", "n_2", "distance")) == [(1, 1, 0), (1, 2, 1), (2, 2, 0), (3, 3, 0)]
 
 
-def test_signatures_are_broadcast_only_below_their_measured_size(spark, monkeypatch):
+def test_signatures_are_broadcast_only_below_their_measured_size(spark):
     side = keys(spark, ALL_SHORT_KEYS)
     assert "BroadcastHashJoin" in plan_of(near_pairs(side, side, Nearness("key")))
-    monkeypatch.setattr(edit_distance, "_HASH_TABLE_BYTES", 100)
-    plan = plan_of(near_pairs(side, side, Nearness("key")))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert is_small(side)
+        plan = plan_of(near_pairs(side, side, Nearness("key")))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
     assert "Cartesian" not in plan and "Python" not in plan

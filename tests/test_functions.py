@@ -27,10 +27,10 @@ def evaluate(spark):
 
 def test_names_lose_unicode_padding_and_case_but_nothing_else(evaluate):
     cases = {
-        "\t\xa0juan  pérez　\n": "JUAN  PÉREZ",
-        "​straße\x85": "​STRASSE",
-        "rené\x1f": "RENÉ\x1f",
-        "  \r": "",
+        "\t\xa0juan  pérez\u3000\n": "JUAN  PÉREZ",
+        "\u200bstraße\x85": "\u200bSTRASSE",
+        "rene\u0301\x1f": "RENE\u0301\x1f",
+        " \u2003\r": "",
         None: None,
     }
     cleaned = evaluate(text.clean_name, list(cases))
@@ -39,12 +39,12 @@ def test_names_lose_unicode_padding_and_case_but_nothing_else(evaluate):
 
 
 def test_folding_ignores_accents_spacing_and_word_order(evaluate):
-    names = ["PÉREZ\xa0 ÑANDÚ", "NANDÚ PEREZ", "́", "Ø 한", None]
+    names = ["PÉREZ\xa0 ÑANDÚ", "NANDU\u0301 PEREZ", "\u0301", "Ø 한", None]
     assert evaluate(text.fold_name, names) == [
         "NANDU PEREZ",
         "NANDU PEREZ",
         "",
-        "Ø 한",
+        "Ø \u1112\u1161\u11ab",
         None,
     ]
 

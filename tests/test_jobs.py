@@ -5,10 +5,10 @@ from importlib.util import find_spec
 
 import pytest
 
-from tallyroll.cli import jobs
+from tallyroll.cli import data_folder_jobs
 from tests.support import bag, plan_of, rows, run_selected, run_sql, session_settings, write_tables
 
-JOBS = jobs()
+JOBS = data_folder_jobs()
 
 
 def stated_sql(name: str) -> str | None:

@@ -138,7 +138,7 @@ def parse_exports(exports: list[dict]) -> tuple[list[tuple], list[tuple], list[t
     """Entries, malformed records and rejected files, by Python's own CSV reader."""
     entries, malformed, rejected = [], [], []
     for export in exports:
-        lines = io.StringIO(export["content"].removeprefix("﻿"), newline="")
+        lines = io.StringIO(export["content"].removeprefix("\ufeff"), newline="")
         parsed = [[cell.strip(WHITE_SPACE) for cell in row] for row in csv.reader(lines) if row]
         header, *records = parsed or [[]]
         if not {"Nombre", "Identificacion"} <= set(header):
@@ -155,7 +155,7 @@ def parse_exports(exports: list[dict]) -> tuple[list[tuple], list[tuple], list[t
 
 def test_csv_exports_read_as_pythons_reader_reads_them(spark, sample_dir, tmp_path, out_dir):
     contents = [
-        '﻿\r\n\nIdentificacion," Nombre ",Nombre\r\n007,"a,""b""\r\n\r\nc",x\r\n\r\n,,\r\n"",NA,"""\r"',
+        '\ufeff\r\n\nIdentificacion," Nombre ",Nombre\r\n007,"a,""b""\r\n\r\nc",x\r\n\r\n,,\r\n"",NA,"""\r"',
         'Nombre,Identificacion\n \n""\n1,2,\n,😀\nback\\,"slash\\"\n',
         'Nombre,Identificacion\n"' + 'long ""text"",\n' * 8000 + '",1',
         "Nombre,Identificacion",
@@ -192,7 +192,7 @@ def test_decisions_come_back_as_a_workbook_with_spanish_headings(spark, tmp_path
     headings = ["ID_Sospechoso_1", "ID_Sospechoso_2", "Distancia", "Decision_Analista"]
     path = tmp_path / "alertas.xlsx"
     path.write_bytes(workbook(sheet_xml(headings, [12345679, "012345678", 1, " Mantener_ID2"])))
-    assert rows(returned.read_decisions(spark, str(path), "xlsx")) == [
+    assert rows(returned.read_decisions(spark, str(path))) == [
         ("12345679", "012345678", "Mantener_ID2")
     ]
 

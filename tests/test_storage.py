@@ -9,7 +9,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyroll.errors import MissingInputError, ReviewFilesExistError, RosterError
-from tallyroll.storage.scratch import materialize, shared_folder
+from tallyroll.session import run_together
+from tallyroll.storage.scratch import materialize, scratch_scope, shared_folder
 from tallyroll.storage.sheets import IfExists, Sheet
 from tallyroll.storage.tables import REMOVED, Table, changes_between
 from tallyroll.storage.versions import WHOLE, finished_versions
@@ -26,6 +27,16 @@ def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scratch_scope_removes_its_own_tables_only(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        [inside] = run_together(lambda: materialize(spark.range(3)))
+        paths = [Path(file.removeprefix("file://")) for file in inside.inputFiles()]
+        assert all(path.exists() for path in paths)
+    assert not any(path.exists() for path in paths)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RosterError, match="spark.checkpoint.dir"):
@@ -88,7 +99,7 @@ def test_only_differences_are_changes(spark):
 
 
 def test_any_text_survives_a_sheet(spark, out_dir):
-    pieces = ["", " ", '"', ",", "\\", "\n", "\r", "#", "0", "ñ", "﻿"]
+    pieces = ["", " ", '"', ",", "\\", "\n", "\r", "#", "0", "ñ", "\ufeff"]
     texts = [None, "NA", "null", "\\N", "1e5", "x" * 40_000, *map("".join, product(pieces, repeat=3))]
     table = pa.table(
         {
