@@ -74,8 +74,8 @@ def resolve_with_model(
     """Give every entry a ``person_key``, linking entries that ``model`` scores at ``threshold`` or more.
 
     Within each block, every distinct profile is scored against the block's first one, so the
-    comparisons grow with the entries and not with the square of a block. An entry that has neither
-    an ID, a birth date nor a phone cannot be told from a namesake, and counts as a person of its own.
+    comparisons grow with the entries and not with the square of a block. An entry that has no ID
+    and at most one of name, birth date and phone cannot be told from others, and stands alone.
     """
     entries = materialize(standardize(records.select("row_ord", *TRAITS)))
     is_linkable = F.col("id").isNotNull() | (

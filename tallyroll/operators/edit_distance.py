@@ -31,9 +31,10 @@ from tallyroll.storage.scratch import materialize
 CROWDED_BLOCK = 30_000
 
 # A right key uses deletions if its pieces would be narrower than this. The second width takes over
-# once the given share of all signatures lies in crowded blocks.
+# once more than the given share of all pieces lies in crowded blocks, or in a single large one.
 _NARROWEST_PIECES = (2, 6)
-_FILLED_UP_SHARE = 0.1
+_FILLED_UP_SHARE = 0.05
+_LARGE_BLOCK_KEYS = 200_000
 
 # Each key may become dozens of signatures, so a task is given few keys.
 _KEY_BYTES_PER_TASK = 2 * 2**20
@@ -111,14 +112,19 @@ def _choose_blocking(left: DataFrame, right: DataFrame, nearness: Nearness) -> _
             _in_blocks(rights, nearness, narrowest, is_left=False)
         )
         sizes = _block_sizes(members, nearness, len(left.columns))
-        [(crowded_share, left_bytes)] = sizes.agg(
-            F.sum(F.when(F.col("_is_crowded"), F.col("_keys"))) / F.sum("_keys"),
+        keys = F.col("_keys")
+        [(total, in_crowded, largest, left_bytes)] = sizes.agg(
+            F.zeroifnull(F.sum(keys)),
+            F.zeroifnull(F.sum(F.when(F.col("_is_crowded"), keys))),
+            F.zeroifnull(F.max(F.when(F.col("_block").isNotNull(), keys))),
             F.zeroifnull(F.sum("_left_bytes")),
         ).collect()
-        if not crowded_share:
-            return _Blocking(narrowest, None, left_bytes)
-        if crowded_share < _FILLED_UP_SHARE:
+        # A block that takes few comparisons can still be too large for the one task that joins it.
+        oversized = largest if largest > _LARGE_BLOCK_KEYS else 0
+        if max(in_crowded, oversized) <= _FILLED_UP_SHARE * total:
             break
+    if not in_crowded:
+        return _Blocking(narrowest, None, left_bytes)
     crowded = materialize(sizes.where("_is_crowded").select("_block", "_load"))
     return _Blocking(narrowest, _shared_affixes(members, crowded, nearness), inf)
 

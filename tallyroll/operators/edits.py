@@ -35,13 +35,15 @@ def winning_edits(edits: DataFrame) -> DataFrame:
 
 def effective_edits(editable: DataFrame, edits: DataFrame) -> DataFrame:
     """The entries that ``edits`` change, as structs ``before`` (null if new) and ``after``."""
-    stored = editable.select("row_ord", F.struct(*editable.columns).alias("before"))
+    # Picking out the edited entries first keeps the rest of the roster out of the outer join.
+    touched = editable.join(edits.select("row_ord").distinct(), "row_ord", "left_semi")
+    stored = touched.select("row_ord", F.struct(*editable.columns).alias("before"))
     after = F.struct(
         *(column if column in edits.columns else f"before.{column}" for column in editable.columns)
     )
     return (
         winning_edits(edits)
-        .join(stored.join(edits.select("row_ord").distinct(), "row_ord", "left_semi"), "row_ord", "left")
+        .join(stored, "row_ord", "left")
         .where(F.col("before.edit_id").isNull() | (_stamp() > _stamp("before.")))
         .select("before", after.alias("after"))
     )
@@ -62,10 +64,11 @@ def before_and_after(stored: DataFrame, added: DataFrame, keys: Sequence[str] =
     return both.groupBy(*keys).agg(F.sum("before").alias("before"), F.sum("occurrences").alias("after"))
 
 
-def apply_edits(rosters: DataFrame, effective: DataFrame) -> DataFrame:
-    """The rosters after their ``effective_edits``."""
-    edited = effective.select("after.*")
-    return rosters.join(edited, "row_ord", "left_anti").unionByName(surviving(edited))
+def apply_edits(rosters: DataFrame, edits: DataFrame) -> DataFrame:
+    """The ``row_ord`` and ``EDITED_COLUMNS`` of unedited rosters once all ``edits`` are made."""
+    winners = winning_edits(edits)
+    untouched = rosters.select("row_ord", *EDITED_COLUMNS).join(winners, "row_ord", "left_anti")
+    return untouched.unionByName(surviving(winners))
 
 
 def _stamp(prefix: str = "") -> Column:

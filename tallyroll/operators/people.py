@@ -85,7 +85,7 @@ def resolve_by_agreement(records: DataFrame) -> DataFrame:
     is_linkable = sum(F.col(trait).isNotNull().cast("int") for trait in traits) >= 2
     nodes = materialize(distinct_profiles(entries.where(is_linkable), list(traits)))
     links = links_to_first(nodes, combinations(traits, 2))
-    return assign_people(entries, nodes, list(traits), links)
+    return assign_people(entries, nodes, list(traits), links).drop(*traits)
 
 
 def distinct_profiles(entries: DataFrame, traits: list[str]) -> DataFrame:
@@ -118,7 +118,7 @@ def links_to_first(nodes: DataFrame, blocks: Iterable[Sequence[str]]) -> DataFra
 
 
 def assign_people(entries: DataFrame, nodes: DataFrame, traits: list[str], links: DataFrame) -> DataFrame:
-    """Give each entry the smallest ``row_ord`` and the size of the group that ``links`` put it in.
+    """Add ``person_key`` and ``person_entries``: the first entry and the size of each linked group.
 
     An entry whose traits are not among the ``distinct_profiles`` in ``nodes`` stands alone.
     """
@@ -132,7 +132,7 @@ def assign_people(entries: DataFrame, nodes: DataFrame, traits: list[str], links
     )
     by_traits = join_skewed(grouped, people, ["component"], spread_by="node")
     return join_skewed(entries, by_traits, traits, spread_by="row_ord").select(
-        "row_ord",
+        *entries.columns,
         F.coalesce("person_key", "row_ord").alias("person_key"),
         F.coalesce("person_entries", F.lit(1)).alias("person_entries"),
     )

@@ -64,11 +64,14 @@ def learned_person_resolution(
     outputs = Outputs(spark, out_dir)
     model = _train(_verified_pairs(spark, data_dir), TRAITS, outputs, "match")
     resolved = matching.resolve_with_model(load_spread_records(spark, data_dir), model)
-    stored = outputs.table("people").replace(resolved)
-    is_first_entry = F.col("row_ord") == F.col("person_key")
-    headcount = stored.agg(F.count("*").alias("entries"), F.count_if(is_first_entry).alias("people"))
+    stored = outputs.table("people").replace(resolved.select("row_ord", "id", "person_key", "person_entries"))
+    headcount = stored.agg(
+        F.count("*").alias("entries"),
+        F.count_if(F.col("row_ord") == F.col("person_key")).alias("people"),
+        F.count_distinct(F.when(F.col("id").isNotNull(), F.col("person_key"))).alias("people_with_id"),
+    )
     outputs.table("headcount").replace(headcount)
-    return stored
+    return stored.drop("id")
 
 
 def _verified_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,9 +41,10 @@ def roster_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def participant_table_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bring the stored participant table up to date with the roster edits, and mark what changed.
+    """Bring the stored participant table up to date with the roster edits.
 
-    Only the IDs that an edit takes an entry from or gives one to are counted again.
+    Only the IDs that an edit has taken an entry from or given one to are counted again. ``change``
+    compares each participant with the table's first version, that of the unedited rosters.
     """
     table = Outputs(spark, out_dir).table("merged_participants", keys=["id"])
     records = load_spread_records(spark, data_dir).select(*RECORD_COLUMNS)
@@ -52,26 +53,20 @@ def participant_table_merge(spark: SparkSession, data_dir: str, out_dir: str | N
         if not table.exists():
             table.replace(participants_of(records).withColumn("change", F.lit("same")))
 
-    def recount() -> tuple[DataFrame, DataFrame]:
-        effective = materialize(_effective_edits(spark, data_dir))
-        ids = materialize(edits.signed_entries(effective).select("id").distinct())
-        edited = edits.apply_edits(records, effective)
-        entries = join_skewed(edited, ids, ["id"], "left_semi", spread_by="row_ord", sample_from=records)
-        return ids, materialize(participants_of(entries))
-
-    _, (affected, recounted) = run_together(store_unedited, recount)
-    stored = join_null_safe(table.read(), affected, ["id"], "left_semi")
-    known = stored.select("id", F.lit("changed").alias("change"))
-    changes = join_null_safe(changes_between(stored, recounted, ["id"]), known, ["id"], "left")
-    table.merge(changes.fillna("added", "change"))
+    roster_edits = _load_edits(spark, data_dir)
+    _, (affected, recounted) = run_together(store_unedited, lambda: _recount(records, roster_edits))
+    marked = _with_change(recounted, table.matching(affected, before=1))
+    table.merge(changes_between(table.matching(affected), marked, table.keys))
     return table.read()
 
 
 def typo_alert_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typo alerts that the roster edits open or close, found without a second audit."""
-    stored = load_records(spark, data_dir).withColumn("occurrences", F.lit(1))
-    moved = edits.signed_entries(_effective_edits(spark, data_dir))
-    return alerts.typo_alert_changes(materialize(edits.before_and_after(stored, moved)))
+    records = load_records(spark, data_dir).select("row_ord", "id")
+    effective = edits.effective_edits(edits.as_editable(records), _load_edits(spark, data_dir))
+    stored = records.withColumn("occurrences", F.lit(1))
+    counts = edits.before_and_after(stored, edits.signed_entries(effective))
+    return alerts.typo_alert_changes(materialize(counts))
 
 
 def alert_queue_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,6 +84,24 @@ def alert_queue_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     return queue.read().select(*queue.keys, "decision", "state")
 
 
-def _effective_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    editable = edits.as_editable(load_records(spark, data_dir).select(*RECORD_COLUMNS))
-    return edits.effective_edits(editable, normalize(load_table(spark, data_dir, "roster_edits")))
+def _load_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalize(load_table(spark, data_dir, "roster_edits"))
+
+
+def _recount(records: DataFrame, roster_edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The IDs that the edits affect, and those of them that are participants afterwards.
+
+    An outdated edit's ID is affected too, since an earlier merge may have applied that edit.
+    """
+    replaced = records.join(roster_edits.select("row_ord").distinct(), "row_ord", "left_semi")
+    affected = materialize(replaced.select("id").union(roster_edits.select("id")).distinct())
+    edited = edits.apply_edits(records, roster_edits)
+    entries = join_skewed(edited, affected, ["id"], "left_semi", spread_by="row_ord", sample_from=records)
+    return affected, materialize(participants_of(entries))
+
+
+def _with_change(recounted: DataFrame, unedited: DataFrame) -> DataFrame:
+    row = F.struct(*recounted.columns)
+    change = F.when(F.col("was").isNull(), "added").when(F.col("was") == row, "same").otherwise("changed")
+    compared = join_null_safe(recounted, unedited.select("id", row.alias("was")), ["id"], "left")
+    return compared.withColumn("change", change).drop("was")

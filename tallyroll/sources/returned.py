@@ -3,9 +3,10 @@
 Columns are found by heading, in English or Spanish, and every cell is read as trimmed text.
 """
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.errors import MissingColumnError, MissingInputError
@@ -16,6 +17,8 @@ from tallyroll.storage.scratch import materialize
 from tallyroll.storage.sheets import Sheet
 from tallyroll.vocabulary import HEADINGS
 
+log = logging.getLogger(__name__)
+
 
 def read_decisions(spark: SparkSession, path: str) -> DataFrame:
     """The alert queue as analysts filled it in."""
@@ -38,22 +41,24 @@ def read_returned(
     """
     sheet = Sheet(spark, path)
     grid = materialize(_grid(spark, sheet.latest_folder() if sheet.exists() else path))
-    has = {
-        column: grids.position_of(column, HEADINGS[column]).isNotNull()
-        for column in (*required, *optional)
-    }
-    checks = [
-        *(F.min(F.when(~has[column], F.col("file_id"))).alias(column) for column in required),
-        *(F.bool_or(has[column]).alias(column) for column in optional),
-    ]
-    [found] = grid.where(grids.is_header()).agg(*checks).collect()
-    for column in required:
-        if found[column] is not None:
-            raise MissingColumnError(f"{found[column]} has no column {column!r}")
-    columns = [*required, *(column for column in optional if found[column])]
-    return grid.where(~grids.is_header()).select(
-        *(grids.cell_under(column, HEADINGS[column]).alias(column) for column in columns)
-    )
+    columns = [*required, *optional]
+    [found] = grid.where(grids.is_header()).agg(*map(_presence, columns)).collect()
+    for column in (*required, *optional):
+        is_anywhere, lacking = found[column]
+        if lacking and column in required:
+            raise MissingColumnError(f"{lacking} has no column {column!r}")
+        if lacking and is_anywhere:
+            log.warning("%s has no column %r, though other files do; it is read as null", lacking, column)
+        elif lacking:
+            columns.remove(column)
+    cells = [grids.cell_under(column, HEADINGS[column]).alias(column) for column in columns]
+    return grid.where(~grids.is_header()).select(cells)
+
+
+def _presence(column: str) -> Column:
+    """Aggregate over headers: whether any file has the column, and the first file that lacks it."""
+    has_it = grids.position_of(column, HEADINGS[column]).isNotNull()
+    return F.struct(F.bool_or(has_it), F.min(F.when(~has_it, F.col("file_id")))).alias(column)
 
 
 def _grid(spark: SparkSession, path: str) -> DataFrame:

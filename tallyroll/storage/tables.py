@@ -1,6 +1,6 @@
 """Stored Parquet tables that can be replaced, appended to or merged into without being rewritten."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -9,21 +9,16 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from tallyroll.errors import MissingInputError
 from tallyroll.operators.joins import join_null_safe
 from tallyroll.storage import filesystem
-from tallyroll.storage.versions import (
-    CHANGES,
-    WHOLE,
-    Version,
-    finished_versions,
-    next_number,
-    write_version,
-)
+from tallyroll.storage.versions import CHANGES, WHOLE, Version, finished_versions, next_number, write_version
 
 REMOVED = "_removed"
 _VERSION = "_version"
 _MERGE_FIELDS = (StructField(REMOVED, BooleanType()), StructField(_VERSION, LongType()))
 
-# Fewer merges than this are cheap enough to resolve on every read.
-_MERGES_BEFORE_COMPACTION = 8
+# A table is compacted once it has this many merges and they weigh this share of it, which keeps the
+# bytes rewritten in proportion to the bytes merged.
+_COMPACTION_MERGES = 8
+_COMPACTION_SHARE = 0.25
 
 
 def changes_between(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,9 +41,7 @@ class Table:
     A table has one writer at a time. With a declared ``schema`` it reads as empty until written.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), schema: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), schema: str | None = None):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
@@ -59,23 +52,18 @@ class Table:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before version ``before``."""
-        versions = self._current(before)
-        if not versions:
-            return self._empty()
-        changes = [version.path for version in versions if version.kind == CHANGES]
-        if not (self.keys and changes):
-            return self._load([version.path for version in versions])
-        latest = self._latest_changes(changes)
-        rows = latest.where(~F.col(REMOVED)).drop(REMOVED, _VERSION)
-        if versions[0].kind != WHOLE:
-            return rows
-        whole = self._load([versions[0].path])
-        untouched = join_null_safe(whole, latest.select(self.keys), self.keys, "left_anti")
-        return untouched.unionByName(rows)
+        return self._resolve(self._current(before), narrow=lambda rows: rows)
 
     def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that equal one of ``wanted`` in its columns. A small ``wanted`` shuffles nothing."""
-        return join_null_safe(self.read(before), wanted.distinct(), wanted.columns, "left_semi")
+        """The rows that equal a row of ``wanted`` in its columns, which in a keyed table must be keys.
+
+        The stored files are narrowed down first, so with a small ``wanted`` the rest is not shuffled.
+        """
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            return join_null_safe(rows, wanted.distinct(), wanted.columns, "left_semi")
+
+        return self._resolve(self._current(before), narrow)
 
     def replace(
         self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()
@@ -100,29 +88,41 @@ class Table:
             number = next_number(self.spark, self.path)
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
+        if not self._current(before=number):
+            self.replace(_without_removed(changes), number)
+            return
         self._schema = changes.drop(REMOVED).schema
         self._write(changes.withColumn(_VERSION, F.lit(number).cast("long")).write, number, CHANGES)
-        if self._changes_outweigh_whole():
+        if self._needs_compaction():
             write_version(self.read().write.format("parquet"), self.path, number, WHOLE)
 
     def _write(self, writer: DataFrameWriter, number: int | None, kind: str) -> str:
         written = {each.number: each.path for each in finished_versions(self.spark, self.path)}
         if number is None:
             number = max(written, default=-1) + 1
-        if number in written:
-            return written[number]
-        return write_version(writer.format("parquet"), self.path, number, kind)
+        return written.get(number) or write_version(writer.format("parquet"), self.path, number, kind)
 
     def _current(self, before: int | None = None) -> list[Version]:
         """The latest whole version, if any, and all changes after it."""
-        versions = [
-            version
-            for version in finished_versions(self.spark, self.path)
-            if before is None or version.number < before
-        ]
+        versions = finished_versions(self.spark, self.path)
+        versions = [version for version in versions if before is None or version.number < before]
         wholes = [index for index, version in enumerate(versions) if version.kind == WHOLE]
         return versions[max(wholes, default=0) :]
 
+    def _resolve(self, versions: list[Version], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if not versions:
+            return self._empty()
+        oldest, *later = (version.path for version in versions)
+        if not (self.keys and later):
+            return narrow(self._load([oldest, *later]))
+        changes = narrow(self._load(later, _MERGE_FIELDS))
+        if len(later) > 1:
+            latest = F.max_by(F.struct(*changes.drop(*self.keys).columns), _VERSION).alias("latest")
+            changes = changes.groupBy(self.keys).agg(latest).select(*self.keys, "latest.*")
+        whole = narrow(self._load([oldest]))
+        untouched = join_null_safe(whole, changes.select(self.keys), self.keys, "left_anti")
+        return untouched.unionByName(_without_removed(changes))
+
     def _empty(self) -> DataFrame:
         if self._schema is None:
             raise MissingInputError(f"no finished table in {self.path}")
@@ -134,17 +134,13 @@ class Table:
             return self.spark.read.parquet(*paths)
         return self.spark.read.schema(StructType([*self._schema, *extra])).parquet(*paths)
 
-    def _latest_changes(self, paths: list[str]) -> DataFrame:
-        changes = self._load(paths, _MERGE_FIELDS)
-        if len(paths) == 1:
-            return changes
-        latest = F.max_by(F.struct(*changes.drop(*self.keys).columns), _VERSION)
-        return changes.groupBy(self.keys).agg(latest.alias("latest")).select(*self.keys, "latest.*")
-
-    def _changes_outweigh_whole(self) -> bool:
-        """Compacting only then keeps the bytes rewritten in proportion to the bytes merged."""
+    def _needs_compaction(self) -> bool:
         versions = self._current()
-        if len(versions) <= _MERGES_BEFORE_COMPACTION:
+        if len(versions) <= _COMPACTION_MERGES:
             return False
-        oldest, *later = (filesystem.size_in_bytes(self.spark, each.path) for each in versions)
-        return sum(later) >= oldest
+        whole, *merged = (filesystem.size_in_bytes(self.spark, each.path) for each in versions)
+        return sum(merged) >= _COMPACTION_SHARE * whole
+
+
+def _without_removed(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col(REMOVED)).drop(REMOVED, _VERSION)

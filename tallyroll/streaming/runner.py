@@ -1,6 +1,8 @@
 """Reading an input table as a stream, and running a query over it."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +39,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_settings_lock = threading.Lock()
 
 _COPY_LANES = 256
 
@@ -78,17 +81,9 @@ def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def run_query(writer: DataStreamWriter, outputs: Outputs, name: str, pace: Pace) -> None:
     """Run a query, checkpointed beside its outputs, until no file is left or it is stopped."""
-    settings = outputs.spark.conf
-    unset = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = writer.trigger(**trigger).option("checkpointLocation", f"{outputs.path}/progress/{name}")
-    for key in unset:
-        settings.set(key, _STATE_SETTINGS[key])
-    try:
-        query = writer.start()
-    finally:
-        for key in unset:
-            settings.unset(key)
+    with _state_on_disk(outputs.spark):
+        query = writer.trigger(**trigger).start(checkpointLocation=f"{outputs.path}/progress/{name}")
     try:
         query.awaitTermination()
     finally:
@@ -110,3 +105,17 @@ def run_batches(
 
     writer = stream.writeStream.foreachBatch(store_and_tidy).outputMode("update")
     run_query(writer, outputs, name, pace)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply ``_STATE_SETTINGS`` while a query starts. It keeps a copy, and the session is left as it was."""
+    with _settings_lock:
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, _STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

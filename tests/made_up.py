@@ -225,3 +225,60 @@ def _deliveries(dice: _Dice, people: list[dict]) -> dict[str, list[dict]]:
             {"file_id": 2, "source": "Base 1", "received_at": NOON, "content": ""},
         ],
     }
+
+
+def population(seed: int = 2, households: int = 300) -> tuple[dict[str, list[dict]], list[int]]:
+    """Tables about siblings with near or shared IDs, and the true person behind each ``row_ord``.
+
+    Findings and decisions are right 99 times in 100, and a tenth of them are still open.
+    """
+    dice = _Dice(seed)
+    people = [person for _ in range(households) for person in _siblings(dice)]
+    truth = [number for number in range(len(people)) for _ in range(dice.choice([1, 1, 3, 4]))]
+    entries = [{**_sighting(dice, people[person]), "row_ord": row} for row, person in enumerate(truth)]
+
+    def finding(first: int, second: int) -> bool | None:
+        is_same = (truth[first] == truth[second]) != (dice.random() < 0.01)
+        return is_same if dice.random() < 0.9 else None
+
+    pairs = [(row, row + step) for row in range(len(truth) - 9) for step in (1, dice.randint(2, 9))]
+    verdicts = {True: "Mantener_ID2", False: "Personas_Distintas", None: None}
+    return {
+        "roster_rows": entries,
+        "match_labels": [
+            {"pair_id": number, "row_ord_1": one, "row_ord_2": two, "same_person": finding(one, two)}
+            for number, (one, two) in enumerate(pairs)
+        ],
+        "alert_decisions": decision_rows(
+            *((entries[one]["id"], entries[two]["id"], verdicts[finding(one, two)]) for one, two in pairs)
+        ),
+    }, truth
+
+
+def _siblings(dice: _Dice) -> list[dict]:
+    def word() -> str:
+        return "".join(dice.choice("bcdflmnprstñ") + dice.choice("aeiouí") for _ in range(3)).title()
+
+    surnames, stem = f"{word()} {word()}", dice.digits(10)
+    home = {"town": f"Villa {dice.randrange(12)}", "phone": f"000-{dice.digits(7)}"}
+    return [
+        {
+            **home,
+            "name": f"{word()} {surnames}",
+            "id": stem + dice.digits(1),
+            "birth_date": date(1960, 1, 1) + timedelta(days=dice.randrange(20_000)),
+            "sex": dice.choice("FM"),
+        }
+        for _ in range(2)
+    ]
+
+
+def _sighting(dice: _Dice, person: dict) -> dict:
+    name, identifier = person["name"], person["id"]
+    typed = {
+        **person,
+        "name": dice.padded(dice.choice([name, name, name.lower(), dice.mistyped(name, "aeiou")])),
+        "id": dice.padded(dice.choice([*[identifier] * 6, *[dice.mistyped(identifier)] * 2, "0"])),
+    }
+    known = {column: value if dice.random() < 0.95 else None for column, value in typed.items()}
+    return {**known, "source": "Base 1", "source_ord": 1, "received_at": NOON}

@@ -15,15 +15,20 @@ from tallyroll.plans import estimates, estimates_sql, linkage, linkage_sql, repo
 from tests.support import bag, rows, sql_rows
 
 
-def test_unique_counts_are_within_five_percent(spark, sample_dir):
-    exact = {row[:2]: row[2] for row in sql_rows(sample_dir, estimates_sql.EXACT_UNIQUE_COUNTS)}
-    found = {row[:2]: row[2] for row in rows(estimates.approx_unique_counts(spark, sample_dir))}
+@pytest.fixture(params=["awkward_dir", "sample_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_unique_counts_are_within_five_percent(spark, data_dir):
+    exact = {row[:2]: row[2] for row in sql_rows(data_dir, estimates_sql.EXACT_UNIQUE_COUNTS)}
+    found = {row[:2]: row[2] for row in rows(estimates.approx_unique_counts(spark, data_dir))}
     assert found == pytest.approx(exact, rel=0.05, abs=2)
 
 
-def test_overlap_of_small_programs_is_exact(spark, sample_dir):
-    exact = [row[:3] for row in sql_rows(sample_dir, reports_sql.PROGRAM_OVERLAP)]
-    assert bag(rows(estimates.approx_program_overlap(spark, sample_dir))) == bag(exact)
+def test_overlap_of_small_programs_is_exact(spark, data_dir):
+    exact = [row[:3] for row in sql_rows(data_dir, reports_sql.PROGRAM_OVERLAP)]
+    assert bag(rows(estimates.approx_program_overlap(spark, data_dir))) == bag(exact)
 
 
 def test_overlap_of_large_programs_is_within_a_percent_of_their_union(spark):
@@ -36,13 +41,12 @@ def test_overlap_of_large_programs_is_within_a_percent_of_their_union(spark):
     assert shared == pytest.approx(600_000, abs=10_000)
 
 
-def test_frequent_ids_of_the_sample(spark, awkward_dir, sample_dir):
-    for data_dir in (awkward_dir, sample_dir):
-        exact = sql_rows(data_dir, estimates_sql.EXACT_ID_COUNTS)
-        total = sum(entries for _, entries, _ in exact)
-        found = set(rows(estimates.frequent_ids(spark, data_dir)))
-        assert {row for row in exact if row[1] >= total / 5000} <= found
-        assert found <= {row for row in exact if row[1] >= total / 10000}
+def test_frequent_ids_of_a_small_table_are_exact(spark, data_dir):
+    exact = sql_rows(data_dir, estimates_sql.EXACT_ID_COUNTS)
+    total = sum(entries for _, entries, _ in exact)
+    found = set(rows(estimates.frequent_ids(spark, data_dir)))
+    assert {row for row in exact if row[1] >= total / 5000} <= found
+    assert found <= {row for row in exact if row[1] >= total / 10000}
 
 
 def test_frequent_ids_among_far_more_ids_than_counters(spark):
@@ -57,9 +61,9 @@ def test_frequent_ids_among_far_more_ids_than_counters(spark):
     assert dict(rows(found, "id", "entries")) == pytest.approx(expected, abs=total / 400)
 
 
-def test_quantiles_stand_near_their_rank(spark, sample_dir):
-    exact = dict(sql_rows(sample_dir, estimates_sql.SORTED_ATTENDANCE))
-    found = rows(estimates.approx_attendance_quantiles(spark, sample_dir))
+def test_quantiles_stand_near_their_rank(spark, data_dir):
+    exact = dict(sql_rows(data_dir, estimates_sql.SORTED_ATTENDANCE))
+    found = rows(estimates.approx_attendance_quantiles(spark, data_dir))
     assert len(found) == 3 * len(exact)
     for source, percentile, entries in found:
         count = len(exact[source])
@@ -67,16 +71,16 @@ def test_quantiles_stand_near_their_rank(spark, sample_dir):
         assert min(abs(rank - count * percentile / 100) for rank in ranks) <= 0.002 * count + 1
 
 
-def test_sample_takes_a_twentieth_of_each_program(spark, sample_dir):
-    frame = set(sql_rows(sample_dir, estimates_sql.SAMPLING_FRAME))
-    drawn = rows(estimates.verification_sample(spark, sample_dir))
+def test_sample_takes_a_twentieth_of_each_program(spark, data_dir):
+    frame = set(sql_rows(data_dir, estimates_sql.SAMPLING_FRAME))
+    drawn = rows(estimates.verification_sample(spark, data_dir))
     assert len(set(drawn)) == len(drawn) and set(drawn) <= frame
     assert Counter(row[1] for row in drawn) == {row[1]: ceil(row[2] / 20) for row in frame}
 
 
-def test_similar_names_are_true_and_nearly_all(spark, sample_dir):
-    exact = bag(sql_rows(sample_dir, linkage_sql.EXACT_SIMILAR_NAMES))
-    found = bag(rows(linkage.approx_similar_names(spark, sample_dir)))
+def test_similar_names_are_true_and_nearly_all(spark, data_dir):
+    exact = bag(sql_rows(data_dir, linkage_sql.EXACT_SIMILAR_NAMES))
+    found = bag(rows(linkage.approx_similar_names(spark, data_dir)))
     assert found <= exact and found.total() >= 0.95 * exact.total()
 
 

@@ -6,46 +6,56 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyroll.learning import matching, scorecard
-from tallyroll.plans import audit_sql, models
+from tallyroll.learning.comparisons import TRAITS
+from tallyroll.plans import models, models_sql
 from tallyroll.sources.dataset import load_records
 from tallyroll.storage.outputs import Outputs
-from tests.support import frame_of, roc_area, roster_rows, rows, sql_rows, write_tables
+from tests import made_up
+from tests.support import bag, frame_of, roc_area, roster_rows, rows, sql_rows, write_tables
 
 
 def table_of(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def with_pairs(folder, data_dir: str, pairs: list[dict]) -> str:
+    return write_tables(folder, roster_rows=table_of(data_dir, "roster_rows"), match_labels=pairs)
+
+
 @pytest.fixture(scope="module")
-def trained(spark, sample_dir):
-    outputs = Outputs(spark)
-    return outputs, rows(models.learn_record_match(spark, sample_dir, outputs.path))
+def population_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("population"), **made_up.population()[0])
+
 
+@pytest.fixture(params=["population_dir", "sample_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
-def test_verified_pairs_are_predicted_and_the_quality_is_reported(trained):
-    outputs, scored = trained
-    labelled = [row for row in scored if row[1] is not None]
-    area = roc_area(row[1:3] for row in labelled)
-    accuracy = sum(row[1] == row[3] for row in labelled) / len(labelled)
+
+def test_verified_pairs_are_predicted_and_the_quality_is_reported(spark, data_dir, out_dir):
+    labelled = rows(models.learn_record_match(spark, data_dir, out_dir).where("same_person IS NOT NULL"))
+    area = roc_area((label, score) for _, label, score, _ in labelled)
+    accuracy = sum(label == predicted for _, label, _, predicted in labelled) / len(labelled)
     assert area >= 0.96 and accuracy >= 0.94
-    [reported] = rows(outputs.table("match_model_quality").read(), "roc_area", "accuracy")
-    assert reported == pytest.approx((area, accuracy), abs=1e-4)
+    quality = Outputs(spark, out_dir).table("match_model_quality").read()
+    assert rows(quality, "roc_area", "accuracy") == [pytest.approx((area, accuracy), abs=1e-4)]
 
 
-def test_a_score_ignores_its_own_label_and_the_order_of_the_pair(spark, sample_dir, tmp_path, trained):
-    before = {pair_id: score for pair_id, _, score, _ in trained[1]}
-    pairs = table_of(sample_dir, "match_labels")
-    chosen = next(pair for pair in pairs if pair["same_person"] and pair["pair_id"] in before)
+def test_a_score_ignores_its_own_label_and_the_order_of_the_pair(spark, population_dir, tmp_path):
+    before = dict(rows(models.learn_record_match(spark, population_dir), "pair_id", "score"))
+    pairs = table_of(population_dir, "match_labels")
+    chosen = next(pair for pair in pairs if pair["same_person"])
     mirror = {"row_ord_1": chosen["row_ord_2"], "row_ord_2": chosen["row_ord_1"], "same_person": False}
     pairs += [{**mirror, "pair_id": -copy} for copy in range(1, 300)]
-    data_dir = write_tables(tmp_path, roster_rows=table_of(sample_dir, "roster_rows"), match_labels=pairs)
 
-    after = dict(rows(models.learn_record_match(spark, data_dir), "pair_id", "score"))
+    rescored = models.learn_record_match(spark, with_pairs(tmp_path, population_dir, pairs))
+    after = dict(rows(rescored, "pair_id", "score"))
     assert after[-1] == after[chosen["pair_id"]] == pytest.approx(before[chosen["pair_id"]])
     assert {pair_id: after[pair_id] for pair_id in before} != pytest.approx(before)
 
 
-def test_the_stored_model_scores_later_pairs(spark, tmp_path, trained):
+def test_the_stored_model_scores_later_pairs(spark, sample_dir, tmp_path, out_dir):
+    models.learn_record_match(spark, sample_dir, out_dir)
     entries = roster_rows(
         (1, "Ana María Paz", "1234567890"),
         (2, " ana maria paz", "1.234.567.890"),
@@ -54,7 +64,7 @@ def test_the_stored_model_scores_later_pairs(spark, tmp_path, trained):
     pairs = [{"pair_id": other, "row_ord_1": 1, "row_ord_2": other} for other in (2, 3, 99)]
     records = load_records(spark, write_tables(tmp_path, roster_rows=entries))
     compared = matching.compare_entry_pairs(frame_of(spark, "match_labels", pairs), records)
-    model = Outputs(spark, trained[0].path).table("match_model").read()
+    model = Outputs(spark, out_dir).table("match_model").read()
     scores = dict(rows(scorecard.score(compared, model), "pair_id", "score"))
     assert scores.keys() == {2, 3} and scores[2] > 0.9 and scores[3] < 0.1
 
@@ -62,33 +72,29 @@ def test_the_stored_model_scores_later_pairs(spark, tmp_path, trained):
 def test_blanks_and_placeholders_do_not_agree(spark):
     records = frame_of(spark, "roster_rows", roster_rows(*[(1, "", "0", {"phone": " "})] * 2))
     pair = frame_of(spark, "match_labels", [{"row_ord_1": 1, "row_ord_2": 2}])
-    compared = matching.compare_entry_pairs(pair, records)
-    assert rows(compared, *matching.TRAITS) == [("unknown",) * 6]
+    assert rows(matching.compare_entry_pairs(pair, records), *TRAITS) == [("unknown",) * len(TRAITS)]
 
 
-def test_matches_are_found_without_any_label(spark, sample_dir, tmp_path):
-    pairs = table_of(sample_dir, "match_labels")
-    hidden = [{**pair, "same_person": None} for pair in pairs]
-    data_dir = write_tables(tmp_path, roster_rows=table_of(sample_dir, "roster_rows"), match_labels=hidden)
+def test_matches_are_found_without_any_label(spark, data_dir, tmp_path):
+    pairs = table_of(data_dir, "match_labels")
     labels = {pair["pair_id"]: pair["same_person"] for pair in pairs}
-    scored = rows(models.learn_match_without_labels(spark, data_dir))
+    hidden = [{**pair, "same_person": None} for pair in pairs]
+    scored = rows(models.learn_match_without_labels(spark, with_pairs(tmp_path, data_dir, hidden)))
     assert roc_area((labels[pair], score) for pair, score in scored if labels[pair] is not None) >= 0.95
 
 
-def test_analysts_decisions_are_predicted(spark, sample_dir):
-    scored = rows(models.learn_alert_decisions(spark, sample_dir))
-    alerts = sql_rows(sample_dir, audit_sql.TYPO_ALERTS)
-    assert sorted(row[:2] for row in scored) == sorted(row[:2] for row in alerts)
-    labelled = [row[2:] for row in scored if row[2] is not None]
+def test_analysts_decisions_are_predicted(spark, data_dir):
+    scored = rows(models.learn_alert_decisions(spark, data_dir))
+    assert bag(row[:3] for row in scored) == bag(sql_rows(data_dir, models_sql.LABELLED_ALERTS))
+    labelled = [(label, score) for *_, label, score in scored if label is not None]
     assert roc_area(labelled) >= 0.88
     assert sum((score - label) ** 2 for label, score in labelled) / len(labelled) <= 0.08
 
 
-def test_resolved_people_agree_with_held_out_findings(spark, sample_dir, tmp_path, out_dir):
-    entries, pairs = table_of(sample_dir, "roster_rows"), table_of(sample_dir, "match_labels")
+def test_resolved_people_agree_with_held_out_findings(spark, sample_dir, tmp_path):
+    pairs = table_of(sample_dir, "match_labels")
     random.Random(7).shuffle(pairs)
-    data_dir = write_tables(tmp_path, roster_rows=entries, match_labels=pairs[::2])
-    resolved = models.learned_person_resolution(spark, data_dir, out_dir)
+    resolved = models.learned_person_resolution(spark, with_pairs(tmp_path, sample_dir, pairs[::2]))
     person = dict(rows(resolved, "row_ord", "person_key"))
     outcomes = [
         (pair["same_person"], person[pair["row_ord_1"]] == person[pair["row_ord_2"]])
@@ -98,5 +104,12 @@ def test_resolved_people_agree_with_held_out_findings(spark, sample_dir, tmp_pat
     joined_rightly = outcomes.count((True, True))
     assert joined_rightly / sum(joined for _, joined in outcomes) >= 0.96
     assert joined_rightly / sum(same for same, _ in outcomes) >= 0.88
-    headcount = Outputs(spark, out_dir).table("headcount").read()
-    assert rows(headcount, "entries", "people") == [(len(entries), len(set(person.values())))]
+
+
+def test_the_headcount_is_close_to_the_true_one(spark, population_dir, out_dir):
+    _, truth = made_up.population()
+    resolved = models.learned_person_resolution(spark, population_dir, out_dir)
+    [(entries, people, with_id)] = rows(Outputs(spark, out_dir).table("headcount").read())
+    assert entries == len(truth)
+    assert with_id < people == len(set(rows(resolved, "person_key")))
+    assert people == pytest.approx(len(set(truth)), rel=0.03)

@@ -11,6 +11,7 @@ from tallyroll.plans import review, upkeep, upkeep_sql
 from tallyroll.sources.dataset import load_rosters, load_table
 from tallyroll.storage.outputs import Outputs
 from tallyroll.storage.versions import finished_versions
+from tests import made_up
 from tests.support import (
     NOON,
     bag,
@@ -118,6 +119,14 @@ def test_edits_may_arrive_in_any_order(spark, awkward_dir):
     assert bag(found) == bag(sql_rows(awkward_dir, upkeep_sql.ROSTER_UPSERT))
 
 
+def test_participants_follow_edits_that_overrule_merged_ones(spark, awkward_dir, tmp_path, out_dir):
+    tables = made_up.awkward_tables()
+    first_half = write_tables(tmp_path, **tables | {"roster_edits": tables["roster_edits"][::2]})
+    upkeep.participant_table_merge(spark, first_half, out_dir)
+    merged = upkeep.participant_table_merge(spark, awkward_dir, out_dir)
+    assert bag(rows(merged)) == bag(sql_rows(awkward_dir, upkeep_sql.PARTICIPANT_TABLE_MERGE))
+
+
 def test_a_new_audit_loses_no_earlier_decision(spark, tmp_path, out_dir):
     def refresh(folder: str, ids: str, decisions: list[dict]):
         entries = roster_rows(*((1, "Ana", identifier) for identifier in ids.split()))

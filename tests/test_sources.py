@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 from collections import Counter
 from datetime import date
 
@@ -76,6 +77,17 @@ def test_every_kind_of_cell():
     }
 
 
+def test_no_damage_to_a_file_stops_the_decoder(sample_dir):
+    dice = random.Random(8)
+    delivered = pq.read_table(f"{sample_dir}/roster_workbooks.parquet")["content"][0].as_py()
+    damaged = []
+    for content in [ROSTER, delivered] * 2000:
+        at = dice.randrange(len(content))
+        damaged.append(content[:at] + dice.randbytes(dice.randint(0, 2)) + content[at + 2 :])
+    decoded = list(xlsx.decode_batches([pa.record_batch({"file_id": range(4000), "content": damaged})]))
+    assert pa.Table.from_batches(decoded)["row_no"].to_pylist().count(0) == len(damaged)
+
+
 def test_workbook_entries_and_quarantine(spark, store_dir, out_dir):
     assert bag(rows(ingest.workbook_ingest(spark, store_dir, out_dir))) == bag(
         [

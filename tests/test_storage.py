@@ -100,7 +100,8 @@ def test_only_differences_are_changes(spark):
 
 def test_any_text_survives_a_sheet(spark, out_dir):
     pieces = ["", " ", '"', ",", "\\", "\n", "\r", "#", "0", "ñ", "\ufeff"]
-    texts = [None, "NA", "null", "\\N", "1e5", "x" * 40_000, *map("".join, product(pieces, repeat=3))]
+    texts = [None, "NA", "null", "\\N", "1e5", "a\0b", "\0", "x" * 40_000]
+    texts += map("".join, product(pieces, repeat=3))
     table = pa.table(
         {
             "first": texts,
