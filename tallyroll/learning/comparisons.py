@@ -17,7 +17,7 @@ TRAITS = ("id", "name", "birth_date", "sex", "town", "phone")
 
 def standardize(records: DataFrame) -> DataFrame:
     """Rewrite the ``TRAITS`` of cleaned records so that formatting makes no difference."""
-    digits = F.ltrim(plain_id("id"), F.lit("0"))
+    digits = F.regexp_replace(plain_id("id"), r"\A0+", "")
     number = F.when(F.length(digits) >= MIN_ID_LENGTH, digits).otherwise(F.col("id"))
     return records.withColumns(
         {

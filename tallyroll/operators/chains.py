@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyroll.operators.corrections import replacements, settle
 from tallyroll.operators.joins import join_skewed
 from tallyroll.operators.records import stack
-from tallyroll.storage.scratch import materialize_counting
+from tallyroll.storage.scratch import materialize
 
 RESOLVED, CONFLICT, LOOP = "resolved", "conflict", "loop"
 
@@ -25,13 +25,11 @@ def follow_chains(decisions: DataFrame) -> DataFrame:
         F.lit(1).cast("long").alias("hops"),
     )
     is_open = F.col("state").isNull()
-    walks, still_open = materialize_counting(first_hops, is_open)
-    finished, open_before = [], None
-    while still_open not in (0, open_before):
+    walks, finished, open_before = materialize(first_hops), [], None
+    while (still_open := walks.where(is_open).count()) not in (0, open_before):
         extended = _extend(walks.where(is_open), stack([*finished, walks]))
         finished.append(walks.where(~is_open))
-        open_before = still_open
-        walks, still_open = materialize_counting(extended, is_open)
+        walks, open_before = materialize(extended), still_open
     is_resolved = F.col("state") == RESOLVED
     return stack([*finished, walks]).select(
         "id",

@@ -196,7 +196,6 @@ def _signatures(side: DataFrame, blocking: _Blocking, nearness: Nearness, is_lef
     text = F.when(F.col("_block").isNull(), key)
     if blocking.affixes is not None:
         rows = join_skewed(rows, blocking.affixes, ["_block"], spread_by=nearness.key)
-        rows = spread(rows, nearness.key, "_block", bytes_per_task=_KEY_BYTES_PER_TASK)
         head, tail = F.col("_head"), F.col("_tail")
         text = text.when(head.isNotNull(), F.substring(key, head + 1, F.length(key) - head - tail))
     return _deletion_variants(rows, text.otherwise(""), nearness.max_dist).select(

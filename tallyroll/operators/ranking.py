@@ -1,6 +1,7 @@
 """Numbering the rows of a large table in sorted order."""
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.storage.scratch import materialize
@@ -17,11 +18,10 @@ def with_position(frame: DataFrame, *order: Column) -> DataFrame:
             {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )
-    ranges = numbered.groupBy("_range").agg(
-        F.count("*").alias("rows"), F.min("_serial").alias("first")
-    )
-    # One row per partition, so neither this window nor the broadcast grows with the rows.
-    earlier = F.sum("rows").over(Window.orderBy("_range")) - F.col("rows")
-    shifts = ranges.select("_range", (earlier - F.col("first") + 1).alias("_shift"))
-    position = (F.col("_serial") + F.col("_shift")).alias("position")
-    return numbered.join(F.broadcast(shifts), "_range").select(*frame.columns, position)
+    # One row per shuffle partition, so what is collected and broadcast does not grow with the rows.
+    sizes = numbered.groupBy("_range").agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
+    ranges = sizes.toArrow().sort_by("_range")
+    ranges = ranges.append_column("_end", pc.cumulative_sum(ranges["_rows"]))
+    ends = frame.sparkSession.createDataFrame(ranges)
+    position = F.col("_end") - (F.col("_last") - F.col("_serial"))
+    return numbered.join(F.broadcast(ends), "_range").select(*frame.columns, position.alias("position"))

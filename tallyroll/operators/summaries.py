@@ -1,6 +1,6 @@
 """The headline figures of a participant table."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.functions.numbers import percent
@@ -21,16 +21,16 @@ def program_split(participants: DataFrame) -> DataFrame:
 
 def status_shares(classified: DataFrame) -> DataFrame:
     """The number and share of participants in each status that occurs."""
-    counts = classified.groupBy("status").agg(F.count("*").alias("n"))
-    # This window sees one row per status.
-    total = F.sum("n").over(Window.partitionBy())
-    return counts.withColumn("pct", percent(F.col("n"), total, 2))
+    shares = [
+        F.struct(F.lit(status).alias("status"), n.alias("n"), percent(n, F.count("*"), 2).alias("pct"))
+        for status, n in _status_counts().items()
+    ]
+    return classified.agg(F.array(*shares).alias("shares")).select(F.inline("shares")).where("n > 0")
 
 
 def headline_figures(classified: DataFrame) -> DataFrame:
     """The six figures of the summary, in order and with zeros kept."""
-    by_status = [F.count_if(F.col("status") == each) for each in (CONFIRMED, IN_REVIEW, PENDING)]
-    counts = classified.agg(F.array(*_split_counts(), *by_status).alias("counts"))
+    counts = classified.agg(F.array(*_split_counts(), *_status_counts().values()).alias("counts"))
     return counts.select(F.posexplode("counts").alias("index", "n")).select(
         (F.col("index") + 1).alias("position"),
         F.lit(list(HEADLINE_METRICS))[F.col("index")].alias("metric"),
@@ -41,3 +41,7 @@ def headline_figures(classified: DataFrame) -> DataFrame:
 def _split_counts() -> tuple[Column, Column, Column]:
     programs = F.col("program_count")
     return F.count("*"), F.count_if(programs > 1), F.count_if(programs == 1)
+
+
+def _status_counts() -> dict[str, Column]:
+    return {status: F.count_if(F.col("status") == status) for status in (CONFIRMED, IN_REVIEW, PENDING)}

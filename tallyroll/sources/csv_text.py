@@ -58,7 +58,7 @@ def rejected_files(grid: DataFrame) -> DataFrame:
 
 
 def _fields(record: Column) -> Column:
-    led_by_commas = F.concat(F.lit(","), F.rtrim(record, F.lit("\r")))
+    led_by_commas = F.concat(F.lit(","), F.regexp_replace(record, r"\r\z", ""))
     return F.transform(F.regexp_extract_all(led_by_commas, F.lit(f",({_FIELD})"), 1), _cell)
 
 

@@ -77,7 +77,7 @@ def stream_daily_counts(
         # A stateful batch has to be computed even if, being run again, it has been stored already.
         daily.merge(materialize(changed), number)
 
-    run_batches(counts, store, outputs, "daily_counts", pace)
+    run_batches(counts, store, outputs, "daily_counts", pace, stateful=True)
     return daily.read()
 
 

@@ -40,7 +40,8 @@ def stream_drop_resent(
     outputs = Outputs(spark, out_dir)
     path = f"{outputs.path}/first_deliveries"
     kept = drop_copies(normalize(read_stream(spark, data_dir, "roster_rows", pace)), COPY_KEYS)
-    run_query(kept.writeStream.format("parquet").option("path", path), outputs, "drop_resent", pace)
+    writer = kept.writeStream.format("parquet").option("path", path)
+    run_query(writer, outputs, "drop_resent", pace, stateful=True)
     return spark.read.schema(kept.schema).parquet(path).select(*COPY_KEYS, "row_ord")
 
 

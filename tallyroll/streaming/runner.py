@@ -1,14 +1,14 @@
 """Reading an input table as a stream, and running a query over it."""
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyroll.session import changed_settings
 from tallyroll.sources.dataset import table_path
 from tallyroll.storage import filesystem
 from tallyroll.storage.outputs import Outputs
@@ -32,14 +32,14 @@ SCHEMAS = {
 }
 
 # State that no watermark trims must not live on the heap. The session's own choices come first.
-_STATE_SETTINGS = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_settings_lock = threading.Lock()
+_starting = threading.Lock()
 
 _COPY_LANES = 256
 
@@ -79,10 +79,11 @@ def drop_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lanes.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
 
 
-def run_query(writer: DataStreamWriter, outputs: Outputs, name: str, pace: Pace) -> None:
+def run_query(writer: DataStreamWriter, outputs: Outputs, name: str, pace: Pace, stateful: bool) -> None:
     """Run a query, checkpointed beside its outputs, until no file is left or it is stopped."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    with _state_on_disk(outputs.spark):
+    # A query copies the session's settings when it starts.
+    with _starting, changed_settings(outputs.spark, _state_settings(outputs.spark) if stateful else {}):
         query = writer.trigger(**trigger).start(checkpointLocation=f"{outputs.path}/progress/{name}")
     try:
         query.awaitTermination()
@@ -96,6 +97,7 @@ def run_batches(
     outputs: Outputs,
     name: str,
     pace: Pace,
+    stateful: bool = False,
 ) -> None:
     """Call ``store`` with each batch and its number. Numbers start at 1, leaving 0 for a base table."""
 
@@ -104,18 +106,12 @@ def run_batches(
             store(batch, index + 1)
 
     writer = stream.writeStream.foreachBatch(store_and_tidy).outputMode("update")
-    run_query(writer, outputs, name, pace)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply ``_STATE_SETTINGS`` while a query starts. It keeps a copy, and the session is left as it was."""
-    with _settings_lock:
-        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, _STATE_SETTINGS[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    run_query(writer, outputs, name, pace, stateful)
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    settings = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+    if spark.sparkContext.master.startswith("local"):
+        # Each partition opens a store of its own, and Spark never coalesces those.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings

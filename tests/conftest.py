@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from tallyroll.session import build_session
+from tallyroll.session import build_session, changed_settings
 from tests import made_up
-from tests.support import session_settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,5 +45,5 @@ def out_dir(tmp_path) -> str:
 @pytest.fixture
 def no_broadcast(spark):
     """Make small tables take the paths that large ones take."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

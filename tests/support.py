@@ -5,7 +5,7 @@ import zipfile
 from collections import Counter
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 from xml.sax.saxutils import escape
@@ -134,18 +134,6 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
-@contextmanager
-def session_settings(spark, settings: dict[str, str]):
-    earlier = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            spark.conf.set(key, value)
-
-
 def run_selected(request, test: str, work: Callable[[str], object]) -> dict[str, Future]:
     """Do the ``work`` of every selected case of a test, several at a time, and key it by ``name``.
 

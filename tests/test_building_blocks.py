@@ -14,12 +14,13 @@ from tallyroll.operators.components import connected_components
 from tallyroll.operators.joins import join_null_safe, join_skewed
 from tallyroll.operators.ranking import with_position
 from tallyroll.operators.sampling import draw_per_stratum
-from tests.support import NOON, bag, rows, session_settings
+from tallyroll.session import changed_settings
+from tests.support import NOON, bag, rows
 
 
 @pytest.fixture
 def uncoalesced(spark):
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tallyroll.operators import edit_distance
 from tallyroll.operators.edit_distance import Nearness, having_neighbour, near_pairs
 from tallyroll.operators.sizing import is_small
-from tests.support import bag, levenshtein, plan_of, rows, session_settings
+from tallyroll.session import changed_settings
+from tests.support import bag, levenshtein, plan_of, rows
 
 ALL_SHORT_KEYS = ["".join(key) for length in range(5) for key in product("0ñ🎉", repeat=length)]
 
@@ -111,7 +112,7 @@ def test_pairs_stay_within_their_group_and_carry_their_columns(spark):
 def test_signatures_are_broadcast_only_below_their_measured_size(spark):
     side = keys(spark, ALL_SHORT_KEYS)
     assert "BroadcastHashJoin" in plan_of(near_pairs(side, side, Nearness("key")))
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
         assert is_small(side)
         plan = plan_of(near_pairs(side, side, Nearness("key")))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -6,7 +6,8 @@ from importlib.util import find_spec
 import pytest
 
 from tallyroll.cli import data_folder_jobs
-from tests.support import bag, plan_of, rows, run_selected, run_sql, session_settings, write_tables
+from tallyroll.session import changed_settings
+from tests.support import bag, plan_of, rows, run_selected, run_sql, write_tables
 
 JOBS = data_folder_jobs()
 
@@ -42,7 +43,7 @@ def on_awkward(request, spark, awkward_dir):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.session.timeZone": "America/New_York",
     }
-    with session_settings(spark, settings):
+    with changed_settings(spark, settings):
         return run_selected(
             request, "test_awkward_tables", lambda name: check_job(spark, name, awkward_dir)
         )
@@ -67,3 +68,19 @@ def test_awkward_tables(on_awkward, name):
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables(on_empty, name):
     assert len(on_empty[name].result()) <= 6
+
+
+@pytest.mark.parametrize(
+    ("job", "columns_read", "shuffles"),
+    [
+        ("normalize_records", "row_ord:bigint,source:string,name:string,id:string", 0),
+        ("apply_decisions", "row_ord:bigint,id:string", 0),
+        ("backfill_ids", "row_ord:bigint,source:string,name:string,id:string", 0),
+        ("program_id_quality", "source:string,id:string", 1),
+        ("program_combinations", "source:string,id:string", 2),
+    ],
+)
+def test_jobs_read_and_shuffle_no_more_than_they_need(spark, sample_dir, job, columns_read, shuffles):
+    plan = plan_of(JOBS[job](spark, sample_dir))
+    assert f"ReadSchema: struct<{columns_read}>" in plan
+    assert plan.count(") Exchange") == shuffles
