@@ -5,6 +5,7 @@ that the next one needs in a ``Workspace``, and the next can start in another ap
 """
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,19 +120,20 @@ def correct(
         lambda: materialize(passes.decision_rules(sheets.decisions)),
         lambda: materialize(passes.correction_rules(sheets.corrections)),
     )
-    contested = [passes.conflicts(by_id), passes.conflicts(by_name).withColumn("pass_no", F.lit(3))]
-    conflicts = workspace.conflicts.replace(stack(contested))
+    conflicts = stack([passes.conflicts(by_id), passes.conflicts(by_name).withColumn("pass_no", F.lit(3))])
     if strict and (example := conflicts.first()):
+        workspace.conflicts.replace(conflicts)
         raise ConflictingRulesError(
             f"the sheets contradict themselves, as in {example}; see {workspace.conflicts.path}"
         )
 
     traced = passes.trace(records, by_id, by_name, only_invalid)
+    writes = {workspace.corrected_records: passes.without_trace(traced), workspace.conflicts: conflicts}
     if log_changes:
-        workspace.change_log.replace(passes.change_log(traced))
-    corrected = workspace.corrected_records.replace(passes.without_trace(traced))
+        writes[workspace.change_log] = passes.change_log(traced)
+    run_together(*(partial(table.replace, rows) for table, rows in writes.items()))
     workspace.mark_complete("correct")
-    return corrected
+    return workspace.corrected_records.read()
 
 
 def report(participants: DataFrame, alerts: DataFrame | None, workspace: Workspace) -> None:
