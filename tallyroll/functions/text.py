@@ -72,8 +72,13 @@ def trigrams(text: Column | str) -> Column:
 
 def jaccard(first: Column | str, second: Column | str) -> Column:
     """Size of the intersection of two sets over that of their union; null if both are empty."""
-    shared = F.size(F.array_intersect(first, second))
-    return F.try_divide(shared, F.size(first) + F.size(second) - shared)
+
+    def ratio(sets: Column) -> Column:
+        shared = F.size(F.array_intersect(sets[0], sets[1]))
+        return F.try_divide(shared, F.size(sets[0]) + F.size(sets[1]) - shared)
+
+    # Binding the sets to a lambda has each computed once, even inside a filter.
+    return F.transform(F.array(F.array(first, second)), ratio)[0]
 
 
 def within_edits(first: Column | str, second: Column | str, max_dist: int) -> Column:

@@ -1,6 +1,7 @@
 """How large a frame is, and how many tasks it deserves."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Spark does not cut files into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -38,7 +39,8 @@ def spread(frame: DataFrame, *columns: str, bytes_per_task: int) -> DataFrame:
     """
     spark = frame.sparkSession
     by_size = min(scanned_bytes(frame) // bytes_per_task, shuffle_partitions(spark))
-    return frame.repartition(max(by_size, spark.sparkContext.defaultParallelism), *columns)
+    # By the bare columns, Spark would reuse an earlier shuffle on them and then coalesce it.
+    return frame.repartition(max(by_size, spark.sparkContext.defaultParallelism), F.xxhash64(*columns))
 
 
 def use_all_cores(frame: DataFrame, *columns: str) -> DataFrame:
