@@ -1,7 +1,7 @@
 """Models that add up one log-odds weight per comparison, and how they are fitted.
 
 Pairs that compare alike are interchangeable, so Spark reduces any number of pairs to a count per
-*pattern* of levels in one pass. The levels fix how many patterns there can be, some ten thousand,
+*pattern* of levels in one pass. The levels fix how many patterns there can be, a few thousand,
 and a model is fitted on those counts without reading the pairs again.
 
 A stored model is a table of ``fold``, ``comparison``, ``level`` and ``weight``.

@@ -206,13 +206,13 @@ def _signatures(side: DataFrame, blocking: _Blocking, nearness: Nearness, is_lef
 
 def _bigram_bits(key: Column) -> Column:
     """The pairs of neighbouring characters in a key, its ends included, hashed into 64 bits."""
-    return F.aggregate(
-        F.regexp_extract_all(F.concat(F.lit("^"), key, F.lit("$")), F.lit("(?s)(?=(..))."), 1),
-        F.lit(0).cast("long"),
-        lambda bits, bigram: bits.bitwiseOR(
-            F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(bigram))
-        ),
+    bigrams = F.regexp_extract_all(F.concat(F.lit("^"), key, F.lit("$")), F.lit("(?s)(?=(..))."), 1)
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    bits = F.aggregate(
+        bigrams, none, lambda seen, bigram: seen.bitwiseOR(F.call_function("shiftleft", one, F.hash(bigram)))
     )
+    # If this could be null, the join would have it computed a second time as a filter on the scan.
+    return F.coalesce(bits, none)
 
 
 def _deletion_variants(rows: DataFrame, text: Column, deletions: int) -> DataFrame:

@@ -127,7 +127,7 @@ class Table:
         if self._schema is None:
             raise MissingInputError(f"no finished table in {self.path}")
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-        return self.spark.range(0).select(nulls).limit(0)
+        return self.spark.range(1).where(F.lit(False)).select(nulls)
 
     def _load(self, paths: list[str], extra: Sequence[StructField] = ()) -> DataFrame:
         if self._schema is None:

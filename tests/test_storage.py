@@ -14,7 +14,7 @@ from tallyroll.storage.scratch import materialize, scratch_scope, shared_folder
 from tallyroll.storage.sheets import IfExists, Sheet
 from tallyroll.storage.tables import REMOVED, Table, changes_between
 from tallyroll.storage.versions import WHOLE, finished_versions
-from tests.support import bag, rows
+from tests.support import bag, plan_of, rows
 
 
 def pairs(spark, values: dict):
@@ -49,6 +49,11 @@ def test_unwritten_table_is_missing_unless_it_has_a_schema(spark, out_dir):
     assert Table(spark, out_dir, schema="key string").read().dtypes == [("key", "string")]
 
 
+def test_joins_with_an_unwritten_table_are_planned_away(spark, out_dir):
+    unwritten = Table(spark, out_dir, ["key"], "key string, value bigint").read()
+    assert "Join" not in plan_of(changes_between(unwritten, pairs(spark, {"a": 1}), ["key"]))
+
+
 def test_a_write_that_stops_leaves_the_earlier_table(spark, out_dir):
     table = Table(spark, out_dir, ["key"])
     table.replace(pairs(spark, {"a": 1}))
