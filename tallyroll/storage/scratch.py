@@ -2,7 +2,7 @@
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -37,24 +37,30 @@ def materialize(frame: DataFrame) -> DataFrame:
     real size from which Spark can plan the joins that follow. It lasts until the application ends,
     or the enclosing ``scratch_scope`` does.
     """
-    spark = frame.sparkSession
-    path = f"{_scratch_folder(spark).path}/{uuid4().hex}"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _write(frame, _scratch_folder(frame.sparkSession))
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove what is materialized in the block when it ends, for work that stores all its results."""
-    folder = TemporaryFolder(spark, shared_folder(spark))
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what is materialized in the block when it ends.
+
+    The block is given ``keep``, which materializes a result so that it outlives the block.
+    """
+    outer, folder = _scratch_folder(spark), TemporaryFolder(spark, shared_folder(spark))
     token = _scoped_scratch.set(folder)
     try:
-        yield
+        yield lambda frame: _write(frame, outer)
     finally:
         _scoped_scratch.reset(token)
         folder.remove()
 
 
+def _write(frame: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    path = f"{folder.path}/{uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _scratch_folder(spark: SparkSession) -> TemporaryFolder:
     if scoped := _scoped_scratch.get():
         return scoped
