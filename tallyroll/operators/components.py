@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.operators.joins import join_skewed
-from tallyroll.storage.scratch import materialize
+from tallyroll.storage.scratch import discard, frees_scratch, materialize
 
 # Once contraction has left no more edges than this, one task finishes them in a fraction of a
 # second, where each further step would take several Spark jobs.
 SMALL_REMAINDER = 200_000
 
 
+@frees_scratch
 def connected_components(edges: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
     """Label each ``node`` of a two-column table of edges with a ``component``, one of its nodes.
 
@@ -31,7 +32,8 @@ def connected_components(edges: DataFrame, small_remainder: int = SMALL_REMAINDE
     for step in count():
         groups = materialize(_join_smallest_neighbour(edges, step))
         levels.append(groups)
-        edges = materialize(_contract(edges, groups))
+        edges, spent = materialize(_contract(edges, groups)), edges
+        discard(spent)
         remaining = edges.count()
         if remaining <= small_remainder:
             break

@@ -10,9 +10,10 @@ from tallyroll.operators.records import identified
 from tallyroll.operators.sampling import draw_per_stratum
 from tallyroll.sources.dataset import load_records
 from tallyroll.storage.outputs import Outputs
-from tallyroll.storage.scratch import materialize
+from tallyroll.storage.scratch import frees_scratch, materialize
 
 
+@frees_scratch
 def approx_unique_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a small sketch per program and month, and estimate every total from the sketches alone.
 
@@ -23,6 +24,7 @@ def approx_unique_counts(spark: SparkSession, data_dir: str, out_dir: str | None
     return sketches.estimate_totals(stored)
 
 
+@frees_scratch
 def approx_program_overlap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a sketch per program, and estimate from the sketches alone whom each two share."""
     table = Outputs(spark, out_dir).table("program_sketches")
@@ -30,16 +32,19 @@ def approx_program_overlap(spark: SparkSession, data_dir: str, out_dir: str | No
     return sketches.estimate_overlap(stored)
 
 
+@frees_scratch
 def frequent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The IDs on one entry in 5,000 or more, such as fillers that pass for valid."""
     return sketches.heavy_ids(load_records(spark, data_dir))
 
 
+@frees_scratch
 def approx_attendance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a typical, a frequent and a very frequent participant appears in each program."""
     return sketches.attendance_quantiles(load_records(spark, data_dir))
 
 
+@frees_scratch
 def verification_sample(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
     """A repeatable 5% of each program's valid IDs, each counted under its first program."""
     home = F.min_by("source", roster_order()).alias("source")

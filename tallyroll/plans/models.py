@@ -10,9 +10,10 @@ from tallyroll.learning.comparisons import TRAITS
 from tallyroll.session import run_together
 from tallyroll.sources.dataset import load_decisions, load_records, load_spread_records, load_table
 from tallyroll.storage.outputs import Outputs
-from tallyroll.storage.scratch import materialize
+from tallyroll.storage.scratch import frees_scratch, materialize
 
 
+@frees_scratch
 def learn_alert_decisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn from past decisions how likely each typo alert is to be about one person.
 
@@ -27,6 +28,7 @@ def learn_alert_decisions(spark: SparkSession, data_dir: str, out_dir: str | Non
     return scorecard.score(compared, model).select("id_1", "id_2", "label", "score")
 
 
+@frees_scratch
 def learn_record_match(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn from the pairs that field staff verified, and score every pair, verified or not.
 
@@ -42,6 +44,7 @@ def learn_record_match(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+@frees_scratch
 def learn_match_without_labels(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -54,6 +57,7 @@ def learn_match_without_labels(
     return scorecard.score(compared, model).select("pair_id", "score")
 
 
+@frees_scratch
 def learned_person_resolution(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

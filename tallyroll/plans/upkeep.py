@@ -16,7 +16,7 @@ from tallyroll.sources.dataset import (
     load_table,
 )
 from tallyroll.storage.outputs import Outputs
-from tallyroll.storage.scratch import materialize
+from tallyroll.storage.scratch import frees_scratch, materialize
 from tallyroll.storage.tables import Table, changes_between
 from tallyroll.vocabulary import SHARED_ID_ALERT, TYPO_ALERT
 
@@ -31,6 +31,7 @@ def merge_edits(roster: Table, roster_edits: DataFrame) -> None:
     roster.merge(edits.effective_edits(roster.read(), roster_edits).select("after.*"))
 
 
+@frees_scratch
 def roster_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the rosters if that has not been done, merge the edits into them, and return them."""
     roster = Outputs(spark, out_dir).table("roster", keys=["row_ord"])
@@ -40,6 +41,7 @@ def roster_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return edits.surviving(roster.read()).select("row_ord", *edits.EDITED_COLUMNS, "birth_date")
 
 
+@frees_scratch
 def participant_table_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the stored participant table up to date with the roster edits.
 
@@ -60,6 +62,7 @@ def participant_table_merge(spark: SparkSession, data_dir: str, out_dir: str | N
     return table.read()
 
 
+@frees_scratch
 def typo_alert_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typo alerts that the roster edits open or close, found without a second audit."""
     records = load_records(spark, data_dir).select("row_ord", "id")
@@ -69,6 +72,7 @@ def typo_alert_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.typo_alert_changes(materialize(counts))
 
 
+@frees_scratch
 def alert_queue_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge a new audit and the returned sheet into the stored queue, losing no decision.
 

@@ -39,7 +39,8 @@ class TemporaryFolder:
     """
 
     def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/scratch-{uuid4().hex}"
+        self.name = f"scratch-{uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._filesystem, self._location = _resolve(spark, self.path)
         self._filesystem.mkdirs(self._location)
         self._filesystem.deleteOnExit(self._location)

@@ -5,16 +5,17 @@ import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from uuid import uuid4
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyroll.errors import RosterError
 from tallyroll.storage.filesystem import TemporaryFolder
 
-_lock = threading.RLock()
-_scratch_by_application: dict[str, TemporaryFolder] = {}
-_scoped_scratch: ContextVar[TemporaryFolder | None] = ContextVar("scratch", default=None)
+_lock = threading.Lock()
+
+# The tables that have been made in the innermost scope.
+_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,35 +38,56 @@ def materialize(frame: DataFrame) -> DataFrame:
     real size from which Spark can plan the joins that follow. It lasts until the application ends,
     or the enclosing ``scratch_scope`` does.
     """
-    return _write(frame, _scratch_folder(frame.sparkSession))
+    return _write(frame, _scope.get([]))
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove what is materialized in the block when it ends.
 
     The block is given ``keep``, which materializes a result so that it outlives the block.
     """
-    outer, folder = _scratch_folder(spark), TemporaryFolder(spark, shared_folder(spark))
-    token = _scoped_scratch.set(folder)
+    outer, made = _scope.get([]), []
+    token = _scope.set(made)
     try:
         yield lambda frame: _write(frame, outer)
     finally:
-        _scoped_scratch.reset(token)
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
+def frees_scratch[**P](function: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """When ``function`` returns, remove the tables that it materialized and its result does not read."""
+
+    @wraps(function)
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        outer = _scope.get([])
+        with scratch_scope():
+            result = function(*arguments, **options)
+            outer.extend(_take_from_scope(result))
+        return result
+
+    return run
+
+
+def discard(frame: DataFrame) -> None:
+    """Remove now those tables of the innermost scope that ``frame`` reads."""
+    for folder in _take_from_scope(frame):
         folder.remove()
 
 
-def _write(frame: DataFrame, folder: TemporaryFolder) -> DataFrame:
-    path = f"{folder.path}/{uuid4().hex}"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+def _write(frame: DataFrame, scope: list[TemporaryFolder]) -> DataFrame:
+    spark = frame.sparkSession
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    scope.append(folder)
+    frame.write.parquet(folder.path, mode="append")
+    return spark.read.schema(frame.schema).parquet(folder.path)
 
 
-def _scratch_folder(spark: SparkSession) -> TemporaryFolder:
-    if scoped := _scoped_scratch.get():
-        return scoped
-    application = spark.sparkContext.applicationId
-    with _lock:
-        if application not in _scratch_by_application:
-            _scratch_by_application[application] = TemporaryFolder(spark, shared_folder(spark))
-        return _scratch_by_application[application]
+def _take_from_scope(frame: DataFrame) -> list[TemporaryFolder]:
+    made = _scope.get([])
+    read = {file.split("/")[-2] for file in frame.inputFiles()} if made else set()
+    taken = [folder for folder in made if folder.name in read]
+    made[:] = [folder for folder in made if folder not in taken]
+    return taken

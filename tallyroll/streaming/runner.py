@@ -102,7 +102,7 @@ def run_batches(
     """Call ``store`` with each batch and its number. Numbers start at 1, leaving 0 for a base table."""
 
     def store_and_tidy(batch: DataFrame, index: int) -> None:
-        with scratch_scope(outputs.spark):
+        with scratch_scope():
             store(batch, index + 1)
 
     writer = stream.writeStream.foreachBatch(store_and_tidy).outputMode("update")
