@@ -45,7 +45,7 @@ def mark_copies(documents: DataFrame, counters: int | None = None) -> DataFrame:
 
 def drop_copies(documents: DataFrame, counters: int | None = None) -> DataFrame:
     """The rows that stay. Copies of a frequent text are removed before any text is shuffled."""
-    with scratch_scope(documents.sparkSession) as keep:
+    with scratch_scope() as keep:
         winners = keep(_heavy_winners(_digests(documents), counters))
     contenders = (
         use_all_cores(documents, "doc_id")

@@ -57,7 +57,7 @@ def similarity_classes(documents: DataFrame, settings: JoinSettings = JoinSettin
     rows that links connect, and is named by its smallest ``doc_id``.
     """
     spark = documents.sparkSession
-    with scratch_scope(spark) as keep, freeing_shuffles(spark):
+    with scratch_scope() as keep, freeing_shuffles(spark):
         signed = _sign(documents, settings)
         classes = _classes(documents, signed, settings)
         labelled = join_skewed(signed.select("doc_id", "digest"), classes, ["digest"], spread_by="doc_id")
@@ -67,7 +67,7 @@ def similarity_classes(documents: DataFrame, settings: JoinSettings = JoinSettin
 def drop_near_copies(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Exactly one row of each class: that with the smallest ``doc_id``, null last."""
     spark = documents.sparkSession
-    with scratch_scope(spark) as keep, freeing_shuffles(spark):
+    with scratch_scope() as keep, freeing_shuffles(spark):
         classes = _classes(documents, _sign(documents, settings), settings)
         leaders = keep(classes.where("digest = leader.digest").select(F.col("leader").alias("holder")))
     rows = documents.select(packed_row(), _holder(_digest())).join(leaders, "holder", "semi")
@@ -89,7 +89,7 @@ def similar_pairs(documents: DataFrame, settings: JoinSettings = JoinSettings())
         return pa.table([ids.take(first), ids.take(second), jaccard[first, second]], names=columns)
 
     spark, columns = documents.sparkSession, ["doc_id_1", "doc_id_2", "jaccard"]
-    with scratch_scope(spark) as keep, freeing_shuffles(spark):
+    with scratch_scope() as keep, freeing_shuffles(spark):
         signed = _sign(documents, settings)
         texts = _distinct_texts(signed)
         tiles = _tiles(documents, texts, settings)

@@ -118,7 +118,7 @@ def write_token_files(
     written = texts.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).mapInArrow(
         write_partition, "part long, number long, file string, n_documents long, n_tokens long"
     )
-    with scratch_scope(spark), freeing_shuffles(spark):
+    with scratch_scope(), freeing_shuffles(spark):
         order = [F.col("part"), F.col("number")]
         manifest = with_total_before(materialize(written), "start", F.col("n_tokens"), order)
         manifest.drop("part", "number").write.parquet(f"{folder}/manifest")
