@@ -1,7 +1,7 @@
 """An exact join on Levenshtein distance, run as an equi-join on signatures.
 
 Two keys within ``k`` edits are sure to share a signature, and only keys that share one are
-compared. There are two kinds of signature, and the measured sizes of the blocks choose between them:
+compared. There are two kinds of signature:
 
 * *Pieces.* Of ``k + 1`` pieces of a key, one is touched by no edit (Li, Deng, Wang and Feng,
   "Pass-Join", 2011). Each piece names a block. A key has few of these however long it is, but many
@@ -10,9 +10,10 @@ compared. There are two kinds of signature, and the measured sizes of the blocks
   and Stiller, "Fast Similarity Search in Large Dictionaries", 2007). A key has dozens of these, but
   nearly all of it goes into each, so hardly any keys share one without being near.
 
-Pieces are used while the blocks stay small. Once they fill up, as with millions of IDs, short keys
-change over to deletions. A block that is still crowded, as when long keys share boilerplate, is
-split by deletions from what is left of its keys without their common start and end.
+Pieces are used unless there are so many keys of a length that their blocks would fill up, as with
+millions of IDs. A block that is crowded all the same, as when long keys share boilerplate, is split by
+what remains of its keys without the piece and their common start and end: by deletions if that is short,
+else by pieces again. Whatever stays crowded is cut into tiles, so no block is ever left to one task.
 """
 
 from collections.abc import Sequence
@@ -23,22 +24,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.functions.text import common_prefix_length, within_edits
-from tallyroll.operators.joins import join_skewed
-from tallyroll.operators.sizing import broadcast_limit, spread
+from tallyroll.operators.joins import LANES, in_tiles, join_skewed, lane_counts
+from tallyroll.operators.sizing import broadcast_limit, estimated_bytes, spread
 from tallyroll.storage.scratch import materialize
 
 # A block is crowded when each of its keys would be compared with more characters than this.
 CROWDED_BLOCK = 30_000
 
-# A right key uses deletions if its pieces would be narrower than this. The second width takes over
-# once more than the given share of all pieces lies in crowded blocks, or in a single large one.
-_NARROWEST_PIECES = (2, 6)
-_FILLED_UP_SHARE = 0.05
+# A block that takes few comparisons can still be too large for one task.
 _LARGE_BLOCK_KEYS = 200_000
 
+# Keys with narrower pieces than the first always use deletions, and those that reach the second never.
+_NARROW_PIECE, _WIDE_PIECE = 2, 6
+
+# The fewest different characters that keys are expected to be made of: the digits.
+_ALPHABET = 10
+
+# Every further cut multiplies a key's signatures, so after these many a block is tiled instead.
+_MAX_RECUTS = 2
+
 # Each key may become dozens of signatures, so a task is given few keys.
 _KEY_BYTES_PER_TASK = 2 * 2**20
 
+_DELETE, _RECUT, _TILE = "delete", "recut", "tile"
+
 
 @dataclass(frozen=True)
 class Nearness:
@@ -51,11 +60,11 @@ class Nearness:
 
 @dataclass(frozen=True)
 class _Blocking:
-    """How keys become signatures, and an upper bound on the bytes of the left side's."""
+    """The narrowest piece in use, the crowded blocks of each cut, and the most that the left side weighs."""
 
     narrowest: int
-    affixes: DataFrame | None
-    left_bytes: float
+    splits: Sequence[DataFrame] = ()
+    left_bytes: float = inf
 
 
 def near_pairs(
@@ -78,6 +87,15 @@ def having_neighbour(
     return _join(left, right, nearness, where, "left_semi").distinct().toDF(*left.columns)
 
 
+def lasting_signatures(keys: DataFrame, nearness: Nearness, to_probe: bool = False) -> DataFrame:
+    """Add ``signature``, in a form that depends on no other key and can therefore be stored.
+
+    A stored key shares one with those that any key near it has ``to_probe``.
+    """
+    signed = _signatures(keys, _Blocking(_WIDE_PIECE), nearness, is_left=to_probe)
+    return signed.toDF(*keys.columns, "bigrams", "signature").drop("bigrams")
+
+
 def _join(
     left: DataFrame, right: DataFrame, nearness: Nearness, where: Column | None, how: str
 ) -> DataFrame:
@@ -104,103 +122,131 @@ def _join(
 
 
 def _choose_blocking(left: DataFrame, right: DataFrame, nearness: Nearness) -> _Blocking:
-    columns = [nearness.key, *nearness.within]
-    lefts = left.select(*columns, F.lit(True).alias("_is_left"))
-    rights = right.select(*columns, F.lit(False).alias("_is_left"))
-    for narrowest in _NARROWEST_PIECES:
-        members = _in_blocks(lefts, nearness, narrowest, is_left=True).union(
-            _in_blocks(rights, nearness, narrowest, is_left=False)
-        )
+    columns, is_left = [nearness.key, *nearness.within], F.col("_is_left")
+    keys = left.select(*columns, F.lit(True).alias("_is_left")).union(right.select(*columns, F.lit(False)))
+    narrowest = _narrowest_piece(keys, nearness)
+    members, splits = _first_cut(keys, nearness, narrowest, is_left), []
+    while True:
         sizes = _block_sizes(members, nearness, len(left.columns))
-        keys = F.col("_keys")
-        [(total, in_crowded, largest, left_bytes)] = sizes.agg(
-            F.zeroifnull(F.sum(keys)),
-            F.zeroifnull(F.sum(F.when(F.col("_is_crowded"), keys))),
-            F.zeroifnull(F.max(F.when(F.col("_block").isNotNull(), keys))),
-            F.zeroifnull(F.sum("_left_bytes")),
-        ).collect()
-        # A block that takes few comparisons can still be too large for the one task that joins it.
-        oversized = largest if largest > _LARGE_BLOCK_KEYS else 0
-        if max(in_crowded, oversized) <= _FILLED_UP_SHARE * total:
-            break
-    if not in_crowded:
-        return _Blocking(narrowest, None, left_bytes)
-    crowded = materialize(sizes.where("_is_crowded").select("_block", "_load"))
-    return _Blocking(narrowest, _shared_affixes(members, crowded, nearness), inf)
-
-
-def _in_blocks(rows: DataFrame, nearness: Nearness, narrowest: int, is_left: bool) -> DataFrame:
-    """One row per key and ``_block``: the hash of a piece, or null where deletions are to be used.
-
-    A right key is cut by its own length. A left key looks for the pieces of every length that a
-    key near it can have, in every place that edits can have moved them to.
+        [(crowded, left_bytes)] = sizes.agg(F.count_if("_is_crowded"), F.zeroifnull(F.sum("_left_bytes"))).collect()
+        if not crowded:
+            return _Blocking(narrowest, splits, inf if splits else left_bytes)
+        blocks = materialize(sizes.where("_is_crowded"))
+        members = materialize(join_skewed(members, blocks, ["_block"], "left_semi", spread_by=nearness.key))
+        splits.append(materialize(_plan_splits(members, blocks, nearness, may_recut=len(splits) < _MAX_RECUTS)))
+        members = _split(members, splits[-1].where(F.col("_how") == _RECUT), nearness, is_left, "inner")
+
+
+def _narrowest_piece(keys: DataFrame, nearness: Nearness) -> int:
+    """The width from which evenly spread keys leave their blocks uncrowded, by a count per width."""
+    if estimated_bytes(keys) <= CROWDED_BLOCK * _ALPHABET**_NARROW_PIECE:
+        return _NARROW_PIECE
+    pieces, width = nearness.max_dist + 1, F.col("_width")
+    groups = F.approx_count_distinct(F.xxhash64(*nearness.within)) if nearness.within else F.lit(1)
+    [(filled_up,)] = (
+        keys.withColumn("_width", (F.length(nearness.key) / pieces).cast("int"))
+        .where(width.between(_NARROW_PIECE, _WIDE_PIECE - 1))
+        .groupBy("_width")
+        .agg((_comparisons_per_key() / groups / F.pow(_ALPHABET, width)).alias("_load"))
+        .agg(F.max(F.when(F.col("_load") * width * pieces > CROWDED_BLOCK, width)))
+        .collect()
+    )
+    return filled_up + 1 if filled_up else _NARROW_PIECE
+
+
+def _first_cut(rows: DataFrame, nearness: Nearness, narrowest: int, is_left: Column) -> DataFrame:
+    whole = {"_text": F.col(nearness.key), "_block": F.xxhash64(F.lit(0), *nearness.within), "_deletes": F.lit(False)}
+    return _cut(rows.dropna(subset=nearness.key).withColumns(whole), F.lit(True), nearness, narrowest, is_left)
+
+
+def _cut(rows: DataFrame, applies: Column, nearness: Nearness, narrowest: int, is_left: Column) -> DataFrame:
+    """Where it ``applies``, one row per piece of ``_text``, in that piece's ``_block`` and with the rest
+    as ``_text``. A text too short for pieces stays whole, and ``_deletes`` says so.
+
+    A right text is cut by its own length. A left text looks for the pieces of every length that a
+    text near it can have, in every place that edits can have moved them to.
     """
-    key, k, width = F.col(nearness.key), nearness.max_dist, F.col("_width")
-    reach = k if is_left else 0
-    widths = [((F.length(key) + more) / (k + 1)).cast("int") for more in sorted({-reach, 0, reach})]
-    usable = F.array_distinct(F.array(*(F.when(each >= narrowest, each) for each in widths)))
-    pieces = []
-    for before in range(k + 1):
-        # The untouched piece has no more edits than pieces on either side of it.
-        after = k - before
-        start = width * before + 1 if before <= after else width * -(after + 1)
-        slack = min(before, after, reach)
-        for shift in range(-slack, slack + 1):
-            text = F.substring(key, start + shift, width)
-            pieces.append(F.xxhash64(*nearness.within, F.lit(before), text))
-    blocks = F.when(width.isNull(), F.array(F.lit(None))).otherwise(F.array(*pieces))
-    cut = rows.where(key.isNotNull()).withColumn("_width", F.explode(usable))
-    return cut.withColumn("_block", F.explode(blocks))
+    text, k, width, block = F.col("_text"), nearness.max_dist, F.col("_width"), F.col("_block")
+    widths = [((F.length(text) + F.when(is_left, more).otherwise(0)) / (k + 1)).cast("int") for more in (-k, 0, k)]
+    usable = F.array_distinct(F.array(*(F.when(applies & (each >= narrowest), each) for each in widths)))
+    # The untouched piece has no more edits than pieces on either side of it. The unshifted come first.
+    places = [(before, shift) for shift in sorted(range(-k, k + 1), key=abs) for before in range(k + 1)]
+    places = [(before, shift) for before, shift in places if abs(shift) <= min(before, k - before)]
+    count = F.when(width.isNull(), 1).when(is_left, len(places)).otherwise(k + 1)
+    before, shift = (F.lit(list(values))[F.col("_place")] for values in zip(*places, strict=True))
+    from_start, from_end = width * before, F.length(text) - width * (k + 1 - before)
+    start = F.when(2 * before <= k, from_start).otherwise(from_end) + shift + 1
+    piece = F.substring(text, start, width)
+    cut = rows.withColumn("_width", F.explode(usable)).withColumn("_place", F.explode(F.sequence(F.lit(0), count - 1)))
+    return cut.withColumns(
+        {
+            "_block": F.when(applies, F.xxhash64(block, before, piece)).otherwise(block),
+            "_text": F.when(width.isNull(), text).otherwise(F.overlay(text, F.lit(""), start, width)),
+            "_deletes": F.col("_deletes") | applies & width.isNull(),
+        }
+    ).drop("_width", "_place")
+
+
+def _comparisons_per_key() -> Column:
+    return F.count_if("_is_left") / F.count("*") * F.count_if(~F.col("_is_left"))
 
 
 def _block_sizes(members: DataFrame, nearness: Nearness, left_columns: int) -> DataFrame:
-    """Per block, its keys, the comparisons per key, and the most its left signatures can weigh."""
-    k, length, is_left = nearness.max_dist, F.length(nearness.key), F.col("_is_left")
-    variants = F.when(F.col("_block").isNull(), F.pow(length + k, k) / factorial(k)).otherwise(1)
+    """Per block, the comparisons per key, its lanes, and the most that its left signatures can weigh."""
+    k, length, load = nearness.max_dist, F.length(nearness.key), _comparisons_per_key()
+    variants = F.when(F.col("_deletes"), F.pow(length + k, k) / factorial(k)).otherwise(1)
     row_bytes = F.octet_length(nearness.key) + 8 * (left_columns + 4)
-    load = F.count_if(is_left) / F.count("*") * F.count_if(~is_left)
+    is_busy = load * F.avg(length) > CROWDED_BLOCK
     return members.groupBy("_block").agg(
-        F.count("*").alias("_keys"),
         load.alias("_load"),
-        (F.col("_block").isNotNull() & (load * F.avg(length) > CROWDED_BLOCK)).alias("_is_crowded"),
-        F.sum(F.when(is_left, variants * row_bytes)).alias("_left_bytes"),
+        is_busy.alias("_is_busy"),
+        (~F.bool_or("_deletes") & (is_busy | (F.count("*") > _LARGE_BLOCK_KEYS))).alias("_is_crowded"),
+        *lane_counts(F.col("_is_left")),
+        F.sum(F.when(F.col("_is_left"), variants * row_bytes)).alias("_left_bytes"),
     )
 
 
-def _shared_affixes(members: DataFrame, crowded: DataFrame, nearness: Nearness) -> DataFrame:
-    """How many characters all keys of a crowded block share at the start and at the end.
-
-    A block is left out if what remains is so long that deletions would cost more than comparing.
-    """
-    key, k = F.col(nearness.key), nearness.max_dist
-    head = common_prefix_length(F.min(key), F.max(key))
-    tail = common_prefix_length(F.min(F.reverse(key)), F.max(F.reverse(key)))
-    affixes = (
-        join_skewed(members.dropna(subset="_block"), crowded, ["_block"], "inner", spread_by=nearness.key)
-        .groupBy("_block", "_load")
-        .agg(
-            head.alias("_head"),
-            F.least(tail, F.min(F.length(key)) - head).alias("_tail"),
-            F.avg(F.length(key)).alias("_length"),
-        )
+def _plan_splits(members: DataFrame, blocks: DataFrame, nearness: Nearness, may_recut: bool) -> DataFrame:
+    """``_how`` to split each crowded block, and the ``_head`` and ``_tail`` that all its texts share."""
+    text, k, head, tail = F.col("_text"), nearness.max_dist, F.col("_head"), F.col("_tail")
+    shared_start = common_prefix_length(F.min(text), F.max(text))
+    shared_end = common_prefix_length(F.min(F.reverse(text)), F.max(F.reverse(text)))
+    affixes = members.groupBy("_block").agg(
+        shared_start.alias("_head"),
+        F.least(shared_end, F.min(F.length(text)) - shared_start).alias("_tail"),
+        F.avg(F.length(text)).alias("_length"),
+    )
+    variants = F.pow(F.col("_length") - head - tail, k) / factorial(k)
+    are_few = variants < F.least("_load", F.lit((_WIDE_PIECE * (k + 1)) ** k / factorial(k) if may_recut else inf))
+    how = F.when(~F.col("_is_busy"), _TILE).when(are_few, _DELETE).otherwise(_RECUT if may_recut else _TILE)
+    lanes = [F.when(how == _TILE, F.col(lane)).alias(lane) for lane in LANES]
+    return affixes.join(blocks, "_block").select("_block", head, tail, how.alias("_how"), *lanes)
+
+
+def _split(rows: DataFrame, splits: DataFrame, nearness: Nearness, is_left: Column, join: str) -> DataFrame:
+    text, head, tail, how = map(F.col, ("_text", "_head", "_tail", "_how"))
+    planned = join_skewed(rows, splits, ["_block"], join, spread_by=nearness.key)
+    stripped = in_tiles(planned, is_left, nearness.key).withColumns(
+        {
+            "_text": F.coalesce(F.substring(text, head + 1, F.length(text) - head - tail), text),
+            "_block": F.when(how == _TILE, F.xxhash64("_block", *LANES)).otherwise(F.col("_block")),
+            "_deletes": F.col("_deletes") | how.eqNullSafe(_DELETE),
+        }
     )
-    variants = F.pow(F.col("_length") - F.col("_head") - F.col("_tail"), k) / factorial(k)
-    return materialize(affixes.where(variants < F.col("_load")).select("_block", "_head", "_tail"))
+    return _cut(stripped, how.eqNullSafe(_RECUT), nearness, _NARROW_PIECE, is_left).select(rows.columns)
 
 
 def _signatures(side: DataFrame, blocking: _Blocking, nearness: Nearness, is_left: bool) -> DataFrame:
-    key, suffix = F.col(nearness.key), "_1" if is_left else "_2"
+    suffix = "_1" if is_left else "_2"
     rows = spread(side, nearness.key, *nearness.within, bytes_per_task=_KEY_BYTES_PER_TASK)
-    rows = rows.withColumn("_bigrams", _bigram_bits(key))
-    rows = _in_blocks(rows, nearness, blocking.narrowest, is_left)
-    text = F.when(F.col("_block").isNull(), key)
-    if blocking.affixes is not None:
-        rows = join_skewed(rows, blocking.affixes, ["_block"], spread_by=nearness.key)
-        head, tail = F.col("_head"), F.col("_tail")
-        text = text.when(head.isNotNull(), F.substring(key, head + 1, F.length(key) - head - tail))
-    return _deletion_variants(rows, text.otherwise(""), nearness.max_dist).select(
+    rows = rows.withColumn("_bigrams", _bigram_bits(F.col(nearness.key)))
+    rows = _first_cut(rows, nearness, blocking.narrowest, F.lit(is_left))
+    for splits in blocking.splits:
+        rows = _split(rows, splits, nearness, F.lit(is_left), "left")
+    text = F.when(F.col("_deletes"), F.col("_text")).otherwise("")
+    return _deletion_variants(rows, text, nearness.max_dist).select(
         *(F.col(column).alias(column + suffix) for column in [*side.columns, "_bigrams"]),
-        F.xxhash64(*nearness.within, "_block", "_variant").alias("_signature" + suffix),
+        F.xxhash64("_block", "_variant").alias("_signature" + suffix),
     )
 
 

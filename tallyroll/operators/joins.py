@@ -1,12 +1,19 @@
 """Equi-joins in which null is a key like any other, and one key may hold much of the data."""
 
+import threading
+from collections import OrderedDict
 from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.operators.sizing import is_small, shuffle_partitions
+from tallyroll.operators.sizing import is_small, scanned_bytes, shuffle_partitions
+from tallyroll.storage.scratch import materialize
+
+# A tile pairs about this many rows of each side at most.
+TILE_SIDE = 1000
+LANES = ("_left_lane", "_right_lane")
 
 _SALT = "_salt"
 
@@ -17,6 +24,11 @@ _FEWEST_SAMPLED_ROWS = 4
 # Any key beyond the hottest thousand holds under a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
 
+# The hot keys of the frames sampled last, so that a table which is joined again is not read again.
+_REMEMBERED_SAMPLES = 64
+_samples: OrderedDict[tuple[int, int], dict[int, float]] = OrderedDict()
+_samples_lock = threading.Lock()
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -54,22 +66,67 @@ def join_skewed(
     return join_null_safe(salted, copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def join_tiled(left: DataFrame, right: DataFrame, keys: Sequence[str], *, spread_by: tuple[str, str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both. Null matches nothing.
+
+    The rows of such a key are dealt into lanes by ``spread_by``, a column of each side, and every left
+    lane meets every right lane in a tile of its own. Both sides are read twice.
+    """
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    lanes = sides.groupBy(*keys).agg(*lane_counts(F.col("_is_left")))
+    hot = materialize(lanes.where(F.greatest(*LANES) > 1))
+    if hot.isEmpty():
+        return left.hint("merge").join(right, list(keys))
+    left, right = (
+        in_tiles(join_skewed(side, hot, keys, spread_by=column), F.lit(is_left), column)
+        for side, column, is_left in zip((left, right), spread_by, (True, False), strict=True)
+    )
+    return left.hint("merge").join(right, [*keys, *LANES]).drop(*LANES)
+
+
+def lane_counts(is_left: Column) -> list[Column]:
+    """Aggregates over both sides' rows of a key: how many ``LANES`` each side needs."""
+    counts = (F.greatest(F.ceil(F.count_if(side) / TILE_SIDE), F.lit(1)) for side in (is_left, ~is_left))
+    return [count.alias(lane) for count, lane in zip(counts, LANES, strict=True)]
+
+
+def in_tiles(rows: DataFrame, is_left: Column, spread_by: str) -> DataFrame:
+    """Turn the ``lane_counts``, null meaning 1, into the row's own lane and each lane of the other side."""
+    for lane, is_own in zip(LANES, (is_left, ~is_left), strict=True):
+        count = F.coalesce(lane, F.lit(1))
+        own, every = F.array(F.pmod(F.xxhash64(spread_by), count)), F.sequence(F.lit(0), count - 1)
+        rows = rows.withColumn(lane, F.explode(F.when(is_own, own).otherwise(every)))
+    return rows
+
+
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Into how many parts each key must be cut so that none exceeds a quarter of a partition."""
     key_hash = F.xxhash64(*keys)
+    shares = _hot_shares(rows.select(key_hash.alias("key_hash")))
+    quarters = 4 * shuffle_partitions(rows.sparkSession)
+    hot = {key: ceil(quarters * share) for key, share in shares.items() if quarters * share > 1}
+    if not hot:
+        return F.lit(1)
+    counts = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
+    return F.when(key_hash.isin(*hot), counts[key_hash]).otherwise(1)
+
+
+def _hot_shares(hashes: DataFrame) -> dict[int, float]:
+    """The share of the rows that each of the most frequent hashes holds, by a sample."""
+    identity = hashes.semanticHash(), scanned_bytes(hashes)
+    if (shares := _samples.get(identity)) is not None:
+        return shares
     hottest = (
-        rows.select(key_hash.alias("key_hash"))
-        .sample(_SAMPLE_FRACTION, seed=0)
+        hashes.sample(_SAMPLE_FRACTION, seed=0)
         .rollup("key_hash")
         .agg(F.count("*").alias("rows"))
         .where(F.col("rows") >= _FEWEST_SAMPLED_ROWS)
         .orderBy(F.desc("rows"), F.asc_nulls_first("key_hash"))
         .take(_MAX_HOT_KEYS + 1)
     )
-    quarters = 4 * shuffle_partitions(rows.sparkSession)
-    parts = {key.key_hash: ceil(quarters * key.rows / hottest[0].rows) for key in hottest[1:]}
-    hot = {key: count for key, count in parts.items() if count > 1}
-    if not hot:
-        return F.lit(1)
-    counts = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
-    return F.when(key_hash.isin(*hot), counts[key_hash]).otherwise(1)
+    shares = {key.key_hash: key.rows / hottest[0].rows for key in hottest[1:]}
+    with _samples_lock:
+        _samples[identity] = shares
+        if len(_samples) > _REMEMBERED_SAMPLES:
+            _samples.popitem(last=False)
+    return shares

@@ -13,11 +13,13 @@ from tallyroll.functions.ordering import roster_order
 from tallyroll.functions.text import blank_as_null, trim
 from tallyroll.operators.components import connected_components
 from tallyroll.operators.edit_distance import Nearness, near_pairs
-from tallyroll.operators.joins import join_skewed
+from tallyroll.operators.joins import join_skewed, join_tiled
 from tallyroll.operators.records import identified
 from tallyroll.operators.sizing import use_all_cores
 from tallyroll.storage.scratch import materialize
 
+_DIGEST = ("high", "low")
+
 
 def best_records(records: DataFrame, voted: Sequence[str] = ("name", "birth_date")) -> DataFrame:
     """Per ID, the most used value of each ``voted`` column, its latest phone and its entries.
@@ -59,10 +61,10 @@ def ids_with_near_names(records: DataFrame, max_dist: int = 2) -> DataFrame:
     links = near.select("birth_date_1", "name_1", "name_2", "distance").union(equal)
     links = materialize(links.toDF(*keys, "other_name", "distance"))
 
-    firsts = join_skewed(use_all_cores(holders, "id"), links, keys, "inner", spread_by="id")
+    firsts = materialize(join_skewed(use_all_cores(holders, "id"), links, keys, "inner", spread_by="id"))
     seconds = holders.toDF("birth_date", "other_name", "other_id")
     return (
-        join_skewed(firsts, seconds, ["birth_date", "other_name"], "inner", spread_by="id")
+        join_tiled(firsts, seconds, ["birth_date", "other_name"], spread_by=("id", "other_id"))
         .where(F.col("id") != F.col("other_id"))
         .groupBy(F.least("id", "other_id").alias("id_1"), F.greatest("id", "other_id").alias("id_2"))
         .agg(F.min("distance").alias("name_distance"))
@@ -94,29 +96,25 @@ def distinct_profiles(entries: DataFrame, traits: list[str]) -> DataFrame:
 
 
 def links_to_first(nodes: DataFrame, blocks: Iterable[Sequence[str]]) -> DataFrame:
-    """An edge from each ``node`` to the ``first`` one that agrees with it on a block of columns.
-
-    Nulls agree with nothing. Values travel as two independent 64-bit hashes, which among a trillion
-    distinct values collide with a chance of one in 10^14.
-    """
-
-    def digest(number: int, columns: Sequence[str]) -> Column:
-        is_complete = reduce(and_, (F.col(column).isNotNull() for column in columns))
-        halves = (F.xxhash64(F.lit(2 * number + half), *columns) for half in (0, 1))
-        return F.when(is_complete, F.struct(*halves))
-
-    keys = ["high", "low"]
-    digests = F.array(*(digest(number, columns) for number, columns in enumerate(blocks)))
-    members = nodes.select("node", F.inline(digests).alias(*keys)).dropna()
+    """An edge from each ``node`` to the ``first`` one that agrees with it on a block of columns."""
+    members = _block_members(nodes, blocks)
     firsts = (
-        members.groupBy(keys)
+        members.groupBy(*_DIGEST)
         .agg(F.min("node").alias("first"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
-    linked = join_skewed(members, materialize(firsts), keys, "inner", spread_by="node")
+    linked = join_skewed(members, materialize(firsts), _DIGEST, "inner", spread_by="node")
     return linked.select("node", "first").where(F.col("node") != F.col("first"))
 
 
+def pairs_in_blocks(nodes: DataFrame, blocks: Iterable[Sequence[str]]) -> DataFrame:
+    """Each ``node_1`` and greater ``node_2`` that agree on a block of columns, once. No block is capped."""
+    members = _block_members(nodes, blocks)
+    first, second = (members.withColumnRenamed("node", side) for side in ("node_1", "node_2"))
+    pairs = join_tiled(first, second, _DIGEST, spread_by=("node_1", "node_2"))
+    return pairs.where(F.col("node_1") < F.col("node_2")).select("node_1", "node_2").distinct()
+
+
 def assign_people(entries: DataFrame, nodes: DataFrame, traits: list[str], links: DataFrame) -> DataFrame:
     """Add ``person_key`` and ``person_entries``: the first entry and the size of each linked group.
 
@@ -136,3 +134,19 @@ def assign_people(entries: DataFrame, nodes: DataFrame, traits: list[str], links
         F.coalesce("person_key", "row_ord").alias("person_key"),
         F.coalesce("person_entries", F.lit(1)).alias("person_entries"),
     )
+
+
+def _block_members(nodes: DataFrame, blocks: Iterable[Sequence[str]]) -> DataFrame:
+    """Each ``node`` with the ``_DIGEST`` of its values in each block. Nulls agree with nothing.
+
+    Values travel as two independent 64-bit hashes, which among a trillion distinct values collide with
+    a chance of one in 10^14.
+    """
+
+    def digest(number: int, columns: Sequence[str]) -> Column:
+        is_complete = reduce(and_, (F.col(column).isNotNull() for column in columns))
+        halves = (F.xxhash64(F.lit(2 * number + half), *columns) for half in (0, 1))
+        return F.when(is_complete, F.struct(*halves))
+
+    digests = F.array(*(digest(number, columns) for number, columns in enumerate(blocks)))
+    return nodes.select("node", F.inline(digests).alias(*_DIGEST)).dropna()

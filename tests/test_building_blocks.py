@@ -9,9 +9,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallyroll.operators import joins
 from tallyroll.operators.as_of import with_next_event
 from tallyroll.operators.components import connected_components
-from tallyroll.operators.joins import join_null_safe, join_skewed
+from tallyroll.operators.joins import join_null_safe, join_skewed, join_tiled
 from tallyroll.operators.ranking import with_position
 from tallyroll.operators.sampling import draw_per_stratum
 from tallyroll.session import changed_settings
@@ -48,6 +49,27 @@ def test_salting_spreads_hot_keys_over_the_tasks(spark, no_broadcast, uncoalesce
     assert max(tasks.values()) < 20_000 / 4
 
 
+def test_a_table_is_sampled_once_per_key(spark, no_broadcast):
+    def jobs_to_plan_a_join(group: str) -> int:
+        spark.sparkContext.setJobGroup(group, group)
+        join_skewed(skewed_rows(spark).where("row > 5"), lookup_rows(spark), ["key"], spread_by="row")
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_to_plan_a_join("first join") > jobs_to_plan_a_join("second join") == 0
+
+
+@pytest.mark.parametrize("sizes", [(600, 600), (3, 6000), (6000, 3)])
+def test_tiles_spread_a_key_that_is_hot_on_either_side(spark, uncoalesced, monkeypatch, sizes):
+    monkeypatch.setattr(joins, "TILE_SIDE", 50)
+    left, right = (
+        spark.range(-2, size).select(F.least("id", F.lit(0)).alias("key"), F.col("id").alias(name))
+        for size, name in zip(sizes, "ab")
+    )
+    joined = rows(join_tiled(left, right, ["key"], spread_by=("a", "b")).select("a", "b", F.spark_partition_id()))
+    assert len(joined) == len({row[:2] for row in joined}) == sizes[0] * sizes[1] + 2
+    assert max(Counter(task for *_, task in joined).values()) < len(joined) / 4
+
+
 def test_positions_run_on_across_partitions(spark, uncoalesced):
     values = random.Random(1).sample(range(10**6), 5000)
     frame = spark.createDataFrame(pa.table({"value": [*values, None]})).repartition(5)

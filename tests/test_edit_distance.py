@@ -1,6 +1,7 @@
 """The signature join against comparing every pair."""
 
 import random
+from collections import Counter
 from itertools import product
 
 import pyarrow as pa
@@ -9,10 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyroll.operators import edit_distance
-from tallyroll.operators.edit_distance import Nearness, having_neighbour, near_pairs
+from tallyroll.operators import edit_distance, joins
+from tallyroll.operators.edit_distance import Nearness, having_neighbour, lasting_signatures, near_pairs
 from tallyroll.operators.sizing import is_small
 from tallyroll.session import changed_settings
+from tallyroll.storage.scratch import materialize
 from tests.support import bag, levenshtein, plan_of, rows
 
 ALL_SHORT_KEYS = ["".join(key) for length in range(5) for key in product("0ñ🎉", repeat=length)]
@@ -27,6 +29,15 @@ def compare_all(left, right, max_dist):
     return bag(pair for pair in distances if pair[2] <= max_dist)
 
 
+def most_pairs_under_one_signature(side) -> int:
+    blocking = edit_distance._choose_blocking(side, side, Nearness("key"))
+    left, right = (
+        Counter(row[-1] for row in rows(edit_distance._signatures(side, blocking, Nearness("key"), is_left)))
+        for is_left in (True, False)
+    )
+    return max(count * right[signature] for signature, count in left.items())
+
+
 def with_slips(dice, key, slips):
     for _ in range(slips):
         at = dice.randrange(len(key) + 1)
@@ -44,9 +55,7 @@ def test_every_short_key(spark, max_dist):
 @pytest.mark.parametrize(
     ("max_dist", "crowded_block"), [(1, 10**9), (2, 10**9), (4, 10**9), (1, 0), (2, 0), (2, 150)]
 )
-def test_keys_of_every_length_with_either_kind_of_signature(
-    spark, monkeypatch, max_dist, crowded_block
-):
+def test_keys_of_every_length_with_either_kind_of_signature(spark, monkeypatch, max_dist, crowded_block):
     monkeypatch.setattr(edit_distance, "CROWDED_BLOCK", crowded_block)
     dice = random.Random(max_dist)
     stems = ["".join(dice.choices("0123456789🎉", k=length)) for length in [*range(1, 30), 90]]
@@ -75,18 +84,44 @@ def test_keys_that_share_boilerplate_are_split_and_lose_no_pair(
 ):
     dice = random.Random(5)
     serials = {with_slips(dice, f"{dice.randrange(10**5):05d}", 1) for _ in range(600)}
-    split, measure = [], edit_distance._shared_affixes
     monkeypatch.setattr(edit_distance, "CROWDED_BLOCK", crowded_block)
-    monkeypatch.setattr(
-        edit_distance, "_shared_affixes", lambda *given: split.append(measure(*given)) or split[0]
-    )
     side = keys(spark, map(template.format, serials))
     expected = [
         (template.format(first), template.format(second), distance)
         for first, second, distance in compare_all(serials, serials, 2)
     ]
     assert bag(rows(near_pairs(side, side, Nearness("key")))) == bag(expected)
-    assert split[0].count() > 0
+    assert most_pairs_under_one_signature(side) < len(serials) ** 2 / 50
+
+
+@pytest.mark.parametrize("place", [0, 100, 200], ids=["start", "middle", "end"])
+def test_long_keys_that_share_a_third_meet_in_small_blocks(spark, place):
+    dice = random.Random(place)
+    serials = ("".join(dice.choices("0123456789", k=200)) for _ in range(10_000))
+    side = materialize(keys(spark, (serial[:place] + "EXPEDIENTE" * 10 + serial[place:] for serial in serials)))
+    assert most_pairs_under_one_signature(side) <= 10
+
+
+@pytest.mark.parametrize("max_recuts", [0, 2], ids=["tiles", "pieces of pieces"])
+def test_long_remainders_lose_no_pair(spark, monkeypatch, max_recuts):
+    monkeypatch.setattr(edit_distance, "CROWDED_BLOCK", 100)
+    monkeypatch.setattr(edit_distance, "_MAX_RECUTS", max_recuts)
+    monkeypatch.setattr(joins, "TILE_SIDE", 10)
+    dice = random.Random(9)
+    stems = ["EXPEDIENTE-2024-N" + "".join(dice.choices("0123456789", k=25)) for _ in range(25)]
+    values = {with_slips(dice, stem, dice.randint(0, 2)) for stem in stems for _ in range(6)}
+    side = keys(spark, values)
+    assert bag(rows(near_pairs(side, side, Nearness("key")))) == compare_all(values, values, 2)
+    assert most_pairs_under_one_signature(side) <= 500
+
+
+def test_lasting_signatures_find_every_near_key(spark):
+    dice = random.Random(3)
+    stems = ["".join(dice.choices("0123456789", k=length)) for length in range(26)]
+    values = {with_slips(dice, stem, dice.randint(0, 2)) for stem in stems for _ in range(8)}
+    stored, probes = (lasting_signatures(keys(spark, values), Nearness("key"), each) for each in (False, True))
+    met = rows(probes.toDF("probe", "signature").join(stored, "signature"), "probe", "key")
+    assert {pair[:2] for pair in compare_all(values, values, 2)} <= set(met)
 
 
 def test_neighbours_are_found_without_listing_pairs(spark):
