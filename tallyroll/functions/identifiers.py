@@ -20,6 +20,12 @@ def is_unverifiable(identifier: Column | str) -> Column:
     return F.coalesce(F.length(identifier) < MIN_ID_LENGTH, F.lit(True))
 
 
+def is_filler(number: Column | str) -> Column:
+    """Whether a cell was only filled in to get past it: no digit at all, or one digit over and over."""
+    digits = F.regexp_replace(number, "[^0-9]", "")
+    return F.coalesce(F.replace(digits, F.left(digits, F.lit(1))) == "", F.lit(True))
+
+
 def id_class(identifier: Column) -> Column:
     """The first of ``ID_CLASSES`` that describes an ID."""
     return (

@@ -1,13 +1,13 @@
 """How two entries compare, field by field.
 
 Each comparison has a handful of levels, and none depends on which entry comes first. A field that
-either entry lacks is ``unknown``, so two blanks never count as agreeing.
+either entry lacks is ``unknown``, so two blanks, or two fillers such as 00000, never count as agreeing.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.functions.identifiers import MIN_ID_LENGTH, is_unverifiable, plain_id
+from tallyroll.functions.identifiers import MIN_ID_LENGTH, is_filler, is_unverifiable, plain_id
 from tallyroll.functions.text import blank_as_null, trim, upper, within_edits, without_accents, words
 from tallyroll.operators.joins import join_skewed
 
@@ -21,11 +21,11 @@ def standardize(records: DataFrame) -> DataFrame:
     number = F.when(F.length(digits) >= MIN_ID_LENGTH, digits).otherwise(F.col("id"))
     return records.withColumns(
         {
-            "id": F.when(~is_unverifiable("id"), number),
+            "id": F.when(~is_unverifiable("id") & ~is_filler(plain_id("id")), number),
             "name": blank_as_null(F.array_join(words(without_accents("name")), " ")),
             "sex": blank_as_null(upper(trim("sex"))),
             "town": blank_as_null(upper(trim("town"))),
-            "phone": blank_as_null(F.regexp_replace("phone", "[^0-9]", "")),
+            "phone": F.when(~is_filler("phone"), F.regexp_replace("phone", "[^0-9]", "")),
         }
     )
 

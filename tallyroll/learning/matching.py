@@ -10,7 +10,7 @@ from tallyroll.operators.alerts import typo_pairs
 from tallyroll.operators.corrections import trim_cells
 from tallyroll.operators.joins import join_skewed
 from tallyroll.operators.participants import id_counts
-from tallyroll.operators.people import assign_people, best_records, distinct_profiles, links_to_first
+from tallyroll.operators.people import assign_people, best_records, distinct_profiles, pairs_in_blocks
 from tallyroll.operators.typos import unordered_pair
 from tallyroll.storage.scratch import materialize
 from tallyroll.vocabulary import DIFFERENT_PEOPLE, KEEP_FIRST, KEEP_SECOND
@@ -18,10 +18,8 @@ from tallyroll.vocabulary import DIFFERENT_PEOPLE, KEEP_FIRST, KEEP_SECOND
 ALERT_COMPARISONS = ("slip", "name", "birth_date", "sex", "town", "phone")
 
 # Entries are compared when they agree on one of these. Each can do without the others' fields.
-_BLOCKS = (
+BLOCKS = (
     ("id",),
-    ("id", "given_name"),
-    ("id", "birth_date"),
     ("birth_date", "sorted_name"),
     ("birth_date", "given_name", "town"),
     ("birth_date", "last_name", "town"),
@@ -73,9 +71,9 @@ def resolve_with_model(
 ) -> DataFrame:
     """Give every entry a ``person_key``, linking entries that ``model`` scores at ``threshold`` or more.
 
-    Within each block, every distinct profile is scored against the block's first one, so the
-    comparisons grow with the entries and not with the square of a block. An entry that has no ID
-    and at most one of name, birth date and phone cannot be told from others, and stands alone.
+    Every two distinct profiles that share one of the ``BLOCKS`` are scored, so the groups do not depend
+    on the order of the entries. An entry that has no ID and at most one of name, birth date and phone
+    cannot be told from others, and stands alone.
     """
     entries = materialize(standardize(records.select("row_ord", *TRAITS)))
     is_linkable = F.col("id").isNotNull() | (
@@ -88,7 +86,7 @@ def resolve_with_model(
         "last_name": F.element_at(name_words, -1),
         "sorted_name": F.array_join(F.sort_array(name_words), " "),
     }
-    candidates = links_to_first(nodes.withColumns(parts), _BLOCKS).distinct().toDF("node_1", "node_2")
+    candidates = pairs_in_blocks(nodes.withColumns(parts), BLOCKS)
     scored = score(compare(with_both_sides(materialize(candidates), nodes, "node")), model)
     links = scored.where(F.col("score") >= threshold).select("node_1", "node_2")
     return assign_people(entries, nodes, list(TRAITS), links)

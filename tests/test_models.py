@@ -1,6 +1,9 @@
 """The learned models, judged on labels that they were not fitted to."""
 
 import random
+from collections import defaultdict
+from datetime import date
+from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
@@ -69,26 +72,56 @@ def test_the_stored_model_scores_later_pairs(spark, sample_dir, tmp_path, out_di
     assert scores.keys() == {2, 3} and scores[2] > 0.9 and scores[3] < 0.1
 
 
-def test_blanks_and_placeholders_do_not_agree(spark):
-    records = frame_of(spark, "roster_rows", roster_rows(*[(1, "", "0", {"phone": " "})] * 2))
+@pytest.mark.parametrize(("filler", "phone"), [("0", " "), ("00000", "000-000"), ("SIN DOCUMENTO", "no tiene")])
+def test_blanks_and_placeholders_do_not_agree(spark, filler, phone):
+    records = frame_of(spark, "roster_rows", roster_rows(*[(1, "", filler, {"phone": phone})] * 2))
     pair = frame_of(spark, "match_labels", [{"row_ord_1": 1, "row_ord_2": 2}])
     assert rows(matching.compare_entry_pairs(pair, records), *TRAITS) == [("unknown",) * len(TRAITS)]
 
 
-def test_matches_are_found_without_any_label(spark, data_dir, tmp_path):
+def test_matches_are_found_without_any_label(spark, data_dir, tmp_path, out_dir):
     pairs = table_of(data_dir, "match_labels")
     labels = {pair["pair_id"]: pair["same_person"] for pair in pairs}
     hidden = [{**pair, "same_person": None} for pair in pairs]
-    scored = rows(models.learn_match_without_labels(spark, with_pairs(tmp_path, data_dir, hidden)))
+    scored = rows(models.learn_match_without_labels(spark, with_pairs(tmp_path, data_dir, hidden), out_dir))
     assert roc_area((labels[pair], score) for pair, score in scored if labels[pair] is not None) >= 0.95
+    stored = Outputs(spark, out_dir).table("match_weights").read()
+    weights = dict(rows(stored.where("comparison = 'name'"), "level", "weight"))
+    assert weights["equal"] > 0 > weights["different"]
 
 
-def test_analysts_decisions_are_predicted(spark, data_dir):
-    scored = rows(models.learn_alert_decisions(spark, data_dir))
+def test_analysts_decisions_are_predicted(spark, data_dir, out_dir):
+    scored = rows(models.learn_alert_decisions(spark, data_dir, out_dir))
     assert bag(row[:3] for row in scored) == bag(sql_rows(data_dir, models_sql.LABELLED_ALERTS))
     labelled = [(label, score) for *_, label, score in scored if label is not None]
     assert roc_area(labelled) >= 0.88
     assert sum((score - label) ** 2 for label, score in labelled) / len(labelled) <= 0.08
+    quality = rows(Outputs(spark, out_dir).table("alert_model_quality").read(), "labelled_pairs", "roc_area")
+    assert quality == [pytest.approx((len(labelled), roc_area(labelled)), abs=1e-3)]
+
+
+def test_all_pairs_in_a_block_are_scored_whoever_comes_first(spark):
+    weights = [("prior", "", -2.0), ("id", "equal", 2.0), ("name", "near", 3.0), ("name", "surname", -3.0)]
+    columns = "fold int, comparison string, level string, weight double"
+    model = spark.createDataFrame([(scorecard.ALL_FOLDS, *weight) for weight in weights], columns)
+    entries = roster_rows(
+        (1, "LUIS PAZ RUIZ", "7340019265", {"sex": "M", "birth_date": date(1970, 5, 6)}),
+        (1, "ANA PAZ RUIZ", "7340019265", {"sex": "F", "town": "Alto"}),
+        (1, "ANNA PAZ RUIZ", "7340019265", {"sex": "F", "town": "Alto"}),
+        (1, "OLIVIA PAZ RUIZ", "7340019265", {"sex": "F", "town": "Alto", "birth_date": date(2001, 2, 3)}),
+        (1, "OLIBIA PAZ RUIZ", "7340019265", {"sex": "F", "town": "Alto"}),
+    )
+    pairs = [{"row_ord_1": first, "row_ord_2": second} for first, second in combinations(range(1, 6), 2)]
+    records = frame_of(spark, "roster_rows", entries)
+    scored = scorecard.score(matching.compare_entry_pairs(frame_of(spark, "match_labels", pairs), records), model)
+    links = rows(scored.where(scored.score >= matching.LINK_THRESHOLD), "row_ord_1", "row_ord_2")
+    assert sorted(links) == [(2, 3), (4, 5)]
+
+    for sign in (1, -1):
+        people, renumbered = defaultdict(set), records.withColumn("row_ord", records.row_ord * sign)
+        for row_ord, person in rows(matching.resolve_with_model(renumbered, model), "row_ord", "person_key"):
+            people[person].add(abs(row_ord))
+        assert sorted(people.values(), key=min) == [{1}, {2, 3}, {4, 5}]
 
 
 def test_resolved_people_agree_with_held_out_findings(spark, sample_dir, tmp_path):
