@@ -1,10 +1,10 @@
 """IDs used under several names: one person spelled in several ways, or several people?"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyroll.functions.identifiers import is_valid_id
-from tallyroll.functions.text import fold_name, within_edits, words
+from tallyroll.functions.text import blank_as_null, clean_name, fold_name, within_edits, without_accents, words
 from tallyroll.operators.corrections import settle, trim_cells
 from tallyroll.operators.joins import join_skewed
 from tallyroll.operators.participants import names_of_ids
@@ -13,7 +13,8 @@ from tallyroll.storage.scratch import materialize
 
 MAX_SPELLING_EDITS = 2
 
-_HOLDER, _BORROWER, _OTHER = "holder", "borrower", "other"
+# Why a name is taken for that of a correct ID's owner, from the weakest reason to the strongest.
+_LIKE_NAMED, _NAMED, _LIKE_KNOWN, _KNOWN = range(4)
 
 
 def triage(records: DataFrame) -> DataFrame:
@@ -37,17 +38,19 @@ def triage(records: DataFrame) -> DataFrame:
     )
 
 
-def split(records: DataFrame, decisions: DataFrame) -> DataFrame:
+def split(records: DataFrame, decisions: DataFrame, owners: DataFrame | None = None) -> DataFrame:
     """Move people off a shared ID to the ``correct_id`` that an analyst wrote on its alert.
 
-    The sheet does not say whose ID that is, so the names under the shared ID are sorted into its
-    holder (the most used), one borrower, and others. ``outcome`` says what became of an entry:
+    Each correct ID goes to one person at most. ``owners`` may give the ``name`` that the analyst meant
+    on a ``decision_row``. ``outcome`` says what became of an entry:
 
-    * ``moved_by_name``: this person's name already appears under the correct ID;
-    * ``moved_by_elimination``: no name does, but there is just one borrower and one correct ID;
-    * ``kept``: the holder, who keeps the document;
-    * ``unresolved``: anybody else, left unchanged for the analyst;
-    * null: the entry's ID has no such answer.
+    * ``moved_by_name``: this person already appears under the correct ID;
+    * ``moved_by_analyst``: nobody does, but the analyst named this person;
+    * ``moved_by_elimination``: neither, but there are just two people and one correct ID, and this
+      person has shown the document less often;
+    * ``kept``: of those who are left, the person who has shown it most often;
+    * ``unresolved``: anybody else, and both sides of a tie, left unchanged for the analyst;
+    * null: the entry has no name, or its ID has no such answer.
     """
     is_answer = (
         (F.col("id_1") == F.col("id_2"))
@@ -55,14 +58,25 @@ def split(records: DataFrame, decisions: DataFrame) -> DataFrame:
         & is_valid_id("id_1")
         & is_valid_id("correct_id")
     )
-    answers = trim_cells(decisions).where(is_answer).select("id_1", "correct_id").distinct()
-    answers = materialize(answers.toDF("id", "new_id"))
+    sheet = trim_cells(decisions).where(is_answer).withColumnsRenamed({"id_1": "id", "correct_id": "new_id"})
+    answers = materialize(sheet.select("id", "new_id").distinct())
     involved = answers.select("id").union(answers.select("new_id")).distinct()
-    spellings = materialize(
-        _spellings(join_skewed(records, involved, ["id"], "left_semi", spread_by="row_ord"))
-    )
-    moves = materialize(_moves(materialize(_with_roles(spellings)), spellings, answers))
-    moved = join_skewed(records, moves, ["id", "name"], spread_by="row_ord")
+    entries = join_skewed(records, involved, ["id"], "left_semi", spread_by="row_ord")
+    names = materialize(_described(entries, ["id"], blank_as_null(clean_name("sex")), F.year("birth_date")))
+    spellings = materialize(_by_spelling(names, ["id"]))
+
+    known = join_skewed(spellings.withColumnRenamed("id", "new_id"), answers, ["new_id"], "inner", spread_by="folded")
+    claims = _claims(spellings, known, _KNOWN, _LIKE_KNOWN)
+    if owners is not None:
+        named = sheet.join(owners.select("decision_row", clean_name("name").alias("name")).distinct(), "decision_row")
+        described = _described(named, ["id", "new_id"], F.lit(None).cast("string"), F.lit(None).cast("int"))
+        meant = materialize(_by_spelling(described, ["id", "new_id"]))
+        claims = claims.union(_claims(spellings, meant, _NAMED, _LIKE_NAMED))
+    claimed = materialize(_follow_claimants(spellings, materialize(_claimants(claims))))
+    rest = _holders(spellings.join(claimed, ["id", "folded"], "left_anti"), claimed, answers, spellings)
+
+    outcomes = names.select("id", "name", "folded").distinct().join(claimed.unionByName(rest), ["id", "folded"])
+    moved = join_skewed(records, materialize(outcomes.drop("folded")), ["id", "name"], spread_by="row_ord")
     return moved.withColumns({"old_id": F.col("id"), "id": F.coalesce("new_id", "id")}).drop("new_id")
 
 
@@ -74,50 +88,99 @@ def _most_used() -> Column:
     return F.min_by("folded", F.struct(-F.col("entries"), "folded"))
 
 
-def _with_roles(spellings: DataFrame) -> DataFrame:
-    """Give the ``role`` of holder, then that of borrower, to the most used name left and its variants."""
-    own, leading = words("folded"), words("leading")
-    is_shortened = F.size(F.array_intersect(own, leading)) == F.least(F.size(own), F.size(leading))
-    is_variant = within_edits("folded", "leading", MAX_SPELLING_EDITS) | is_shortened
-    named = spellings.withColumn("role", F.lit(_OTHER))
-    for role in (_HOLDER, _BORROWER):
-        is_unassigned = F.col("role") == _OTHER
-        leaders = (
-            named.where(is_unassigned)
-            .groupBy("id", "folded")
-            .agg(F.sum("entries").alias("entries"))
-            .groupBy("id")
-            .agg(_most_used().alias("leading"))
-        )
-        named = (
-            join_skewed(named, leaders, ["id"], spread_by="name", sample_from=spellings)
-            .withColumn("role", F.when(is_unassigned & is_variant, role).otherwise(F.col("role")))
-            .drop("leading")
-        )
-    return named
-
-
-def _moves(named: DataFrame, spellings: DataFrame, answers: DataFrame) -> DataFrame:
-    """The ``new_id`` and ``outcome`` of each name under an answered ID."""
-    role = F.col("role")
-    named = named.withColumn("person", F.when(role == _OTHER, F.col("folded")).otherwise(role))
-    known = spellings.select(F.col("id").alias("new_id"), "folded")
-    offered = join_skewed(known, answers, ["new_id"], "inner", spread_by="folded").distinct()
-    by_name = materialize(settle(named.join(offered, ["id", "folded"]), ["id", "person"]))
-    in_doubt = named.where(role == _OTHER).select("id").union(by_name.select("id")).distinct()
-    spare = (
-        settle(answers, ["id"])
-        .join(in_doubt.withColumn("in_doubt", F.lit(True)), "id", "left")
-        .select("id", F.when(F.col("in_doubt").isNull(), F.col("new_id")).alias("spare_id"))
+def _described(entries: DataFrame, keys: list[str], sex: Column, born: Column) -> DataFrame:
+    groups = entries.where(F.col("name") != "").groupBy(*keys, "name", sex.alias("sex"), born.alias("born"))
+    given = F.get(words(without_accents("name")), 0)
+    return groups.agg(F.count("*").alias("entries")).withColumns({"folded": fold_name("name"), "given": given})
+
+
+def _by_spelling(names: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``folded`` name, a ``spelling``: its entries, and its usual first word, sex and year of birth."""
+    usual = [
+        F.max(F.when(F.col(trait).isNotNull(), F.struct("entries", trait)))[trait].alias(trait)
+        for trait in ("given", "sex", "born")
+    ]
+    spelling = F.struct(F.sum("entries").alias("entries"), "folded", *usual)
+    return names.groupBy(*keys, "folded").agg(spelling.alias("spelling"))
+
+
+def _may_be_one_person(first: Column, second: Column) -> Column:
+    """Whether one spelling shortens or misspells the other, and neither sex nor year of birth differs."""
+    words_1, words_2 = words(first["folded"]), words(second["folded"])
+    is_shortened = F.least(F.size(F.array_except(words_1, words_2)), F.size(F.array_except(words_2, words_1))) == 0
+    differs = F.coalesce((first["sex"] != second["sex"]) | (first["born"] != second["born"]), F.lit(False))
+    return (is_shortened | within_edits(first["folded"], second["folded"], MAX_SPELLING_EDITS)) & ~differs
+
+
+def _is_one_person(first: Column, second: Column) -> Column:
+    """Twins may differ in just a letter of the given name, so that has to be in both exactly."""
+    return (
+        _may_be_one_person(first, second)
+        & F.array_contains(words(first["folded"]), second["given"])
+        & F.array_contains(words(second["folded"]), first["given"])
+    )
+
+
+def _claims(spellings: DataFrame, evidence: DataFrame, if_equal: int, if_alike: int) -> DataFrame:
+    """The spellings under an ID that equal one in the ``evidence`` on its answer, or are like the main one."""
+    shown = evidence.withColumnRenamed("spelling", "shown")
+    main = shown.groupBy("id", "new_id").agg(F.max("shown").alias("shown"))
+    alike = join_skewed(spellings, main, ["id"], "inner", spread_by="folded")
+    found = {
+        if_equal: spellings.join(shown, ["id", "folded"]),
+        if_alike: alike.where(_is_one_person(F.col("spelling"), F.col("shown"))),
+    }
+    equal, alike = (
+        rows.select("id", "new_id", F.struct(F.lit(reason).alias("reason"), "shown.entries").alias("claim"), "spelling")
+        for reason, rows in found.items()
     )
-    by_elimination = F.when(role == _BORROWER, F.col("spare_id"))
-    outcome = (
-        F.when(F.col("new_id").isNotNull(), "moved_by_name")
-        .when(by_elimination.isNotNull(), "moved_by_elimination")
-        .when(role == _HOLDER, "kept")
-        .otherwise("unresolved")
+    return equal.union(alike)
+
+
+def _claimants(claims: DataFrame) -> DataFrame:
+    """The strongest ``claimant`` of each answer. Two people with equal claims both get a null ``new_id``."""
+    of_answer = Window.partitionBy("id", "new_id")
+    is_undisputed = F.bool_and(_is_one_person(F.col("spelling"), F.col("best.spelling"))).over(of_answer)
+    return (
+        claims.withColumn("best", F.max(F.struct("claim", "spelling")).over(of_answer))
+        .where(F.col("claim") == F.col("best.claim"))
+        .withColumn("new_id", F.when(is_undisputed, F.col("new_id")))
+        .select("id", "new_id", "claim.reason", F.col("spelling").alias("claimant"))
+    )
+
+
+def _follow_claimants(spellings: DataFrame, claimants: DataFrame) -> DataFrame:
+    """``new_id`` and ``outcome`` of all spellings of a claimant. With several correct IDs they stay."""
+    new_id = F.when(F.min("new_id") == F.max("new_id"), F.min("new_id"))
+    how = F.when(F.max("reason") >= _LIKE_KNOWN, "moved_by_name").otherwise("moved_by_analyst")
+    return (
+        join_skewed(spellings, claimants, ["id"], "inner", spread_by="folded")
+        .where(_is_one_person(F.col("spelling"), F.col("claimant")))
+        .groupBy("id", "folded")
+        .agg(new_id.alias("new_id"), F.when(new_id.isNull(), "unresolved").otherwise(how).alias("outcome"))
+    )
+
+
+def _holders(unclaimed: DataFrame, claimed: DataFrame, answers: DataFrame, spellings: DataFrame) -> DataFrame:
+    """``new_id`` and ``outcome`` of the other spellings, sorted into the two main people and the rest."""
+    person, spelling = F.col("person"), F.col("spelling")
+    people = unclaimed.withColumn("person", F.lit(0))
+    for number in (1, 2):
+        leaders = people.where(person == 0).groupBy("id").agg(F.max(spelling).alias(f"leader_{number}"))
+        joins = (person == 0) & _is_one_person(spelling, F.col(f"leader_{number}"))
+        people = join_skewed(people, leaders, ["id"], spread_by="folded", sample_from=spellings)
+        people = materialize(people.withColumn("person", F.when(joins, number).otherwise(person)))
+
+    rest, first, second = (F.sum(F.when(person == number, spelling["entries"]).otherwise(0)) for number in range(3))
+    are_two = ~_may_be_one_person(F.max("leader_1"), F.max("leader_2")) & (second > 0) & (rest == 0)
+    standings = people.groupBy("id").agg(
+        F.when(first > second, 1).when(second > first, 2).alias("holder"), are_two.alias("are_two")
     )
-    answered = join_skewed(named, spare, ["id"], "inner", spread_by="name")
-    return join_skewed(answered, by_name, ["id", "person"], spread_by="name", sample_from=named).select(
-        "id", "name", F.coalesce("new_id", by_elimination).alias("new_id"), outcome.alias("outcome")
+    taken = claimed.select("id", F.lit(True).alias("is_taken")).distinct()
+    standings = standings.join(settle(answers, ["id"]), "id").join(taken, "id", "left")
+    is_borrower = F.col("are_two") & F.col("is_taken").isNull() & (person != F.col("holder"))
+    new_id = F.when(is_borrower, F.col("new_id"))
+    outcome = F.when(new_id.isNotNull(), "moved_by_elimination").when(person == F.col("holder"), "kept")
+    return join_skewed(people, standings, ["id"], "inner", spread_by="folded", sample_from=spellings).select(
+        "id", "folded", new_id.alias("new_id"), outcome.otherwise("unresolved").alias("outcome")
     )

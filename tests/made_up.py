@@ -84,6 +84,7 @@ def awkward_tables(seed: int = 1, entries: int = 900) -> dict[str, list[dict]]:
         "match_labels": _labels(dice, row_numbers),
         **_separate_rosters(dice, people),
         **_deliveries(dice, people),
+        "shared_id_owners": [{"decision_row": row, "name": dice.choice(rosters)["name"]} for row in range(400)],
     }
 
 

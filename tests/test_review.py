@@ -70,29 +70,80 @@ def test_corrections_need_a_name_column(spark):
 
 def test_people_sharing_an_id_are_split_only_where_it_is_clear_who_moves(spark, tmp_path):
     cases = [
-        ("Ana Paz Ruiz", "11111", "11111", "kept"),
-        ("Ana Paz Ruiz", "11111", "11111", "kept"),
-        ("Ana Paz", "11111", "11111", "kept"),
-        ("Íñigo Paz Ruiz", "11111", "11119", "moved_by_elimination"),
-        ("Paz Ruiz Inigo", "11111", "11119", "moved_by_elimination"),
-        ("Eva Mora", "22222", "22229", "moved_by_name"),
-        ("Eva Mora", "22222", "22229", "moved_by_name"),
-        ("Marcos Mora", "22222", "22222", "unresolved"),
-        ("Éva Mora", "22229", "22229", None),
-        ("Alba Soto", "33333", "33333", "kept"),
-        ("Benito Soto", "33333", "33333", "unresolved"),
-        ("Carmen Soto", "33333", "33333", "unresolved"),
-        ("Olga Ríos", "0", "0", None),
-        ("Hugo Lara", "0", "0", None),
+        ("Ana Paz Ruiz", "F", "11111", "11111", "kept"),
+        ("Ana Paz Ruiz", "F", "11111", "11111", "kept"),
+        ("Ana Paz", None, "11111", "11111", "kept"),
+        ("Íñigo Paz Ruiz", "M", "11111", "11119", "moved_by_elimination"),
+        ("Paz Ruiz Inigo", None, "11111", "11119", "moved_by_elimination"),
+        ("Eva Mora", None, "22222", "22229", "moved_by_name"),
+        ("Eva Mora", None, "22222", "22229", "moved_by_name"),
+        ("Marcos Mora", None, "22222", "22222", "kept"),
+        ("Éva Mora", None, "22229", "22229", None),
+        ("Alba Soto", None, "33333", "33333", "kept"),
+        ("Alba Soto", None, "33333", "33333", "kept"),
+        ("Benito Soto", None, "33333", "33333", "unresolved"),
+        ("Carmen Soto", None, "33333", "33333", "unresolved"),
+        ("Mario Paz Ruiz", None, "55555", "55559", "moved_by_name"),
+        ("Mario Paz Ruis", None, "55555", "55559", "moved_by_name"),
+        ("Maria Paz Ruiz", None, "55555", "55555", "kept"),
+        ("Mario Paz Ruiz", None, "55559", "55559", None),
+        ("Cruz Vega Sol", "M", "66666", "66669", "moved_by_name"),
+        ("Cruz Vega", "F", "66666", "66666", "kept"),
+        ("Cruz Vega Sol", "M", "66669", "66669", None),
+        ("Ana Lara", None, "77777", "77777", "unresolved"),
+        ("Zoilo Lara", None, "77777", "77777", "unresolved"),
+        ("Rosa León", None, "88888", "88888", "kept"),
+        ("Rosa León", None, "88888", "88888", "kept"),
+        ("Roza León", None, "88888", "88888", "unresolved"),
+        ("Olga Ríos", None, "0", "0", None),
+        ("Hugo Lara", None, "0", "0", None),
     ]
-    answers = {"11111": " 11119", "22222": "22229", "33333": "33339", "0": "44449"}
+    answers = {"0": "44449", **{digit * 5: f" {digit * 4}9" for digit in "1235678"}}
+    meant = {"55555": "Maria Paz Ruiz", "77777": " zoilo lará", "33333": "Carmen Soto Gil"}
     data_dir = write_tables(
         tmp_path,
-        roster_rows=roster_rows(*((1, name, identifier) for name, identifier, *_ in cases)),
+        roster_rows=roster_rows(*((1, name, identifier, {"sex": sex}) for name, sex, identifier, *_ in cases)),
         alert_decisions=decision_rows(*((old, old, None, new) for old, new in answers.items())),
+        shared_id_owners=[{"decision_row": row, "name": meant.get(old)} for row, old in enumerate(answers, start=1)],
     )
-    found = rows(review.split_shared_ids(spark, data_dir).orderBy("row_ord"), "old_id", "id", "outcome")
-    assert found == [case[1:] for case in cases]
+
+    def outcomes(job) -> list[tuple]:
+        return rows(job(spark, data_dir).orderBy("row_ord"), "old_id", "id", "outcome")
+
+    assert outcomes(review.split_shared_ids) == [case[2:] for case in cases]
+    named = {"Zoilo Lara": "77779", "Carmen Soto": "33339"}
+    expected = [(case[2], named[case[0]], "moved_by_analyst") if case[0] in named else case[2:] for case in cases]
+    expected[expected.index(("77777", "77777", "unresolved"))] = ("77777", "77777", "kept")
+    assert outcomes(review.split_by_named_owners) == expected
+
+
+def test_twins_on_one_document_end_on_different_ids(spark, data_root):
+    shared = ["827813725774", "626162121934", "148516081380", "802756461658"]
+    moved = review.split_shared_ids(spark, str(data_root / "sf0.1"))
+    found = {(old, name.split()[0], new) for _, name, old, new, _ in rows(moved.where(moved.old_id.isin(shared)))}
+    assert {name for old, name, new in found if old != new} == {"IGACHIRAN", "OGIGINAA", "ORPINELA", "UVUZÉA"}
+    assert {name for old, name, new in found if old == new} == {"IGACHIRA", "OGIGINA", "ORPINEL", "UVUZÉ", "UVUZE"}
+
+
+def test_each_way_of_applying_a_sheet_stores_its_conflicts(spark, tmp_path):
+    answers = [("ANA", "Base 1", "1"), ("ANA", "Base 1", "2"), ("ANA", "Base 2", "3"), ("EVA", "Base 1", "4")]
+    data_dir = write_tables(
+        tmp_path,
+        roster_rows=RECORDS,
+        alert_decisions=decision_rows(("X", "A", FIRST), ("Y", "A", FIRST), ("B", "C", SECOND)),
+        id_corrections=correction_rows(*answers),
+    )
+    outputs = Outputs(spark)
+    for job, conflict in [
+        (review.apply_decisions, (1, "A", 2)),
+        (review.backfill_ids, ("ANA", "Base 1", 2)),
+        (review.backfill_invalid_only, ("ANA", "Base 1", 2)),
+    ]:
+        job(spark, data_dir, f"{outputs.path}/{job.__name__}")
+        assert rows(outputs.table(f"{job.__name__}/conflicts").read()) == [conflict]
+    by_name = load_table(spark, data_dir, "id_corrections").drop("source")
+    review.fill_in_ids(load_rosters(spark, data_dir), by_name, outputs)
+    assert rows(outputs.table("conflicts").read()) == [("ANA", 3)]
 
 
 @pytest.mark.parametrize(
