@@ -30,9 +30,10 @@ def monthly_sketches(records: DataFrame) -> DataFrame:
 
 
 def estimate_totals(sketches: DataFrame) -> DataFrame:
-    """Participants per program and month, per program, per month and overall."""
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    return sketches.cube("source", "month_start").agg(estimate.alias("participants"))
+    """Participants per program and month, per program, per month and, even if there are none, overall."""
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("participants")
+    groups = sketches.groupingSets([["source", "month_start"], ["source"], ["month_start"]], "source", "month_start")
+    return groups.agg(estimate).unionByName(sketches.agg(estimate), allowMissingColumns=True)
 
 
 def program_sketches(records: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyroll.operators import sketches
 from tallyroll.operators.similar_names import similar_names
 from tallyroll.plans import estimates, estimates_sql, linkage, linkage_sql, reports_sql
-from tests.support import bag, rows, sql_rows
+from tests.support import bag, roster_rows, rows, sql_rows, write_tables
 
 
 @pytest.fixture(params=["awkward_dir", "sample_dir"])
@@ -26,6 +26,11 @@ def test_unique_counts_are_within_five_percent(spark, data_dir):
     assert found == pytest.approx(exact, rel=0.05, abs=2)
 
 
+def test_the_total_is_there_without_any_participant(spark, tmp_path):
+    data_dir = write_tables(tmp_path, roster_rows=roster_rows((1, "Ana", "0")))
+    assert rows(estimates.approx_unique_counts(spark, data_dir)) == [(None, None, 0)]
+
+
 def test_overlap_of_small_programs_is_exact(spark, data_dir):
     exact = [row[:3] for row in sql_rows(data_dir, reports_sql.PROGRAM_OVERLAP)]
     assert bag(rows(estimates.approx_program_overlap(spark, data_dir))) == bag(exact)
