@@ -17,8 +17,10 @@ class Outputs:
         self.spark = spark
         self.path = out_dir.rstrip("/") if out_dir else f"{shared_folder(spark)}/run-{uuid4().hex}"
 
-    def table(self, name: str, keys: Sequence[str] = (), schema: str | None = None) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", keys, schema)
+    def table(
+        self, name: str, keys: Sequence[str] = (), schema: str | None = None, lookup: Sequence[str] = ()
+    ) -> Table:
+        return Table(self.spark, f"{self.path}/{name}", keys, schema, lookup)
 
     def sheet(self, name: str) -> Sheet:
         return Sheet(self.spark, f"{self.path}/{name}")

@@ -1,13 +1,15 @@
 """Stored Parquet tables that can be replaced, appended to or merged into without being rewritten."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tallyroll.errors import MissingInputError
 from tallyroll.operators.joins import join_null_safe
+from tallyroll.operators.sizing import scanned_bytes
 from tallyroll.storage import filesystem
 from tallyroll.storage.versions import CHANGES, WHOLE, Version, finished_versions, next_number, write_version
 
@@ -20,6 +22,8 @@ _MERGE_FIELDS = (StructField(REMOVED, BooleanType()), StructField(_VERSION, Long
 _COMPACTION_MERGES = 8
 _COMPACTION_SHARE = 0.25
 
+_BYTES_PER_BUCKET = 128 * 2**20
+
 
 def changes_between(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What ``Table.merge`` needs to turn the rows ``old`` into ``new``, and nothing more."""
@@ -39,42 +43,61 @@ class Table:
     A stream numbers its writes by batch and reads ``before`` that number. A batch that is run
     again after a stop then sees what it saw the first time, and its finished writes are skipped.
     A table has one writer at a time. With a declared ``schema`` it reads as empty until written.
+
+    A table that is searched by ``lookup`` columns keeps its whole versions in folders by their hash,
+    and a search reads only the folders that can hold what it wants.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), schema: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        schema: str | None = None,
+        lookup: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self._schema = StructType.fromDDL(schema) if schema else None
+        self._lookup = lookup
 
     def exists(self) -> bool:
         return bool(self._current())
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before version ``before``."""
-        return self._resolve(self._current(before), narrow=lambda rows: rows)
+    def has_version(self, number: int) -> bool:
+        return next_number(self.spark, self.path) > number
+
+    def read(self, before: int | None = None, around: DataFrame | None = None) -> DataFrame:
+        """The table as it is, or as it was before version ``before``.
+
+        Given ``around``, rows whose ``lookup`` values are not in it may be left out.
+        """
+        return self._resolve(self._current(before), around, narrow=False)
 
     def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that equal a row of ``wanted`` in its columns, which in a keyed table must be keys.
 
         The stored files are narrowed down first, so with a small ``wanted`` the rest is not shuffled.
         """
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            return join_null_safe(rows, wanted.distinct(), wanted.columns, "left_semi")
-
-        return self._resolve(self._current(before), narrow)
+        return self._resolve(self._current(before), wanted, narrow=True)
 
     def replace(
         self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         self._schema = rows.schema
-        return self._load([self._write(rows.write.partitionBy(*partition_by), number, WHOLE)])
+        writer = rows.write.partitionBy(*partition_by) if partition_by else self._whole_writer(rows)
+        return self._load([self._write(writer, number, WHOLE)])
 
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """Add ``rows`` to a table that has no keys, and return them as stored."""
+        """Add ``rows`` to a table that has no keys, and return them as stored.
+
+        A table that is searched is compacted first, so that a repeated batch still finds its own rows.
+        """
         self._schema = rows.schema
+        if self._lookup:
+            self._compact(before=number)
         return self._load([self._write(rows.write, number, CHANGES)])
 
     def append_unseen(self, rows: DataFrame, number: int) -> DataFrame:
@@ -93,8 +116,7 @@ class Table:
             return
         self._schema = changes.drop(REMOVED).schema
         self._write(changes.withColumn(_VERSION, F.lit(number).cast("long")).write, number, CHANGES)
-        if self._needs_compaction():
-            write_version(self.read().write.format("parquet"), self.path, number, WHOLE)
+        self._compact()
 
     def _write(self, writer: DataFrameWriter, number: int | None, kind: str) -> str:
         written = {each.number: each.path for each in finished_versions(self.spark, self.path)}
@@ -109,20 +131,40 @@ class Table:
         wholes = [index for index, version in enumerate(versions) if version.kind == WHOLE]
         return versions[max(wholes, default=0) :]
 
-    def _resolve(self, versions: list[Version], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _resolve(self, versions: list[Version], wanted: DataFrame | None, narrow: bool) -> DataFrame:
+        def load(paths: list[str], extra: Sequence[StructField] = ()) -> DataFrame:
+            rows = self._load(paths, extra)
+            return join_null_safe(rows, wanted.distinct(), wanted.columns, "left_semi") if narrow else rows
+
         if not versions:
             return self._empty()
-        oldest, *later = (version.path for version in versions)
+        oldest, later = self._folders(versions[0], wanted), [version.path for version in versions[1:]]
         if not (self.keys and later):
-            return narrow(self._load([oldest, *later]))
-        changes = narrow(self._load(later, _MERGE_FIELDS))
+            return load([*oldest, *later])
+        changes = load(later, _MERGE_FIELDS)
         if len(later) > 1:
             latest = F.max_by(F.struct(*changes.drop(*self.keys).columns), _VERSION).alias("latest")
             changes = changes.groupBy(self.keys).agg(latest).select(*self.keys, "latest.*")
-        whole = narrow(self._load([oldest]))
-        untouched = join_null_safe(whole, changes.select(self.keys), self.keys, "left_anti")
+        untouched = join_null_safe(load(oldest), changes.select(self.keys), self.keys, "left_anti")
         return untouched.unionByName(_without_removed(changes))
 
+    def _bucket(self, buckets: int) -> Column:
+        return F.concat_ws("-", F.pmod(F.xxhash64(*self._lookup), buckets), F.lit(buckets)).alias("bucket")
+
+    def _whole_writer(self, rows: DataFrame) -> DataFrameWriter:
+        buckets = ceil(scanned_bytes(rows) / _BYTES_PER_BUCKET) if self._lookup else 1
+        if buckets <= 1:
+            return rows.write
+        return rows.select("*", self._bucket(buckets)).hint("rebalance", "bucket").write.partitionBy("bucket")
+
+    def _folders(self, version: Version, wanted: DataFrame | None) -> list[str]:
+        is_search = self._lookup and wanted is not None
+        if not (is_search and (folders := filesystem.matching(self.spark, f"{version.path}/bucket=*"))):
+            return [version.path]
+        buckets = wanted.select(self._bucket(int(folders[0].rpartition("-")[2]))).distinct()
+        touched = {bucket for (bucket,) in buckets.collect()}
+        return [folder for folder in folders if folder.rpartition("=")[2] in touched] or folders[:1]
+
     def _empty(self) -> DataFrame:
         if self._schema is None:
             raise MissingInputError(f"no finished table in {self.path}")
@@ -130,16 +172,19 @@ class Table:
         return self.spark.range(1).where(F.lit(False)).select(nulls)
 
     def _load(self, paths: list[str], extra: Sequence[StructField] = ()) -> DataFrame:
-        if self._schema is None:
-            return self.spark.read.parquet(*paths)
-        return self.spark.read.schema(StructType([*self._schema, *extra])).parquet(*paths)
+        reader = self.spark.read.option("recursiveFileLookup", bool(self._lookup))
+        if self._schema is not None:
+            reader = reader.schema(StructType([*self._schema, *extra]))
+        return reader.parquet(*paths)
 
-    def _needs_compaction(self) -> bool:
-        versions = self._current()
+    def _compact(self, before: int | None = None) -> None:
+        versions = self._current(before)
         if len(versions) <= _COMPACTION_MERGES:
-            return False
+            return
         whole, *merged = (filesystem.size_in_bytes(self.spark, each.path) for each in versions)
-        return sum(merged) >= _COMPACTION_SHARE * whole
+        if sum(merged) >= _COMPACTION_SHARE * whole:
+            writer = self._whole_writer(self.read(before)).format("parquet")
+            write_version(writer, self.path, versions[-1].number, WHOLE)
 
 
 def _without_removed(changes: DataFrame) -> DataFrame:

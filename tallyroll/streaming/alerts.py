@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyroll.operators.alerts import typo_alert_changes, with_several_names
+from tallyroll.operators.alerts import MAX_TYPO_EDITS, typo_alert_changes, with_several_names
+from tallyroll.operators.edit_distance import Nearness, lasting_signatures
 from tallyroll.operators.edits import before_and_after
 from tallyroll.operators.participants import id_counts
 from tallyroll.operators.records import identified, normalize, stack
@@ -25,21 +26,28 @@ def stream_typo_alerts(
 ) -> DataFrame:
     """Raise typo alerts as IDs turn up, and withdraw those whose suspect ID is seen again.
 
-    Only the IDs whose standing a batch changes are searched for among the stored ones.
+    An ID's signatures are stored when it first turns up. A batch looks up those of the IDs whose
+    standing it changes, and compares them only with its own IDs and the stored ones that it finds so.
     """
-    outputs = Outputs(spark, out_dir)
-    known = outputs.table("id_counts", ["id"], "id string, occurrences bigint")
+    outputs, nearness = Outputs(spark, out_dir), Nearness("id", MAX_TYPO_EDITS)
+    known = outputs.table("id_counts", ["id"], "id string, occurrences bigint", lookup=["id"])
+    signatures = outputs.table("id_signatures", schema="id string, signature bigint", lookup=["signature"])
     queue = outputs.table("live_typo_alerts", ["id_1", "id_2"])
 
+    def update_queue(touched: DataFrame, number: int) -> None:
+        probes = lasting_signatures(touched.where("before < 2").select("id"), nearness, to_probe=True)
+        found = signatures.matching(probes.select("signature"), before=number).select("id").distinct()
+        nearby = known.matching(materialize(found.join(touched, "id", "left_anti")), before=number)
+        changes = typo_alert_changes(touched.union(materialize(nearby).select("id", "occurrences", "occurrences")))
+        queue.merge(changes.withColumn(REMOVED, F.col("change") == "closed").drop("change"), number)
+
     def store(batch: DataFrame, number: int) -> None:
         arrived = materialize(id_counts(batch))
         touched = materialize(before_and_after(known.matching(arrived.select("id"), number), arrived))
-        untouched = known.read(before=number).join(arrived, "id", "left_anti")
-        changes = typo_alert_changes(touched.union(untouched.select("id", "occurrences", "occurrences")))
-        withdrawn = F.col("change") == "closed"
         run_together(
-            lambda: queue.merge(changes.withColumn(REMOVED, withdrawn).drop("change"), number),
+            lambda: update_queue(touched, number),
             lambda: known.merge(touched.select("id", F.col("after").alias("occurrences")), number),
+            lambda: signatures.append(lasting_signatures(touched.where("before = 0").select("id"), nearness), number),
         )
 
     ids = normalize(read_stream(spark, data_dir, "roster_rows", pace)).select("id").dropna()
@@ -55,8 +63,8 @@ def stream_shared_id_alerts(
     However many names an ID has, its stored row holds only their number and the earliest two.
     """
     outputs = Outputs(spark, out_dir)
-    known_names = outputs.table("holder_names", schema="id string, name string")
-    holders = outputs.table("id_holders", ["id"], _HOLDER_SCHEMA)
+    known_names = outputs.table("holder_names", schema="id string, name string", lookup=["id", "name"])
+    holders = outputs.table("id_holders", ["id"], _HOLDER_SCHEMA, lookup=["id"])
     queue = outputs.table("live_shared_id_alerts", ["id"])
 
     def store(batch: DataFrame, number: int) -> None:

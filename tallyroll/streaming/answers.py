@@ -11,12 +11,15 @@ from tallyroll.session import run_together
 from tallyroll.sources.dataset import load_records
 from tallyroll.storage.outputs import Outputs
 from tallyroll.storage.scratch import materialize
-from tallyroll.storage.tables import changes_between
+from tallyroll.storage.tables import Table, changes_between
 from tallyroll.streaming.runner import Pace, read_stream, run_batches
 
 # A correction answers an entry only if it is submitted within this time of the entry's arrival.
 ANSWER_WITHIN = "INTERVAL 720 HOURS"
 
+# A rule keeps the lowest and highest of its targets, and holds for as long as they are the same.
+_RULE_SCHEMA = "pass_no int, old_id string, lowest string, highest string"
+
 _PERSON = ("name", "source")
 _ANSWER_SCHEMA = "name string, source string, submitted_at timestamp_ntz, id string"
 _REQUEST_SCHEMA = (
@@ -30,25 +33,31 @@ def stream_apply_decisions(
 ) -> DataFrame:
     """Keep the table of corrected entries current while decisions come in.
 
-    After each batch the rules are settled anew, and only the entries of IDs whose outcome changed are
-    written. A decision that contradicts an earlier one thus takes the earlier change back.
+    A batch settles only the rules that it names, follows only the IDs that pass through those, and
+    writes only the entries whose outcome changes. A decision that contradicts an earlier one thus takes
+    the earlier change back.
     """
-    outputs = Outputs(spark, out_dir)
-    entries = load_records(spark, data_dir).select("row_ord", F.col("id").alias("old_id"))
-    asked = outputs.table("replacements")
-    moves = outputs.table("id_moves", ["old_id"], "old_id string, id string")
+    outputs, by_id = Outputs(spark, out_dir), ["old_id"]
+    entries = outputs.table("entries_by_id", schema="row_ord bigint, old_id string", lookup=by_id)
+    rules = outputs.table("decision_rules", ["pass_no", "old_id"], _RULE_SCHEMA, lookup=by_id)
+    first_hops = outputs.table("first_hops", schema="old_id string, new_id string", lookup=["new_id"])
+    moves = outputs.table("id_moves", by_id, "old_id string, id string", lookup=by_id)
     corrected = outputs.table("corrected_entries", ["row_ord"])
+    if not entries.exists():
+        entries.replace(load_records(spark, data_dir).select("row_ord", F.col("id").alias("old_id")), 0)
 
     def store(batch: DataFrame, number: int) -> None:
-        asked.append(batch.distinct(), number)
-        current = (
-            passes.id_moves(passes.settle(asked.read(), ["pass_no", "old_id"]))
-            .select("old_id", F.col("decided_id").alias("id"))
-            .where(~F.col("id").eqNullSafe(F.col("old_id")))
+        asked = materialize(batch.distinct())
+        second_pass = asked.where("pass_no = 2").select(F.col("old_id").alias("new_id"))
+        leading_there = first_hops.matching(second_pass, before=number).select(by_id)
+        affected, *_ = run_together(
+            lambda: materialize(asked.select(by_id).union(leading_there).distinct()),
+            lambda: rules.merge(_add_targets(rules.matching(asked.select(rules.keys), number), asked), number),
+            lambda: first_hops.append(asked.where("pass_no = 1").drop("pass_no"), number),
         )
-        changed = materialize(changes_between(moves.read(before=number), current, moves.keys))
-        affected = join_skewed(entries, changed, moves.keys, "inner", spread_by="row_ord")
-        run_together(lambda: corrected.merge(affected, number), lambda: moves.merge(changed, number))
+        changed = materialize(changes_between(moves.matching(affected, number), _follow(affected, rules), by_id))
+        moved = join_skewed(entries.read(around=changed), changed, by_id, "inner", spread_by="row_ord")
+        run_together(lambda: corrected.merge(moved, number), lambda: moves.merge(changed, number))
 
     decisions = passes.replacements(read_stream(spark, data_dir, "alert_decisions", pace))
     run_batches(decisions.select("pass_no", "old_id", "new_id"), store, outputs, "decisions", pace)
@@ -65,7 +74,7 @@ def stream_correction_turnaround(
     """
     outputs = Outputs(spark, out_dir)
     requests = outputs.table("id_requests", ["row_ord"], _REQUEST_SCHEMA)
-    answers = outputs.table("id_answers", schema=_ANSWER_SCHEMA)
+    answers = outputs.table("id_answers", schema=_ANSWER_SCHEMA, lookup=_PERSON)
 
     def store(batch: DataFrame, number: int) -> None:
         batch = materialize(batch)
@@ -75,7 +84,7 @@ def stream_correction_turnaround(
         reopened = _reopened(requests.read(before=number), arrived)
         due = stack([reopened, raised.withColumn("is_new", F.lit(True))])
         named = batch.select(*_PERSON).distinct()
-        relevant = join_skewed(answers.read(), named, _PERSON, "left_semi", spread_by="submitted_at")
+        relevant = join_skewed(answers.read(around=named), named, _PERSON, "left_semi", spread_by="submitted_at")
         requests.merge(_answered(due, relevant), number)
 
     entries = unidentified(normalize(read_stream(spark, data_dir, "roster_rows", pace)))
@@ -87,6 +96,22 @@ def stream_correction_turnaround(
     return requests.read().select("row_ord", F.col("answer.id").alias("new_id"), wait.alias("wait_seconds"))
 
 
+def _add_targets(rules: DataFrame, asked: DataFrame) -> DataFrame:
+    both = rules.union(asked.select("pass_no", "old_id", "new_id", "new_id"))
+    return both.groupBy("pass_no", "old_id").agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
+
+
+def _follow(ids: DataFrame, rules: Table) -> DataFrame:
+    """Each ``old_id`` that the two passes move, with the ``id`` at which it ends."""
+    rows = ids.withColumn("id", F.col("old_id"))
+    for pass_no in (1, 2):
+        found = rules.matching(rows.select(F.lit(pass_no).alias("pass_no"), F.col("id").alias("old_id")))
+        hops = found.where("lowest = highest").select(F.col("old_id").alias("id"), "lowest")
+        hopped = join_skewed(rows, hops, ["id"], spread_by="old_id")
+        rows = materialize(hopped.select("old_id", F.coalesce("lowest", "id").alias("id")))
+    return rows.where(~F.col("id").eqNullSafe(F.col("old_id")))
+
+
 def _reopened(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """The stored requests to which one of the new answers could be the first."""
     spans = answers.groupBy(*_PERSON).agg(

@@ -34,8 +34,8 @@ def stream_participant_table(
 ) -> DataFrame:
     """Keep the participant table current while entries arrive in any order."""
     outputs = Outputs(spark, out_dir)
-    participants = outputs.table("live_participants", ["id"], _PARTICIPANT_SCHEMA)
-    known_names = outputs.table("participant_names", schema="id string, name string")
+    participants = outputs.table("live_participants", ["id"], _PARTICIPANT_SCHEMA, lookup=["id"])
+    known_names = outputs.table("participant_names", schema="id string, name string", lookup=["id", "name"])
 
     def store(batch: DataFrame, number: int) -> None:
         usage = materialize(id_usage(normalize(use_all_cores(batch, "row_ord"))))

@@ -10,7 +10,7 @@ from tallyroll.sources import grids, workbooks
 from tallyroll.sources.dataset import load_table
 from tallyroll.storage.outputs import Outputs
 from tallyroll.storage.scratch import materialize
-from tallyroll.streaming.runner import Pace, drop_copies, read_stream, run_batches, run_query
+from tallyroll.streaming.runner import Pace, drop_copies, read_stream, run_batches
 
 # Entries that agree on all of these are one entry sent several times.
 COPY_KEYS = ("source", "name", "id", "recorded_at")
@@ -38,11 +38,17 @@ def stream_drop_resent(
 ) -> DataFrame:
     """Store each entry once however often it is sent, so that a resent typo is still seen as one."""
     outputs = Outputs(spark, out_dir)
-    path = f"{outputs.path}/first_deliveries"
+    deliveries = outputs.table("first_deliveries")
+
+    def store(batch: DataFrame, number: int) -> None:
+        if deliveries.has_version(number):
+            # A stateful batch has to be computed even if, being run again, it has been stored already.
+            batch.write.format("noop").mode("append").save()
+        deliveries.append(batch, number)
+
     kept = drop_copies(normalize(read_stream(spark, data_dir, "roster_rows", pace)), COPY_KEYS)
-    writer = kept.writeStream.format("parquet").option("path", path)
-    run_query(writer, outputs, "drop_resent", pace, stateful=True)
-    return spark.read.schema(kept.schema).parquet(path).select(*COPY_KEYS, "row_ord")
+    run_batches(kept, store, outputs, "drop_resent", pace, stateful=True)
+    return deliveries.read().select(*COPY_KEYS, "row_ord")
 
 
 def stream_workbook_arrivals(
@@ -52,7 +58,7 @@ def stream_workbook_arrivals(
     outputs = Outputs(spark, out_dir)
     programs = load_table(spark, data_dir, "programs")
     entries, rejected = outputs.table("workbook_entries"), outputs.table("rejected_workbooks")
-    known_ids = outputs.table("workbook_ids", schema="source string, id string")
+    known_ids = outputs.table("workbook_ids", schema="source string, id string", lookup=["source", "id"])
     columns = ", ".join(f"{count} bigint" for count in _ACCOUNT_COUNTS)
     account = outputs.table("deliveries", schema=f"source string, {columns}")
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyroll.errors import MissingInputError, ReviewFilesExistError, RosterError
 from tallyroll.session import run_together
-from tallyroll.storage.scratch import materialize, scratch_scope, shared_folder
+from tallyroll.storage import tables
+from tallyroll.storage.scratch import frees_scratch, materialize, scratch_scope, shared_folder
 from tallyroll.storage.sheets import IfExists, Sheet
 from tallyroll.storage.tables import REMOVED, Table, changes_between
 from tallyroll.storage.versions import WHOLE, finished_versions
@@ -29,7 +30,7 @@ def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark):
 
 def test_a_scratch_scope_removes_its_own_tables_only(spark):
     outside = materialize(spark.range(3))
-    with scratch_scope(spark):
+    with scratch_scope():
         [inside] = run_together(lambda: materialize(spark.range(3)))
         paths = [Path(file.removeprefix("file://")) for file in inside.inputFiles()]
         assert all(path.exists() for path in paths)
@@ -37,6 +38,19 @@ def test_a_scratch_scope_removes_its_own_tables_only(spark):
     assert outside.count() == 3
 
 
+def test_a_function_that_frees_its_scratch_keeps_what_its_result_reads(spark):
+    files = []
+
+    @frees_scratch
+    def doubled():
+        first = materialize(spark.range(3))
+        files.extend(first.inputFiles())
+        return materialize(first).select(F.col("id") * 2)
+
+    assert sorted(rows(doubled())) == [(0,), (2,), (4,)]
+    assert files and not any(Path(file.removeprefix("file://")).exists() for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RosterError, match="spark.checkpoint.dir"):
@@ -95,6 +109,21 @@ def test_a_numbered_write_happens_once(spark, out_dir):
     assert table.read().count() == 3
 
 
+def test_searched_tables_are_compacted_into_buckets_and_read_in_part(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(tables, "_BYTES_PER_BUCKET", 1000)
+    table = Table(spark, out_dir, schema="key string, value bigint", lookup=["key"])
+    for number in (*range(1, 11), 10):
+        batch = {None: 0, **{f"{number}-{each}": each for each in range(20)}}
+        assert table.append_unseen(pairs(spark, batch), number).count() == 20 + (number == 1)
+
+    assert [version.kind for version in finished_versions(spark, out_dir)].count(WHOLE) == 1
+    assert table.read().count() == 201
+    found = table.matching(pairs(spark, {"3-7": 0, None: 0, "10-1": 0}).select("key"))
+    assert bag(rows(found)) == bag([("3-7", 7), (None, 0), ("10-1", 1)])
+    buckets_read = [sum("bucket=" in file for file in frame.inputFiles()) for frame in (found, table.read())]
+    assert buckets_read[0] <= 3 < buckets_read[1]
+
+
 def test_only_differences_are_changes(spark):
     old = pairs(spark, {"same": 1, "blank": None, "gone": 1, None: 1})
     new = pairs(spark, {"same": 1, "blank": None, "new": None, None: 2})
