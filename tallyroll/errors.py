@@ -17,6 +17,10 @@ class MissingColumnError(RosterError):
     """An input lacks a column that the job cannot do without."""
 
 
+class MalformedRecordError(RosterError):
+    """A record of a returned file has more or fewer fields than the file's header."""
+
+
 class ReviewFilesExistError(RosterError):
     """A review queue has been handed out already and may hold someone's work."""
 

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyroll import stages
 from tallyroll.errors import RosterError
-from tallyroll.operators.records import stack, tag_source
+from tallyroll.operators.corrections import edited_only
+from tallyroll.operators.records import stack, tag_source, unidentified
+from tallyroll.session import run_together
 from tallyroll.sources import returned, workbooks
 from tallyroll.stages import ReturnedSheets, Workspace
-from tallyroll.storage.scratch import materialize
+from tallyroll.storage.scratch import frees_scratch, materialize
 from tallyroll.storage.sheets import IfExists
 
 
+@frees_scratch
 def start_review(
     spark: SparkSession,
     out_dir: str,
@@ -35,10 +38,11 @@ def start_review(
     if rejected := workbooks.rejected_files(grid).first():
         raise RosterError(f"{rejected.folder}/{rejected.file_name} is no roster: {rejected.reason}")
     participants = stages.audit(workbooks.as_records(grid), workspace, if_exists)
-    stages.report(participants, workspace.alerts.read(), workspace)
+    stages.report(participants, workspace.alerts.read(), workspace, as_sheets=True)
     return workspace.summary.read()
 
 
+@frees_scratch
 def finish_review(
     spark: SparkSession,
     out_dir: str,
@@ -51,17 +55,18 @@ def finish_review(
     """Apply the filled-in queues to the records of an audit, and return the corrected figures.
 
     The queues are read where they were handed out, unless ``decisions`` or ``corrections`` names
-    other CSV or .xlsx files. A queue row that nobody edited still holds its old ID, often ``0``,
-    so by default field staff's IDs only replace invalid ones. Run it again as more answers come in.
+    other CSV or .xlsx files. Malformed records are set aside, and rows that nobody edited change
+    nothing. By default field staff's IDs only replace invalid ones. The deliverables are also written
+    as CSV files. Run it again as more answers come in.
     """
     workspace = Workspace(spark, out_dir)
     records = workspace.records.read()
-    sheets = ReturnedSheets(
-        returned.read_decisions(spark, decisions or workspace.alert_sheet.path),
-        returned.read_corrections(spark, corrections or workspace.invalid_sheet.path),
+    decisions, corrections = decisions or workspace.alert_sheet.path, corrections or workspace.invalid_sheet.path
+    decided, completed = run_together(
+        lambda: returned.read_decisions(spark, decisions, workspace.malformed_decisions),
+        lambda: returned.read_corrections(spark, corrections, workspace.malformed_corrections),
     )
-    stages.correct(
-        records, sheets, workspace, strict=strict, only_invalid=only_invalid, log_changes=True
-    )
-    stages.report_corrected(workspace)
+    sheets = ReturnedSheets(decided, edited_only(completed, unidentified(records)))
+    stages.correct(records, sheets, workspace, strict=strict, only_invalid=only_invalid, log_changes=True)
+    stages.report_corrected(workspace, as_sheets=True)
     return workspace.summary.read()

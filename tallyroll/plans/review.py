@@ -1,22 +1,22 @@
 """Working with the sheets that analysts and field staff return, one sheet at a time."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyroll.operators import corrections as passes
+from tallyroll.functions.text import blank_as_null
 from tallyroll.operators import chains, feedback, shared_ids
+from tallyroll.operators import corrections as passes
 from tallyroll.sources.dataset import (
     load_corrections,
     load_decisions,
     load_records,
     load_spread_records,
+    load_table,
 )
-from tallyroll.sources.returned import read_corrections
+from tallyroll.sources.returned import read_corrections, read_returned
 from tallyroll.storage.outputs import Outputs
-from tallyroll.storage.scratch import materialize
+from tallyroll.storage.scratch import frees_scratch, materialize
 from tallyroll.storage.sheets import IfExists
 
 DECISION_SHEET_SCHEMA = (
@@ -24,9 +24,8 @@ DECISION_SHEET_SCHEMA = (
     "decision string, correct_id string, comments string"
 )
 
-log = logging.getLogger(__name__)
-
 
+@frees_scratch
 def decision_sheet_round_trip(
     spark: SparkSession,
     data_dir: str,
@@ -41,11 +40,13 @@ def decision_sheet_round_trip(
     return passes.trim_cells(sheet.read(schema))
 
 
+@frees_scratch
 def remap_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replacements that the analysts' decisions ask for, with the contradicting ones marked."""
     return feedback.list_rules(load_decisions(spark, data_dir))
 
 
+@frees_scratch
 def apply_decisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace mistyped IDs as the analysts decided, and store the IDs they disagree about."""
     rules = materialize(passes.decision_rules(load_decisions(spark, data_dir)))
@@ -54,16 +55,19 @@ def apply_decisions(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return traced.select("row_ord", "old_id", "id")
 
 
+@frees_scratch
 def decision_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each row of the decision sheet, whether it took effect, and if not, why."""
     return feedback.judge_decisions(load_decisions(spark, data_dir), load_records(spark, data_dir))
 
 
+@frees_scratch
 def resolve_decision_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow successive decisions to each replaced ID's final one, exposing loops and conflicts."""
     return chains.follow_chains(load_decisions(spark, data_dir))
 
 
+@frees_scratch
 def apply_decision_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each entry the final ID of its chain of decisions, where one pass moves it only a hop.
 
@@ -73,12 +77,21 @@ def apply_decision_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return moved.select("row_ord", "old_id", "id", "state")
 
 
+@frees_scratch
 def split_shared_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give people who share a document the ID that an analyst found for them; one row per entry."""
     moved = shared_ids.split(load_records(spark, data_dir), load_decisions(spark, data_dir))
     return moved.select("row_ord", "name", "old_id", "id", "outcome")
 
 
+@frees_scratch
+def split_by_named_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``split_shared_ids``, also going by the names that analysts wrote beside their answers."""
+    owners = load_table(spark, data_dir, "shared_id_owners")
+    moved = shared_ids.split(load_records(spark, data_dir), load_decisions(spark, data_dir), owners)
+    return moved.select("row_ord", "name", "old_id", "id", "outcome")
+
+
 def fill_in_ids(
     records: DataFrame, corrections: DataFrame, outputs: Outputs, only_invalid: bool = False
 ) -> DataFrame:
@@ -92,32 +105,52 @@ def fill_in_ids(
     return filled.select("row_ord", "old_id", "id")
 
 
+@frees_scratch
 def backfill_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give every entry the ID that field staff found for its name in its program."""
     records, corrections = load_records(spark, data_dir), load_corrections(spark, data_dir)
     return fill_in_ids(records, corrections, Outputs(spark, out_dir))
 
 
+@frees_scratch
 def backfill_invalid_only(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """As ``backfill_ids``, but a namesake's valid ID is never overwritten."""
     records, corrections = load_records(spark, data_dir), load_corrections(spark, data_dir)
     return fill_in_ids(records, corrections, Outputs(spark, out_dir), only_invalid=True)
 
 
+@frees_scratch
 def correction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview each field correction: conflicts, misses, and the valid IDs that it would overwrite."""
     corrections = load_corrections(spark, data_dir)
     return feedback.judge_corrections(corrections, load_records(spark, data_dir))
 
 
+@frees_scratch
 def review_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each program's two queues has been answered, to show where review is behind."""
     sheets = load_decisions(spark, data_dir), load_corrections(spark, data_dir)
     return feedback.progress_by_program(load_spread_records(spark, data_dir), *sheets)
 
 
-def count_returned_corrections(spark: SparkSession, path: str) -> DataFrame:
-    """Read the files that field staff returned, and count the usable corrections per program."""
-    counts = materialize(feedback.count_corrections(read_corrections(spark, path)))
-    log.info("%d usable corrections", counts.agg(F.zeroifnull(F.sum("usable_rows"))).first()[0])
+@frees_scratch
+def count_returned_corrections(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Count per program the usable corrections in the files that field staff returned, and store their total."""
+    outputs = Outputs(spark, out_dir)
+    counts = materialize(feedback.count_corrections(read_corrections(spark, path, outputs.table("malformed_records"))))
+    totals = (F.zeroifnull(F.sum(column)).alias(column) for column in ("sheet_rows", "usable_rows"))
+    outputs.table("correction_total").replace(counts.agg(*totals))
     return counts
+
+
+@frees_scratch
+def ingest_returned_decisions(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Store the numbered rows of returned decision files as one table, and set malformed records aside.
+
+    Empty cells are null, and ``separator`` is that of the row's file.
+    """
+    outputs = Outputs(spark, out_dir)
+    texts = ["id_1", "id_2", "decision", "correct_id", "comments"]
+    rows = read_returned(spark, path, ["decision_row", *texts], quarantine=outputs.table("malformed_records"))
+    cells = {"decision_row": F.col("decision_row").try_cast("long"), **{each: blank_as_null(each) for each in texts}}
+    return outputs.table("returned_decisions").replace(rows.withColumns(cells)).drop("file")

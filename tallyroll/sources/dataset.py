@@ -53,9 +53,11 @@ def load_store_and_programs(spark: SparkSession, data_dir: str) -> tuple[DataFra
     return load_table(spark, data_dir, "roster_workbooks"), load_table(spark, data_dir, "programs")
 
 
-def files_under(spark: SparkSession, path: str, extension: str) -> DataFrame:
-    """The files at or below ``path`` that have ``extension`` in either case, as binary rows."""
+def files_under(
+    spark: SparkSession, path: str, extension: str, file_format: str = "binaryFile", **options: str
+) -> DataFrame:
+    """The files at or below ``path`` that have ``extension`` in either case, by default as binary rows."""
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"{path} not found")
     pattern = "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
-    return spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    return spark.read.load(path, file_format, recursiveFileLookup=True, pathGlobFilter=pattern, **options)

@@ -4,14 +4,20 @@ Workbooks and CSV files are both decoded into a *grid*: a frame with the columns
 file, ``row_no``, the file's ``headings`` and the row's ``cells``. Every file has a row 0, its header.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyroll.errors import RosterError
 from tallyroll.functions.text import blank_as_null
-from tallyroll.vocabulary import HEADINGS
+from tallyroll.vocabulary import HEADINGS, NAME_SEPARATOR
 
 ROSTER_HEADINGS = (HEADINGS["name"], HEADINGS["id"])
 
+# A spreadsheet opens no more than 16,384 columns.
+_MAX_OTHER_HEADINGS = 16_000
+
 
 def is_header() -> Column:
     return F.col("row_no") == 0
@@ -55,3 +61,32 @@ def roster_entries(grid: DataFrame) -> DataFrame:
         )
         .drop("headings", "cells", "_picked")
     )
+
+
+def other_headings(frame: DataFrame, headings: str) -> list[str]:
+    """The distinct texts in the array column ``headings``, apart from name, ID and a file's own source."""
+    found = frame.select(F.explode(headings).alias("heading"))
+    others = found.where(~F.col("heading").isin(*ROSTER_HEADINGS, HEADINGS["source"])).distinct()
+    listed = [heading for (heading,) in others.orderBy("heading").take(_MAX_OTHER_HEADINGS + 1)]
+    if len(listed) > _MAX_OTHER_HEADINGS:
+        raise RosterError("the workbooks have more different headings than a spreadsheet has columns")
+    return listed
+
+
+def with_other_columns(entries: DataFrame, headings: list[str]) -> DataFrame:
+    """Append a column for each of ``headings`` from ``other_cells``; the leftmost cell if it is repeated.
+
+    A heading that is already some column's name, in any case, gets a number. The cells that have no
+    heading stay in ``other_cells``, as one text.
+    """
+    # Returned sheets are read by these names too, so a workbook's column must not pass for one of them.
+    taken = {name.lower() for column in entries.columns for name in (column, HEADINGS.get(column, column))}
+    cells, columns = F.col("other_cells"), []
+    for heading in headings:
+        plain = " ".join(heading.split())
+        names = (plain if number == 1 else f"{plain} ({number})" for number in count(1))
+        name = next(name for name in names if name.lower() not in taken)
+        taken.add(name.lower())
+        columns.append(F.get(cells["value"], F.array_position(cells["heading"], heading).cast("int") - 1).alias(name))
+    loose = F.array_join(F.filter(cells, lambda cell: cell["heading"].isNull())["value"], NAME_SEPARATOR)
+    return entries.select(*entries.drop("other_cells").columns, blank_as_null(loose).alias("other_cells"), *columns)

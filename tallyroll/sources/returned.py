@@ -1,76 +1,178 @@
-"""Review sheets as people return them: CSV files or workbooks, with columns moved or dropped.
+"""Review sheets as people return them, however a spreadsheet has saved them.
 
-Columns are found by heading, in English or Spanish, and every cell is read as trimmed text.
+They may be workbooks, or CSV files with commas or semicolons in UTF-8 or Windows-1252, and their columns
+may have been moved or dropped. Columns are found by heading, in Spanish or English, and every cell is
+read as trimmed text.
 """
 
+import csv
 import logging
-from collections.abc import Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyroll.errors import MissingColumnError, MissingInputError
+from tallyroll.errors import MalformedRecordError, MissingColumnError, MissingInputError
+from tallyroll.functions.text import WHITE_SPACE, trim
 from tallyroll.operators.records import stack
-from tallyroll.sources import csv_text, grids, workbooks
+from tallyroll.sources import grids, workbooks
 from tallyroll.sources.dataset import files_under
 from tallyroll.storage.scratch import materialize
-from tallyroll.storage.sheets import Sheet
+from tallyroll.storage.sheets import BYTE_ORDER_MARK, Sheet, csv_reader
+from tallyroll.storage.tables import Table
 from tallyroll.vocabulary import HEADINGS
 
+_SEPARATORS = ",;"
+
+# Spark reads ISO-8859-1 but not Windows-1252, which differs from it in just these bytes.
+_DIFFERING_BYTES = bytes(range(0x80, 0xA0))
+
 log = logging.getLogger(__name__)
 
 
-def read_decisions(spark: SparkSession, path: str) -> DataFrame:
+class _Layout(NamedTuple):
+    """What CSV files must have in common to be read in one scan."""
+
+    headings: tuple[str, ...]
+    separator: str
+    line_end: str
+    is_utf8: bool
+
+
+class _Part(NamedTuple):
+    """The rows of some files; for each column that any of them lacks, such a file; and those that any has."""
+
+    rows: DataFrame
+    lacking: dict[str, str]
+    present: set[str]
+
+
+def read_decisions(spark: SparkSession, path: str, quarantine: Table | None = None) -> DataFrame:
     """The alert queue as analysts filled it in."""
-    optional = ["alert_type", "correct_id", "comments"]
-    return read_returned(spark, path, ["id_1", "id_2", "decision"], optional)
+    optional = ["decision_row", "alert_type", "correct_id", "comments"]
+    return read_returned(spark, path, ["id_1", "id_2", "decision"], optional, quarantine).drop("file", "separator")
 
 
-def read_corrections(spark: SparkSession, path: str) -> DataFrame:
-    """The invalid-ID queue as field staff completed it, with or without its program column."""
-    return read_returned(spark, path, ["name", "id"], ["source"])
+def read_corrections(spark: SparkSession, path: str, quarantine: Table | None = None) -> DataFrame:
+    """The invalid-ID queue as field staff completed it, with or without its program and row number."""
+    return read_returned(spark, path, ["name", "id"], ["source", "row_ord"], quarantine).drop("file", "separator")
 
 
 def read_returned(
-    spark: SparkSession, path: str, required: Sequence[str], optional: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    required: Sequence[str],
+    optional: Sequence[str] = (),
+    quarantine: Table | None = None,
 ) -> DataFrame:
     """Read a .csv or .xlsx file, a folder of them, or the latest version of a ``Sheet``.
 
-    A file without one of the ``required`` columns stops the job. An ``optional`` column is returned
-    if any file has it, and is null for the others.
+    Each row also names its ``file`` and that file's ``separator``, which is null for a workbook. A file
+    without one of the ``required`` columns stops the job. An ``optional`` column is returned if any file
+    has it, and is null for the others. A record with more or fewer fields than its header goes to
+    ``quarantine`` with the name of its file or, without that table, stops the job.
     """
-    sheet = Sheet(spark, path)
-    grid = materialize(_grid(spark, sheet.latest_folder() if sheet.exists() else path))
-    columns = [*required, *optional]
-    [found] = grid.where(grids.is_header()).agg(*map(_presence, columns)).collect()
-    for column in (*required, *optional):
-        is_anywhere, lacking = found[column]
-        if lacking and column in required:
-            raise MissingColumnError(f"{lacking} has no column {column!r}")
-        if lacking and is_anywhere:
-            log.warning("%s has no column %r, though other files do; it is read as null", lacking, column)
-        elif lacking:
-            columns.remove(column)
-    cells = [grids.cell_under(column, HEADINGS[column]).alias(column) for column in columns]
-    return grid.where(~grids.is_header()).select(cells)
-
-
-def _presence(column: str) -> Column:
-    """Aggregate over headers: whether any file has the column, and the first file that lacks it."""
-    has_it = grids.position_of(column, HEADINGS[column]).isNotNull()
-    return F.struct(F.bool_or(has_it), F.min(F.when(~has_it, F.col("file_id")))).alias(column)
-
-
-def _grid(spark: SparkSession, path: str) -> DataFrame:
-    """The files at or below ``path`` as one grid, in which a file's ID is its path."""
-    file_id = F.col("path").alias("file_id")
-    texts, books = (files_under(spark, path, extension) for extension in ("csv", "xlsx"))
-    parts = []
-    if texts.inputFiles():
-        content = F.decode("content", "UTF-8").alias("content")
-        parts.append(csv_text.decode(texts.select(file_id, content)))
-    if books.inputFiles():
-        parts.append(workbooks.decode(books.select(file_id, "content")))
+    sheet, columns = Sheet(spark, path), [*required, *optional]
+    folder = sheet.latest_folder() if sheet.exists() else path
+    parts = [*_csv_parts(spark, folder, columns), *_workbook_parts(spark, folder, columns)]
     if not parts:
         raise MissingInputError(f"no .csv or .xlsx file at {path}")
-    return stack(parts)
+    present = [column for column in columns if any(column in part.present for part in parts)]
+    for column in columns:
+        lacking = min((part.lacking[column] for part in parts if column in part.lacking), default=None)
+        if lacking and column in required:
+            raise MissingColumnError(f"{lacking} has no column {column!r} ({HEADINGS[column]})")
+        if lacking and column in present:
+            log.warning("%s has no column %r, though other files do; it is read as null", lacking, column)
+
+    rows = materialize(stack([part.rows for part in parts]))
+    malformed = rows.select("file", F.col("malformed").alias("record")).dropna()
+    if quarantine:
+        quarantine.replace(malformed)
+    elif example := malformed.first():
+        raise MalformedRecordError(f"{example.file} has a record that does not fit its header: {example.record}")
+    return rows.where(F.col("malformed").isNull()).select(*present, "file", "separator")
+
+
+def _csv_parts(spark: SparkSession, folder: str, columns: list[str]) -> Iterator[_Part]:
+    for layout, files in _csv_layouts(spark, folder, columns).items():
+        places = {
+            column: layout.headings.index(heading)
+            for column in columns
+            for heading in (column, HEADINGS[column])
+            if heading in layout.headings
+        }
+        records = csv_reader(spark).csv(
+            [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files],
+            schema=", ".join([*(f"cell_{at} string" for at in range(len(layout.headings))), "malformed string"]),
+            sep=layout.separator,
+            lineSep=layout.line_end,
+            encoding="UTF-8" if layout.is_utf8 else "ISO-8859-1",
+            enforceSchema=True,
+            mode="PERMISSIVE",
+            columnNameOfCorruptRecord="malformed",
+        )
+        rows = records.select(
+            *(_cell(F.col(f"cell_{at}"), layout).alias(column) for column, at in places.items()),
+            F.col("_metadata.file_path").alias("file"),
+            F.lit(layout.separator).alias("separator"),
+            _cell(F.col("malformed"), layout).alias("malformed"),
+        )
+        yield _Part(rows, {column: min(files) for column in columns if column not in places}, set(places))
+
+
+def _csv_layouts(spark: SparkSession, folder: str, columns: list[str]) -> dict[_Layout, list[str]]:
+    """Go through the files line by line, and collect from each its header and whether it is UTF-8."""
+    lines = files_under(spark, folder, "csv", "text", lineSep="\n")
+    line, place = F.col("value"), F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    may_be_header = line.rlike("|".join(f"{column}|{HEADINGS[column]}" for column in columns))
+    described = lines.where(~line.isin("", "\r")).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct(place.alias("place"), F.when(may_be_header, line.cast("binary")).alias("bytes")).alias("line"),
+        F.is_valid_utf8(line).alias("is_utf8"),
+    )
+    layouts = defaultdict(list)
+    for file, header, is_utf8 in described.groupBy("file").agg(F.min("line")["bytes"], F.bool_and("is_utf8")).collect():
+        text = (header or b"").decode("utf-8" if is_utf8 else "cp1252", "replace").removeprefix(BYTE_ORDER_MARK)
+        layouts[_layout(text, is_utf8, columns)].append(unquote(file))
+    return layouts
+
+
+def _layout(header: str, is_utf8: bool, columns: list[str]) -> _Layout:
+    """The separator is the one under which most of the wanted headings appear."""
+    wanted, line_end = {*columns, *map(HEADINGS.get, columns)}, "\r\n" if header.endswith("\r") else "\n"
+    layouts = []
+    for separator in _SEPARATORS:
+        [fields] = csv.reader([header.replace("\r", " ")], delimiter=separator)
+        layouts.append(_Layout(tuple(field.strip(WHITE_SPACE) for field in fields), separator, line_end, is_utf8))
+    return max(layouts, key=lambda layout: len(wanted.intersection(layout.headings)))
+
+
+def _cell(text: Column, layout: _Layout) -> Column:
+    if not layout.is_utf8:
+        text = F.translate(text, _DIFFERING_BYTES.decode("latin-1"), _DIFFERING_BYTES.decode("cp1252", "replace"))
+    return trim(text)
+
+
+def _workbook_parts(spark: SparkSession, folder: str, columns: list[str]) -> Iterator[_Part]:
+    books = files_under(spark, folder, "xlsx")
+    if not books.inputFiles():
+        return
+    grid = materialize(workbooks.decode(books.select(F.col("path").alias("file_id"), "content")))
+
+    def presence(column: str) -> Column:
+        has_it = grids.position_of(HEADINGS[column], column).isNotNull()
+        return F.struct(F.bool_or(has_it).alias("anywhere"), F.min(F.when(~has_it, F.col("file_id"))).alias("not_in"))
+
+    found = dict(zip(columns, grid.where(grids.is_header()).agg(*map(presence, columns)).first(), strict=True))
+    rows = grid.where(~grids.is_header()).select(
+        *(grids.cell_under(HEADINGS[column], column).alias(column) for column in columns),
+        F.col("file_id").alias("file"),
+        *(F.lit(None).cast("string").alias(column) for column in ("separator", "malformed")),
+    )
+    lacking = {column: each.not_in for column, each in found.items() if each.not_in}
+    yield _Part(rows, lacking, {column for column, each in found.items() if each.anywhere})

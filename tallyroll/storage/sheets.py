@@ -5,10 +5,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from tallyroll.errors import MissingInputError, ReviewFilesExistError
 from tallyroll.storage.versions import WHOLE, finished_versions, next_number, write_version
+from tallyroll.vocabulary import HEADINGS
+
+# Without this at the start of a file, a spreadsheet takes UTF-8 for its local code page.
+BYTE_ORDER_MARK = "\ufeff"
 
 # RFC 4180 quoting and no trimming. An empty cell is null, and "" is the empty text.
 _DIALECT = {
@@ -56,7 +60,7 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
 
 
 class Sheet:
-    """A folder of CSV files. Replacing it adds a version, so filled-in files are never lost."""
+    """A folder of CSV files under Spanish headings. Replacing it adds a version, so no answer is lost."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -78,7 +82,19 @@ class Sheet:
     def write(self, rows: DataFrame, if_exists: IfExists = IfExists.REFUSE) -> None:
         self.check_writable(if_exists)
         if not (if_exists is IfExists.KEEP and self.exists()):
-            write_version(csv_writer(rows), self.path, next_number(self.spark, self.path), WHOLE)
+            first, *others = _headings(rows.columns)
+            writer = csv_writer(rows.toDF(BYTE_ORDER_MARK + first, *others))
+            write_version(writer, self.path, next_number(self.spark, self.path), WHOLE)
 
     def read(self, schema: StructType | str) -> DataFrame:
-        return csv_reader(self.spark).schema(schema).load(self.latest_folder())
+        """The files as they were written. ``sources.returned`` reads those that people have saved."""
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        fields = [StructField(heading, field.dataType) for heading, field in zip(_headings(schema.names), schema)]
+        return csv_reader(self.spark).schema(StructType(fields)).load(self.latest_folder()).toDF(*schema.names)
+
+
+def _headings(columns: list[str]) -> list[str]:
+    """A column keeps its name if it has no Spanish heading, or if another column is called that."""
+    taken = {column.lower() for column in columns}
+    headings = (HEADINGS.get(column, column) for column in columns)
+    return [column if heading.lower() in taken else heading for column, heading in zip(columns, headings)]

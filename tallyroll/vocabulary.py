@@ -35,7 +35,7 @@ NAME_SEPARATOR = " | "
 PROGRAM_SEPARATOR = ", "
 UNKNOWN_NAME = "NA"
 
-# The heading that each column has in delivered rosters and review workbooks.
+# The heading that each column has in delivered rosters, review sheets and deliverables.
 HEADINGS = {
     "name": "Nombre",
     "id": "Identificacion",
@@ -48,4 +48,29 @@ HEADINGS = {
     "decision": "Decision_Analista",
     "correct_id": "ID_Correcto",
     "comments": "Comentarios",
+    "primary_name": "Nombre_Principal",
+    "occurrences": "Veces_Aparece",
+    "programs": "Programas_Participados",
+    "program_count": "Cantidad_Programas",
+    "name_count": "Nombres_Diferentes",
+    "status": "Estado_Verificacion",
+    "metric": "Metrica",
+    "n": "Cantidad",
+    "pct": "Porcentaje",
+    "decision_row": "Fila",
+    "row_ord": "Numero_Registro",
+    "source_ord": "Numero_Fuente",
+    "birth_date": "Fecha_Nacimiento",
+    "sex": "Sexo",
+    "town": "Municipio",
+    "phone": "Telefono",
+    "notes": "Notas",
+    "recorded_at": "Fecha_Registro",
+    "received_at": "Fecha_Recepcion",
+    "file_id": "Numero_Archivo",
+    "folder": "Carpeta",
+    "file_name": "Archivo",
+    "modified_at": "Fecha_Archivo",
+    "sheet_row": "Fila_Archivo",
+    "other_cells": "Otras_Celdas",
 }

@@ -3,22 +3,25 @@
 import csv
 import io
 import random
+import re
 from collections import Counter
 from datetime import date
+from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
-from tallyroll.errors import MissingColumnError, MissingInputError
+from tallyroll.errors import MissingColumnError, MissingInputError, ReviewFilesExistError
 from tallyroll.functions.text import WHITE_SPACE
 from tallyroll.operators.records import consolidate
 from tallyroll.plans import cycle, cycle_sql, ingest, review
 from tallyroll.sources import returned, workbooks, xlsx
 from tallyroll.sources.folders import RosterFolder, read_folders
 from tallyroll.storage.outputs import Outputs
-from tests.support import NOON, bag, rows, sheet_xml, sql_rows, workbook, write_tables
+from tests.support import NOON, bag, rows, sheet_lines, sheet_xml, sql_rows, workbook, write_tables
 
 PROGRAMS = [
     {"file_name": "a.xlsx", "source": "Base 1", "source_ord": 1},
@@ -108,6 +111,60 @@ def test_workbook_entries_and_quarantine(spark, store_dir, out_dir):
     }
 
 
+def test_the_field_queue_has_a_column_for_every_heading(spark, tmp_path, out_dir):
+    styles = """
+        <numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy h:mm"/><numFmt numFmtId="165" formatCode='0 "días"'/>
+        </numFmts><cellXfs><xf/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>"""
+    dates = '<row><c/><c/><c s="1"><v>45352</v></c><c s="2"><v>45352.5</v></c><c s="3"><v>45352</v></c></row>'
+    headings = ["Nombre", "Identificacion", "EDAD", "Edad", "Edad", "id", "N.º\n`x`", "Fuente_Datos", "Vacía"]
+    files = store_of(
+        ("a.xlsx", workbook(sheet_xml(headings, ["ana", 0, 1, 2, 3, 4, 5, "papel", None, "suelta"], ["eva", 12345]))),
+        ("b.xlsx", workbook(sheet_xml(["Nombre", "Identificacion", "Día", "Hora", "Plazo"]) + dates, styles=styles)),
+        ("b.xlsx", workbook(sheet_xml(["Nombre", "Ajena"], ["luz", 1]))),
+    )
+    data_dir, outputs = write_tables(tmp_path, programs=PROGRAMS, roster_workbooks=files), Outputs(spark, out_dir)
+    assert sorted(rows(ingest.workbook_field_queue(spark, data_dir, out_dir))) == [
+        (1, 2, "Base 1", "ANA", "0", "2", None, None, None),
+        (2, 2, "Base 2", None, None, None, None, None, None),
+    ]
+    first, second = sorted(sheet_lines(outputs.sheet("invalid_id_queue")), key=lambda line: line["Numero_Archivo"])
+    assert {heading: (first[heading], second[heading]) for heading in list(first)[7:]} == {
+        "Otras_Celdas": ("suelta", ""),
+        "Día": ("", "2024-03-01"),
+        "EDAD": ("1", ""),
+        "Edad (2)": ("2", ""),
+        "Hora": ("", "2024-03-01 12:00:00"),
+        "N.º `x`": ("5", ""),
+        "Plazo": ("", "45352"),
+        "Vacía": ("", ""),
+        "id (2)": ("4", ""),
+    }
+    assert rows(outputs.table("rejected_files").read(), "file_id", "reason") == [(3, "missing_column")]
+    with pytest.raises(ReviewFilesExistError):
+        ingest.workbook_field_queue(spark, data_dir, out_dir)
+
+
+def test_the_field_queue_holds_the_loaded_entries_that_lack_a_valid_id(spark, sample_dir, out_dir):
+    ingest.workbook_ingest(spark, sample_dir, out_dir)
+    expected = []
+    for entry in Outputs(spark, out_dir).table("entries").read().collect():
+        if not re.fullmatch("[0-9]{5,}", entry.id or ""):
+            cells = map(dict(reversed(entry.other_cells)).get, ingest.USUAL_HEADINGS)
+            name = entry.name and entry.name.upper()
+            expected.append((entry.file_id, entry.sheet_row, entry.source, name, entry.id, *cells))
+    assert expected and bag(rows(ingest.workbook_field_queue(spark, sample_dir))) == bag(expected)
+
+
+def test_each_program_gets_a_folder_with_its_own_roster(spark, awkward_dir, out_dir):
+    kept = rows(ingest.dedupe_roster(spark, awkward_dir, out_dir), "source", "row_ord")
+    stored = [
+        (unquote(file.parent.name.removeprefix("program=")), row_ord)
+        for file in Path(out_dir).glob("rosters/*/*/*.parquet")
+        for row_ord in pq.ParquetFile(file).read()["row_ord"].to_pylist()
+    ]
+    assert bag(stored) == bag(kept)
+
+
 def test_workbook_verdicts(spark, store_dir):
     assert sorted(rows(ingest.workbook_validation(spark, store_dir))) == [
         (1, "ok", 3, None),
