@@ -36,6 +36,7 @@ _STREAMING = (intake, counts, alerts, answers)
 _OPTIONS = {
     "strict": ("--strict", "stop on a missing file or a conflict", {"action": "store_true"}),
     "corrected": ("--corrected", "apply the returned sheets first", {"action": "store_true"}),
+    "as_sheets": ("--sheets", "write the deliverables as CSV files too", {"action": "store_true"}),
     "if_exists": (
         "--overwrite",
         "hand out new review queues although there are some already",

@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.functions.identifiers import is_unverifiable
-from tallyroll.functions.ordering import join_in_order
 from tallyroll.operators.edit_distance import Nearness, having_neighbour, near_pairs
 from tallyroll.operators.joins import join_skewed
-from tallyroll.operators.participants import NAMES_PER_SLICE, is_name_row, listed_names, name_slice
-from tallyroll.vocabulary import NAME_SEPARATOR, SHARED_ID_ALERT, TYPO_ALERT, UNKNOWN_NAME
+from tallyroll.operators.participants import is_name_row, name_lists
+from tallyroll.vocabulary import SHARED_ID_ALERT, TYPO_ALERT, UNKNOWN_NAME
 
 MAX_TYPO_EDITS = 2
 
@@ -53,7 +52,7 @@ def typo_alerts(participants: DataFrame, max_dist: int = MAX_TYPO_EDITS) -> Data
     )
 
 
-def as_shared_id_alerts(shared: DataFrame, *extra: str) -> DataFrame:
+def as_shared_id_alerts(shared: DataFrame) -> DataFrame:
     """Turn rows of ``id`` and ``names`` into alerts."""
     return shared.select(
         F.col("id").alias("id_1"),
@@ -61,39 +60,20 @@ def as_shared_id_alerts(shared: DataFrame, *extra: str) -> DataFrame:
         "names",
         F.lit(0).cast("long").alias("distance"),
         F.lit(SHARED_ID_ALERT).alias("alert_type"),
-        *extra,
     )
 
 
-def alert_queue(
-    usage: DataFrame, participants: DataFrame, names_per_row: int = NAMES_PER_SLICE
-) -> DataFrame:
-    """Alerts of both kinds, with empty columns for the analyst's answer.
+def shared_names(usage: DataFrame, participants: DataFrame) -> DataFrame:
+    """One row for each ``name`` of each shared ``id``, with the ``position`` in roster order of its first entry."""
+    shared_ids = with_several_names(participants).select("id")
+    names = join_skewed(usage.where(is_name_row()), shared_ids, ["id"], "left_semi", spread_by="name")
+    return names.select("id", F.col("first").alias("position"), "name")
 
-    A placeholder can have more names than any cell holds. An alert with over ``names_per_row`` of
-    them therefore continues on further rows, ordered by ``slice``, which is null for all others.
-    """
-    overflows = (F.col("name_count") > names_per_row).alias("overflows")
-    shared_ids = with_several_names(participants).select("id", overflows)
-    names = join_skewed(usage.where(is_name_row()), shared_ids, ["id"], "inner", spread_by="name")
-    lists = names.groupBy(
-        "id", F.when(F.col("overflows"), name_slice(names_per_row)).alias("slice")
-    ).agg(listed_names().alias("names"))
-    queue = typo_alerts(participants).unionByName(
-        as_shared_id_alerts(lists, "slice"), allowMissingColumns=True
-    )
-    return queue.withColumns({column: F.lit(None).cast("string") for column in ANSWER_COLUMNS})
 
-
-def one_row_per_alert(queue: DataFrame) -> DataFrame:
-    """An ``alert_queue`` with the rows of each continued alert strung together."""
-    is_continued = F.col("slice").isNotNull()
-    joined = (
-        queue.where(is_continued)
-        .groupBy(queue.drop("names", "slice").columns)
-        .agg(join_in_order(F.col("names"), F.col("slice"), NAME_SEPARATOR).alias("names"))
-    )
-    return queue.where(~is_continued).drop("slice").unionByName(joined)
+def alert_queue(typos: DataFrame, names: DataFrame) -> DataFrame:
+    """One row per alert, from ``typo_alerts`` and ``shared_names``, with empty columns for the answer."""
+    queue = typos.unionByName(as_shared_id_alerts(name_lists(names.withColumnRenamed("position", "first"))))
+    return queue.withColumns({column: F.lit(None).cast("string") for column in ANSWER_COLUMNS})
 
 
 def ids_in_review(participants: DataFrame) -> DataFrame:

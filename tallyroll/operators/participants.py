@@ -112,9 +112,9 @@ def classify(participants: DataFrame, alerts: DataFrame | None = None) -> DataFr
     return marked.withColumn("status", status(F.col("id_1").isNotNull())).drop("id_1")
 
 
-def name_slice(size: int = NAMES_PER_SLICE) -> Column:
-    """The stretch of ``size`` roster rows in which a name first appears. It holds no more names."""
-    return F.col("first") - F.pmod("first", size)
+def name_slice() -> Column:
+    """The stretch of ``NAMES_PER_SLICE`` roster rows in which a name first appears."""
+    return F.col("first") - F.pmod("first", NAMES_PER_SLICE)
 
 
 def listed_names() -> Column:
@@ -123,19 +123,29 @@ def listed_names() -> Column:
     return join_in_order(name, F.col("first"), NAME_SEPARATOR)
 
 
-def profile_ids(usage: DataFrame, names_per_slice: int = NAMES_PER_SLICE) -> DataFrame:
-    """As ``roll_up``, with ``id_length`` and ``names``, the list of all names of an ID.
+def name_lists(names: DataFrame) -> DataFrame:
+    """Per ``id`` its ``names`` in one text and their ``name_count``, from rows of ``name`` and ``first``.
 
     The list is sorted and joined slice by slice on many tasks; the last step only strings the
     finished slices together.
     """
-    piece = F.when(is_name_row(), name_slice(names_per_slice)).alias("slice")
+    listed = join_in_order(F.coalesce("name", F.lit(UNKNOWN_NAME)), F.col("first"), NAME_SEPARATOR)
+    slices = names.groupBy("id", name_slice().alias("slice")).agg(listed.alias("names"), F.count("*").alias("size"))
+    strung = join_in_order(F.col("names"), F.col("slice"), NAME_SEPARATOR)
+    return slices.groupBy("id").agg(strung.alias("names"), F.sum("size").alias("name_count"))
+
+
+def profile_ids(usage: DataFrame, positions: DataFrame) -> DataFrame:
+    """As ``roll_up``, with ``id_length``, ``names`` as in ``name_lists``, and each ID's ``position``."""
+    piece = F.when(is_name_row(), name_slice()).alias("slice")
     slices = usage.groupBy("id", "source", piece).agg(*merged_usage(), listed_names().alias("names"))
     names = join_in_order(F.when(is_name_row(), F.col("names")), F.col("first"), NAME_SEPARATOR)
-    profile = roll_up(slices, names.alias("names"))
+    # The positions ride along in the last aggregate, where a join would shuffle the names once more.
+    both = slices.unionByName(positions.select("id", "position"), allowMissingColumns=True)
+    profile = roll_up(both, names.alias("names"), F.max("position").alias("position"))
     return profile.withColumn("id_length", F.length("id").cast("long"))
 
 
-def by_frequency(profile: DataFrame) -> DataFrame:
+def by_frequency(counts: DataFrame) -> DataFrame:
     """Add ``position``: most entries first, then by ID."""
-    return with_position(profile, F.desc("occurrences"), report_order())
+    return with_position(counts, F.desc("occurrences"), report_order())

@@ -1,4 +1,7 @@
-"""Numbering the rows of a large table in sorted order."""
+"""Sorting a large table once, and numbering its rows in that order."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -13,15 +16,35 @@ def with_position(frame: DataFrame, *order: Column) -> DataFrame:
     A window without a partition would send every row through one task. Here each range of a
     distributed sort numbers its own rows, and is then shifted by the sizes of the earlier ranges.
     """
-    numbered = materialize(
-        frame.orderBy(*order).withColumns(
-            {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
+    return _positions(materialize(_with_serials(frame, order)))
+
+
+@contextmanager
+def sorted_with_position(frame: DataFrame, *order: Column) -> Iterator[DataFrame]:
+    """As ``with_position``, but within the block the rows also stay in that order, ready to be written."""
+    with keeping_order(_with_serials(frame, order)) as serials:
+        yield _positions(serials)
+
+
+@contextmanager
+def keeping_order(ordered: DataFrame) -> Iterator[DataFrame]:
+    """Hold a sorted frame for several writes. A table would not do: Spark reads its files by size."""
+    try:
+        yield ordered.persist()
+    finally:
+        ordered.unpersist()
+
+
+def _with_serials(frame: DataFrame, order: tuple[Column, ...]) -> DataFrame:
+    serials = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return frame.orderBy(*order).withColumns(serials)
+
+
+def _positions(serials: DataFrame) -> DataFrame:
     # One row per shuffle partition, so what is collected and broadcast does not grow with the rows.
-    sizes = numbered.groupBy("_range").agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
+    sizes = serials.groupBy("_range").agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
     ranges = sizes.toArrow().sort_by("_range")
     ranges = ranges.append_column("_end", pc.cumulative_sum(ranges["_rows"]))
-    ends = frame.sparkSession.createDataFrame(ranges)
+    ends = serials.sparkSession.createDataFrame(ranges)
     position = F.col("_end") - (F.col("_last") - F.col("_serial"))
-    return numbered.join(F.broadcast(ends), "_range").select(*frame.columns, position.alias("position"))
+    return serials.join(F.broadcast(ends), "_range").withColumn("position", position).drop("_serial", *ends.columns)

@@ -6,42 +6,39 @@ from pyspark.sql import functions as F
 from tallyroll.functions.numbers import percent
 from tallyroll.vocabulary import CONFIRMED, HEADLINE_METRICS, IN_REVIEW, PENDING
 
+_SPLIT = ("total", "multi_program", "single_program")
+_STATUSES = (CONFIRMED, IN_REVIEW, PENDING)
 
-def program_split(participants: DataFrame) -> DataFrame:
-    """One row: how many participants there are, and the share in several programs and in one."""
-    total, several, single = _split_counts()
-    return participants.agg(
-        total.alias("total"),
-        several.alias("multi_program"),
-        percent(several, total, 1).alias("multi_pct"),
-        single.alias("single_program"),
-        percent(single, total, 1).alias("single_pct"),
-    )
 
+def split_counts() -> list[Column]:
+    """Aggregates over participants: all of them, those in several programs, and those in one."""
+    programs = F.col("program_count")
+    counts = F.count("*"), F.count_if(programs > 1), F.count_if(programs == 1)
+    return [count.alias(name) for count, name in zip(counts, _SPLIT, strict=True)]
 
-def status_shares(classified: DataFrame) -> DataFrame:
-    """The number and share of participants in each status that occurs."""
-    shares = [
-        F.struct(F.lit(status).alias("status"), n.alias("n"), percent(n, F.count("*"), 2).alias("pct"))
-        for status, n in _status_counts().items()
-    ]
-    return classified.agg(F.array(*shares).alias("shares")).select(F.inline("shares")).where("n > 0")
 
+def status_counts() -> list[Column]:
+    """Aggregates over classified participants: those in each status."""
+    return [F.count_if(F.col("status") == status).alias(status) for status in _STATUSES]
 
-def headline_figures(classified: DataFrame) -> DataFrame:
-    """The six figures of the summary, in order and with zeros kept."""
-    counts = classified.agg(F.array(*_split_counts(), *_status_counts().values()).alias("counts"))
-    return counts.select(F.posexplode("counts").alias("index", "n")).select(
-        (F.col("index") + 1).alias("position"),
-        F.lit(list(HEADLINE_METRICS))[F.col("index")].alias("metric"),
-        "n",
-    )
 
+def program_split(counts: DataFrame) -> DataFrame:
+    """From a row of ``split_counts``: those, and the shares in several programs and in one."""
+    total, several, single = map(F.col, _SPLIT)
+    multi_pct, single_pct = percent(several, total, 1), percent(single, total, 1)
+    return counts.select(total, several, multi_pct.alias("multi_pct"), single, single_pct.alias("single_pct"))
 
-def _split_counts() -> tuple[Column, Column, Column]:
-    programs = F.col("program_count")
-    return F.count("*"), F.count_if(programs > 1), F.count_if(programs == 1)
+
+def status_shares(counts: DataFrame) -> DataFrame:
+    """From a row of ``status_counts``: the number and share of participants in each status that occurs."""
+    rows = counts.withColumn("total", sum(map(F.col, _STATUSES))).unpivot("total", list(_STATUSES), "status", "n")
+    return rows.where("n > 0").select("status", "n", percent(F.col("n"), F.col("total"), 2).alias("pct"))
 
 
-def _status_counts() -> dict[str, Column]:
-    return {status: F.count_if(F.col("status") == status) for status in (CONFIRMED, IN_REVIEW, PENDING)}
+def headline_figures(counts: DataFrame) -> DataFrame:
+    """From a row of both kinds of counts: the six figures of the summary, in order and with zeros kept."""
+    return counts.select(F.posexplode(F.array(*_SPLIT, *_STATUSES)).alias("index", "n")).select(
+        (F.col("index") + 1).alias("position"),
+        F.lit(list(HEADLINE_METRICS))[F.col("index")].alias("metric"),
+        "n",
+    )

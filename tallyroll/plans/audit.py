@@ -3,25 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyroll.functions.ordering import roster_order
 from tallyroll.functions.text import trim
 from tallyroll.operators import alerts, id_quality, shared_ids, typos
-from tallyroll.operators.participants import (
-    by_frequency,
-    id_counts,
-    id_usage,
-    is_name_row,
-    profile_ids,
-)
+from tallyroll.operators.participants import by_frequency, id_counts, id_usage, name_lists, profile_ids
 from tallyroll.operators.records import unidentified
 from tallyroll.sources.dataset import load_decisions, load_records, load_spread_records, load_table
 from tallyroll.stages import Workspace
-from tallyroll.storage.scratch import materialize
+from tallyroll.storage.scratch import frees_scratch, materialize
 from tallyroll.storage.sheets import IfExists
 
 
+@frees_scratch
 def id_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ID with its entries, names and programs, numbered from the most frequent down."""
-    return by_frequency(profile_ids(id_usage(load_spread_records(spark, data_dir)))).select(
+    positions = by_frequency(id_counts(load_records(spark, data_dir)))
+    return profile_ids(id_usage(load_spread_records(spark, data_dir)), positions).select(
         "id", "occurrences", "names", "name_count", "programs", "id_length", "position"
     )
 
@@ -32,18 +29,21 @@ def singleton_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.seen_once(counts).select("id", "row_ord")
 
 
+@frees_scratch
 def typo_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The IDs seen only once, each paired with every other ID that is one or two edits away."""
     counts = id_counts(load_spread_records(spark, data_dir), F.min("name").alias("primary_name"))
     return alerts.typo_alerts(materialize(counts))
 
 
+@frees_scratch
 def shared_id_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The IDs used under more than one name, as when siblings show one document."""
-    names = id_usage(load_spread_records(spark, data_dir)).where(is_name_row())
-    return alerts.as_shared_id_alerts(alerts.with_several_names(profile_ids(names)))
+    names = load_spread_records(spark, data_dir).groupBy("id", "name").agg(F.min(roster_order()).alias("first"))
+    return alerts.as_shared_id_alerts(alerts.with_several_names(name_lists(names)))
 
 
+@frees_scratch
 def invalid_id_records(
     spark: SparkSession,
     data_dir: str,
@@ -58,53 +58,63 @@ def invalid_id_records(
     return sheet.read(invalid.schema)
 
 
+@frees_scratch
 def program_id_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many entries of each program lack a usable ID, and why."""
     return id_quality.quality_by_program(load_records(spark, data_dir))
 
 
+@frees_scratch
 def id_format_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The IDs that only a prefix or punctuation makes invalid, and how well known their digits are."""
     return id_quality.repairable_ids(load_records(spark, data_dir))
 
 
+@frees_scratch
 def missing_id_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """An ID for each unidentified entry, taken from entries with the same name and birth date."""
     suggested = id_quality.suggest_ids(load_records(spark, data_dir))
     return suggested.select("row_ord", "suggested_id", "support", "candidates")
 
 
+@frees_scratch
 def namesake_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names in a program for which a correction by name would merge different people."""
     return id_quality.namesakes(load_spread_records(spark, data_dir))
 
 
+@frees_scratch
 def shared_id_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the shared IDs that are only spellings of one name from those of different people."""
     return shared_ids.triage(load_records(spark, data_dir))
 
 
+@frees_scratch
 def typo_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each program's suspected typos by kind of slip, to show where data entry goes wrong."""
     return typos.slips_by_program(load_records(spark, data_dir))
 
 
+@frees_scratch
 def typo_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each suspect ID, the one ID that it most likely should have been."""
     return typos.best_matches(load_spread_records(spark, data_dir))
 
 
+@frees_scratch
 def typo_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of valid IDs that typo alerts tie together, to be settled a group at a time."""
     return typos.clusters(load_records(spark, data_dir))
 
 
+@frees_scratch
 def review_priority(spark: SparkSession, data_dir: str, *, per_program: int = 20) -> DataFrame:
     """The undecided typo alerts that each program's analyst should look at first."""
     records = load_records(spark, data_dir)
     return typos.most_urgent(records, load_decisions(spark, data_dir), per_program)
 
 
+@frees_scratch
 def edit_distance_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each row of the school roster with every known ID at most two edits from its own."""
     school = _delivered_ids(load_table(spark, data_dir, "school_roster"))
@@ -117,6 +127,7 @@ def edit_distance_join(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@frees_scratch
 def roster_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark each row of the canteen roster as invalid, known, probably mistyped or new."""
     canteen = _delivered_ids(load_table(spark, data_dir, "canteen_roster"))

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyroll import stages
-from tallyroll.operators.alerts import ids_in_review, one_row_per_alert
+from tallyroll.operators.alerts import ids_in_review
 from tallyroll.operators.participants import participants_of
 from tallyroll.session import run_together
 from tallyroll.sources import workbooks
@@ -16,12 +16,13 @@ from tallyroll.sources.dataset import (
     load_store_and_programs,
 )
 from tallyroll.stages import STAGES, ReturnedSheets, Workspace
-from tallyroll.storage.scratch import materialize
+from tallyroll.storage.scratch import frees_scratch, materialize
 from tallyroll.storage.sheets import IfExists
 
 log = logging.getLogger(__name__)
 
 
+@frees_scratch
 def audit_rosters(
     spark: SparkSession,
     data_dir: str,
@@ -32,9 +33,10 @@ def audit_rosters(
     """Clean and store the rosters, write both review queues, and return the alert queue."""
     workspace = Workspace(spark, out_dir)
     stages.audit(load_spread_records(spark, data_dir), workspace, if_exists)
-    return one_row_per_alert(workspace.alerts.read())
+    return workspace.alerts.read()
 
 
+@frees_scratch
 def correct_records(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
@@ -44,6 +46,7 @@ def correct_records(
     return corrected.select("row_ord", "source", "name", "id")
 
 
+@frees_scratch
 def id_change_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the corrected records with a trail of every ID that changed, and return the trail."""
     workspace = Workspace(spark, out_dir)
@@ -52,16 +55,18 @@ def id_change_log(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return workspace.change_log.read()
 
 
+@frees_scratch
 def report_participants(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_sheets: bool = False
 ) -> DataFrame:
     """Write the deliverables for the uncorrected rosters, and return the participant table."""
     workspace = Workspace(spark, out_dir)
     participants = materialize(participants_of(load_spread_records(spark, data_dir)))
-    stages.report(participants, ids_in_review(participants), workspace)
+    stages.report(participants, ids_in_review(participants), workspace, as_sheets)
     return workspace.participants.read()
 
 
+@frees_scratch
 def executive_summary(
     spark: SparkSession,
     data_dir: str,
@@ -112,6 +117,7 @@ def run_stages(
     return due
 
 
+@frees_scratch
 def resume_review_cycle(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -125,6 +131,7 @@ def resume_review_cycle(
     return workspace.participants.read().drop("programs", "name_count")
 
 
+@frees_scratch
 def workbook_count_run(
     spark: SparkSession,
     data_dir: str,

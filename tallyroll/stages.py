@@ -4,16 +4,16 @@ People work on the queues between the stages, for days at a time. Each stage the
 that the next one needs in a ``Workspace``, and the next can start in another application.
 """
 
-import logging
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.errors import ConflictingRulesError
 from tallyroll.operators import corrections as passes
-from tallyroll.operators.alerts import alert_queue
+from tallyroll.operators import summaries
+from tallyroll.operators.alerts import alert_queue, shared_names, typo_alerts
 from tallyroll.operators.participants import (
     classify,
     id_usage,
@@ -22,9 +22,10 @@ from tallyroll.operators.participants import (
     report_order,
     roll_up,
 )
+from tallyroll.operators.ranking import keeping_order
 from tallyroll.operators.records import stack, unidentified
-from tallyroll.operators.summaries import headline_figures, program_split, status_shares
 from tallyroll.session import run_together
+from tallyroll.sources import grids
 from tallyroll.storage import filesystem
 from tallyroll.storage.outputs import Outputs
 from tallyroll.storage.scratch import materialize, scratch_scope
@@ -32,8 +33,6 @@ from tallyroll.storage.sheets import IfExists
 
 STAGES = ("audit", "correct", "report")
 
-log = logging.getLogger(__name__)
-
 
 class Workspace(Outputs):
     """The output folder of one review cycle."""
@@ -43,9 +42,13 @@ class Workspace(Outputs):
 
         self.records = self.table("records")
         self.alerts = self.table("alerts")
+        self.alert_names = self.table("alert_names")
+        self.audit_counts = self.table("audit_counts")
         self.alert_sheet = self.sheet("alert_queue")
         self.invalid_sheet = self.sheet("invalid_id_queue")
 
+        self.malformed_decisions = self.table("malformed_decisions")
+        self.malformed_corrections = self.table("malformed_corrections")
         self.corrected_records = self.table("corrected_records")
         self.conflicts = self.table("conflicts")
         self.change_log = self.table("id_changes")
@@ -55,6 +58,9 @@ class Workspace(Outputs):
         self.summary = self.table("summary")
         self.program_split = self.table("program_split")
         self.status_shares = self.table("status_shares")
+        self.participant_sheet = self.sheet("deliverables/participants")
+        self.multi_program_sheet = self.sheet("deliverables/multi_program")
+        self.summary_sheet = self.sheet("deliverables/summary")
 
     def check_queues(self, if_exists: IfExists) -> None:
         """Refuse, if at all, before any work is done and before either queue is touched."""
@@ -88,15 +94,17 @@ class ReturnedSheets(NamedTuple):
 def audit(
     records: DataFrame, workspace: Workspace, if_exists: IfExists = IfExists.REFUSE
 ) -> DataFrame:
-    """Store the records and their alerts, and hand out both review queues.
+    """Store the records, their alerts and their number of distinct IDs, and hand out both review queues.
 
     Returns the uncorrected participant table, which ``report`` can take as it is.
     """
     workspace.check_queues(if_exists)
     stored = workspace.records.replace(records)
     participants = _store_alerts(stored, workspace)
-    _hand_out_queues(stored, workspace, if_exists)
-    log.info("the audit found %d distinct IDs", participants.count())
+    counts = participants.agg(F.zeroifnull(F.sum("occurrences")).alias("entries"), F.count("*").alias("unique_ids"))
+    run_together(
+        lambda: _hand_out_queues(stored, workspace, if_exists), lambda: workspace.audit_counts.replace(counts)
+    )
     workspace.mark_complete("audit")
     return participants
 
@@ -136,31 +144,44 @@ def correct(
     return workspace.corrected_records.read()
 
 
-def report(participants: DataFrame, alerts: DataFrame | None, workspace: Workspace) -> None:
-    """Classify a stored participant table against ``alerts``, and write the deliverables."""
+def report(participants: DataFrame, alerts: DataFrame | None, workspace: Workspace, as_sheets: bool = False) -> None:
+    """Classify a stored participant table against ``alerts``, and write the deliverables.
 
-    def write_classified() -> None:
-        classified = classify(participants, alerts).orderBy(report_order())
-        stored = workspace.participants.replace(classified)
+    The participants are sorted once, and counted while they are written. With ``as_sheets``, the three
+    that staff read are also written as CSV files.
+    """
+    with keeping_order(classify(participants, alerts).orderBy(report_order())) as classified:
+        counted = Observation()
+        workspace.participants.replace(
+            classified.observe(counted, *summaries.split_counts(), *summaries.status_counts())
+        )
+        counts = workspace.spark.range(1, numPartitions=1).select(
+            *(F.lit(count).cast("long").alias(name) for name, count in counted.get.items())
+        )
+        several, figures = in_several_programs(classified).drop("status"), summaries.headline_figures(counts)
+        tables = {
+            workspace.multi_program: several,
+            workspace.summary: figures,
+            workspace.program_split: summaries.program_split(counts),
+            workspace.status_shares: summaries.status_shares(counts),
+        }
+        sheets = {
+            workspace.participant_sheet: classified,
+            workspace.multi_program_sheet: several,
+            workspace.summary_sheet: figures.drop("position"),
+        }
         run_together(
-            lambda: workspace.summary.replace(headline_figures(stored)),
-            lambda: workspace.status_shares.replace(status_shares(stored)),
+            *(partial(table.replace, rows) for table, rows in tables.items()),
+            *(partial(sheet.write, rows, IfExists.REPLACE) for sheet, rows in sheets.items() if as_sheets),
         )
-
-    several = in_several_programs(participants).orderBy(report_order())
-    run_together(
-        write_classified,
-        lambda: workspace.multi_program.replace(several),
-        lambda: workspace.program_split.replace(program_split(participants)),
-    )
     workspace.mark_complete("report")
 
 
-def report_corrected(workspace: Workspace) -> None:
+def report_corrected(workspace: Workspace, as_sheets: bool = False) -> None:
     """Report on the stored corrected records, against the alerts that the analysts were given."""
-    with scratch_scope(workspace.spark):
+    with scratch_scope():
         participants = materialize(participants_of(workspace.corrected_records.read()))
-        report(participants, workspace.alerts.read(), workspace)
+        report(participants, workspace.alerts.read(), workspace, as_sheets)
 
 
 def run_at_once(
@@ -171,7 +192,7 @@ def run_at_once(
     Nothing waits for people here, so the stages overlap and the uncorrected records are not stored.
     """
     workspace.check_queues(if_exists)
-    with scratch_scope(workspace.spark):
+    with scratch_scope():
         if sheets is None:
             participants = _store_alerts(records, workspace)
         else:
@@ -186,17 +207,26 @@ def run_at_once(
 
 
 def _store_alerts(records: DataFrame, workspace: Workspace) -> DataFrame:
-    """Store the alerts, and return the participant table that they were found in."""
+    """Store the alerts, and return the participant table that they were found in.
+
+    A placeholder's list of names is more than anyone can read in a cell, so ``alert_names`` has the
+    names of all shared IDs as rows too.
+    """
     usage = materialize(id_usage(records))
     participants = materialize(roll_up(usage))
-    workspace.alerts.replace(alert_queue(usage, participants))
+    typos, names = run_together(
+        lambda: typo_alerts(participants), lambda: workspace.alert_names.replace(shared_names(usage, participants))
+    )
+    workspace.alerts.replace(alert_queue(typos, names))
     return participants
 
 
 def _hand_out_queues(records: DataFrame, workspace: Workspace, if_exists: IfExists) -> None:
-    typos_first = (F.desc("alert_type"), F.asc_nulls_last("id_1"), "id_2", "slice")
-    alerts = workspace.alerts.read().orderBy(*typos_first).drop("slice")
+    alerts = workspace.alerts.read().orderBy(F.desc("alert_type"), F.asc_nulls_last("id_1"), "id_2")
+    invalid = unidentified(records)
+    if "other_cells" in invalid.columns:
+        invalid = grids.with_other_columns(invalid, grids.other_headings(invalid, "other_cells.heading"))
     run_together(
         lambda: workspace.alert_sheet.write(alerts, if_exists),
-        lambda: workspace.invalid_sheet.write(unidentified(records), if_exists),
+        lambda: workspace.invalid_sheet.write(invalid, if_exists),
     )
