@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions.identifiers import is_valid_id
 from tallyroll.operators import corrections as passes
-from tallyroll.operators import programs, review_effect, summaries
+from tallyroll.operators import history, programs, review_effect, summaries
 from tallyroll.operators.alerts import ids_in_review
 from tallyroll.operators.participants import (
     classify,
@@ -19,7 +19,7 @@ from tallyroll.operators.participants import (
     report_order,
     roll_up,
 )
-from tallyroll.operators.ranking import with_position
+from tallyroll.operators.ranking import sorted_with_position
 from tallyroll.operators.records import normalize
 from tallyroll.operators.sizing import use_all_cores
 from tallyroll.sources.dataset import (
@@ -30,7 +30,7 @@ from tallyroll.sources.dataset import (
     load_spread_records,
 )
 from tallyroll.stages import Workspace
-from tallyroll.storage.scratch import materialize
+from tallyroll.storage.scratch import frees_scratch, materialize
 from tallyroll.vocabulary import PROGRAM_SEPARATOR
 
 
@@ -43,18 +43,21 @@ def unique_count(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@frees_scratch
 def participant_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One classified row per participant for when there has been no audit, so nobody is in review."""
     return classify(participants_of(load_spread_records(spark, data_dir)))
 
 
+@frees_scratch
 def multi_program_detail(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the participants of more than one program, sorted by ID and numbered."""
     several = in_several_programs(participants_of(load_spread_records(spark, data_dir)))
-    numbered = with_position(several, report_order())
-    return Workspace(spark, out_dir).multi_program.replace(numbered.orderBy("position"))
+    with sorted_with_position(several, report_order()) as numbered:
+        return Workspace(spark, out_dir).multi_program.replace(numbered)
 
 
+@frees_scratch
 def single_program_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The participants of exactly one program, however often they came."""
     return in_one_program(participants_of(load_spread_records(spark, data_dir))).select(
@@ -62,29 +65,34 @@ def single_program_participants(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+@frees_scratch
 def participation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of unique participants, and the shares in several programs and in one."""
-    per_id = load_records(spark, data_dir).groupBy("id")
-    return summaries.program_split(per_id.agg(F.count_distinct("source").alias("program_count")))
+    per_id = load_records(spark, data_dir).groupBy("id").agg(F.count_distinct("source").alias("program_count"))
+    return summaries.program_split(per_id.agg(*summaries.split_counts()))
 
 
+@frees_scratch
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the count can be trusted: the shares confirmed, in review and pending."""
     ids = count_names(names_of_ids(load_spread_records(spark, data_dir)))
-    return summaries.status_shares(_audited(ids))
+    return summaries.status_shares(_audited(ids).agg(*summaries.status_counts()))
 
 
+@frees_scratch
 def program_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each program's unique participants, those that only it reached, and their statuses."""
     usage = id_usage(load_spread_records(spark, data_dir))
     return programs.reach(_audited(roll_up(usage, programs.attendance())))
 
 
+@frees_scratch
 def program_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many valid IDs each two programs share, also as a share of those in either."""
     return programs.overlap(load_records(spark, data_dir))
 
 
+@frees_scratch
 def program_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid IDs, distributed over the exact sets of programs that they took part in."""
     return programs.program_sets(load_records(spark, data_dir)).select(
@@ -95,6 +103,7 @@ def program_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@frees_scratch
 def unique_count_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid IDs by program, town and year, with all subtotals.
 
@@ -103,11 +112,13 @@ def unique_count_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return programs.cube(load_records(spark, data_dir))
 
 
+@frees_scratch
 def new_and_returning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each program's valid IDs month by month: active, new to it, new to all, and in total so far."""
     return programs.monthly_newcomers(load_records(spark, data_dir))
 
 
+@frees_scratch
 def unique_count_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much overcounting each step removes, from the IDs as typed to the fully corrected ones."""
     rosters = use_all_cores(load_rosters(spark, data_dir), "row_ord")
@@ -116,16 +127,25 @@ def unique_count_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_effect.counts_by_stage(traced, columns)
 
 
+@frees_scratch
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit again after correction, and count the IDs that moved from each status to each other."""
     return review_effect.status_moves(_traced(load_spread_records(spark, data_dir), data_dir))
 
 
+@frees_scratch
 def unique_count_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """A low and a high figure around the reported count, depending on how review turns out."""
     return review_effect.count_bounds(load_spread_records(spark, data_dir))
 
 
+@frees_scratch
+def unique_count_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count as it stood at each month's end, from the entries and answers known by then."""
+    sheets = load_decisions(spark, data_dir), load_corrections(spark, data_dir)
+    return history.counts_by_month(load_records(spark, data_dir), *sheets)
+
+
 def _audited(participants: DataFrame) -> DataFrame:
     stored = materialize(participants)
     return classify(stored, ids_in_review(stored))

@@ -3,9 +3,12 @@
 from tallyroll.plans.common_sql import (
     AUDITED,
     CORRECTED,
+    CORRECTIONS,
+    DECISIONS,
     IDENTIFIED,
     PARTICIPANTS,
     RECORDS,
+    SAME_NAME_AND_SOURCE,
     TYPO_GROUPS,
     classified,
     participants_of,
@@ -141,3 +144,34 @@ SELECT count(*) AS reported, count(*) FILTER ({valid("id")}) AS valid_ids,
        coalesce(sum(if({valid("id")}, name_count, occurrences)), 0)::BIGINT AS high_count
 FROM participants
 """
+
+UNIQUE_COUNT_HISTORY = f"""
+WITH {RECORDS}, {DECISIONS}, {CORRECTIONS},
+months AS MATERIALIZED (
+    SELECT DISTINCT date_trunc('month', time)::DATE AS month_start, month_start + INTERVAL 1 MONTH AS next
+    FROM (SELECT received_at FROM records UNION SELECT decided_at FROM decisions
+          UNION SELECT submitted_at FROM corrections) t(time)),
+by_id AS (
+    SELECT month_start, decision, old_id, min(new_id) AS target FROM decisions JOIN months ON decided_at < next
+    GROUP BY ALL HAVING count(DISTINCT new_id) = 1),
+by_name AS (
+    SELECT month_start, name, source, min(new_id) AS target FROM corrections JOIN months ON submitted_at < next
+    GROUP BY ALL HAVING count(DISTINCT new_id) = 1),
+known AS MATERIALIZED (
+    SELECT m.month_start, r.source, r.id AS old_id, coalesce(f.target, b.target, a.target, r.id) AS id
+    FROM records r JOIN months m ON received_at < next
+    LEFT JOIN (FROM by_id WHERE decision = 'Mantener_ID1') a
+        ON a.month_start = m.month_start AND a.old_id IS NOT DISTINCT FROM r.id
+    LEFT JOIN (FROM by_id WHERE decision = 'Mantener_ID2') b
+        ON b.month_start = m.month_start AND b.old_id IS NOT DISTINCT FROM coalesce(a.target, r.id)
+    LEFT JOIN by_name f ON f.month_start = m.month_start AND {SAME_NAME_AND_SOURCE})
+SELECT month_start, coalesce(entries, 0) AS entries, coalesce(uncorrected_ids, 0) AS uncorrected_ids,
+       coalesce(unique_ids, 0) AS unique_ids, coalesce(multi_program, 0) AS multi_program
+FROM months
+LEFT JOIN (SELECT month_start, count(*) AS entries, count(DISTINCT [old_id]) AS uncorrected_ids,
+                  count(DISTINCT [id]) AS unique_ids
+           FROM known GROUP BY ALL) USING (month_start)
+LEFT JOIN (SELECT month_start, count(*) AS multi_program
+           FROM (SELECT month_start FROM known GROUP BY month_start, id HAVING count(DISTINCT source) > 1)
+           GROUP BY ALL) USING (month_start)
+"""
