@@ -1,11 +1,14 @@
 import os
+from collections import deque
+from functools import partialmethod
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyroll.session import build_session, changed_settings
 from tests import made_up
-from tests.support import write_tables
+from tests.support import check_plan, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +28,21 @@ def spark(tmp_path_factory):
     return build_session("local[*]", settings)
 
 
+@pytest.fixture(scope="session", autouse=True)
+def written_plans():
+    """Check the plan of every table and sheet that any test writes, and keep the latest ones."""
+    plans = deque(maxlen=500)
+
+    def check_then_write(writer, write, *arguments, **options):
+        plans.append(check_plan(writer._df))
+        return write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("save", "parquet"):
+            patch.setattr(DataFrameWriter, name, partialmethod(check_then_write, getattr(DataFrameWriter, name)))
+        yield plans
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the data sets sf0.001, sf0.01 and sf0.1."""

@@ -1,5 +1,6 @@
 """Helpers for building inputs and comparing results."""
 
+import csv
 import io
 import zipfile
 from collections import Counter
@@ -49,6 +50,7 @@ TABLE_COLUMNS = {
         "is_deleted:flag"
     ),
     "match_labels": "pair_id:int row_ord_1:int row_ord_2:int same_person:flag",
+    "shared_id_owners": "decision_row:int name:text",
 }
 
 
@@ -128,12 +130,29 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     return run_sql(data_dir, sql)[1]
 
 
+def sheet_files(sheet) -> list[Path]:
+    return sorted(Path(sheet.latest_folder().removeprefix("file:")).glob("*.csv"))
+
+
+def sheet_lines(sheet) -> list[dict]:
+    """A sheet's records by heading, as a spreadsheet program would show them."""
+    texts = (io.StringIO(file.read_bytes().decode("utf-8-sig"), newline="") for file in sheet_files(sheet))
+    return [line for text in texts for line in csv.DictReader(text)]
+
+
 def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
 
 
+def check_plan(frame: DataFrame) -> str:
+    """The physical plan, which must neither compare all pairs of rows nor call Python row by row."""
+    plan = frame._jdf.queryExecution().sparkPlan().toString()
+    assert not [node for node in ("CartesianProduct", "NestedLoop", "BatchEvalPython") if node in plan]
+    return plan
+
+
 def run_selected(request, test: str, work: Callable[[str], object]) -> dict[str, Future]:
     """Do the ``work`` of every selected case of a test, several at a time, and key it by ``name``.
 
@@ -176,7 +195,7 @@ def sheet_xml(*table_rows: Iterable) -> str:
     return "".join(f"<row>{''.join(map(cell, row))}</row>" for row in table_rows)
 
 
-def workbook(*tabs: str, shared: str = "") -> bytes:
+def workbook(*tabs: str, shared: str = "", styles: str = "") -> bytes:
     """An .xlsx file with the given worksheet contents, stored in the reverse of their tab order."""
     main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
     office = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -197,8 +216,11 @@ def workbook(*tabs: str, shared: str = "") -> bytes:
             f'<workbook xmlns="{main}" xmlns:r="{office}"><sheets>{sheets}</sheets></workbook>'
         ),
         "xl/_rels/workbook.xml.rels": links(
-            *(("worksheet", f"/{path}") for path in paths), ("sharedStrings", "sharedStrings.xml")
+            *(("worksheet", f"/{path}") for path in paths),
+            ("sharedStrings", "sharedStrings.xml"),
+            ("styles", "styles.xml"),
         ),
+        "xl/styles.xml": f'<styleSheet xmlns="{main}">{styles}</styleSheet>',
         "xl/sharedStrings.xml": f'<sst xmlns="{main}">{shared}</sst>',
     }
     for path, tab in zip(paths, tabs):

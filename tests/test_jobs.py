@@ -2,12 +2,13 @@
 
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 
 import pytest
 
 from tallyroll.cli import data_folder_jobs
 from tallyroll.session import changed_settings
-from tests.support import bag, plan_of, rows, run_selected, run_sql, write_tables
+from tests.support import bag, check_plan, plan_of, rows, run_selected, run_sql, write_tables
 
 JOBS = data_folder_jobs()
 
@@ -21,9 +22,7 @@ def stated_sql(name: str) -> str | None:
 def check_job(spark, name: str, data_dir: str) -> list[tuple]:
     result = JOBS[name](spark, data_dir)
     found = rows(result)
-    plan = plan_of(result)
-    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
-    assert "BatchEvalPython" not in plan
+    check_plan(result)
     if sql := stated_sql(name):
         columns, expected = run_sql(data_dir, sql)
         assert result.columns == columns
@@ -84,3 +83,12 @@ def test_jobs_read_and_shuffle_no_more_than_they_need(spark, sample_dir, job, co
     plan = plan_of(JOBS[job](spark, sample_dir))
     assert f"ReadSchema: struct<{columns_read}>" in plan
     assert plan.count(") Exchange") == shuffles
+
+
+@pytest.mark.parametrize("job", ["executive_summary", "typo_clusters"])
+def test_jobs_leave_only_the_scratch_tables_that_their_result_reads(spark, awkward_dir, job):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.glob("scratch-*"))
+    result = JOBS[job](spark, awkward_dir)
+    left = {folder.name for folder in set(shared.glob("scratch-*")) - earlier}
+    assert left <= {Path(file).parent.name for file in result.inputFiles()}
