@@ -10,10 +10,15 @@ So no bucket is capped, a crowded one is spread over many tasks, every candidate
 once, and a text is shuffled once per tile and not once per pair. Tiles report link counts and a spanning
 forest; pairs become rows only in ``similar_pairs``.
 
+Counting the links of a group takes time in proportion to them. ``drop_near_copies`` needs only to know
+what is connected, so it first ties each crowded bucket to one of its blocks, and then skips the tiles
+within what that has connected. A huge group of near copies costs it no more than its size.
+
 Words are separated by ASCII white space, and case matters. A text of fewer than n words is one n-gram,
 so all null, empty and blank texts are alike. Every row counts as a document, whatever its ``doc_id``.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,7 +64,9 @@ def similarity_classes(documents: DataFrame, settings: JoinSettings = JoinSettin
     spark = documents.sparkSession
     with scratch_scope() as keep, freeing_shuffles(spark):
         signed = _sign(documents, settings)
-        classes = _classes(documents, signed, settings)
+        texts = _distinct_texts(signed)
+        forests = _forests(_tiles(documents, texts, _place(_bucket_members(texts), settings)), settings)
+        classes = _classes(texts, forests)
         labelled = join_skewed(signed.select("doc_id", "digest"), classes, ["digest"], spread_by="doc_id")
         return keep(labelled.select("doc_id", F.col("leader.doc_id").alias("class_id"), "n_links"))
 
@@ -68,7 +75,8 @@ def drop_near_copies(documents: DataFrame, settings: JoinSettings = JoinSettings
     """Exactly one row of each class: that with the smallest ``doc_id``, null last."""
     spark = documents.sparkSession
     with scratch_scope() as keep, freeing_shuffles(spark):
-        classes = _classes(documents, _sign(documents, settings), settings)
+        texts = _distinct_texts(_sign(documents, settings))
+        classes = _classes(texts, _connecting_forests(documents, texts, settings))
         leaders = keep(classes.where("digest = leader.digest").select(F.col("leader").alias("holder")))
     rows = documents.select(packed_row(), _holder(_digest())).join(leaders, "holder", "semi")
     repeat = F.row_number().over(Window.partitionBy("holder").orderBy(row_hash(F.col("row"))))
@@ -92,7 +100,7 @@ def similar_pairs(documents: DataFrame, settings: JoinSettings = JoinSettings())
     with scratch_scope() as keep, freeing_shuffles(spark):
         signed = _sign(documents, settings)
         texts = _distinct_texts(signed)
-        tiles = _tiles(documents, texts, settings)
+        tiles = _tiles(documents, texts, _place(_bucket_members(texts), settings))
         links = tiles.applyInArrow(list_links, "doc_id_1 long, doc_id_2 long, jaccard double")
         firsts = texts.select("digest", F.col("holder.doc_id").alias("first_id"))
         copies = join_skewed(signed.select("doc_id", "digest"), firsts, ["digest"], spread_by="doc_id")
@@ -134,42 +142,68 @@ def _distinct_texts(signed: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(documents: DataFrame, texts: DataFrame, settings: JoinSettings) -> GroupedData:
-    """The candidates with their texts, grouped by tile."""
-    candidates = materialize(_blocks_to_meet(texts, settings).join(texts, "digest"))
-    fetched = (
-        documents.select(_holder(_digest()), whole_text().cast("binary").alias("text"))
-        .join(candidates, "holder")
-        .dropDuplicates(["holder"])
-    )
-    doc_id = F.col("holder.doc_id").cast("long").alias("doc_id")
-    visits = fetched.select(doc_id, "digest", "copies", "buckets", "text", "block", F.explode("met").alias("other"))
-    return visits.withColumn("tile", F.sort_array(F.array("block", "other"))).groupBy("tile")
-
-
-def _blocks_to_meet(texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    """For each text that shares a bucket: its ``block``, and the blocks that it has ``met`` in any."""
+def _bucket_members(texts: DataFrame) -> DataFrame:
+    """One row per text and ``bucket`` that it shares with others, with the bucket's number of ``texts``."""
     banded = texts.select("digest", "grams", F.explode("buckets").alias("bucket"))
     shared = materialize(banded.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1"))
-    members = materialize(join_skewed(banded, shared, ["bucket"], "inner", spread_by="digest"))
+    return materialize(join_skewed(banded, shared, ["bucket"], "inner", spread_by="digest"))
 
+
+def _place(members: DataFrame, settings: JoinSettings, groups: DataFrame | None = None) -> DataFrame:
+    """Add each text's ``block``. Texts of a ``group`` that is known to be connected get blocks of their own."""
     homes = members.groupBy("digest", "grams").agg(
         F.max(F.struct("texts", "bucket"))["bucket"].alias("home"), F.collect_list("bucket").alias("shared")
     )
+    if groups is None:
+        homes = homes.withColumn("group", F.lit(None).cast("binary"))
+    else:
+        home = F.when(F.col("group").isNull(), F.col("home")).otherwise(F.xxhash64("group"))
+        homes = homes.join(groups, "digest", "left").withColumn("home", home)
     load = F.greatest(F.count("*") / settings.block_texts, F.sum("grams") / settings.block_grams)
     crowded = materialize(homes.groupBy("home").agg(F.ceil(load).alias("blocks")).where("blocks > 1"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("digest"), F.coalesce("blocks", F.lit(1))))
-    placed = materialize(
-        join_skewed(homes, crowded, ["home"], spread_by="digest").select(
-            "digest", block.alias("block"), F.explode("shared").alias("bucket")
+    block = F.xxhash64("home", F.pmod(F.xxhash64("digest"), F.coalesce("blocks", F.lit(1)))).alias("block")
+    placed = join_skewed(homes, crowded, ["home"], spread_by="digest")
+    return materialize(placed.select("digest", block, "group", F.explode("shared").alias("bucket")))
+
+
+def _largest_block(blocks: Column) -> Column:
+    return F.array(F.array_max(blocks))
+
+
+def _outside_main_group(blocks: Column) -> Column:
+    return F.filter(blocks, lambda each: each["group"].isNull() | (each["group"] != F.col("main_group")))
+
+
+def _tiles(
+    documents: DataFrame, texts: DataFrame, placed: DataFrame, hosts: Callable[[Column], Column] = _outside_main_group
+) -> GroupedData:
+    """The candidates with their texts, grouped by tile. In a bucket, the ``hosts`` meet all its blocks."""
+    grouped_size = F.when(F.col("group").isNotNull(), F.struct("count", "group"))
+    buckets = materialize(
+        placed.groupBy("bucket", "block", "group")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.collect_list(F.struct("count", "block", "group")).alias("blocks"),
+            F.max(grouped_size)["group"].alias("main_group"),
         )
+        .select("bucket", F.col("blocks.block").alias("present"), hosts(F.col("blocks"))["block"].alias("hosts"))
     )
-    present = materialize(placed.groupBy("bucket").agg(F.collect_set("block").alias("present")))
-    return (
-        join_skewed(placed, present, ["bucket"], "inner", spread_by="digest")
+    met = F.when(F.array_contains("hosts", F.col("block")), F.col("present")).otherwise(F.col("hosts"))
+    candidates = materialize(
+        join_skewed(placed, buckets, ["bucket"], "inner", spread_by="digest")
         .groupBy("digest", "block")
-        .agg(F.array_distinct(F.flatten(F.collect_list("present"))).alias("met"))
+        .agg(F.array_distinct(F.flatten(F.collect_list(met))).alias("met"))
+        .join(texts, "digest")
     )
+    fetched = (
+        documents.select(_holder(_digest()), whole_text().cast("binary").alias("text"))
+        .join(candidates, "holder")
+        .dropDuplicates(["holder"])
+    )
+    doc_id = F.col("holder.doc_id").cast("long").alias("doc_id")
+    visits = fetched.select(doc_id, "digest", "copies", "buckets", "text", "block", F.explode("met").alias("other"))
+    return visits.withColumn("tile", F.sort_array(F.array("block", "other"))).groupBy("tile")
 
 
 def _verify(tile: pa.Table, settings: JoinSettings) -> np.ndarray:
@@ -185,8 +219,8 @@ def _verify(tile: pa.Table, settings: JoinSettings) -> np.ndarray:
     return np.where(is_candidate & (jaccard >= settings.threshold), jaccard, 0)
 
 
-def _classes(documents: DataFrame, signed: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per ``digest``: its ``n_links``, and the ``leader`` of its class."""
+def _forests(tiles: GroupedData, settings: JoinSettings) -> DataFrame:
+    """Per tile and linked ``digest``: its ``links`` there, and a ``root`` that they connect it with."""
 
     def summarize(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("digest")
@@ -194,12 +228,30 @@ def _classes(documents: DataFrame, signed: DataFrame, settings: JoinSettings) ->
         columns = [tile["digest"], tile["digest"].take(_roots(linked)), linked @ tile["copies"].to_numpy()]
         return pa.table(columns, names=["digest", "root", "links"]).filter(linked.any(axis=1))
 
-    texts = _distinct_texts(signed)
-    tiles = _tiles(documents, texts, settings)
-    forests = materialize(tiles.applyInArrow(summarize, "digest binary, root binary, links long"))
-    components = connected_components(forests.select("digest", "root")).withColumnRenamed("node", "digest")
+    return materialize(tiles.applyInArrow(summarize, "digest binary, root binary, links long"))
+
+
+def _connecting_forests(documents: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Forests that connect the same texts as those of all tiles, but whose link counts mean nothing."""
+    members = _bucket_members(texts)
+    crowded = members.where(F.col("texts") > settings.block_texts)
+    if crowded.isEmpty():
+        return _forests(_tiles(documents, texts, _place(members, settings)), settings)
+    stars = _forests(_tiles(documents, texts, _place(crowded, settings), _largest_block), settings)
+    connected = _components(stars).withColumnRenamed("component", "group")
+    large = materialize(connected.groupBy("group").count().where(F.col("count") > settings.block_texts))
+    groups = join_skewed(connected, large, ["group"], "left_semi", spread_by="digest")
+    return stars.union(_forests(_tiles(documents, texts, _place(members, settings, groups)), settings))
+
+
+def _components(forests: DataFrame) -> DataFrame:
+    return connected_components(forests.select("digest", "root")).withColumnRenamed("node", "digest")
+
+
+def _classes(texts: DataFrame, forests: DataFrame) -> DataFrame:
+    """Per ``digest``: its ``n_links``, and the ``leader`` of its class."""
     links = forests.groupBy("digest").agg(F.sum("links").alias("links"))
-    linked = materialize(links.join(components, "digest").join(texts.select("digest", "holder"), "digest"))
+    linked = materialize(links.join(_components(forests), "digest").join(texts.select("digest", "holder"), "digest"))
     leaders = materialize(linked.groupBy("component").agg(F.min("holder").alias("leader")))
     led = join_skewed(linked.drop("holder"), leaders, ["component"], spread_by="digest")
     return texts.join(led, "digest", "left").select(

@@ -83,7 +83,22 @@ def test_classes_equal_brute_force(spark, rows, settings, no_broadcast):
 def test_a_crowded_bucket_is_spread_over_small_tiles(spark, rows):
     documents = corpus(spark, rows)
     texts = jaccard_join._distinct_texts(jaccard_join._sign(documents, SMALL_BLOCKS))
-    assert jaccard_join._tiles(documents, texts, SMALL_BLOCKS).count().agg(F.max("count")).first()[0] <= 48
+    placed = jaccard_join._place(jaccard_join._bucket_members(texts), SMALL_BLOCKS)
+    assert jaccard_join._tiles(documents, texts, placed).count().agg(F.max("count")).first()[0] <= 48
+
+
+def test_dropping_skips_most_tiles_of_a_large_group_and_keeps_the_same_rows(spark, rows, monkeypatch):
+    visits, forests = [], jaccard_join._forests
+
+    def count_visits(tiles, settings):
+        visits.append(tiles.count().agg(F.sum("count")).first()[0])
+        return forests(tiles, settings)
+
+    monkeypatch.setattr(jaccard_join, "_forests", count_visits)
+    group = [(1000 + seed, edited(prose(7, 200), 1, seed)) for seed in range(3000)]
+    kept = drop_near_copies(corpus(spark, rows + group), SMALL_BLOCKS)
+    assert bag(kept.select("doc_id")) == plain_classes(rows)[1] + bag([(1000,)])
+    assert sum(visits) < len(group) ** 2 / SMALL_BLOCKS.block_texts / 5
 
 
 def test_pairs_equal_brute_force(spark, rows):
