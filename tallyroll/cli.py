@@ -4,7 +4,8 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -59,11 +60,11 @@ _OPTIONS = {
 }
 
 
-def data_folder_jobs() -> dict[str, Job]:
+def data_folder_jobs(modules: Sequence[ModuleType] = (*_BATCH, *_STREAMING)) -> dict[str, Job]:
     """Every public function that needs only a session and a data folder, by name."""
     return {
         name: function
-        for module in (*_BATCH, *_STREAMING)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -72,8 +73,10 @@ def data_folder_jobs() -> dict[str, Job]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Iterable[Job] | None = None) -> int:
+    """Run the one of ``jobs`` that the arguments name; by default one of the roster jobs."""
+    jobs = jobs or (files.start_review, files.finish_review, *data_folder_jobs().values())
+    options = vars(_parser(jobs).parse_args(arguments))
     job, out_dir = options["job"], options["out_dir"]
     parameters = inspect.signature(job).parameters
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -98,10 +101,10 @@ def _required_parameters(job: Job) -> list[str]:
     return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Iterable[Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyroll", description="Count unique participants.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in (files.start_review, files.finish_review, *data_folder_jobs().values()):
+    for job in jobs:
         purpose = inspect.getdoc(job)
         summary = purpose.splitlines()[0].replace("%", "%%")
         _add_arguments(commands.add_parser(job.__name__, help=summary, description=purpose), job)
