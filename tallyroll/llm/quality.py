@@ -38,7 +38,7 @@ def fit_quality(
     """Learn from the texts whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
     The fit uses a reproducible sample of whole documents: at most ``max_documents``, with at most
-    ``max_lines`` lines together. Only their line features reach the driver. Null labels and ids are
+    ``max_lines`` lines together. Only their line features are collected. Null labels and ids are
     ignored, and of contradicting labels the lower holds. Without any label, every score is 0.5.
     """
     sample = _sample(documents, labels, max_documents, max_lines)

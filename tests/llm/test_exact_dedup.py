@@ -26,7 +26,8 @@ def check(documents, counters=None) -> None:
 def test_summaries_keep_the_misra_gries_bounds(spark, counters):
     chance = random.Random(counters)
     items = [int(chance.paretovariate(0.7)) for _ in range(4000)]
-    summary = dict(misra_gries(spark.createDataFrame(list(enumerate(items)), "serial long, item long"), counters).collect())
+    frame = spark.createDataFrame(list(enumerate(items)), "serial long, item long")
+    summary = dict(misra_gries(frame, counters).collect())
     assert 0 < len(summary) <= counters
     for item, count in Counter(items).items():
         assert count - len(items) / (counters + 1) <= summary.get(item, 0) <= count

@@ -32,7 +32,7 @@ def test_small_sets_are_exact(spark):
 
 
 def test_large_sets_are_estimated(spark):
-    pairs = [(f"{prose(at, shared)} {prose(99, 3000 - shared)}", prose(at, 4000)) for at, shared in enumerate(range(0, 3001, 500))]
+    pairs = [(f"{prose(at, 500 * at)} {prose(99, 3000 - 500 * at)}", prose(at, 4000)) for at in range(7)]
     for (alike, within, size), pair in zip(compare(spark, pairs, 512), pairs, strict=True):
         expected = truth(*pair)
         assert (alike, within) == pytest.approx(expected[:2], abs=0.08)
@@ -57,7 +57,8 @@ def test_sketches_of_parts_merge_to_that_of_the_group(spark):
 
 
 def test_text_form(spark):
-    assert spark.range(1).select(fingerprints.to_text(F.lit([-1, 10]).cast("array<long>"))).first()[0] == "f" * 16 + "0" * 15 + "a"
+    hashes = F.lit([-1, 10]).cast("array<long>")
+    assert spark.range(1).select(fingerprints.to_text(hashes)).first()[0] == "f" * 16 + "0" * 15 + "a"
 
 
 def test_no_rows(no_documents):

@@ -113,5 +113,6 @@ def test_job_is_accurate_on_labels_that_it_never_reads(spark, sample_dir, tmp_pa
 
     flipped = F.when(F.col("held_out"), 1 - F.col("quality")).otherwise(F.col("quality"))
     judged.select("doc_id", flipped.alias("quality")).write.parquet(f"{tmp_path}/labels.parquet")
-    load_documents(spark, sample_dir).select("doc_id", "text").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    texts = load_documents(spark, sample_dir).select("doc_id", "text")
+    texts.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert bag(jobs.quality_scores(spark, str(tmp_path))) == bag(scores)

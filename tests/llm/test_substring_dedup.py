@@ -61,7 +61,11 @@ def test_merged_shards_equal_a_sort_of_all_suffixes(shards):
 @settings(deadline=None)
 @given(STRINGS, st.integers(1, 9), st.integers(1, 60))
 def test_later_occurrences_equal_brute_force(strings, length, shard_symbols):
-    windows = [(number, at, each[at : at + length]) for number, each in enumerate(strings) for at in range(len(each) - length + 1)]
+    windows = [
+        (number, at, each[at : at + length])
+        for number, each in enumerate(strings)
+        for at in range(len(each) - length + 1)
+    ]
     contents = [content for *_, content in windows]
     expected = [window[:2] for order, window in enumerate(windows) if contents.index(window[2]) < order]
     assert list(zip(*bwt.later_occurrences(pa.array(strings), length, shard_symbols), strict=True)) == expected
