@@ -39,28 +39,18 @@ class ChainModel(NamedTuple):
 
 
 def forward_backward(evidence: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> Posterior:
-    """Messages are log odds of label 1. Each step advances all chains that are still that long."""
-    offsets = offsets_of(lengths)
-    longest_first = np.argsort(-lengths)
-    firsts, lasts = offsets[:-1][longest_first], offsets[1:][longest_first] - 1
-    still_going = len(lengths) - np.cumsum(np.bincount(lengths))
-
-    forward, backward, log_normalizer = evidence.copy(), np.zeros(len(evidence)), 0.0
-    for step, chains in enumerate(still_going[1:-1], start=1):
-        at = firsts[:chains] + step
-        reach = np.logaddexp(transitions[0], forward[at - 1, None] + transitions[1])
-        forward[at] += reach[:, 1] - reach[:, 0]
-        log_normalizer += reach[:, 0].sum()
-        at = lasts[:chains] - step
-        reach = np.logaddexp(transitions[:, 0], (evidence[at + 1] + backward[at + 1])[:, None] + transitions[:, 1])
-        backward[at] = reach[:, 1] - reach[:, 0]
-
-    marginals = _sigmoid(forward + backward)
-    later = _not_first(lengths)
-    label_now = np.stack([1 - marginals[later], marginals[later]], axis=1)
-    after_one = (label_now * _sigmoid(forward[later - 1, None] + transitions[1] - transitions[0])).sum(axis=0)
-    expected = np.stack([label_now.sum(axis=0) - after_one, after_one])
-    return Posterior(marginals, expected, log_normalizer + np.logaddexp(0, forward[lasts]).sum())
+    """The backward messages are the forward ones of the reversed chains."""
+    softplus, passing = np.logaddexp(0, evidence), np.exp(transitions)
+    own = np.exp([-softplus, evidence - softplus])
+    follows = np.zeros(len(evidence), bool)
+    follows[_not_first(lengths)] = True
+    forward = _beliefs(np.where(follows, passing[..., None], 1) * own)
+    backward = _beliefs((np.where(np.roll(follows, -1), passing.T[..., None], 1) * own)[..., ::-1])[:, ::-1]
+
+    arriving = np.roll(forward, 1, axis=1)[:, None] * np.where(follows, passing[..., None], 1)
+    pairs = _normalized(arriving * backward)
+    log_normalizer = np.log((arriving * own).sum(axis=(0, 1))).sum() + softplus.sum()
+    return Posterior(np.minimum(pairs[:, 1].sum(axis=0), 1), (pairs * follows).sum(axis=2), log_normalizer)
 
 
 def fit_chains(features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, ridge: float) -> ChainModel:
@@ -113,5 +103,18 @@ def _not_first(lengths: np.ndarray) -> np.ndarray:
     return np.delete(np.arange(lengths.sum()), offsets_of(lengths)[:-1])
 
 
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+def _beliefs(steps: np.ndarray) -> np.ndarray:
+    """The chances of both labels after each step, a 2 x 2 matrix along the last axis.
+
+    Neighbouring steps are multiplied and the half as long problem is solved first, so a chain of a
+    million items takes twenty array operations in turn and not a million.
+    """
+    beliefs = np.ones((2, steps.shape[2] + 1))
+    if steps.shape[2] > 1:
+        beliefs[:, 2::2] = _beliefs(_normalized((steps[:, :, None, :-1:2] * steps[..., 1::2]).sum(axis=1)))
+    beliefs[:, 1::2] = _normalized(beliefs[:, None, :-1:2] * steps[..., ::2]).sum(axis=0)
+    return beliefs[:, 1:]
+
+
+def _normalized(matrices: np.ndarray) -> np.ndarray:
+    return matrices / matrices.sum(axis=(0, 1))

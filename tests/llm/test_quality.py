@@ -52,6 +52,13 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
     assert posterior.log_normalizer == pytest.approx(log_normalizer)
 
 
+def test_a_very_long_chain_with_extreme_evidence_stays_finite():
+    evidence = np.resize([900.0, -900.0, 0.0], 300_000)
+    posterior = forward_backward(evidence, np.zeros((2, 2)), np.array([300_000]))
+    assert np.allclose(posterior.marginals, np.resize([1, 0, 0.5], 300_000))
+    assert posterior.log_normalizer == pytest.approx(100_000 * (900 + np.log(2)))
+
+
 def test_the_chain_beats_lone_items_where_labels_persist():
     chance = np.random.default_rng(1)
     labels = np.cumsum(chance.random(4000) < 0.05) % 2
