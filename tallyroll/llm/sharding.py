@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.llm.corpus import packed_row, row_hash, unpack_row
 from tallyroll.llm.ordered import with_total_before
+from tallyroll.operators.sizing import shuffle_partitions
 
 _ROUNDS = 8
 
@@ -87,7 +88,12 @@ def row_number_at(shard: Column, slot: Column, rows: int, shards: int, seed: int
 def write_shards(documents: DataFrame, path: str, shards: int, seed: int = 0) -> None:
     """Write a new folder with a subfolder per shard, whose files by name hold its rows in slot order."""
     placed = assign_shards(documents, shards, seed)
-    placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
+    # Slots are dense, so a row's file follows by arithmetic, without the sampling pass of a sort.
+    files_per_shard = -(-shuffle_partitions(documents.sparkSession) // shards)
+    slots_per_file = documents.count() // (shards * files_per_shard) + 1
+    file = (F.col("shard") * files_per_shard + _divide(F.col("slot"), slots_per_file)).cast("int")
+    in_files = placed.repartitionById(shards * files_per_shard, file).sortWithinPartitions("shard", "slot")
+    in_files.write.partitionBy("shard").parquet(path)
 
 
 def _divide(number: Column, divisor: int) -> Column:
