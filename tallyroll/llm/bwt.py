@@ -15,13 +15,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tallyroll.llm.batches import changes, even_runs, flatten
+from tallyroll.llm.batches import changes, even_runs, flatten, offsets_of
 
 END = 0
 
 # Small enough for a shard to be sorted within the processor's cache, three ranks at a time.
 SHARD_SYMBOLS = 30_000
 
+_ROW_BITS = 27
+_ROW_SHIFT = _ROW_BITS + 8
+
+# The step to a row that has found its place.
+_SKIPPED = -1
+
 
 class Transform(NamedTuple):
     """For each suffix in sorted order: the symbol before it, and where it begins."""
@@ -67,35 +73,32 @@ def merge(shards: Sequence[np.ndarray], depth: int) -> Merged:
     Rows that agree so far form a block. A pass steps back from the unsettled rows, in their current
     order, to the rows whose suffixes are one symbol longer; that orders each block one symbol further.
     """
-    symbols = np.concatenate(shards)
-    step_back, first_symbols, base = np.empty(len(symbols), np.int64), np.empty_like(symbols), 0
-    for shard in shards:
-        step_back[base + np.argsort(shard, kind="stable")] = np.arange(base, base + len(shard))
-        base += len(shard)
-    first_symbols[step_back] = symbols
+    symbols, bases = np.concatenate(shards), offsets_of([len(shard) for shard in shards])
+    if len(symbols) >= 2**_ROW_BITS:
+        raise ValueError("too many symbols for one merge")
+    shorter = np.concatenate([base + np.argsort(shard, kind="stable") for base, shard in zip(bases, shards)])
+    first_symbols, places = symbols[shorter], np.arange(len(symbols))
+    # One number holds all that a step back needs: the new row, room for the old row's block, and the byte.
+    step_back = np.empty(len(symbols), np.int64)
+    step_back[shorter] = places << _ROW_SHIFT | (first_symbols - 1).astype(np.uint8)
 
     rows = np.argsort(first_symbols, kind="stable")
-    places = np.arange(len(rows))
     opens = changes(first_symbols[rows]) | (first_symbols[rows] == END)
-    interleave, common, block = rows.copy(), np.where(opens, 0, depth), np.empty_like(rows)
-    block[rows] = np.maximum.accumulate(places * opens)
-
+    interleave, common = np.empty_like(rows), np.where(opens, 0, depth)
     for shared in range(1, depth):
         unsettled = ~(opens & np.append(opens[1:], True))
-        block_of_row = block[rows]
-        block[rows[~unsettled]] = -1
-        places, opens = places[unsettled], opens[unsettled]
-        if not len(places):
+        if not unsettled.any():
             break
-        longer = step_back[rows]
-        wanted = np.flatnonzero(block[longer] >= 0)
-        wanted = wanted[np.argsort(symbols[rows[wanted]], kind="stable")]
-        rows = longer[wanted]
-        parts = changes(block_of_row[wanted]) & ~opens
-        common[places[parts]] = shared
-        opens |= parts
-        interleave[places] = rows
-        block[rows] = np.maximum.accumulate(places * opens)
+        settled = np.flatnonzero(~unsettled)
+        interleave[places[settled]] = rows[settled]
+        step_back[shorter[rows[settled]]] = _SKIPPED
+        steps = np.cumsum(opens.astype(np.int64)) << 8 | step_back.take(rows)
+        steps = steps[steps != _SKIPPED]
+        steps = steps.take(np.argsort(steps.astype(np.uint8), kind="stable"))
+        places, rows, refined = places[unsettled], steps >> _ROW_SHIFT, changes(steps & (2**_ROW_SHIFT - 1))
+        common[places[np.flatnonzero(refined != opens[unsettled])]] = shared
+        opens = refined
+    interleave[places] = rows
     return Merged(interleave, common)
 
 
