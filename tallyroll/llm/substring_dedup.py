@@ -13,11 +13,13 @@ divided once, so that all that begin with the same ``min_length`` bytes are in o
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -33,6 +35,7 @@ from tallyroll.llm.batches import (
     map_texts,
     offsets_of,
     scramble,
+    slices,
 )
 from tallyroll.llm.corpus import freeing_shuffles, packed_row, unpack_row, whole_text
 from tallyroll.llm.passages import CORPUS_ORDER, SPANS, cut, fold_copies, join_spans
@@ -51,6 +54,9 @@ _SYMBOLS_PER_MERGE = 4 * bwt.SHARD_SYMBOLS
 _SIGHTINGS = 50
 _MAX_CROWDED_KEYS = 1_000_000
 
+# What a parcel says about each of its passages. One half of a key picks the bucket, so only the other travels.
+_LABEL = np.dtype({"names": [*SPANS.names, "key", "has_text"], "formats": ["<i8", "<i8", "<i4", "<i4", "<u4", "?"]})
+
 
 def remove_repeats(
     documents: DataFrame, min_length: int = MIN_LENGTH, crowded_passages: int = CROWDED_PASSAGES
@@ -96,13 +102,12 @@ def _repeated_spans(texts: DataFrame, length: int, crowded_passages: int, bucket
             yield _to_parcels(_fold(held), buckets)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parcels = (_from_parcel(parcel.as_buffer()) for batch in batches for parcel in batch["parcel"])
+        parcels = (_from_parcels(batch["parcel"][rows]) for batch in batches for rows in slices(batch["parcel"]))
         distinct = []
         for held in _in_loads(parcels):
-            is_span = held["text"].is_null()
-            earliest, copies = fold_copies(pa.concat_tables([*distinct, held.filter(pc.invert(is_span))]))
-            distinct = [earliest]
-            yield from pa.concat_tables([held.select(SPANS.names).filter(is_span), copies]).to_batches()
+            earliest, copies = fold_copies(pa.concat_tables([*distinct, held.filter(held["has_text"])]))
+            distinct, passed_on = [earliest], held.select(SPANS.names).filter(pc.invert(held["has_text"]))
+            yield from pa.concat_tables([passed_on, copies]).to_batches()
         for spans in _merge_and_search(distinct[0], length):
             yield from spans.to_batches()
 
@@ -149,24 +154,30 @@ def _in_loads(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
 
 
 def _to_parcels(passages: pa.Table, buckets: int) -> pa.RecordBatch:
-    """One half of a key picks the bucket; only the other half has to travel."""
-    keys = passages["key"].to_numpy()
-    targets = ((keys >> 32) % buckets).astype(np.int32)
+    """Per bucket, two Zstandard frames: the labels, as all first bytes, all second bytes and so on; and the texts."""
+    targets = ((passages["key"].to_numpy() >> 32) % buckets).astype(np.int32)
     order = np.argsort(targets, kind="stable")
-    passages = passages.drop_columns("key").append_column("key", pa.array(keys.astype(np.uint32))).take(order)
-    targets, firsts, counts = np.unique(targets[order], return_index=True, return_counts=True)
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    parcels = []
-    for first, count in zip(firsts, counts, strict=True):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, passages.schema, options=options) as writer:
-            writer.write_table(passages.slice(first, count))
-        parcels.append(sink.getvalue().to_pybytes())
-    return pa.record_batch({"bucket": targets, "parcel": pa.array(parcels, pa.binary())})
-
-
-def _from_parcel(parcel: pa.Buffer) -> pa.Table:
-    return pa.ipc.open_stream(parcel, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+    passages, targets = passages.append_column("has_text", passages["text"].is_valid()).take(order), targets[order]
+    labels = np.rec.fromarrays([passages[name].to_numpy() for name in _LABEL.names], _LABEL)
+    planes = labels.view(np.uint8, np.ndarray).reshape(-1, _LABEL.itemsize).T
+    data, offsets = flatten(passages["text"].combine_chunks())
+    firsts, compress = np.flatnonzero(changes(targets)), zstandard.ZstdCompressor().compress
+    parcels = [
+        compress(planes[:, first:last].tobytes()) + compress(data[offsets[first] : offsets[last]])
+        for first, last in pairwise([*firsts.tolist(), len(targets)])
+    ]
+    return pa.record_batch({"bucket": targets[firsts], "parcel": pa.array(parcels, pa.binary())})
+
+
+def _from_parcels(parcels: pa.Array) -> pa.Table:
+    decompressor, planes, texts = zstandard.ZstdDecompressor(), [], []
+    for parcel in parcels.to_numpy(False):
+        first_frame = decompressor.decompressobj()
+        planes.append(np.frombuffer(first_frame.decompress(parcel), np.uint8).reshape(_LABEL.itemsize, -1))
+        texts.append(decompressor.decompress(first_frame.unused_data))
+    labels = np.frombuffer(np.hstack(planes).T.tobytes(), _LABEL)
+    text = binary_array(np.frombuffer(b"".join(texts), np.uint8), offsets_of(labels["size"] * labels["has_text"]))
+    return pa.table({**{name: labels[name].copy() for name in _LABEL.names}, "text": text})
 
 
 def _merge_and_search(passages: pa.Table, length: int) -> Iterator[pa.Table]:
