@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,6 +77,16 @@ def places_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
 
 
+def rows_from(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A matrix of the ``width`` values from each of ``starts`` on, with zeros beyond the last value."""
+    return sliding_window_view(np.append(values, np.zeros(width, values.dtype)), width)[starts]
+
+
+def leading(counts: np.ndarray, width: int) -> np.ndarray:
+    """A mask of the first ``counts`` cells, at most ``width``, in each row of a matrix."""
+    return sliding_window_view(np.arange(2 * width) < width, width)[width - counts]
+
+
 def changes(values: np.ndarray) -> np.ndarray:
     """Where a value differs from the one before it. The first always does."""
     differs = np.ones(len(values), bool)

@@ -11,7 +11,7 @@ tokens. The rank file is read where the job is submitted and travels with it.
 import base64
 import hashlib
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from functools import lru_cache
 from itertools import chain, islice, pairwise
 from pathlib import Path
@@ -89,7 +89,7 @@ class Vocabulary:
         self._whole_tokens = PerfectHash(self._tokens)
         # Only for its regular expressions, which agree with tiktoken's on what is a letter or a number.
         self._split = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
-        self._pieces = PieceEncoder(self._encode_pieces)
+        self._pieces = PieceEncoder(self._encode_pieces, self._ids.max())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         ids, offsets = self._pieces.encode(texts)
@@ -100,7 +100,7 @@ class Vocabulary:
         data, token_offsets = flatten(self._tokens.take(tokens))
         return binary_array(data, token_offsets[offsets_of(pc.fill_null(ids.value_lengths(), 0).to_numpy())])
 
-    def _encode_pieces(self, pieces: list[str]) -> Iterator[list[int]]:
+    def _encode_pieces(self, pieces: list[str]) -> pa.ListArray:
         matches = [self._split(piece) for piece in pieces]
         pre_tokens = [match.encode() for match, _ in chain.from_iterable(matches)]
         found = self._whole_tokens.find(pa.array(pre_tokens, pa.large_binary()))
@@ -109,7 +109,8 @@ class Vocabulary:
             [rank] if rank >= 0 else merge_bytes(pre_token, self._ranks)
             for pre_token, rank in zip(pre_tokens, whole, strict=True)
         )
-        return (list(chain.from_iterable(islice(encoded, len(each)))) for each in matches)
+        per_piece = [list(chain.from_iterable(islice(encoded, len(each)))) for each in matches]
+        return pa.array(per_piece, pa.list_(pa.uint32()))
 
 
 def merge_bytes(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:

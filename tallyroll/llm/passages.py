@@ -13,9 +13,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
-from tallyroll.llm.batches import GOLDEN, binary_array, changes, flatten, offsets_of, places_within, scramble
+from tallyroll.llm.batches import (
+    GOLDEN,
+    binary_array,
+    changes,
+    flatten,
+    leading,
+    offsets_of,
+    places_within,
+    rows_from,
+    scramble,
+)
 
 SPANS = pa.schema({"doc": pa.int64(), "variant": pa.int64(), "start": pa.int32(), "size": pa.int32()})
 CORPUS_ORDER = [("doc", "ascending"), ("variant", "ascending"), ("start", "ascending")]
@@ -118,6 +127,4 @@ def _doubling(total: int) -> Iterator[int]:
 
 def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
     width = int(sizes.max())
-    rows = sliding_window_view(np.append(data, np.zeros(width, np.uint8)), width)[starts]
-    masks = sliding_window_view(np.arange(2 * width) < width, width)[width - sizes]
-    return binary_array(rows[masks], offsets_of(sizes))
+    return binary_array(rows_from(data, starts, width)[leading(sizes, width)], offsets_of(sizes))

@@ -6,22 +6,24 @@ mostly single words, encode on their own to the same ids as in their text. Nearl
 
 import os
 import string
-from collections.abc import Callable, Iterable, Sequence
-from itertools import batched
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 
-from tallyroll.llm.batches import binary_array, flatten
+from tallyroll.llm.batches import GOLDEN, binary_array, flatten, leading, offsets_of, rows_from, scramble
 
 # How byte-level BPE vocabularies split a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_PIECES = 500_000
-_LONGEST_REMEMBERED = 48
-_PIECES_PER_CALL = 4096
+# The cache has this many slots, each for a piece of fewer bytes and no more ids than these. That makes
+# 100 MB for a vocabulary of 16-bit ids.
+_SLOTS, _SLOT_BYTES, _SLOT_IDS = 2**21, 24, 12
+
+# How many rivals for its slot a much used piece outlasts.
+_MAX_CREDIT = 3
 
 _LETTER, _PUNCTUATION, _MAYBE_SPACE = 1, 2, 3
 _KINDS = np.zeros(256, np.uint8)
@@ -37,32 +39,64 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class PieceEncoder:
-    """Encodes texts through ``encode_pieces``, and remembers a bounded number of its answers."""
+    """Encodes texts through ``encode_pieces``, and caches its answers in a table of fixed size.
+
+    A piece's hash names its one slot, which holds the piece's own bytes, so a hit is never mistaken.
+    Every hit earns the piece credit, and every other piece that wants the slot costs it some.
+    """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[Sequence[int]]]):
+    def __init__(self, encode_pieces: Callable[[list[str]], pa.ListArray], largest_id: int, slots: int = _SLOTS):
         self._encode_pieces = encode_pieces
-        self._known: dict[bytes, bytes] = {}
+        self._keys = np.zeros((slots, _SLOT_BYTES // 8), np.uint64)
+        self._ids = np.zeros((slots, _SLOT_IDS), np.min_scalar_type(largest_id))
+        self._counts, self._credit = np.zeros((2, slots), np.int8)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets at which those of each begin and the last end."""
         data, offsets = flatten(texts)
         cuts = _safe_cuts(data, offsets)
         pieces = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(pieces.dictionary.to_numpy(False).tolist()), pa.large_binary())
-        id_bytes, piece_offsets = flatten(encoded.take(pieces.indices))
+        id_bytes, piece_offsets = flatten(self._look_up(pieces.dictionary).take(pieces.indices))
         return id_bytes.view(ID_TYPE), piece_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_PIECES:
-            self._known.clear()
-        found = list(map(self._known.get, pieces))
-        for missing in batched([at for at, ids in enumerate(found) if ids is None], _PIECES_PER_CALL):
-            fresh = self._encode_pieces([pieces[at].decode(errors="replace") for at in missing])
-            for at, ids in zip(missing, fresh, strict=True):
-                found[at] = np.array(ids, ID_TYPE).tobytes()
-                if len(pieces[at]) <= _LONGEST_REMEMBERED:
-                    self._known[pieces[at]] = found[at]
-        return found
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each of the distinct ``pieces``, as bytes."""
+        keys, slots = self._keys_and_slots(pieces)
+        is_hit = (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        hits, counts = slots[is_hit], self._counts[slots[is_hit]]
+        self._credit[hits] = np.minimum(self._credit[hits] + 1, _MAX_CREDIT)
+        known = _as_bytes(self._ids.take(hits, axis=0)[leading(counts, _SLOT_IDS)], offsets_of(counts))
+
+        missed = [piece.decode(errors="replace") for piece in pieces.filter(~is_hit).to_numpy(False)]
+        fresh = self._encode_pieces(missed)
+        ids, offsets = fresh.values.to_numpy(), fresh.offsets.to_numpy()
+        self._remember(keys[~is_hit], slots[~is_hit], ids, offsets)
+        places = np.where(is_hit, np.cumsum(is_hit), len(hits) + np.cumsum(~is_hit)) - 1
+        return pa.concat_arrays([known, _as_bytes(ids, offsets)]).take(places)
+
+    def _keys_and_slots(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A key is the piece, padded with zeros, and in the last byte its length."""
+        data, offsets = flatten(pieces)
+        lengths = np.minimum(np.diff(offsets), _SLOT_BYTES)
+        keys = rows_from(data, offsets[:-1], _SLOT_BYTES) * leading(lengths, _SLOT_BYTES)
+        keys[:, -1] = lengths
+        hashes = np.zeros(len(keys), np.uint64)
+        for part in keys.view(np.uint64).T:
+            hashes = scramble(hashes * GOLDEN + part)
+        return keys.view(np.uint64), (hashes % len(self._keys)).view(np.int64)
+
+    def _remember(self, keys: np.ndarray, slots: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> None:
+        counts, credit = np.diff(offsets), self._credit[slots]
+        self._credit[slots] = np.maximum(credit - 1, 0)
+        fitting = np.flatnonzero((keys.view(np.uint8)[:, -1] < _SLOT_BYTES) & (counts <= _SLOT_IDS) & (credit == 0))
+        slots, firsts = np.unique(slots[fitting], return_index=True)
+        chosen = fitting[firsts]
+        self._keys[slots], self._counts[slots] = keys[chosen], counts[chosen]
+        self._ids[slots] = rows_from(ids, offsets[chosen], _SLOT_IDS)
+
+
+def _as_bytes(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return binary_array(ids.astype(ID_TYPE), offsets.astype(np.int64) * ID_TYPE.itemsize)
 
 
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -24,7 +24,7 @@ import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import batched, chain, pairwise
 from pathlib import Path
 from typing import NamedTuple
 from urllib.parse import urlparse
@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyroll.llm import simple8b
-from tallyroll.llm.batches import even_runs, let_workers_import, offsets_of, slices
+from tallyroll.llm.batches import even_runs, flatten, let_workers_import, offsets_of, slices
 from tallyroll.llm.corpus import freeing_shuffles, whole_text
 from tallyroll.llm.ordered import with_total_before
 from tallyroll.llm.pieces import ID_TYPE, PieceEncoder
@@ -52,6 +52,7 @@ IDS_PER_FILE = 4_000_000
 
 _HEADER = struct.Struct("<8s5Q")
 _IDS_PER_BATCH = 500_000
+_PIECES_PER_CALL = 256
 _READ_BACK = {"doc_id": "long", "start": "long", "n_tokens": "long", "ids_crc32": "long", "ids": "array<int>"}
 
 
@@ -189,9 +190,19 @@ def _load(definition: str) -> PieceEncoder:
     tokenizer.encode_special_tokens = True
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    return PieceEncoder(
-        lambda pieces: [each.ids for each in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-    )
+    vocabulary = tokenizer.get_vocab()
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+
+    def encode_pieces(pieces: list[str]) -> pa.ListArray:
+        """Many pieces to a call. A token has one character per byte, which tells where each piece ends."""
+        calls = list(batched(pieces, _PIECES_PER_CALL))
+        encoded = tokenizer.encode_batch_fast(calls, is_pretokenized=True, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(each.ids for each in encoded), ID_TYPE)
+        offsets = np.searchsorted(offsets_of(token_bytes[ids]), flatten(pa.array(pieces, pa.string()))[1])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
+
+    return PieceEncoder(encode_pieces, len(token_bytes) - 1)
 
 
 def _open_folder(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tallyroll.llm import jobs, simple8b
+from tallyroll.llm import jobs, simple8b, token_files
 from tallyroll.llm.corpus import load_documents
 from tallyroll.llm.pieces import PieceEncoder, tokenizer_file
 from tallyroll.llm.token_files import TokenFile, read_token_files, write_token_files
@@ -52,13 +52,25 @@ def test_a_large_id_is_escaped_and_does_not_widen_its_word():
     assert packed.escapes.tolist() == [50_000]
 
 
+@pytest.fixture(scope="module", params=["as used", "tiny cache"])
+def piece_encoder(request, tokenizer_path, encode):
+    if request.param == "as used":
+        return token_files._load(Path(tokenizer_path).read_text())
+    return PieceEncoder(lambda pieces: pa.array(map(encode, pieces), pa.list_(pa.uint32())), 2**20, slots=7)
+
+
 @settings(deadline=None, max_examples=400)
 @given(texts=TRICKY_TEXTS)
-def test_pieces_encode_as_their_texts_do(encode, texts):
-    ids, offsets = PieceEncoder(lambda pieces: map(encode, pieces)).encode(pa.array(texts, pa.string()))
+def test_pieces_encode_as_their_texts_do(piece_encoder, encode, texts):
+    ids, offsets = piece_encoder.encode(pa.array(texts, pa.string()))
     assert [each.tolist() for each in np.split(ids, offsets)[1:-1]] == [encode(text) for text in texts]
 
 
+def test_pieces_that_begin_alike_are_never_confused(piece_encoder, encode):
+    for text in [" " + "a" * length + end for length in range(20, 27) for end in ("", "b", "c")] * 2:
+        assert piece_encoder.encode(pa.array([text]))[0].tolist() == encode(text)
+
+
 def test_odd_rows_make_the_round_trip(spark, odd_documents, out_dir, tokenizer_path, encode):
     write_token_files(odd_documents, out_dir, tokenizer_path, end_id=50_256)
     rows = read_token_files(spark, out_dir).collect()
