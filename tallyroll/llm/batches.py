@@ -34,12 +34,15 @@ def let_workers_import(spark: SparkSession) -> None:
 def map_texts(function: Callable[..., pa.Array], returns: str, text: Column, *others: Column) -> Column:
     """Apply ``function`` to slices of about a megabyte: whole texts as binary, and the ``others``."""
 
-    def over_slices(*columns: pa.Array) -> pa.Array:
-        parts = (function(*(column[rows] for column in columns)) for rows in slices(columns[0]))
-        return pa.concat_arrays(list(parts))
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch.flatten()
+            for rows in slices(columns[0]):
+                yield function(*(column[rows] for column in columns))
+        pa.default_memory_pool().release_unused()
 
     let_workers_import(SparkSession.active())
-    return F.arrow_udf(over_slices, returns)(text.cast("binary"), *others)
+    return F.arrow_udf(over_slices, returns)(F.struct(text.cast("binary"), *others))
 
 
 def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:

@@ -28,6 +28,7 @@ from tallyroll.llm.corpus import whole_text
 from tallyroll.llm.perfect_hash import PerfectHash
 from tallyroll.llm.pieces import SPLIT_PATTERN, PieceEncoder
 
+_CACHED_PIECES = 2**20
 _CHECKED = {"ids": "array<int>", "n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}
 
 
@@ -89,7 +90,7 @@ class Vocabulary:
         self._whole_tokens = PerfectHash(self._tokens)
         # Only for its regular expressions, which agree with tiktoken's on what is a letter or a number.
         self._split = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
-        self._pieces = PieceEncoder(self._encode_pieces, self._ids.max())
+        self._pieces = PieceEncoder(self._encode_pieces, self._ids.max(), _CACHED_PIECES)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         ids, offsets = self._pieces.encode(texts)
