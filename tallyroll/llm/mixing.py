@@ -109,7 +109,7 @@ def _plan(
     rows = materialize(
         documents.select(
             packed_row(), "source", size.alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("draw")
-        ).withColumn("tie", row_hash(F.col("row")))
+        ).withColumns({"tie": row_hash(F.col("row")), "bytes": F.octet_length(F.col("row").cast("string"))})
     )
     sources = materialize(weighting(rows.groupBy("source").agg(F.sum("size").alias("source_size"))))
     targets = source_targets(sources, share, max_epochs).select("source", "source_size", "target")
@@ -122,6 +122,7 @@ def _plan(
         F.col("expected"),
         order=[F.col("size"), F.col("draw"), F.col("tie")],
         within=F.col("source"),
+        weight=F.col("bytes"),
     )
     offset = (F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(10**_DIGITS)) / 10**_DIGITS).cast(_EXACT)
     begin = F.col("before").cast(f"decimal(30, {_DIGITS})") + offset

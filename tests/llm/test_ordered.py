@@ -1,4 +1,5 @@
 from collections import defaultdict
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -24,3 +25,15 @@ def test_ranges_are_ordered_and_none_is_large(spark):
     assert list(numbers) == list(range(ranges.last + 1))
     assert list(firsts) == sorted(firsts)
     assert max(counts) < 20_000 / 8
+
+
+def test_ranges_are_even_in_weight(spark):
+    frame = spark.range(20_000).withColumn("bytes", F.when(F.col("id") >= 19_800, 1000).otherwise(1))
+    number = Ranges(frame, F.col("id"), F.col("bytes")).number_of(F.col("id"))
+    assert max(total for _, total in frame.groupBy(number).sum("bytes").collect()) < 220_000 / 8
+
+
+def test_decimal_totals_lose_no_digit(spark):
+    step = Decimal("1.000000000001")
+    found = with_total_before(spark.range(2000), "before", F.lit(step).cast("decimal(18, 12)"), [F.col("id")])
+    assert all(row.before == row.id * step for row in found.collect())
