@@ -32,25 +32,34 @@ CORPUS_ORDER = [("doc", "ascending"), ("variant", "ascending"), ("start", "ascen
 _WINDOWS_AT_ONCE = 2**17
 
 
-def cut(texts: pa.RecordBatch, length: int, crowded: np.ndarray) -> Iterator[pa.Table]:
-    """Tables of the passages of ``doc``, ``variant`` and ``text``. Each window is in exactly one passage.
-
-    A window whose key is among the sorted ``crowded`` ones becomes a passage of its own, under the hash
-    of all its bytes. That spreads a line which very many texts have, each in another context.
-    """
+def cut(texts: pa.RecordBatch, length: int) -> Iterator[pa.Table]:
+    """Tables of the passages of ``doc``, ``variant`` and ``text``. Each window is in exactly one passage."""
     data, offsets = flatten(texts["text"])
     edges = np.sort(np.concatenate([offsets, offsets - length + 1]))
     for base in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
         stretch = data[base : base + _WINDOWS_AT_ONCE + length - 1]
         inside = slice(*np.searchsorted(edges, [base, base + len(stretch) - length + 1]))
-        keys, starts, windows = _runs_of_windows(stretch, length, edges[inside] - base, crowded)
+        keys, starts, windows = _runs_of_windows(stretch, length, edges[inside] - base)
         rows = np.searchsorted(offsets, base + starts, side="right") - 1
         whole = base + starts + length <= offsets[rows + 1]
         if whole.any():
             keys, starts, sizes, rows = keys[whole], starts[whole], windows[whole] + length - 1, rows[whole]
             places = [texts["doc"].take(rows), texts["variant"].take(rows), base + starts - offsets[rows], sizes]
-            passages = pa.table(places, schema=SPANS).append_column("key", pa.array(keys))
-            yield passages.append_column("text", _gather(stretch, starts, sizes))
+            yield _as_passages(places, keys, stretch, starts)
+
+
+def single_windows(passages: pa.Table, length: int) -> Iterator[pa.Table]:
+    """Make each window a passage of its own, under the hash of all its bytes.
+
+    That spreads the passages of a line which very many texts have, each in another context.
+    """
+    for part in passages.to_batches(max_chunksize=_WINDOWS_AT_ONCE // length + 1):
+        data, offsets = flatten(part["text"])
+        windows = np.diff(offsets) - length + 1
+        rows, shifts = np.repeat(np.arange(len(part)), windows), places_within(windows)
+        starts, sizes = offsets[rows] + shifts, np.full(len(rows), length)
+        places = [part["doc"].take(rows), part["variant"].take(rows), part["start"].to_numpy()[rows] + shifts, sizes]
+        yield _as_passages(places, scramble(_rolling_hashes(data, length)[starts]), data, starts)
 
 
 def fold_copies(passages: pa.Table) -> tuple[pa.Table, pa.Table]:
@@ -77,9 +86,7 @@ def join_spans(spans: pa.Table) -> pa.Table:
     return pa.table([doc[firsts], variant[firsts], starts[firsts], joined], schema=SPANS)
 
 
-def _runs_of_windows(
-    data: np.ndarray, length: int, edges: np.ndarray, crowded: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _runs_of_windows(data: np.ndarray, length: int, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The key, first window and number of windows of each passage. One begins at each of ``edges``."""
     anchor_length = -(-length // 3)
     hashes = _rolling_hashes(data, anchor_length)
@@ -87,17 +94,7 @@ def _runs_of_windows(
     opens = changes(anchors)
     opens[edges] = True
     starts = np.flatnonzero(opens)
-    keys, windows = scramble(hashes[anchors[starts]]), np.diff(starts, append=len(anchors))
-
-    is_crowded = np.searchsorted(crowded, keys) < np.searchsorted(crowded, keys, side="right")
-    if not is_crowded.any():
-        return keys, starts, windows
-    singles = np.repeat(starts[is_crowded], windows[is_crowded]) + places_within(windows[is_crowded])
-    return (
-        np.append(keys[~is_crowded], scramble(_rolling_hashes(data, length)[singles])),
-        np.append(starts[~is_crowded], singles),
-        np.append(windows[~is_crowded], np.ones_like(singles)),
-    )
+    return scramble(hashes[anchors[starts]]), starts, np.diff(starts, append=len(anchors))
 
 
 def _rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -125,6 +122,9 @@ def _doubling(total: int) -> Iterator[int]:
         covered *= 2
 
 
-def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    width = int(sizes.max())
-    return binary_array(rows_from(data, starts, width)[leading(sizes, width)], offsets_of(sizes))
+def _as_passages(places: list, keys: np.ndarray, data: np.ndarray, starts: np.ndarray) -> pa.Table:
+    """From the columns of ``SPANS``, and where in ``data`` each passage's bytes begin."""
+    sizes = places[-1]
+    width = int(sizes.max(initial=1))
+    text = binary_array(rows_from(data, starts, width)[leading(sizes, width)], offsets_of(sizes))
+    return pa.table(places, schema=SPANS).append_column("key", pa.array(keys)).append_column("text", text)

@@ -31,6 +31,7 @@ from tallyroll.llm.batches import (
     changes,
     even_runs,
     flatten,
+    hash_spans,
     let_workers_import,
     map_texts,
     offsets_of,
@@ -38,7 +39,7 @@ from tallyroll.llm.batches import (
     slices,
 )
 from tallyroll.llm.corpus import freeing_shuffles, packed_row, unpack_row, whole_text
-from tallyroll.llm.passages import CORPUS_ORDER, SPANS, cut, fold_copies, join_spans
+from tallyroll.llm.passages import CORPUS_ORDER, SPANS, cut, fold_copies, join_spans, single_windows
 from tallyroll.operators.sizing import shuffle_partitions, use_all_cores
 from tallyroll.storage.scratch import materialize
 
@@ -49,8 +50,8 @@ _TEXT_BYTES_PER_BUCKET = 4 * 2**20
 _HELD_BYTES = 24 * 2**20
 _SYMBOLS_PER_MERGE = 4 * bwt.SHARD_SYMBOLS
 
-# A key counts as crowded once a sample has shown it this often. The list that is broadcast holds the
-# most crowded ones, 8 MB at most; it decides where passages go and never what is removed.
+# A key counts as crowded once a sample has shown it with this many different passages. The list that is
+# broadcast holds the most crowded ones, 8 MB at most; it decides where passages go and never what is removed.
 _SIGHTINGS = 50
 _MAX_CROWDED_KEYS = 1_000_000
 
@@ -97,9 +98,13 @@ def _repeated_spans(texts: DataFrame, length: int, crowded_passages: int, bucket
     crowded = texts.sparkSession.sparkContext.broadcast(_crowded_keys(texts, length, crowded_passages))
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folded = (_fold(passages) for batch in batches for passages in cut(batch, length, crowded.value))
-        for held in _in_loads(folded):
-            yield _to_parcels(_fold(held), buckets)
+        for held in _folded_loads(passages for batch in batches for passages in cut(batch, length)):
+            keys, listed = held["key"].to_numpy(), crowded.value
+            is_crowded = np.searchsorted(listed, keys) < np.searchsorted(listed, keys, side="right")
+            is_crowded &= held["text"].is_valid().to_numpy()
+            yield _to_parcels(held, np.flatnonzero(~is_crowded), buckets)
+            for windows in _folded_loads(single_windows(held.filter(is_crowded), length)):
+                yield _to_parcels(windows, np.arange(len(windows)), buckets)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parcels = (_from_parcels(batch["parcel"][rows]) for batch in batches for rows in slices(batch["parcel"]))
@@ -119,18 +124,26 @@ def _repeated_spans(texts: DataFrame, length: int, crowded_passages: int, bucket
 
 def _crowded_keys(texts: DataFrame, length: int, crowded_passages: int) -> np.ndarray:
     def list_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        none = np.empty(0, np.uint64)
-        for held in _in_loads(passages for batch in batches for passages in cut(batch, length, none)):
-            yield pa.record_batch({"key": fold_copies(held)[0]["key"].to_numpy().view(np.int64)})
+        for held in _folded_loads(passages for batch in batches for passages in cut(batch, length)):
+            distinct = held.drop_null()
+            data, offsets = flatten(distinct["text"].combine_chunks())
+            hashes = distinct["key"].to_numpy(), hash_spans(data, offsets[:-1], offsets[1:])
+            yield pa.record_batch([each.view(np.int64) for each in hashes], ["key", "passage"])
 
     fraction = min(_SIGHTINGS / crowded_passages, 1.0)
-    seen = texts.sample(fraction, seed=0).mapInArrow(list_keys, "key long").groupBy("key").count()
+    sample = texts.sample(fraction, seed=0).mapInArrow(list_keys, "key long, passage long")
+    seen = sample.distinct().groupBy("key").count()
     crowded = materialize(seen.where(F.col("count") >= fraction * crowded_passages))
     if crowded.count() > _MAX_CROWDED_KEYS:
         crowded = crowded.orderBy(F.desc("count")).limit(_MAX_CROWDED_KEYS)
     return np.sort(crowded.toArrow()["key"].to_numpy().view(np.uint64))
 
 
+def _folded_loads(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
+    """Folding each small table first keeps a text that repeats itself from filling a load."""
+    return map(_fold, _in_loads(map(_fold, tables)))
+
+
 def _fold(passages: pa.Table) -> pa.Table:
     """Turn copies into rows without a text: spans to remove, which any bucket may pass on."""
     is_span = passages["text"].is_null()
@@ -147,17 +160,18 @@ def _in_loads(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
         held.append(table)
         size += table.get_total_buffer_size()
         if size >= _HELD_BYTES:
-            load, held, size = pa.concat_tables(held).combine_chunks(), [], 0
-            yield load
+            yield pa.concat_tables(held)
+            held, size = [], 0
     if held:
-        yield pa.concat_tables(held).combine_chunks()
+        yield pa.concat_tables(held)
 
 
-def _to_parcels(passages: pa.Table, buckets: int) -> pa.RecordBatch:
+def _to_parcels(passages: pa.Table, rows: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Per bucket, two Zstandard frames: the labels, as all first bytes, all second bytes and so on; and the texts."""
-    targets = ((passages["key"].to_numpy() >> 32) % buckets).astype(np.int32)
+    targets = ((passages["key"].to_numpy()[rows] >> 32) % buckets).astype(np.int32)
     order = np.argsort(targets, kind="stable")
-    passages, targets = passages.append_column("has_text", passages["text"].is_valid()).take(order), targets[order]
+    passages, targets = passages.take(rows[order]), targets[order]
+    passages = passages.append_column("has_text", passages["text"].is_valid())
     labels = np.rec.fromarrays([passages[name].to_numpy() for name in _LABEL.names], _LABEL)
     planes = labels.view(np.uint8, np.ndarray).reshape(-1, _LABEL.itemsize).T
     data, offsets = flatten(passages["text"].combine_chunks())

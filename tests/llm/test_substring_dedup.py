@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyroll.llm import bwt, jobs, passages
+from tallyroll.llm import bwt, jobs, passages, substring_dedup
 from tallyroll.llm.corpus import load_documents
 from tallyroll.llm.substring_dedup import remove_repeats
 from tests.llm.corpora import corpus, odd_rows, prose
@@ -94,13 +94,22 @@ def test_a_line_that_every_text_has_is_spread_over_keys():
     texts = [f"{prose(at, 30)} {prose(-1, 11)} {prose(5000 + at, 30)}".encode() for at in range(2, 1000)]
     batch = pa.record_batch({"doc": np.arange(len(texts)), "variant": np.zeros(len(texts), int), "text": texts})
 
-    def passages_per_key(crowded) -> Counter:
-        cut = pa.concat_tables(passages.cut(batch, 100, np.array(sorted(crowded), np.uint64)))
-        return Counter(passages.fold_copies(cut)[0]["key"].to_pylist())
+    def most_passages_per_key(tables) -> int:
+        return max(Counter(passages.fold_copies(pa.concat_tables(tables))[0]["key"].to_pylist()).values())
 
-    unsplit = passages_per_key([])
-    assert max(unsplit.values()) > 500
-    assert max(passages_per_key(key for key, count in unsplit.items() if count > 20).values()) <= 20
+    unsplit = pa.concat_tables(passages.cut(batch, 100))
+    assert most_passages_per_key([unsplit]) > 500
+    assert most_passages_per_key(passages.single_windows(unsplit, 100)) == 1
+
+
+def test_keys_are_crowded_by_different_passages_and_not_by_copies(spark):
+    def crowded_keys(texts) -> int:
+        rows = [(at, 0, text.encode()) for at, text in enumerate(texts)]
+        frame = spark.createDataFrame(rows, "doc long, variant long, text binary").repartition(30)
+        return len(substring_dedup._crowded_keys(frame, 100, crowded_passages=20))
+
+    assert crowded_keys([prose(0, 100)] * 200) == 0
+    assert crowded_keys(f"{prose(at, 30)} {prose(0, 11)} {prose(500 + at, 30)}" for at in range(1, 200)) > 0
 
 
 def test_odd_rows_and_no_rows(odd_documents, no_documents):
