@@ -31,6 +31,9 @@ from tallyroll.storage.scratch import materialize
 # A block is crowded when each of its keys would be compared with more characters than this.
 CROWDED_BLOCK = 30_000
 
+# Where all blocks reach this share of that, deletions already cost less than the comparisons.
+_FILLED_UP_SHARE = 0.1
+
 # A block that takes few comparisons can still be too large for one task.
 _LARGE_BLOCK_KEYS = 200_000
 
@@ -138,7 +141,7 @@ def _choose_blocking(left: DataFrame, right: DataFrame, nearness: Nearness) -> _
 
 
 def _narrowest_piece(keys: DataFrame, nearness: Nearness) -> int:
-    """The width from which evenly spread keys leave their blocks uncrowded, by a count per width."""
+    """The width from which evenly spread keys do not fill up their blocks, by a count per width."""
     if estimated_bytes(keys) <= CROWDED_BLOCK * _ALPHABET**_NARROW_PIECE:
         return _NARROW_PIECE
     pieces, width = nearness.max_dist + 1, F.col("_width")
@@ -148,7 +151,7 @@ def _narrowest_piece(keys: DataFrame, nearness: Nearness) -> int:
         .where(width.between(_NARROW_PIECE, _WIDE_PIECE - 1))
         .groupBy("_width")
         .agg((_comparisons_per_key() / groups / F.pow(_ALPHABET, width)).alias("_load"))
-        .agg(F.max(F.when(F.col("_load") * width * pieces > CROWDED_BLOCK, width)))
+        .agg(F.max(F.when(F.col("_load") * width * pieces > _FILLED_UP_SHARE * CROWDED_BLOCK, width)))
         .collect()
     )
     return filled_up + 1 if filled_up else _NARROW_PIECE
