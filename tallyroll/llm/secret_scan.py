@@ -49,23 +49,27 @@ _PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your|pas
 _FEWEST_DISTINCT_CHARACTERS = 6
 
 
+def text_hash() -> Column:
+    """Tells apart the texts of rows whose ``doc_id`` is null or the same."""
+    return F.xxhash64(whole_text()).alias("text_hash")
+
+
 def find_candidates(documents: DataFrame, repository: str, owner: str) -> DataFrame:
-    """One row per match: ``doc_id``, ``repository``, ``owner``, ``kind``, ``start``, ``end``,
+    """One row per match: ``doc_id``, ``text_hash``, ``repository``, ``owner``, ``kind``, ``start``, ``end``,
     ``secret_sha256`` and ``looks_random``.
 
     Matches are leftmost and do not overlap within a kind. Positions count code points from 0, and
     ``end`` is exclusive.
     """
-    texts = documents.select(
-        "doc_id", F.col(repository).alias("repository"), F.col(owner).alias("owner"), whole_text().alias("text")
-    )
+    holders = F.col(repository).alias("repository"), F.col(owner).alias("owner")
+    texts = documents.select("doc_id", text_hash(), *holders, whole_text().alias("text"))
     detectors = (*BASE_DETECTORS, OPAQUE)
     matched = texts.withColumns(
         {each.kind: F.regexp_extract_all("text", F.lit(each.pattern), 0) for each in detectors}
     )
     spans = F.concat(*(_spans(F.col("text"), F.col(each.kind), each) for each in detectors))
     # The outer form, because for the plain one Spark would match all patterns a second time in a filter.
-    found = matched.select("doc_id", "repository", "owner", F.inline_outer(spans))
+    found = matched.select("doc_id", "text_hash", "repository", "owner", F.inline_outer(spans))
     variety = F.size(F.array_distinct(F.split("secret", "")))
     return (
         found.where(F.col("kind").isNotNull())
