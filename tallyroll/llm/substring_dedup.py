@@ -5,21 +5,19 @@ divided once, so that all that begin with the same ``min_length`` bytes are in o
 
 1. Texts are cut into keyed passages (see ``passages``). Identical passages are folded into the earliest
    before and after the shuffle, so that any number of copies enters a transform once.
-2. The passages travel to their buckets in compressed parcels. Keys with very many different passages are
-   found beforehand and split.
+2. The passages travel to their buckets compressed (see ``parcels``). Keys with very many different passages
+   are found beforehand and split.
 3. In a bucket, a passage that is alone under its key can match no other. The rest are transformed in
    shards, the shards are merged, and the repeated intervals give the spans to remove (see ``bwt``).
 4. The spans are joined back to their texts.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -39,6 +37,7 @@ from tallyroll.llm.batches import (
     slices,
 )
 from tallyroll.llm.corpus import freeing_shuffles, packed_row, unpack_row, whole_text
+from tallyroll.llm.parcels import PARCELS, ParcelCodec, fit_dictionary
 from tallyroll.llm.passages import CORPUS_ORDER, SPANS, cut, fold_copies, join_spans, single_windows
 from tallyroll.operators.sizing import shuffle_partitions, use_all_cores
 from tallyroll.storage.scratch import materialize
@@ -55,9 +54,6 @@ _SYMBOLS_PER_MERGE = 4 * bwt.SHARD_SYMBOLS
 _SIGHTINGS = 50
 _MAX_CROWDED_KEYS = 1_000_000
 
-# What a parcel says about each of its passages. One half of a key picks the bucket, so only the other travels.
-_LABEL = np.dtype({"names": [*SPANS.names, "key", "has_text"], "formats": ["<i8", "<i8", "<i4", "<i4", "<u4", "?"]})
-
 
 def remove_repeats(
     documents: DataFrame, min_length: int = MIN_LENGTH, crowded_passages: int = CROWDED_PASSAGES
@@ -83,10 +79,11 @@ def remove_repeats(
     variant = (F.lit(0).cast("long") if ids == rows else F.xxhash64(text)).alias("variant")
 
     texts = documents.select(doc, variant, text).where(F.length("text") >= min_length)
+    dictionary = fit_dictionary(texts, rows)
     texts = use_all_cores(texts, "doc") if ids == rows else texts.distinct()
     buckets = max(ceil((size or 0) / _TEXT_BYTES_PER_BUCKET), shuffle_partitions(spark))
     with freeing_shuffles(spark):
-        spans = materialize(_repeated_spans(texts, min_length, crowded_passages, buckets))
+        spans = materialize(_repeated_spans(texts, min_length, crowded_passages, buckets, dictionary))
     per_text = spans.groupBy("doc", "variant").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
     joined = documents.select(packed_row(), doc, variant).join(per_text, ["doc", "variant"], "left")
     returns = "removed array<struct<start: int, end: int>>, kept binary"
@@ -94,20 +91,22 @@ def remove_repeats(
     return unpack_row(joined.withColumns({name: result[name] for name in ("removed", "kept")}), "removed", "kept")
 
 
-def _repeated_spans(texts: DataFrame, length: int, crowded_passages: int, buckets: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, length: int, crowded_passages: int, buckets: int, dictionary: bytes) -> DataFrame:
     crowded = texts.sparkSession.sparkContext.broadcast(_crowded_keys(texts, length, crowded_passages))
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = ParcelCodec(dictionary).pack
         for held in _folded_loads(passages for batch in batches for passages in cut(batch, length)):
             keys, listed = held["key"].to_numpy(), crowded.value
             is_crowded = np.searchsorted(listed, keys) < np.searchsorted(listed, keys, side="right")
             is_crowded &= held["text"].is_valid().to_numpy()
-            yield _to_parcels(held, np.flatnonzero(~is_crowded), buckets)
+            yield pack(held, np.flatnonzero(~is_crowded), buckets)
             for windows in _folded_loads(single_windows(held.filter(is_crowded), length)):
-                yield _to_parcels(windows, np.arange(len(windows)), buckets)
+                yield pack(windows, np.arange(len(windows)), buckets)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parcels = (_from_parcels(batch["parcel"][rows]) for batch in batches for rows in slices(batch["parcel"]))
+        unpack = ParcelCodec(dictionary).unpack
+        parcels = (unpack(batch["parcel"][rows]) for batch in batches for rows in slices(batch["parcel"]))
         distinct = []
         for held in _in_loads(parcels):
             earliest, copies = fold_copies(pa.concat_tables([*distinct, held.filter(held["has_text"])]))
@@ -116,7 +115,7 @@ def _repeated_spans(texts: DataFrame, length: int, crowded_passages: int, bucket
         for spans in _merge_and_search(distinct[0], length):
             yield from spans.to_batches()
 
-    parcels = texts.mapInArrow(send, "bucket int, parcel binary")
+    parcels = texts.mapInArrow(send, PARCELS)
     tasks = shuffle_partitions(texts.sparkSession)
     by_bucket = parcels.repartitionById(tasks, F.col("bucket")).groupBy("bucket")
     return by_bucket.applyInArrow(search, from_arrow_schema(SPANS))
@@ -166,34 +165,6 @@ def _in_loads(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
         yield pa.concat_tables(held)
 
 
-def _to_parcels(passages: pa.Table, rows: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Per bucket, two Zstandard frames: the labels, as all first bytes, all second bytes and so on; and the texts."""
-    targets = ((passages["key"].to_numpy()[rows] >> 32) % buckets).astype(np.int32)
-    order = np.argsort(targets, kind="stable")
-    passages, targets = passages.take(rows[order]), targets[order]
-    passages = passages.append_column("has_text", passages["text"].is_valid())
-    labels = np.rec.fromarrays([passages[name].to_numpy() for name in _LABEL.names], _LABEL)
-    planes = labels.view(np.uint8, np.ndarray).reshape(-1, _LABEL.itemsize).T
-    data, offsets = flatten(passages["text"].combine_chunks())
-    firsts, compress = np.flatnonzero(changes(targets)), zstandard.ZstdCompressor().compress
-    parcels = [
-        compress(planes[:, first:last].tobytes()) + compress(data[offsets[first] : offsets[last]])
-        for first, last in pairwise([*firsts.tolist(), len(targets)])
-    ]
-    return pa.record_batch({"bucket": targets[firsts], "parcel": pa.array(parcels, pa.binary())})
-
-
-def _from_parcels(parcels: pa.Array) -> pa.Table:
-    decompressor, planes, texts = zstandard.ZstdDecompressor(), [], []
-    for parcel in parcels.to_numpy(False):
-        first_frame = decompressor.decompressobj()
-        planes.append(np.frombuffer(first_frame.decompress(parcel), np.uint8).reshape(_LABEL.itemsize, -1))
-        texts.append(decompressor.decompress(first_frame.unused_data))
-    labels = np.frombuffer(np.hstack(planes).T.tobytes(), _LABEL)
-    text = binary_array(np.frombuffer(b"".join(texts), np.uint8), offsets_of(labels["size"] * labels["has_text"]))
-    return pa.table({**{name: labels[name].copy() for name in _LABEL.names}, "text": text})
-
-
 def _merge_and_search(passages: pa.Table, length: int) -> Iterator[pa.Table]:
     """The repeated spans among a bucket's distinct passages, a few whole keys at a time."""
     _, groups, sizes = np.unique(passages["key"].to_numpy(), return_inverse=True, return_counts=True)
