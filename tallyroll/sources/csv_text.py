@@ -18,7 +18,7 @@ _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
 def decode(files: DataFrame) -> DataFrame:
-    """Turn files of ``content`` text into a grid. Empty lines are not counted as rows.
+    """Turn files of ``content`` text into a grid of ``cells``. Empty lines are not counted as rows.
 
     Cells are trimmed. One with nothing between its commas is null, and ``""`` is the empty text.
     """
@@ -43,8 +43,18 @@ def is_malformed() -> Column:
 
 
 def entries(grid: DataFrame) -> DataFrame:
-    """The well-formed records of the files that are rosters."""
-    return grids.roster_entries(grid.where(~is_malformed())).withColumnRenamed("row_no", "record_no")
+    """The well-formed records of the files that are rosters, as ``name``, ``id`` and ``other_cells`` by heading."""
+    picked = F.array(*map(grids.position_of, grids.ROSTER_HEADINGS)).cast("array<int>")
+    name, identifier = (blank_as_null(F.try_element_at("cells", F.col("_picked")[at])) for at in (0, 1))
+    labelled = F.arrays_zip(F.col("headings").alias("heading"), F.col("cells").alias("value"))
+    others = F.filter(labelled, lambda cell, index: (cell["value"] != "") & ~F.array_contains("_picked", index + 1))
+    return (
+        grid.where(~grids.is_header() & grids.is_roster() & ~is_malformed())
+        .withColumn("_picked", picked)
+        .withColumns({"name": name, "id": identifier, "other_cells": others})
+        .drop("headings", "cells", "_picked")
+        .withColumnRenamed("row_no", "record_no")
+    )
 
 
 def malformed_records(grid: DataFrame) -> DataFrame:

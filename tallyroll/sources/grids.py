@@ -1,7 +1,7 @@
 """Picking columns by heading from files that each have their own.
 
 Workbooks and CSV files are both decoded into a *grid*: a frame with the columns that identify the
-file, ``row_no``, the file's ``headings`` and the row's ``cells``. Every file has a row 0, its header.
+file, ``row_no`` and the row's cells. Every file has a row 0, its header, which holds its ``headings``.
 """
 
 from itertools import count
@@ -13,6 +13,7 @@ from tallyroll.errors import RosterError
 from tallyroll.functions.text import blank_as_null
 from tallyroll.vocabulary import HEADINGS, NAME_SEPARATOR
 
+ROSTER_COLUMNS = {"name": [HEADINGS["name"]], "id": [HEADINGS["id"]]}
 ROSTER_HEADINGS = (HEADINGS["name"], HEADINGS["id"])
 
 # A spreadsheet opens no more than 16,384 columns.
@@ -28,10 +29,6 @@ def position_of(*headings: str) -> Column:
     return F.coalesce(*(F.nullifzero(F.array_position("headings", each)) for each in headings))
 
 
-def cell_under(*headings: str) -> Column:
-    return F.try_element_at("cells", position_of(*headings).cast("int"))
-
-
 def missing_roster_headings() -> Column:
     """The headings that the file would need to be a roster, and lacks."""
     return F.array_except(F.lit(list(ROSTER_HEADINGS)), F.coalesce("headings", F.array()))
@@ -41,28 +38,6 @@ def is_roster() -> Column:
     return F.size(missing_roster_headings()) == 0
 
 
-def roster_entries(grid: DataFrame) -> DataFrame:
-    """The rows of the files that are rosters, as ``name``, ``id`` and ``other_cells`` by heading."""
-    name, identifier = ROSTER_HEADINGS
-    labelled = F.arrays_zip(F.col("headings").alias("heading"), F.col("cells").alias("value"))
-    others = F.filter(
-        labelled,
-        lambda cell, index: (cell["value"] != "") & ~F.array_contains("_picked", index + 1),
-    )
-    return (
-        grid.where(~is_header() & is_roster())
-        .withColumn("_picked", F.array(position_of(name), position_of(identifier)))
-        .withColumns(
-            {
-                "name": blank_as_null(cell_under(name)),
-                "id": blank_as_null(cell_under(identifier)),
-                "other_cells": others,
-            }
-        )
-        .drop("headings", "cells", "_picked")
-    )
-
-
 def other_headings(frame: DataFrame, headings: str) -> list[str]:
     """The distinct texts in the array column ``headings``, apart from name, ID and a file's own source."""
     found = frame.select(F.explode(headings).alias("heading"))

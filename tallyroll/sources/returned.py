@@ -162,7 +162,8 @@ def _workbook_parts(spark: SparkSession, folder: str, columns: list[str]) -> Ite
     books = files_under(spark, folder, "xlsx")
     if not books.inputFiles():
         return
-    grid = materialize(workbooks.decode(books.select(F.col("path").alias("file_id"), "content")))
+    wanted = {column: (HEADINGS[column], column) for column in columns}
+    grid = materialize(workbooks.decode(books.select(F.col("path").alias("file_id"), "content"), wanted, required=()))
 
     def presence(column: str) -> Column:
         has_it = grids.position_of(HEADINGS[column], column).isNotNull()
@@ -170,7 +171,7 @@ def _workbook_parts(spark: SparkSession, folder: str, columns: list[str]) -> Ite
 
     found = dict(zip(columns, grid.where(grids.is_header()).agg(*map(presence, columns)).first(), strict=True))
     rows = grid.where(~grids.is_header()).select(
-        *(grids.cell_under(HEADINGS[column], column).alias(column) for column in columns),
+        *columns,
         F.col("file_id").alias("file"),
         *(F.lit(None).cast("string").alias(column) for column in ("separator", "malformed")),
     )

@@ -78,11 +78,11 @@ def stream_workbook_arrivals(
 
 
 def _add_deliveries(account: DataFrame, grid: DataFrame, new_ids: DataFrame) -> DataFrame:
-    delivered = grid.select(
+    delivered = grid.where(grids.is_header()).select(
         "source",
-        grids.is_header().cast("long").alias("files"),
-        (grids.is_header() & ~grids.is_roster()).cast("long").alias("rejected"),
-        (~grids.is_header() & grids.is_roster()).cast("long").alias("entries"),
+        F.lit(1).cast("long").alias("files"),
+        (~grids.is_roster()).cast("long").alias("rejected"),
+        F.col("row_count").alias("entries"),
     )
     return (
         stack([account, delivered, new_ids.select("source", F.lit(1).alias("unique_ids"))])

@@ -18,7 +18,7 @@ from tallyroll.errors import MissingColumnError, MissingInputError, ReviewFilesE
 from tallyroll.functions.text import WHITE_SPACE
 from tallyroll.operators.records import consolidate
 from tallyroll.plans import cycle, cycle_sql, ingest, review
-from tallyroll.sources import returned, workbooks, xlsx
+from tallyroll.sources import grids, returned, workbooks, xlsx
 from tallyroll.sources.folders import RosterFolder, read_folders
 from tallyroll.storage.outputs import Outputs
 from tests.support import NOON, bag, rows, sheet_lines, sheet_xml, sql_rows, workbook, write_tables
@@ -87,10 +87,26 @@ def test_no_damage_to_a_file_stops_the_decoder(sample_dir):
     for content in [ROSTER, delivered] * 2000:
         at = dice.randrange(len(content))
         damaged.append(content[:at] + dice.randbytes(dice.randint(0, 2)) + content[at + 2 :])
-    decoded = list(xlsx.decode_batches([pa.record_batch({"file_id": range(4000), "content": damaged})]))
+    files = pa.record_batch({"file_id": range(4000), "content": damaged})
+    decoded = list(xlsx.decode_batches([files], grids.ROSTER_COLUMNS, required=()))
     assert pa.Table.from_batches(decoded)["row_no"].to_pylist().count(0) == len(damaged)
 
 
+def test_columns_are_picked_by_the_first_heading_found_and_only_the_header_lists_them():
+    files = pa.record_batch({"file_id": [1], "content": [ROSTER]})
+    wanted = {"name": ["Alias", "Nombre", "Sede"], "town": ["Municipio"]}
+    [grid] = xlsx.decode_batches([files], wanted, required=["name"])
+    assert grid.select(["row_no", "headings", "row_count", "name", "town"]).to_pydict() == {
+        "row_no": [0, 1, 3, 4],
+        "headings": [["Sede", "Identificacion", "Nombre", "Nombre"], None, None, None],
+        "row_count": [3, None, None, None],
+        "name": [None, "ana", None, "NA"],
+        "town": [None] * 4,
+    }
+    [grid] = xlsx.decode_batches([files], wanted, required=["town"])
+    assert grid.select(["row_no", "row_count"]).to_pylist() == [{"row_no": 0, "row_count": 0}]
+
+
 def test_workbook_entries_and_quarantine(spark, store_dir, out_dir):
     assert bag(rows(ingest.workbook_ingest(spark, store_dir, out_dir))) == bag(
         [
