@@ -80,7 +80,7 @@ class Workspace(Outputs):
         filesystem.touch(self.spark, f"{self.path}/finished_stages/{number:06d}-{stage}")
 
     def _finished_stages(self) -> list[str]:
-        markers = filesystem.matching(self.spark, f"{self.path}/finished_stages/*")
+        markers = filesystem.children(self.spark, f"{self.path}/finished_stages")
         return [marker.rpartition("-")[2] for marker in sorted(markers)]
 
 

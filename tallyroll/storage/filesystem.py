@@ -4,6 +4,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_NOT_IN_PATHS = "\0"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _resolve(spark, path)
@@ -15,10 +17,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return filesystem.getFileStatus(location).isDirectory()
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    filesystem, location = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The paths directly within ``folder``; none if it does not exist."""
+    filesystem, location = _resolve(spark, folder)
+    if not filesystem.exists(location):
+        return []
+    # Joined in the JVM, since fetching them one by one would take several round trips for each.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(location))
+    joined = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString(_NOT_IN_PATHS)
+    return joined.split(_NOT_IN_PATHS) if joined else []
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -51,5 +58,10 @@ class TemporaryFolder:
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java_class(spark: SparkSession, name: str):
+    """Found by its whole name in one round trip, and not in one per package."""
+    return getattr(spark._jvm, name)

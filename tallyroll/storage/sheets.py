@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from tallyroll.errors import MissingInputError, ReviewFilesExistError
-from tallyroll.storage.versions import WHOLE, finished_versions, next_number, write_version
+from tallyroll.storage.versions import WHOLE, latest_version, next_number, write_version
 from tallyroll.vocabulary import HEADINGS
 
 # Without this at the start of a file, a spreadsheet takes UTF-8 for its local code page.
@@ -67,13 +67,13 @@ class Sheet:
         self.path = path
 
     def exists(self) -> bool:
-        return bool(finished_versions(self.spark, self.path))
+        return latest_version(self.spark, self.path) is not None
 
     def latest_folder(self) -> str:
-        versions = finished_versions(self.spark, self.path)
-        if not versions:
+        latest = latest_version(self.spark, self.path)
+        if not latest:
             raise MissingInputError(f"no finished sheet in {self.path}")
-        return versions[-1].path
+        return latest.path
 
     def check_writable(self, if_exists: IfExists) -> None:
         if if_exists is IfExists.REFUSE and self.exists():

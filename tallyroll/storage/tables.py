@@ -11,7 +11,15 @@ from tallyroll.errors import MissingInputError
 from tallyroll.operators.joins import join_null_safe
 from tallyroll.operators.sizing import scanned_bytes
 from tallyroll.storage import filesystem
-from tallyroll.storage.versions import CHANGES, WHOLE, Version, finished_versions, next_number, write_version
+from tallyroll.storage.versions import (
+    CHANGES,
+    WHOLE,
+    Version,
+    finished_versions,
+    latest_version,
+    next_number,
+    write_version,
+)
 
 REMOVED = "_removed"
 _VERSION = "_version"
@@ -63,7 +71,7 @@ class Table:
         self._lookup = lookup
 
     def exists(self) -> bool:
-        return bool(self._current())
+        return latest_version(self.spark, self.path) is not None
 
     def has_version(self, number: int) -> bool:
         return next_number(self.spark, self.path) > number
@@ -119,17 +127,20 @@ class Table:
         self._compact()
 
     def _write(self, writer: DataFrameWriter, number: int | None, kind: str) -> str:
-        written = {each.number: each.path for each in finished_versions(self.spark, self.path)}
         if number is None:
-            number = max(written, default=-1) + 1
-        return written.get(number) or write_version(writer.format("parquet"), self.path, number, kind)
+            number = next_number(self.spark, self.path)
+        elif (written := latest_version(self.spark, self.path, before=number + 1)) and written.number == number:
+            return written.path
+        return write_version(writer.format("parquet"), self.path, number, kind)
 
     def _current(self, before: int | None = None) -> list[Version]:
         """The latest whole version, if any, and all changes after it."""
-        versions = finished_versions(self.spark, self.path)
-        versions = [version for version in versions if before is None or version.number < before]
-        wholes = [index for index, version in enumerate(versions) if version.kind == WHOLE]
-        return versions[max(wholes, default=0) :]
+        versions = []
+        for version in finished_versions(self.spark, self.path, before):
+            versions.append(version)
+            if version.kind == WHOLE:
+                break
+        return versions[::-1]
 
     def _resolve(self, versions: list[Version], wanted: DataFrame | None, narrow: bool) -> DataFrame:
         def load(paths: list[str], extra: Sequence[StructField] = ()) -> DataFrame:
@@ -159,7 +170,8 @@ class Table:
 
     def _folders(self, version: Version, wanted: DataFrame | None) -> list[str]:
         is_search = self._lookup and wanted is not None
-        if not (is_search and (folders := filesystem.matching(self.spark, f"{version.path}/bucket=*"))):
+        inside = filesystem.children(self.spark, version.path) if is_search else []
+        if not (folders := [path for path in inside if path.rpartition("/")[2].startswith("bucket=")]):
             return [version.path]
         buckets = wanted.select(self._bucket(int(folders[0].rpartition("-")[2]))).distinct()
         touched = {bucket for (bucket,) in buckets.collect()}

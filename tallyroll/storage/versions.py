@@ -5,7 +5,9 @@ Each write goes to a new numbered subfolder, and counts only once Spark has mark
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from math import inf
 from uuid import uuid4
 
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -15,7 +17,7 @@ from tallyroll.storage import filesystem
 WHOLE = "whole"
 CHANGES = "changes"
 
-_FINISHED = re.compile(rf"(?P<path>.*/v(?P<number>\d+)-(?P<kind>{WHOLE}|{CHANGES})-\w+)/_SUCCESS")
+_VERSION_PATH = re.compile(rf".*/v(?P<number>\d+)-(?P<kind>{WHOLE}|{CHANGES})-\w+")
 
 
 @dataclass(frozen=True, order=True)
@@ -25,19 +27,27 @@ class Version:
     path: str
 
 
-def finished_versions(spark: SparkSession, folder: str) -> list[Version]:
-    """The complete versions in ``folder``, oldest first, one per number.
+def finished_versions(spark: SparkSession, folder: str, before: int | None = None) -> Iterator[Version]:
+    """The complete versions in ``folder``, or those ``before`` a number: newest first, one per number.
 
-    Where a number was stored both as changes and whole, the whole version stands for it.
+    Where a number was stored both as changes and whole, the whole version stands for it. The folder is
+    listed once, and only the versions that the caller goes back to are looked into.
     """
-    found = map(_FINISHED.fullmatch, filesystem.matching(spark, f"{folder}/v*/_SUCCESS"))
-    versions = sorted(Version(int(hit["number"]), hit["kind"], hit["path"]) for hit in found if hit)
-    return list({version.number: version for version in versions}.values())
+    found = map(_VERSION_PATH.fullmatch, filesystem.children(spark, folder))
+    below = inf if before is None else before
+    for version in sorted((Version(int(hit["number"]), hit["kind"], hit[0]) for hit in found if hit), reverse=True):
+        if version.number < below and filesystem.exists(spark, f"{version.path}/_SUCCESS"):
+            below = version.number
+            yield version
+
+
+def latest_version(spark: SparkSession, folder: str, before: int | None = None) -> Version | None:
+    return next(finished_versions(spark, folder, before), None)
 
 
 def next_number(spark: SparkSession, folder: str) -> int:
-    versions = finished_versions(spark, folder)
-    return versions[-1].number + 1 if versions else 0
+    latest = latest_version(spark, folder)
+    return latest.number + 1 if latest else 0
 
 
 def write_version(writer: DataFrameWriter, folder: str, number: int, kind: str) -> str:

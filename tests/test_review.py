@@ -10,7 +10,7 @@ from tallyroll.operators.corrections import correct, correction_rules
 from tallyroll.plans import review, upkeep, upkeep_sql
 from tallyroll.sources.dataset import load_rosters, load_table
 from tallyroll.storage.outputs import Outputs
-from tallyroll.storage.versions import finished_versions
+from tallyroll.storage.versions import latest_version
 from tests import made_up
 from tests.support import (
     NOON,
@@ -38,7 +38,7 @@ def corrected_ids(spark, decisions=(), corrections=(), without=()) -> list:
 
 
 def rows_in_latest_version(spark, folder: str) -> int:
-    return spark.read.parquet(finished_versions(spark, folder)[-1].path).count()
+    return spark.read.parquet(latest_version(spark, folder).path).count()
 
 
 @pytest.mark.parametrize(

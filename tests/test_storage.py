@@ -2,6 +2,7 @@ from datetime import date, datetime
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.errors import MissingInputError, ReviewFilesExistError, RosterError
 from tallyroll.session import run_together
-from tallyroll.storage import tables
+from tallyroll.storage import filesystem, tables
 from tallyroll.storage.scratch import frees_scratch, materialize, scratch_scope, shared_folder
 from tallyroll.storage.sheets import IfExists, Sheet
 from tallyroll.storage.tables import REMOVED, Table, changes_between
@@ -68,6 +69,21 @@ def test_joins_with_an_unwritten_table_are_planned_away(spark, out_dir):
     assert "Join" not in plan_of(changes_between(unwritten, pairs(spark, {"a": 1}), ["key"]))
 
 
+def test_reading_looks_into_no_version_before_the_latest_whole_one(spark, out_dir, monkeypatch):
+    for number in range(500):
+        Path(out_dir, f"v{number:06d}-changes-old").mkdir(parents=True)
+        Path(out_dir, f"v{number:06d}-changes-old", "_SUCCESS").touch()
+    table = Table(spark, out_dir, ["key"])
+    table.replace(pairs(spark, {"a": 1}))
+    table.merge(pairs(spark, {"b": 2}))
+    Path(out_dir, "v000502-whole-unfinished").mkdir()
+
+    exists = Mock(wraps=filesystem.exists)
+    monkeypatch.setattr(filesystem, "exists", exists)
+    assert dict(rows(table.read())) == {"a": 1, "b": 2}
+    assert [Path(call.args[1]).parent.name[:7] for call in exists.mock_calls] == ["v000502", "v000501", "v000500"]
+
+
 def test_a_write_that_stops_leaves_the_earlier_table(spark, out_dir):
     table = Table(spark, out_dir, ["key"])
     table.replace(pairs(spark, {"a": 1}))
