@@ -3,7 +3,8 @@
 1. Identical texts are folded into one, which remembers how many copies it stands for.
 2. The texts' band hashes are shuffled. Texts that share one, a *bucket*, are candidates.
 3. Candidates are put into *blocks* of bounded size by their fullest bucket, which keeps similar texts
-   together. A *tile* is a pair of blocks that meet in a bucket.
+   together. A *tile* is a pair of blocks that meet in a bucket. A bucket's blocks are listed in *lanes*,
+   so that no list grows with the bucket.
 4. One task per tile verifies its candidates on their full n-gram sets.
 
 So no bucket is capped, a crowded one is spread over many tasks, every candidate pair is verified exactly
@@ -18,8 +19,8 @@ Words are separated by ASCII white space, and case matters. A text of fewer than
 so all null, empty and blank texts are alike. Every row counts as a document, whatever its ``doc_id``.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from tallyroll.llm.corpus import freeing_shuffles, packed_row, row_hash, unpack_
 from tallyroll.llm.minhash import Banding, gram_hashes, similarities
 from tallyroll.operators.components import connected_components
 from tallyroll.operators.joins import join_skewed
-from tallyroll.operators.sizing import use_all_cores
+from tallyroll.operators.sizing import shuffle_partitions, use_all_cores
 from tallyroll.storage.scratch import materialize, scratch_scope
 
 
@@ -40,7 +41,7 @@ class JoinSettings:
     """Texts are linked from a similarity of ``threshold`` on their runs of ``n`` words.
 
     A pair right at the threshold is found with a chance of ``recall``, a closer one more surely, using
-    at most ``max_hashes`` MinHashes. The block sizes bound a task's memory and never change the result.
+    at most ``max_hashes`` MinHashes. The block and lane sizes bound a task's memory and never change the result.
     """
 
     n: int = 5
@@ -49,6 +50,7 @@ class JoinSettings:
     max_hashes: int = 160
     block_texts: int = 512
     block_grams: int = 500_000
+    lane_texts: int = 65_536
 
     @property
     def banding(self) -> Banding:
@@ -65,8 +67,7 @@ def similarity_classes(documents: DataFrame, settings: JoinSettings = JoinSettin
     with scratch_scope() as keep, freeing_shuffles(spark):
         signed = _sign(documents, settings)
         texts = _distinct_texts(signed)
-        forests = _forests(_tiles(documents, texts, _place(_bucket_members(texts), settings)), settings)
-        classes = _classes(texts, forests)
+        classes = _classes(texts, _forests(documents, texts, _place(_bucket_members(texts), settings), settings))
         labelled = join_skewed(signed.select("doc_id", "digest"), classes, ["digest"], spread_by="doc_id")
         return keep(labelled.select("doc_id", F.col("leader.doc_id").alias("class_id"), "n_links"))
 
@@ -100,7 +101,7 @@ def similar_pairs(documents: DataFrame, settings: JoinSettings = JoinSettings())
     with scratch_scope() as keep, freeing_shuffles(spark):
         signed = _sign(documents, settings)
         texts = _distinct_texts(signed)
-        tiles = _tiles(documents, texts, _place(_bucket_members(texts), settings))
+        tiles = _tiles(documents, texts, _place(_bucket_members(texts), settings), settings)
         links = tiles.applyInArrow(list_links, "doc_id_1 long, doc_id_2 long, jaccard double")
         firsts = texts.select("digest", F.col("holder.doc_id").alias("first_id"))
         copies = join_skewed(signed.select("doc_id", "digest"), firsts, ["digest"], spread_by="doc_id")
@@ -150,9 +151,14 @@ def _bucket_members(texts: DataFrame) -> DataFrame:
 
 
 def _place(members: DataFrame, settings: JoinSettings, groups: DataFrame | None = None) -> DataFrame:
-    """Add each text's ``block``. Texts of a ``group`` that is known to be connected get blocks of their own."""
+    """Add each text's ``block``, the ``crowd`` of texts in its fullest bucket, and ``is_host``, true for all.
+
+    Texts of a ``group`` that is known to be connected get blocks of their own.
+    """
     homes = members.groupBy("digest", "grams").agg(
-        F.max(F.struct("texts", "bucket"))["bucket"].alias("home"), F.collect_list("bucket").alias("shared")
+        F.max(F.struct("texts", "bucket"))["bucket"].alias("home"),
+        F.max("texts").alias("crowd"),
+        F.collect_list("bucket").alias("shared"),
     )
     if groups is None:
         homes = homes.withColumn("group", F.lit(None).cast("binary"))
@@ -162,45 +168,57 @@ def _place(members: DataFrame, settings: JoinSettings, groups: DataFrame | None
     load = F.greatest(F.count("*") / settings.block_texts, F.sum("grams") / settings.block_grams)
     crowded = materialize(homes.groupBy("home").agg(F.ceil(load).alias("blocks")).where("blocks > 1"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("digest"), F.coalesce("blocks", F.lit(1)))).alias("block")
-    placed = join_skewed(homes, crowded, ["home"], spread_by="digest")
-    return materialize(placed.select("digest", block, "group", F.explode("shared").alias("bucket")))
+    homed = join_skewed(homes, crowded, ["home"], spread_by="digest")
+    placed = materialize(homed.select("digest", block, "group", "crowd", F.explode("shared").alias("bucket")))
+    return placed.withColumn("is_host", F.lit(True))
 
 
-def _largest_block(blocks: Column) -> Column:
-    return F.array(F.array_max(blocks))
+def _hosted_by_largest_block(placed: DataFrame) -> DataFrame:
+    return _with_commonest(placed, "block").withColumn("is_host", F.col("block") == F.col("commonest"))
 
 
-def _outside_main_group(blocks: Column) -> Column:
-    return F.filter(blocks, lambda each: each["group"].isNull() | (each["group"] != F.col("main_group")))
+def _hosted_outside_main_group(placed: DataFrame) -> DataFrame:
+    is_outside = F.col("group").isNull() | (F.col("group") != F.col("commonest"))
+    return _with_commonest(placed, "group").withColumn("is_host", is_outside)
 
 
-def _tiles(
-    documents: DataFrame, texts: DataFrame, placed: DataFrame, hosts: Callable[[Column], Column] = _outside_main_group
-) -> GroupedData:
-    """The candidates with their texts, grouped by tile. In a bucket, the ``hosts`` meet all its blocks."""
-    grouped_size = F.when(F.col("group").isNotNull(), F.struct("count", "group"))
-    buckets = materialize(
-        placed.groupBy("bucket", "block", "group")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.collect_list(F.struct("count", "block", "group")).alias("blocks"),
-            F.max(grouped_size)["group"].alias("main_group"),
-        )
-        .select("bucket", F.col("blocks.block").alias("present"), hosts(F.col("blocks"))["block"].alias("hosts"))
+def _with_commonest(placed: DataFrame, column: str) -> DataFrame:
+    """Add ``commonest``: the value of ``column``, other than null, that most texts of the bucket have."""
+    sizes = placed.where(F.col(column).isNotNull()).groupBy("bucket", column).count()
+    commonest = materialize(sizes.groupBy("bucket").agg(F.max(F.struct("count", column))[column].alias("commonest")))
+    return materialize(join_skewed(placed, commonest, ["bucket"], spread_by="digest"))
+
+
+def _meetings(placed: DataFrame, lanes: int) -> DataFrame:
+    """Per text and ``lane``, the blocks ``met``. In a bucket, a host meets all blocks and any other text the hosts.
+
+    A block has the same lane in every bucket, so a text meets it once however many buckets they share.
+    """
+    listed = placed.groupBy("bucket", F.pmod("block", F.lit(lanes)).alias("lane")).agg(
+        F.collect_set("block").alias("present"), F.collect_set(F.when(F.col("is_host"), F.col("block"))).alias("hosts")
     )
-    met = F.when(F.array_contains("hosts", F.col("block")), F.col("present")).otherwise(F.col("hosts"))
-    candidates = materialize(
-        join_skewed(placed, buckets, ["bucket"], "inner", spread_by="digest")
-        .groupBy("digest", "block")
-        .agg(F.array_distinct(F.flatten(F.collect_list(met))).alias("met"))
-        .join(texts, "digest")
+    by_role = F.stack(F.lit(2), F.lit(True), "present", F.lit(False), "hosts").alias("is_host", "met")
+    lists = materialize(listed).select("bucket", "lane", by_role).where(F.size("met") > 0)
+    return (
+        join_skewed(placed, lists, ["bucket", "is_host"], "inner", spread_by="digest")
+        .groupBy("digest", "block", "lane")
+        .agg(F.array_distinct(F.flatten(F.collect_list("met"))).alias("met"))
     )
+
+
+def _tiles(documents: DataFrame, texts: DataFrame, placed: DataFrame, settings: JoinSettings) -> GroupedData:
+    """The candidates with their texts, grouped by tile."""
+    [(crowd,)] = placed.agg(F.max("crowd")).collect()
+    lanes = ceil((crowd or 1) / settings.lane_texts)
+    candidates = materialize(_meetings(placed, lanes).join(texts, "digest"))
     fetched = (
         documents.select(_holder(_digest()), whole_text().cast("binary").alias("text"))
         .join(candidates, "holder")
-        .dropDuplicates(["holder"])
+        .dropDuplicates(["holder", "lane"])
     )
+    if lanes > 1:
+        # Otherwise one task would copy a text to all the tiles of a huge bucket.
+        fetched = fetched.repartition(shuffle_partitions(documents.sparkSession), F.xxhash64("digest", "lane"))
     doc_id = F.col("holder.doc_id").cast("long").alias("doc_id")
     visits = fetched.select(doc_id, "digest", "copies", "buckets", "text", "block", F.explode("met").alias("other"))
     return visits.withColumn("tile", F.sort_array(F.array("block", "other"))).groupBy("tile")
@@ -219,7 +237,7 @@ def _verify(tile: pa.Table, settings: JoinSettings) -> np.ndarray:
     return np.where(is_candidate & (jaccard >= settings.threshold), jaccard, 0)
 
 
-def _forests(tiles: GroupedData, settings: JoinSettings) -> DataFrame:
+def _forests(documents: DataFrame, texts: DataFrame, placed: DataFrame, settings: JoinSettings) -> DataFrame:
     """Per tile and linked ``digest``: its ``links`` there, and a ``root`` that they connect it with."""
 
     def summarize(tile: pa.Table) -> pa.Table:
@@ -228,6 +246,7 @@ def _forests(tiles: GroupedData, settings: JoinSettings) -> DataFrame:
         columns = [tile["digest"], tile["digest"].take(_roots(linked)), linked @ tile["copies"].to_numpy()]
         return pa.table(columns, names=["digest", "root", "links"]).filter(linked.any(axis=1))
 
+    tiles = _tiles(documents, texts, placed, settings)
     return materialize(tiles.applyInArrow(summarize, "digest binary, root binary, links long"))
 
 
@@ -236,12 +255,13 @@ def _connecting_forests(documents: DataFrame, texts: DataFrame, settings: JoinSe
     members = _bucket_members(texts)
     crowded = members.where(F.col("texts") > settings.block_texts)
     if crowded.isEmpty():
-        return _forests(_tiles(documents, texts, _place(members, settings)), settings)
-    stars = _forests(_tiles(documents, texts, _place(crowded, settings), _largest_block), settings)
+        return _forests(documents, texts, _place(members, settings), settings)
+    stars = _forests(documents, texts, _hosted_by_largest_block(_place(crowded, settings)), settings)
     connected = _components(stars).withColumnRenamed("component", "group")
     large = materialize(connected.groupBy("group").count().where(F.col("count") > settings.block_texts))
     groups = join_skewed(connected, large, ["group"], "left_semi", spread_by="digest")
-    return stars.union(_forests(_tiles(documents, texts, _place(members, settings, groups)), settings))
+    placed = _hosted_outside_main_group(_place(members, settings, groups))
+    return stars.union(_forests(documents, texts, placed, settings))
 
 
 def _components(forests: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyroll.llm.jaccard_join import JoinSettings, drop_near_copies, similar_p
 from tallyroll.llm.minhash import Banding, gram_hashes
 from tests.llm.corpora import assert_untouched, bag, corpus, odd_rows, prose, words_of
 
-SMALL_BLOCKS = JoinSettings(block_texts=16)
+SMALL_BLOCKS = JoinSettings(block_texts=16, lane_texts=20)
 
 
 def plain_links(texts: list) -> dict:
@@ -84,17 +84,29 @@ def test_a_crowded_bucket_is_spread_over_small_tiles(spark, rows):
     documents = corpus(spark, rows)
     texts = jaccard_join._distinct_texts(jaccard_join._sign(documents, SMALL_BLOCKS))
     placed = jaccard_join._place(jaccard_join._bucket_members(texts), SMALL_BLOCKS)
-    assert jaccard_join._tiles(documents, texts, placed).count().agg(F.max("count")).first()[0] <= 48
+    assert jaccard_join._tiles(documents, texts, placed, SMALL_BLOCKS).count().agg(F.max("count")).first()[0] <= 48
+
+
+@pytest.mark.parametrize("hosts", [1, 400])
+def test_lanes_keep_the_lists_of_a_huge_bucket_short_and_lose_no_meeting(spark, hosts):
+    placed = spark.range(400).selectExpr(
+        "id AS digest", "xxhash64(id) AS block", f"id < {hosts} AS is_host", "explode(array(1, 2)) AS bucket"
+    )
+    sizes = jaccard_join._meetings(placed, lanes=40).select(F.size("met").alias("size"))
+    longest, meetings = sizes.agg(F.max("size"), F.sum("size")).first()
+    assert longest <= 25
+    assert meetings == hosts * 400 + (400 - hosts) * hosts
 
 
 def test_dropping_skips_most_tiles_of_a_large_group_and_keeps_the_same_rows(spark, rows, monkeypatch):
-    visits, forests = [], jaccard_join._forests
+    visits, make_tiles = [], jaccard_join._tiles
 
-    def count_visits(tiles, settings):
+    def count_visits(*arguments):
+        tiles = make_tiles(*arguments)
         visits.append(tiles.count().agg(F.sum("count")).first()[0])
-        return forests(tiles, settings)
+        return tiles
 
-    monkeypatch.setattr(jaccard_join, "_forests", count_visits)
+    monkeypatch.setattr(jaccard_join, "_tiles", count_visits)
     group = [(1000 + seed, edited(prose(7, 200), 1, seed)) for seed in range(3000)]
     kept = drop_near_copies(corpus(spark, rows + group), SMALL_BLOCKS)
     assert bag(kept.select("doc_id")) == plain_classes(rows)[1] + bag([(1000,)])
