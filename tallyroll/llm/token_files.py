@@ -20,6 +20,7 @@ Tasks reach the folder through ``pyarrow.fs``: a shared mount, HDFS, S3 or GCS.
 """
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -206,4 +207,9 @@ def _load(definition: str) -> PieceEncoder:
 
 
 def _open_folder(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(folder if urlparse(folder).scheme else os.path.abspath(folder))
+    return pyarrow.fs.FileSystem.from_uri(_arrow_location(folder))
+
+
+def _arrow_location(folder: str) -> str:
+    """Spark calls S3 by the scheme of its Hadoop connector, which Arrow does not know."""
+    return re.sub(r"^s3a:", "s3:", folder) if urlparse(folder).scheme else os.path.abspath(folder)

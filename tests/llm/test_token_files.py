@@ -93,6 +93,11 @@ def test_many_files_form_one_stream_and_strays_are_ignored(spark, out_dir, token
     check_stream(rows)
 
 
+def test_folders_that_spark_names_are_named_so_that_arrow_finds_them():
+    named = {"s3a://corpus/s3a:": "s3://corpus/s3a:", "hdfs:///tokens": "hdfs:///tokens", "/a/../tokens": "/tokens"}
+    assert {folder: token_files._arrow_location(folder) for folder in named} == named
+
+
 def test_no_rows(spark, no_documents, out_dir, tokenizer_path):
     write_token_files(no_documents, out_dir, tokenizer_path, 2)
     assert read_token_files(spark, out_dir).collect() == []
