@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyroll.llm import fingerprints
+from tallyroll.llm import fingerprints, jobs
+from tallyroll.llm.corpus import load_documents
 from tallyroll.llm.fingerprints import containment, merge_groups, resemblance, sketch, with_sketches
 from tests.llm.corpora import corpus, odd_rows, prose, words_of
 
@@ -63,3 +64,10 @@ def test_text_form(spark):
 
 def test_no_rows(no_documents):
     assert merge_groups(with_sketches(no_documents), "source").count() == 0
+
+
+def test_job(spark, sample_dir):
+    counts = {row.doc_id: len(shingles(row.text)) for row in load_documents(spark, sample_dir).collect()}
+    found = jobs.document_fingerprints(spark, sample_dir).collect()
+    assert {row.doc_id: len(row.sketch) for row in found} == {doc_id: min(n, 64) for doc_id, n in counts.items()}
+    assert sum(row.distinct_shingles for row in found) == pytest.approx(sum(counts.values()), rel=0.05)
