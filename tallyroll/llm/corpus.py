@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyroll.errors import require_columns
 from tallyroll.session import changed_settings
 from tallyroll.sources.dataset import table_path
+from tallyroll.storage.scratch import materialize
 
 WHITESPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -41,6 +42,15 @@ def row_hash(row: Column) -> Column:
     return F.xxhash64(row.cast("string"))
 
 
+def stored_with_tie_breaks(packed: DataFrame) -> DataFrame:
+    """Write ``packed`` with ``tie``, the hash of its ``row``, and a ``serial`` that tells repeats apart.
+
+    Ordered by both, any number of repeats of one row can be divided among tasks. They are all alike, so
+    no result depends on which of them has which serial.
+    """
+    return materialize(packed.withColumns({"tie": row_hash(F.col("row")), "serial": F.monotonically_increasing_id()}))
+
+
 def unpack_row(frame: DataFrame, *added: str) -> DataFrame:
     """The columns packed in ``row``, then the ``added`` ones, which replace any of the same name."""
     kept = [name for name in frame.schema["row"].dataType.names if name.lower() not in added]

@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.llm.corpus import packed_row, row_hash, unpack_row, whole_text, word_count
+from tallyroll.llm.corpus import packed_row, stored_with_tie_breaks, unpack_row, whole_text, word_count
 from tallyroll.llm.ordered import with_total_before
 from tallyroll.operators.joins import join_skewed
 from tallyroll.operators.ranking import with_position
@@ -106,21 +106,21 @@ def _plan(
     seed: int,
 ) -> DataFrame:
     size = word_count(whole_text()) if size is None else F.coalesce(size.cast("long"), F.lit(0))
-    rows = materialize(
+    rows = stored_with_tie_breaks(
         documents.select(
             packed_row(), "source", size.alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("draw")
-        ).withColumns({"tie": row_hash(F.col("row")), "bytes": F.octet_length(F.col("row").cast("string"))})
+        ).withColumn("bytes", F.octet_length(F.col("row").cast("string")))
     )
     sources = materialize(weighting(rows.groupBy("source").agg(F.sum("size").alias("source_size"))))
     targets = source_targets(sources, share, max_epochs).select("source", "source_size", "target")
 
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0)
-    expecting = join_skewed(rows, targets, ["source"], spread_by="tie")
+    expecting = join_skewed(rows, targets, ["source"], spread_by="serial")
     laid_out = with_total_before(
         expecting.withColumn("expected", rate.cast(_EXACT)),
         "before",
         F.col("expected"),
-        order=[F.col("size"), F.col("draw"), F.col("tie")],
+        order=[F.col("size"), F.col("draw"), F.col("tie"), F.col("serial")],
         within=F.col("source"),
         weight=F.col("bytes"),
     )

@@ -13,9 +13,10 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.llm.corpus import packed_row, row_hash, unpack_row
+from tallyroll.llm.corpus import packed_row, stored_with_tie_breaks, unpack_row
 from tallyroll.llm.ordered import with_total_before
 from tallyroll.operators.sizing import shuffle_partitions
+from tallyroll.storage.scratch import scratch_scope
 
 _ROUNDS = 8
 
@@ -68,16 +69,7 @@ def assign_shards(documents: DataFrame, shards: int, seed: int = 0) -> DataFrame
     The shards' row counts are at most one apart. Rows without a ``doc_id`` are numbered last, rows
     that share one by a hash of their content, and every repeat of a row gets a slot of its own.
     """
-    if shards < 1:
-        raise ValueError("there must be at least one shard")
-    rows = documents.select(packed_row(), "doc_id")
-    order = [F.col("doc_id").isNull(), F.col("doc_id"), row_hash(F.col("row"))]
-    numbered = with_total_before(rows, "row_number", F.lit(1), order)
-    place = FeistelPermutation(documents.count(), seed).forward(F.col("row_number"))
-    placed = numbered.withColumn("place", place).withColumns(
-        {"shard": (F.col("place") % shards).cast("int"), "slot": _divide(F.col("place"), shards)}
-    )
-    return unpack_row(placed, "row_number", "shard", "slot")
+    return _place(documents, shards, seed)[0]
 
 
 def row_number_at(shard: Column, slot: Column, rows: int, shards: int, seed: int = 0) -> Column:
@@ -87,13 +79,29 @@ def row_number_at(shard: Column, slot: Column, rows: int, shards: int, seed: int
 
 def write_shards(documents: DataFrame, path: str, shards: int, seed: int = 0) -> None:
     """Write a new folder with a subfolder per shard, whose files by name hold its rows in slot order."""
-    placed = assign_shards(documents, shards, seed)
-    # Slots are dense, so a row's file follows by arithmetic, without the sampling pass of a sort.
-    files_per_shard = -(-shuffle_partitions(documents.sparkSession) // shards)
-    slots_per_file = documents.count() // (shards * files_per_shard) + 1
-    file = (F.col("shard") * files_per_shard + _divide(F.col("slot"), slots_per_file)).cast("int")
-    in_files = placed.repartitionById(shards * files_per_shard, file).sortWithinPartitions("shard", "slot")
-    in_files.write.partitionBy("shard").parquet(path)
+    with scratch_scope():
+        placed, count = _place(documents, shards, seed)
+        # Slots are dense, so a row's file follows by arithmetic, without the sampling pass of a sort.
+        files_per_shard = -(-shuffle_partitions(documents.sparkSession) // shards)
+        slots_per_file = count // (shards * files_per_shard) + 1
+        file = (F.col("shard") * files_per_shard + _divide(F.col("slot"), slots_per_file)).cast("int")
+        in_files = placed.repartitionById(shards * files_per_shard, file).sortWithinPartitions("shard", "slot")
+        in_files.write.partitionBy("shard").parquet(path)
+
+
+def _place(documents: DataFrame, shards: int, seed: int) -> tuple[DataFrame, int]:
+    """The result of ``assign_shards`` and its number of rows. ``documents`` is computed only once."""
+    if shards < 1:
+        raise ValueError("there must be at least one shard")
+    rows = stored_with_tie_breaks(documents.select(packed_row(), "doc_id"))
+    count = rows.count()
+    order = [F.col("doc_id").isNull(), F.col("doc_id"), F.col("tie"), F.col("serial")]
+    numbered = with_total_before(rows, "row_number", F.lit(1), order)
+    place = FeistelPermutation(count, seed).forward(F.col("row_number"))
+    placed = numbered.withColumn("place", place).withColumns(
+        {"shard": (F.col("place") % shards).cast("int"), "slot": _divide(F.col("place"), shards)}
+    )
+    return unpack_row(placed, "row_number", "shard", "slot"), count
 
 
 def _divide(number: Column, divisor: int) -> Column:

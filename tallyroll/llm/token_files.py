@@ -117,7 +117,8 @@ def write_token_files(
 
     let_workers_import(spark)
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
-    written = texts.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).mapInArrow(
+    # The last key lets the sort divide the repeats of one row among tasks, and is the same on a retry.
+    written = texts.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"), F.spark_partition_id()).mapInArrow(
         write_partition, "part long, number long, file string, n_documents long, n_tokens long"
     )
     with scratch_scope(), freeing_shuffles(spark):

@@ -1,5 +1,6 @@
 import pytest
 
+from tallyroll.session import changed_settings
 from tests.llm.corpora import corpus, odd_rows, with_clashing_columns
 
 
@@ -11,3 +12,11 @@ def odd_documents(spark):
 @pytest.fixture
 def no_documents(spark):
     return corpus(spark, [])
+
+
+@pytest.fixture
+def one_row_mostly(spark):
+    """Nine in ten of 3,000 rows are the same, and Spark keeps small tasks apart as it would large ones."""
+    rows = [(None, "not found") if at % 10 else (at, f"page {at}") for at in range(3000)]
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield corpus(spark, rows)

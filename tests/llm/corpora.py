@@ -65,6 +65,12 @@ def bag(rows) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def largest_share(frame: DataFrame) -> float:
+    """The share of the rows that the busiest task returns."""
+    sizes = Counter(row.task for row in frame.withColumn("task", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def assert_untouched(kept: DataFrame, documents: DataFrame) -> None:
     """``kept`` has the columns of ``documents``, and the clashing ones still hold the caller's values."""
     assert kept.dtypes == documents.dtypes

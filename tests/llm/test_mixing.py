@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyroll.llm import jobs
 from tallyroll.llm.corpus import load_documents
 from tallyroll.llm.mixing import mix, plan_mix, weights_by_name, weights_in_turn
-from tests.llm.corpora import assert_untouched, bag, corpus, odd_rows, prose, words_of
+from tests.llm.corpora import assert_untouched, bag, corpus, largest_share, odd_rows, prose, words_of
 
 IN_TURN = weights_in_turn((5, 2, 1))
 
@@ -71,6 +71,13 @@ def test_odd_rows(odd_documents):
     assert_untouched(mix(odd_documents, IN_TURN), odd_documents)
 
 
+def test_repeats_of_one_row_are_divided_among_tasks(one_row_mostly):
+    planned = plan_mix(one_row_mostly, IN_TURN, share=0.5)
+    assert largest_share(planned) < 0.5
+    assert bag(planned.select("copies")) == {(0,): 1500, (1,): 1500}
+    assert bag(plan_mix(one_row_mostly.repartition(7), IN_TURN, share=0.5)) == bag(planned)
+
+
 def test_nothing_to_mix(spark, no_documents):
     assert mix(no_documents, IN_TURN).count() == 0
     assert bag(plan_mix(corpus(spark, [(1, None)]), IN_TURN).select("target", "copies")) == {(0.0, 0): 1}

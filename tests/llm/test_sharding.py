@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyroll.llm import jobs
 from tallyroll.llm.corpus import load_documents
 from tallyroll.llm.sharding import FeistelPermutation, assign_shards, row_number_at, write_shards
-from tests.llm.corpora import bag, corpus, odd_rows
+from tests.llm.corpora import bag, corpus, largest_share, odd_rows
 
 
 def check_layout(placed: list, shards: int) -> None:
@@ -63,6 +63,13 @@ def test_odd_rows_and_no_rows(odd_documents, no_documents):
     assert assign_shards(no_documents, 4).count() == 0
 
 
+def test_repeats_of_one_row_are_divided_among_tasks(one_row_mostly):
+    placed = assign_shards(one_row_mostly, 16)
+    assert largest_share(placed) < 0.5
+    check_layout(placed.collect(), 16)
+    assert bag(assign_shards(one_row_mostly.repartition(7), 16)) == bag(placed)
+
+
 def test_job(spark, sample_dir):
     report = jobs.shard_layout(spark, sample_dir).join(load_documents(spark, sample_dir), "doc_id").collect()
     check_layout(report, 16)

@@ -93,6 +93,14 @@ def test_many_files_form_one_stream_and_strays_are_ignored(spark, out_dir, token
     check_stream(rows)
 
 
+def test_repeats_of_one_row_are_divided_among_tasks(spark, one_row_mostly, out_dir, tokenizer_path):
+    write_token_files(one_row_mostly, out_dir, tokenizer_path, 2)
+    assert max(file.n_documents for file in spark.read.parquet(f"{out_dir}/manifest").collect()) < 1500
+    rows = read_token_files(spark, out_dir).collect()
+    check_stream(rows)
+    assert bag((row.doc_id,) for row in rows) == bag(one_row_mostly.select("doc_id"))
+
+
 def test_folders_that_spark_names_are_named_so_that_arrow_finds_them():
     named = {"s3a://corpus/s3a:": "s3://corpus/s3a:", "hdfs:///tokens": "hdfs:///tokens", "/a/../tokens": "/tokens"}
     assert {folder: token_files._arrow_location(folder) for folder in named} == named
