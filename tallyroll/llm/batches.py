@@ -17,14 +17,21 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # Working arrays take some tens of bytes per byte of text, so batches are worked off in slices.
 _SLICE_BYTES = 2**20
 
+# A batch is held several times over outside the executor's heap, and a larger one would only be sliced.
+BATCH_BYTES = 2 * _SLICE_BYTES
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 
-def let_workers_import(spark: SparkSession) -> None:
-    """Add this package's folder to the Python workers' path, so that it also runs from a checkout.
+def prepare_workers(spark: SparkSession) -> None:
+    """Have the Python workers sent small batches, unless the session names a size, and let them import this package.
 
-    Executors that do not see that folder need the package installed, or passed with ``--py-files``.
+    Its folder is added to their path, so that it also runs from a checkout. Executors that do not see
+    that folder need the package installed, or passed with ``--py-files``.
     """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
     if root not in folders:
@@ -41,7 +48,7 @@ def map_texts(function: Callable[..., pa.Array], returns: str, text: Column, *ot
                 yield function(*(column[rows] for column in columns))
         pa.default_memory_pool().release_unused()
 
-    let_workers_import(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(over_slices, returns)(F.struct(text.cast("binary"), *others))
 
 
