@@ -1,9 +1,12 @@
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import functions as F
 
+from tallyroll.llm import jobs
 from tallyroll.llm.batches import BATCH_BYTES, BATCH_SETTING, map_texts, prepare_workers
 from tallyroll.session import changed_settings
+from tests.llm.corpora import bag
 
 
 def test_workers_get_small_batches_of_whole_texts(spark):
@@ -23,3 +26,12 @@ def test_a_batch_size_that_the_session_names_is_kept(spark):
     with changed_settings(spark, {BATCH_SETTING: "12345"}):
         prepare_workers(spark)
         assert spark.conf.get(BATCH_SETTING) == "12345"
+
+
+@pytest.mark.parametrize("job", [jobs.near_copies, jobs.repeated_substrings, jobs.token_file_index])
+def test_the_batch_size_changes_no_result(spark, data_root, job):
+    def result(batch_bytes: int):
+        with changed_settings(spark, {BATCH_SETTING: str(batch_bytes)}):
+            return bag(job(spark, str(data_root / "sf0.001")))
+
+    assert result(1000) == result(2**26)
