@@ -14,14 +14,20 @@ WHITESPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def load_input(spark: SparkSession, data_dir: str, table: str, *required: str) -> DataFrame:
+    return require_columns(spark.read.parquet(table_path(spark, data_dir, table)), required, f"input {table!r}")
+
+
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    documents = spark.read.parquet(table_path(spark, data_dir, "documents"))
-    return require_columns(documents, ("doc_id", "text"), "input 'documents'")
+    return load_input(spark, data_dir, "documents", "doc_id", "text")
 
 
 def load_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    labels = spark.read.parquet(table_path(spark, data_dir, "labels"))
-    return require_columns(labels, ("doc_id", "quality"), "input 'labels'")
+    return load_input(spark, data_dir, "labels", "doc_id", "quality")
+
+
+def load_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_input(spark, data_dir, "conversations", "conv_id", "turn", "role", "text")
 
 
 def whole_text() -> Column:

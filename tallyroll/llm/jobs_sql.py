@@ -1,4 +1,4 @@
-"""Plain DuckDB SQL that states what ``jobs.exact_copies`` returns."""
+"""Plain DuckDB SQL for what ``jobs.exact_copies`` returns, and what the list of ``jobs.url_verdicts`` decides."""
 
 EXACT_COPIES = r"""
 WITH digests AS (
@@ -15,3 +15,19 @@ SELECT doc_id,
 FROM digests
 WINDOW best_first AS (PARTITION BY text_sha256 ORDER BY code_points DESC, doc_id NULLS LAST)
 """
+
+LISTED_URL_VERDICTS = """
+WITH entries(domain, prefix, verdict) AS (VALUES
+    ('com', '/', 'allow'), ('example.com', '/en/', 'block'), ('www.example.com', '/en/', 'allow'),
+    ('net', '/es/', 'block'), ('net', '/fr/', 'block')),
+parsed AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, domain || prefix AS rule, verdict
+FROM parsed LEFT JOIN entries ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
