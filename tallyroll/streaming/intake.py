@@ -9,7 +9,6 @@ from tallyroll.session import run_together
 from tallyroll.sources import grids, workbooks
 from tallyroll.sources.dataset import load_table
 from tallyroll.storage.outputs import Outputs
-from tallyroll.storage.scratch import materialize
 from tallyroll.streaming.runner import Pace, drop_copies, read_stream, run_batches
 
 # Entries that agree on all of these are one entry sent several times.
@@ -63,7 +62,7 @@ def stream_workbook_arrivals(
     account = outputs.table("deliveries", schema=f"source string, {columns}")
 
     def store(batch: DataFrame, number: int) -> None:
-        grid = materialize(workbooks.decode(workbooks.with_program(batch, programs)))
+        grid = workbooks.decode(workbooks.with_program(batch, programs))
         arrived = workbooks.entries(grid)
         new_ids, *_ = run_together(
             lambda: known_ids.append_unseen(arrived.select("source", "id").distinct(), number),

@@ -4,6 +4,7 @@ import csv
 import io
 import random
 import re
+import sys
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -73,7 +74,7 @@ def test_every_kind_of_cell():
           <c><v>12345678901234567890</v></c> <c><v>-0.0</v></c> <c><v>1.5E-7</v></c>
         </row>
         <row r="9"><c r="AA9" t="s"><v>0</v></c></row>"""
-    assert xlsx.first_tab(workbook(sheet, shared=shared)) == {
+    assert dict(xlsx.first_tab(workbook(sheet, shared=shared))) == {
         2: ["dos", None, None, "TRUE", "a\rb"],
         3: ["4264574521", "0.075", "12345678901234567890", "0", "0.00000015"],
         9: [*[None] * 26, "uno"],
@@ -107,6 +108,33 @@ def test_columns_are_picked_by_the_first_heading_found_and_only_the_header_lists
     assert grid.select(["row_no", "row_count"]).to_pylist() == [{"row_no": 0, "row_count": 0}]
 
 
+def test_half_a_million_rows_are_decoded_in_fixed_memory():
+    count = 500_000
+    entries = "".join(f'<row><c t="s"><v>{at}</v></c><c><v>{at}</v></c></row>' for at in range(count))
+    shared = "".join(f"<si><t>P {at}</t></si>" for at in range(count))
+    content = workbook(sheet_xml(["Nombre", "Identificacion"]) + entries, shared=shared)
+    files, decoded = pa.record_batch({"file_id": [1], "content": [content]}), 0
+    objects, arrow_bytes = sys.getallocatedblocks(), pa.total_allocated_bytes()
+    for part in xlsx.decode_batches([files], grids.ROSTER_COLUMNS, required=()):
+        assert sys.getallocatedblocks() - objects < 200_000 and pa.total_allocated_bytes() - arrow_bytes < 16 * 2**20
+        assert part["name"][-1].as_py() == f"P {part['id'][-1]}" == f"P {part['row_no'][-1].as_py() - 1}"
+        decoded += len(part)
+    assert decoded - 1 == part["row_count"][0].as_py() == count
+
+
+def test_rows_decoded_before_the_damage_shows_are_taken_out_again(spark, tmp_path, out_dir):
+    entries = ([f"{at} {'x' * 300}", at] for at in range(3000))
+    whole = workbook(sheet_xml(["Nombre", "Identificacion"], *entries))
+    damaged = whole.replace(b"2999 x", b"2999 y")
+    assert len(list(xlsx.decode_batches([pa.record_batch({"content": [damaged]})], grids.ROSTER_COLUMNS, ()))) > 1
+    disordered = workbook(sheet_xml(["Nombre", "Identificacion"], ["Ana", 1]) + '<row r="1"><c><v>7</v></c></row>')
+    files = store_of(("a.xlsx", damaged), ("a.xlsx", whole), ("a.xlsx", disordered))
+    loaded = ingest.workbook_ingest(spark, write_tables(tmp_path, programs=PROGRAMS, roster_workbooks=files), out_dir)
+    assert Counter(rows(loaded, "file_id")) == {(2,): 3000}
+    rejected = Outputs(spark, out_dir).table("rejected_files").read()
+    assert sorted(rows(rejected, "file_id", "reason")) == [(1, "unreadable"), (3, "unreadable")]
+
+
 def test_workbook_entries_and_quarantine(spark, store_dir, out_dir):
     assert bag(rows(ingest.workbook_ingest(spark, store_dir, out_dir))) == bag(
         [
