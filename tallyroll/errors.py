@@ -18,7 +18,11 @@ class MissingColumnError(RosterError):
 
 
 class MalformedRecordError(RosterError):
-    """A record of a returned file has more or fewer fields than the file's header."""
+    """A record of a returned file has a broken quote, or more or fewer fields than the file's header."""
+
+
+class UnaccountedFileError(RosterError):
+    """It cannot be shown that every record of a returned file was either loaded or quarantined."""
 
 
 class ReviewFilesExistError(RosterError):

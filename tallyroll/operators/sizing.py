@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # Spark does not cut files into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
+# One task sorts or groups tables of this size in less time than a shuffle takes.
+_TINY_BYTES = 2 * _SMALLEST_SPLIT_BYTES
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The size Spark plans with: that of the files read, and far more for the result of a join."""
@@ -48,3 +51,13 @@ def use_all_cores(frame: DataFrame, *columns: str) -> DataFrame:
     cores = frame.sparkSession.sparkContext.defaultParallelism
     is_large = scanned_bytes(frame) >= cores * _SMALLEST_SPLIT_BYTES
     return frame if is_large else frame.repartition(cores, *columns)
+
+
+def unsplit_if_tiny(stored: DataFrame) -> DataFrame:
+    """Read a tiny stored table in one task, so that sorting or grouping it needs no further job."""
+    return stored.coalesce(1) if scanned_bytes(stored) <= _TINY_BYTES else stored
+
+
+def bytes_per_file(frame: DataFrame) -> float:
+    """How much ``frame`` takes from each file that it reads, by ``estimated_bytes``."""
+    return estimated_bytes(frame) / max(len(frame._jdf.inputFiles()), 1)

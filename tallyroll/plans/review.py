@@ -1,5 +1,7 @@
 """Working with the sheets that analysts and field staff return, one sheet at a time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,6 +9,7 @@ from pyspark.sql.types import StructType
 from tallyroll.functions.text import blank_as_null
 from tallyroll.operators import chains, feedback, shared_ids
 from tallyroll.operators import corrections as passes
+from tallyroll.operators.records import stack
 from tallyroll.sources.dataset import (
     load_corrections,
     load_decisions,
@@ -18,6 +21,7 @@ from tallyroll.sources.returned import read_corrections, read_returned
 from tallyroll.storage.outputs import Outputs
 from tallyroll.storage.scratch import frees_scratch, materialize
 from tallyroll.storage.sheets import IfExists
+from tallyroll.storage.tables import Table
 
 DECISION_SHEET_SCHEMA = (
     "decision_row bigint, id_1 string, id_2 string, alert_type string, "
@@ -137,7 +141,7 @@ def review_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_returned_corrections(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Count per program the usable corrections in the files that field staff returned, and store their total."""
     outputs = Outputs(spark, out_dir)
-    counts = materialize(feedback.count_corrections(read_corrections(spark, path, outputs.table("malformed_records"))))
+    counts = materialize(feedback.count_corrections(read_corrections(spark, path, *_side_tables(outputs))))
     totals = (F.zeroifnull(F.sum(column)).alias(column) for column in ("sheet_rows", "usable_rows"))
     outputs.table("correction_total").replace(counts.agg(*totals))
     return counts
@@ -151,6 +155,26 @@ def ingest_returned_decisions(spark: SparkSession, path: str, out_dir: str | Non
     """
     outputs = Outputs(spark, out_dir)
     texts = ["id_1", "id_2", "decision", "correct_id", "comments"]
-    rows = read_returned(spark, path, ["decision_row", *texts], quarantine=outputs.table("malformed_records"))
+    rows = read_returned(spark, path, ["decision_row", *texts], (), *_side_tables(outputs))
     cells = {"decision_row": F.col("decision_row").try_cast("long"), **{each: blank_as_null(each) for each in texts}}
-    return outputs.table("returned_decisions").replace(rows.withColumns(cells)).drop("file")
+    return outputs.table("returned_decisions").replace(rows.withColumns(cells)).drop("file", "record_no")
+
+
+@frees_scratch
+def recover_records(spark: SparkSession, path: str, columns: Sequence[str], out_dir: str | None = None) -> DataFrame:
+    """List every record of the returned files of either queue by ``file`` and ``record_no``, and store the list.
+
+    A record's ``state`` is "loaded", with its ``columns`` as text and null if empty, or "quarantined", with none.
+    """
+    outputs = Outputs(spark, out_dir)
+    quarantine, account = _side_tables(outputs)
+    loaded = read_returned(spark, path, columns, (), quarantine, account).select(
+        "file", "record_no", F.lit("loaded").alias("state"), *(blank_as_null(each).alias(each) for each in columns)
+    )
+    quarantined = quarantine.read().select("file", "record_no", F.lit("quarantined").alias("state"))
+    return outputs.table("returned_records").replace(stack([loaded, quarantined]))
+
+
+def _side_tables(outputs: Outputs) -> tuple[Table, Table]:
+    """Where the malformed records go, and the account of each file."""
+    return outputs.table("malformed_records"), outputs.table("returned_files")

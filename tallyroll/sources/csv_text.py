@@ -67,12 +67,13 @@ def rejected_files(grid: DataFrame) -> DataFrame:
     return rejected.withColumn("missing_headings", grids.missing_roster_headings())
 
 
-def _fields(record: Column) -> Column:
-    led_by_commas = F.concat(F.lit(","), F.regexp_replace(record, r"\r\z", ""))
-    return F.transform(F.regexp_extract_all(led_by_commas, F.lit(f",({_FIELD})"), 1), _cell)
-
-
-def _cell(field: Column) -> Column:
+def cell_of(field: Column) -> Column:
+    """The trimmed text of a field, without its quoting."""
     inside = F.regexp_replace(field, r'(?s)\A"(.*)"', "$1")
     unquoted = F.replace(inside, F.lit('""'), F.lit('"'))
     return trim(F.when(field.startswith('"'), unquoted).otherwise(blank_as_null(field)))
+
+
+def _fields(record: Column) -> Column:
+    led_by_commas = F.concat(F.lit(","), F.regexp_replace(record, r"\r\z", ""))
+    return F.transform(F.regexp_extract_all(led_by_commas, F.lit(f",({_FIELD})"), 1), cell_of)

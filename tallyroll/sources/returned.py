@@ -3,63 +3,51 @@
 They may be workbooks, or CSV files with commas or semicolons in UTF-8 or Windows-1252, and their columns
 may have been moved or dropped. Columns are found by heading, in Spanish or English, and every cell is
 read as trimmed text.
+
+Every record of every file is either loaded or quarantined. A file for which that cannot be shown stops the job.
 """
 
-import csv
 import logging
-import re
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
-from urllib.parse import unquote
+from collections.abc import Mapping, Sequence
+from functools import partial
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyroll.errors import MalformedRecordError, MissingColumnError, MissingInputError
-from tallyroll.functions.text import WHITE_SPACE, trim
+from tallyroll.errors import MalformedRecordError, MissingColumnError, MissingInputError, UnaccountedFileError
 from tallyroll.operators.records import stack
-from tallyroll.sources import grids, workbooks
+from tallyroll.operators.sizing import unsplit_if_tiny
+from tallyroll.session import run_together
+from tallyroll.sources import csv_records, grids, workbooks
 from tallyroll.sources.dataset import files_under
 from tallyroll.storage.scratch import materialize
-from tallyroll.storage.sheets import BYTE_ORDER_MARK, Sheet, csv_reader
+from tallyroll.storage.sheets import Sheet
 from tallyroll.storage.tables import Table
 from tallyroll.vocabulary import HEADINGS
 
-_SEPARATORS = ",;"
+# What every loaded row says about where it comes from.
+ORIGIN = ("file", "record_no", "separator")
 
-# Spark reads ISO-8859-1 but not Windows-1252, which differs from it in just these bytes.
-_DIFFERING_BYTES = bytes(range(0x80, 0xA0))
+# The columns that each sheet must have, and those that it may have.
+DECISION_COLUMNS = ("id_1", "id_2", "decision"), ("alert_key", "decision_row", "alert_type", "correct_id", "comments")
+CORRECTION_COLUMNS = ("name", "id"), ("source", "row_ord")
 
 log = logging.getLogger(__name__)
 
 
-class _Layout(NamedTuple):
-    """What CSV files must have in common to be read in one scan."""
-
-    headings: tuple[str, ...]
-    separator: str
-    line_end: str
-    is_utf8: bool
-
-
-class _Part(NamedTuple):
-    """The rows of some files; for each column that any of them lacks, such a file; and those that any has."""
-
-    rows: DataFrame
-    lacking: dict[str, str]
-    present: set[str]
-
-
-def read_decisions(spark: SparkSession, path: str, quarantine: Table | None = None) -> DataFrame:
+def read_decisions(
+    spark: SparkSession, path: str, quarantine: Table | None = None, account: Table | None = None
+) -> DataFrame:
     """The alert queue as analysts filled it in."""
-    optional = ["decision_row", "alert_type", "correct_id", "comments"]
-    return read_returned(spark, path, ["id_1", "id_2", "decision"], optional, quarantine).drop("file", "separator")
+    return read_returned(spark, path, *DECISION_COLUMNS, quarantine, account).drop(*ORIGIN)
 
 
-def read_corrections(spark: SparkSession, path: str, quarantine: Table | None = None) -> DataFrame:
+def read_corrections(
+    spark: SparkSession, path: str, quarantine: Table | None = None, account: Table | None = None
+) -> DataFrame:
     """The invalid-ID queue as field staff completed it, with or without its program and row number."""
-    return read_returned(spark, path, ["name", "id"], ["source", "row_ord"], quarantine).drop("file", "separator")
+    return read_returned(spark, path, *CORRECTION_COLUMNS, quarantine, account).drop(*ORIGIN)
 
 
 def read_returned(
@@ -68,112 +56,102 @@ def read_returned(
     required: Sequence[str],
     optional: Sequence[str] = (),
     quarantine: Table | None = None,
+    account: Table | None = None,
 ) -> DataFrame:
     """Read a .csv or .xlsx file, a folder of them, or the latest version of a ``Sheet``.
 
-    Each row also names its ``file`` and that file's ``separator``, which is null for a workbook. A file
-    without one of the ``required`` columns stops the job. An ``optional`` column is returned if any file
-    has it, and is null for the others. A record with more or fewer fields than its header goes to
-    ``quarantine`` with the name of its file or, without that table, stops the job.
+    Each row also has its ``ORIGIN``: its file, its position after the header, and the file's separator, which
+    is null for a workbook. A file without one of the ``required`` columns stops the job. An ``optional``
+    column is returned if any file has it, and is null for the others.
+
+    A record with an unclosed or stray quote, or with more or fewer fields than its header, goes to ``quarantine``
+    with its file, position, first line, text and reason; without that table it stops the job. ``account`` gets a
+    row per file: the lines read and used, and the records found, loaded and quarantined.
     """
     sheet, columns = Sheet(spark, path), [*required, *optional]
     folder = sheet.latest_folder() if sheet.exists() else path
-    parts = [*_csv_parts(spark, folder, columns), *_workbook_parts(spark, folder, columns)]
-    if not parts:
+    wanted = {column: (HEADINGS[column], column) for column in columns}
+    texts, books = (files_under(spark, folder, extension) for extension in ("csv", "xlsx"))
+    text_files, book_files = texts.inputFiles(), books.inputFiles()
+    readers = []
+    if text_files:
+        readers.append(lambda: materialize(csv_records.read_records(spark, folder, wanted)))
+    if book_files:
+        readers.append(lambda: _workbook_grid(books, wanted))
+    if not readers:
         raise MissingInputError(f"no .csv or .xlsx file at {path}")
-    present = [column for column in columns if any(column in part.present for part in parts)]
-    for column in columns:
-        lacking = min((part.lacking[column] for part in parts if column in part.lacking), default=None)
-        if lacking and column in required:
-            raise MissingColumnError(f"{lacking} has no column {column!r} ({HEADINGS[column]})")
-        if lacking and column in present:
-            log.warning("%s has no column %r, though other files do; it is read as null", lacking, column)
-
-    rows = materialize(stack([part.rows for part in parts]))
-    malformed = rows.select("file", F.col("malformed").alias("record")).dropna()
-    if quarantine:
-        quarantine.replace(malformed)
-    elif example := malformed.first():
-        raise MalformedRecordError(f"{example.file} has a record that does not fit its header: {example.record}")
-    return rows.where(F.col("malformed").isNull()).select(*present, "file", "separator")
-
-
-def _csv_parts(spark: SparkSession, folder: str, columns: list[str]) -> Iterator[_Part]:
-    for layout, files in _csv_layouts(spark, folder, columns).items():
-        places = {
-            column: layout.headings.index(heading)
-            for column in columns
-            for heading in (column, HEADINGS[column])
-            if heading in layout.headings
-        }
-        records = csv_reader(spark).csv(
-            [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files],
-            schema=", ".join([*(f"cell_{at} string" for at in range(len(layout.headings))), "malformed string"]),
-            sep=layout.separator,
-            lineSep=layout.line_end,
-            encoding="UTF-8" if layout.is_utf8 else "ISO-8859-1",
-            enforceSchema=True,
-            mode="PERMISSIVE",
-            columnNameOfCorruptRecord="malformed",
-        )
-        rows = records.select(
-            *(_cell(F.col(f"cell_{at}"), layout).alias(column) for column, at in places.items()),
-            F.col("_metadata.file_path").alias("file"),
-            F.lit(layout.separator).alias("separator"),
-            _cell(F.col("malformed"), layout).alias("malformed"),
-        )
-        yield _Part(rows, {column: min(files) for column in columns if column not in places}, set(places))
-
-
-def _csv_layouts(spark: SparkSession, folder: str, columns: list[str]) -> dict[_Layout, list[str]]:
-    """Go through the files line by line, and collect from each its header and whether it is UTF-8."""
-    lines = files_under(spark, folder, "csv", "text", lineSep="\n")
-    line, place = F.col("value"), F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    may_be_header = line.rlike("|".join(f"{column}|{HEADINGS[column]}" for column in columns))
-    described = lines.where(~line.isin("", "\r")).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.struct(place.alias("place"), F.when(may_be_header, line.cast("binary")).alias("bytes")).alias("line"),
-        F.is_valid_utf8(line).alias("is_utf8"),
-    )
-    layouts = defaultdict(list)
-    for file, header, is_utf8 in described.groupBy("file").agg(F.min("line")["bytes"], F.bool_and("is_utf8")).collect():
-        text = (header or b"").decode("utf-8" if is_utf8 else "cp1252", "replace").removeprefix(BYTE_ORDER_MARK)
-        layouts[_layout(text, is_utf8, columns)].append(unquote(file))
-    return layouts
-
-
-def _layout(header: str, is_utf8: bool, columns: list[str]) -> _Layout:
-    """The separator is the one under which most of the wanted headings appear."""
-    wanted, line_end = {*columns, *map(HEADINGS.get, columns)}, "\r\n" if header.endswith("\r") else "\n"
-    layouts = []
-    for separator in _SEPARATORS:
-        [fields] = csv.reader([header.replace("\r", " ")], delimiter=separator)
-        layouts.append(_Layout(tuple(field.strip(WHITE_SPACE) for field in fields), separator, line_end, is_utf8))
-    return max(layouts, key=lambda layout: len(wanted.intersection(layout.headings)))
-
 
-def _cell(text: Column, layout: _Layout) -> Column:
-    if not layout.is_utf8:
-        text = F.translate(text, _DIFFERING_BYTES.decode("latin-1"), _DIFFERING_BYTES.decode("cp1252", "replace"))
-    return trim(text)
-
-
-def _workbook_parts(spark: SparkSession, folder: str, columns: list[str]) -> Iterator[_Part]:
-    books = files_under(spark, folder, "xlsx")
-    if not books.inputFiles():
-        return
-    wanted = {column: (HEADINGS[column], column) for column in columns}
-    grid = materialize(workbooks.decode(books.select(F.col("path").alias("file_id"), "content"), wanted, required=()))
+    grid = stack(run_together(*readers))
+    records = grid.where(~grids.is_header()).withColumnRenamed("row_no", "record_no")
+    broken = records.select("file", "record_no", "line_no", "record", "reason").where(F.col("reason").isNotNull())
+    writes = [partial(account.replace if account else materialize, _account_for(unsplit_if_tiny(grid), wanted))]
+    files, *_ = run_together(*writes, *([partial(quarantine.replace, broken)] if quarantine else []))
+
+    present, quarantined = _check_files(files, [*text_files, *book_files], required, optional)
+    if quarantined and not quarantine:
+        file, record_no, _, record, reason = broken.first()
+        raise MalformedRecordError(f"record {record_no} of {unquote(file)} is malformed ({reason}): {record[:200]}")
+    if quarantined:
+        log.warning("%d records of %s are malformed and left out; see %s", quarantined, path, quarantine.path)
+    return records.where(F.col("reason").isNull()).select(*present, *ORIGIN)
+
+
+def _workbook_grid(books: DataFrame, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
+    """A grid like that of CSV files. A workbook has no lines, and is either sound or unreadable as a whole."""
+    grid = workbooks.decode(books.select(F.col("_metadata.file_path").alias("file_id"), "content"), wanted, required=())
+    absent = {
+        **dict.fromkeys(("separator", "encoding", "record", "reason"), F.lit(None).cast("string")),
+        **dict.fromkeys(("lines_read", "lines", "line_no"), F.lit(None).cast("long")),
+    }
+    return grid.withColumnRenamed("file_id", "file").withColumns(absent).drop("other_cells")
+
+
+def _account_for(grid: DataFrame, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
+    is_record, is_broken = ~grids.is_header(), F.col("reason").isNotNull()
+    unfound = [F.when(grids.position_of(*headings).isNull(), column) for column, headings in wanted.items()]
+    has_header = F.col("headings").isNotNull() & ~is_broken
+    found = [F.max(count) for count in ("row_count", "row_no") if count in grid.columns]
+    return grid.groupBy("file", "separator", "encoding", "lines_read").agg(
+        F.sum("lines").alias("lines_used"),
+        F.coalesce(*found).alias("records"),
+        F.count_if(is_record & ~is_broken).alias("loaded"),
+        F.count_if(is_record & is_broken).alias("quarantined"),
+        F.max(F.when(has_header, F.array_compact(F.array(*unfound)))).alias("missing_columns"),
+    )
 
-    def presence(column: str) -> Column:
-        has_it = grids.position_of(HEADINGS[column], column).isNotNull()
-        return F.struct(F.bool_or(has_it).alias("anywhere"), F.min(F.when(~has_it, F.col("file_id"))).alias("not_in"))
 
-    found = dict(zip(columns, grid.where(grids.is_header()).agg(*map(presence, columns)).first(), strict=True))
-    rows = grid.where(~grids.is_header()).select(
-        *columns,
-        F.col("file_id").alias("file"),
-        *(F.lit(None).cast("string").alias(column) for column in ("separator", "malformed")),
-    )
-    lacking = {column: each.not_in for column, each in found.items() if each.not_in}
-    yield _Part(rows, lacking, {column for column, each in found.items() if each.anywhere})
+def _check_files(
+    files: DataFrame, listed: list[str], required: Sequence[str], optional: Sequence[str]
+) -> tuple[list[str], int]:
+    """Stop at a file that cannot be trusted. Else return the columns that any has, and the records quarantined."""
+
+    def first_file(condition: Column) -> Column:
+        return F.min(F.when(condition, F.col("file")))
+
+    faults = {
+        "has no header that can be read": F.col("missing_columns").isNull(),
+        "has lines that belong to no record; was it saved meanwhile?": F.col("lines_read") != F.col("lines_used"),
+        "has records that were neither loaded nor quarantined": F.expr("records != loaded + quarantined"),
+    }
+    lacks = {column: F.array_contains("missing_columns", column) for column in (*required, *optional)}
+    counted, quarantined, faulty, lacking, anywhere = unsplit_if_tiny(files).agg(
+        F.count("*"),
+        F.sum("quarantined"),
+        F.array(*map(first_file, faults.values())),
+        F.array(*map(first_file, lacks.values())),
+        F.array(*(F.bool_or(~is_missing) for is_missing in lacks.values())),
+    ).first()
+
+    for fault, file in zip(faults, faulty, strict=True):
+        if file:
+            raise UnaccountedFileError(f"{unquote(file)} {fault}")
+    if counted < len(listed):
+        read = {urlparse(row.file).path for row in files.select("file").collect()}
+        unread = min(file for file in listed if urlparse(file).path not in read)
+        raise UnaccountedFileError(f"{unquote(unread)} is empty")
+    for column, file, is_present in zip(lacks, lacking, anywhere, strict=True):
+        if file and column in required:
+            raise MissingColumnError(f"{unquote(file)} has no column {column!r} ({HEADINGS[column]})")
+        if file and is_present:
+            log.warning("%s has no column %r, though other files do; it is read as null", unquote(file), column)
+    return [column for column, is_present in zip(lacks, anywhere, strict=True) if is_present], quarantined

@@ -12,6 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that Spark gives it, so that it means the same inside a task."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     filesystem, location = _resolve(spark, path)
     return filesystem.getFileStatus(location).isDirectory()

@@ -34,6 +34,7 @@ EMPTY_ANSWERS = ("", "NA")
 NAME_SEPARATOR = " | "
 PROGRAM_SEPARATOR = ", "
 UNKNOWN_NAME = "NA"
+MORE_NAMES = "… (lista completa en alert_queue_names)"
 
 # The heading that each column has in delivered rosters, review sheets and deliverables.
 HEADINGS = {
@@ -45,6 +46,7 @@ HEADINGS = {
     "names": "Nombres_Asociados",
     "distance": "Distancia",
     "alert_type": "Tipo_Alerta",
+    "alert_key": "Clave_Alerta",
     "decision": "Decision_Analista",
     "correct_id": "ID_Correcto",
     "comments": "Comentarios",
@@ -73,4 +75,9 @@ HEADINGS = {
     "modified_at": "Fecha_Archivo",
     "sheet_row": "Fila_Archivo",
     "other_cells": "Otras_Celdas",
+    "sheet": "Hoja",
+    "outcome": "Resultado",
+    "sheet_rows": "Filas",
+    "entries_changed": "Registros_Cambiados",
+    "notice": "Aviso",
 }

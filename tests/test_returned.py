@@ -2,18 +2,20 @@
 
 import csv
 import io
+import random
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyroll.errors import MalformedRecordError, MissingColumnError
-from tallyroll.operators.corrections import edited_only
+from tallyroll.errors import MalformedRecordError, MissingColumnError, UnaccountedFileError
 from tallyroll.plans import review
-from tallyroll.sources import returned
+from tallyroll.session import changed_settings
+from tallyroll.sources import csv_records, returned
 from tallyroll.storage.outputs import Outputs
-from tests.support import bag, frame_of, roster_rows, rows, sheet_xml, workbook
+from tests.support import bag, rows, sheet_xml, workbook
 
-FORMS = list(product(",;", ["utf-8", "utf-8-sig", "cp1252"], ["\n", "\r\n"]))
+FORMS = list(product(",;", ["utf-8", "utf-8-sig", "cp1252"], ["\n", "\r\n", "\r"]))
 NAMES = ["PAZ, ANA; LUZ", 'DI "X" \\', "UNO\nDOS\r\nTRES\rY", "NA", "#ALBA", "ÍÑIGO “€” Œ"]
 
 
@@ -34,10 +36,18 @@ def test_every_separator_encoding_and_line_end_is_recognized(spark, tmp_path):
     assert bag(rows(found, "name", "id", "separator")) == bag((*each, form[0]) for each in records for form in FORMS)
 
 
-def test_no_csv_file_is_read_as_one_value(spark, tmp_path, written_plans):
-    (tmp_path / "hoja.csv").write_bytes(saved([("Nombre", "Identificacion"), ("ANA", "1")]))
-    returned.read_corrections(spark, str(tmp_path))
-    assert "FileScan csv" in written_plans[-1] and "binaryFile" not in written_plans[-1]
+def test_no_large_csv_file_is_read_as_one_value_whatever_its_line_ends(spark, tmp_path, monkeypatch, written_plans):
+    monkeypatch.setattr(csv_records, "_LONGEST_PIECE", 1000)
+    records = [(NAMES[number % 6] if number < 12 else "ANA", f"{number:06d}") for number in range(3000)]
+    for number, line_end in enumerate(["\n", "\r", "\r\n"]):
+        content = saved([("Nombre", "Identificacion"), *records], line_end=line_end)
+        (tmp_path / f"hoja [{number}] 100%.csv").write_bytes(content)
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        pieces = rows(csv_records._pieces(spark, str(tmp_path)), "piece")
+        found = rows(returned.read_returned(spark, str(tmp_path), ["name", "id"]), "record_no", "name", "id")
+    assert max(len(piece) for (piece,) in pieces) < 100
+    assert bag(found) == bag([(number, *record) for number, record in enumerate(records, start=1)] * 3)
+    assert "FileScan text" in written_plans[-2] and "binaryFile" not in written_plans[-2]
 
 
 def test_malformed_records_are_set_aside_or_stop_the_job(spark, tmp_path, out_dir):
@@ -49,7 +59,7 @@ def test_malformed_records_are_set_aside_or_stop_the_job(spark, tmp_path, out_di
     outputs = Outputs(spark, out_dir)
     assert rows(review.count_returned_corrections(spark, str(path), out_dir)) == [("Base 1", 2, 1)]
     assert rows(outputs.table("correction_total").read()) == [(2, 1)]
-    quarantined = rows(outputs.table("malformed_records").read())
+    quarantined = rows(outputs.table("malformed_records").read(), "file", "record")
     assert sorted(record for _, record in quarantined) == ["LUIS,55555", "PAZ, ANA,Base 1,1234567"]
     assert all(file.endswith("/campo.csv") for file, _ in quarantined)
 
@@ -67,9 +77,84 @@ def test_decisions_of_several_forms_become_one_table(spark, tmp_path):
         review.ingest_returned_decisions(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("dropped", [[], ["row_ord"], ["row_ord", "source"]])
-def test_only_edited_rows_count_as_answers(spark, dropped):
-    queue = frame_of(spark, "roster_rows", roster_rows(*((1, "ANA", each) for each in ("0", "0", "0987", "X1", "0"))))
-    answers = [("1", "55555"), ("2", " 0"), ("3", "987"), ("4", "X1"), (None, "0"), ("nueva", "77777")]
-    sheet = spark.createDataFrame([("ANA", "Base 1", *each) for each in answers], ["name", "source", "row_ord", "id"])
-    assert sorted(rows(edited_only(sheet.drop(*dropped), queue), "id")) == [("55555",), ("77777",)]
+def test_an_unclosed_quote_or_unusual_line_ends_lose_no_record(spark, tmp_path, out_dir):
+    header, broken = "Nombre,Fuente_Datos,Identificacion,Notas", 'EVA,Base 1,77777,"dice que si'
+    lines = [f"P{at},Base {at % 2},{at or 'NA'}," for at in range(100)]
+    contents = {
+        "plain": "\n".join([header, *lines, ""]),
+        "quote": "\n".join([header, lines[0], broken, *lines[1:], ""]),
+        "cr": "\r".join([header, *lines]),
+        "header": f"\n{header}\r\n" + "\n".join([*lines, "", ""]),
+        "mixed": header + "".join(["\n", "\r", "\r\n"][at % 3] + line for at, line in enumerate(lines)),
+    }
+    folder, outputs = tmp_path / "returned", Outputs(spark, out_dir)
+    folder.mkdir()
+    for name, content in contents.items():
+        (folder / f"{name}.csv").write_bytes(content.encode())
+    counts = review.count_returned_corrections(spark, str(folder), out_dir)
+    assert sorted(rows(counts)) == [("Base 0", 5 * 50, 5 * 49), ("Base 1", 5 * 50, 5 * 50)]
+
+    name = F.regexp_extract("file", r"(\w+)\.csv", 1)
+    quarantined = rows(outputs.table("malformed_records").read().withColumn("file", name))
+    assert quarantined == [("quote", 2, 3, broken, "unclosed_quote")]
+    account = outputs.table("returned_files").read()
+    assert sorted(rows(account, name, "lines_read", "lines_used", "records", "loaded", "quarantined")) == [
+        ("cr", 101, 101, 100, 100, 0),
+        ("header", 103, 103, 100, 100, 0),
+        ("mixed", 101, 101, 100, 100, 0),
+        ("plain", 101, 101, 100, 100, 0),
+        ("quote", 102, 102, 101, 100, 1),
+    ]
+
+
+def test_among_any_cells_a_broken_record_costs_no_other(spark, tmp_path, no_broadcast):
+    dice, columns, expected = random.Random(2), ["name", "id", "comments"], []
+    for number, (separator, _, line_end) in enumerate(FORMS):
+        content = saved([columns], separator, line_end=line_end)
+        for record_no in range(1, 1000):
+            cells = ["".join(dice.choices('a"\n\r,;', k=dice.choice([0, 1, 1, 2, 6]))) for _ in columns]
+            damage = dice.random() if number % 2 else 1
+            if damage < 0.1:
+                cells[0] = f"a{cells[0]}" if number % 4 == 1 else ""
+                content += saved([cells[:1] + [""]], separator)[:-1] + f'"sin cerrar{line_end}'.encode()
+            else:
+                content += saved([cells + ["de más"] * (damage < 0.15)], separator, line_end=line_end)
+            state, cells = ("quarantined", [""] * 3) if damage < 0.15 else ("loaded", cells)
+            expected.append((f"{number}.csv", record_no, state, *(cell.strip() or None for cell in cells)))
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    found = review.recover_records(spark, str(tmp_path), columns)
+    assert bag(rows(found.withColumn("file", F.substring_index("file", "/", -1)))) == bag(expected)
+
+
+def test_quotes_typed_by_hand(spark, tmp_path, out_dir):
+    lines = ["name,id", 'ANA "LA FLACA",1', '"EVA" MORA,2', 'IVO 5\'8",4', '"TEO,5', '"NOA', 'PAZ",6', 'LUZ,"3']
+    (tmp_path / "campo.csv").write_text("\n".join(lines))
+    found = review.recover_records(spark, str(tmp_path / "campo.csv"), ["name", "id"], out_dir)
+    loaded = [(1, 'ANA "LA FLACA"', "1"), (3, "IVO 5'8\"", "4"), (5, "NOA\nPAZ", "6")]
+    assert sorted(rows(found.where("state = 'loaded'"), "record_no", "name", "id")) == loaded
+    reasons = rows(Outputs(spark, out_dir).table("malformed_records").read(), "record_no", "reason")
+    assert sorted(reasons) == [(2, "stray_quote"), (4, "unclosed_quote"), (6, "unclosed_quote")]
+
+
+@pytest.mark.parametrize(
+    ("name", "content", "fault"),
+    [
+        ("hoja 2.csv", b"", "is empty"),
+        ("hoja 2.csv", b'name,id,"notas\nANA,1,\n', "has no header that can be read"),
+        ("hoja 2.xlsx", workbook(sheet_xml(["name", "id"]))[:-30], "has no header that can be read"),
+    ],
+    ids=["empty", "broken header", "cut off"],
+)
+def test_a_file_that_cannot_be_accounted_for_is_named(spark, tmp_path, name, content, fault):
+    (tmp_path / "hoja 1.csv").write_text("name,id\nANA,1\n")
+    (tmp_path / name).write_bytes(content)
+    with pytest.raises(UnaccountedFileError, match=f"{name} {fault}"):
+        returned.read_corrections(spark, str(tmp_path), Outputs(spark).table("quarantine"))
+
+
+def test_a_line_that_goes_missing_stops_the_job(spark, tmp_path, monkeypatch):
+    all_lines = csv_records._lines
+    monkeypatch.setattr(csv_records, "_lines", lambda pieces: all_lines(pieces).where("line NOT LIKE 'EVA%'"))
+    (tmp_path / "campo.csv").write_text("name,id\nANA,1\nEVA,2\n")
+    with pytest.raises(UnaccountedFileError, match="campo.csv has lines that belong to no record"):
+        returned.read_corrections(spark, str(tmp_path))
