@@ -75,7 +75,7 @@ def data_folder_jobs(modules: Sequence[ModuleType] = (*_BATCH, *_STREAMING)) ->
 
 def main(arguments: Sequence[str] | None = None, jobs: Iterable[Job] | None = None) -> int:
     """Run the one of ``jobs`` that the arguments name; by default one of the roster jobs."""
-    jobs = jobs or (files.start_review, files.finish_review, *data_folder_jobs().values())
+    jobs = jobs or (files.start_review, files.finish_review, files.correct_from_files, *data_folder_jobs().values())
     options = vars(_parser(jobs).parse_args(arguments))
     job, out_dir = options["job"], options["out_dir"]
     parameters = inspect.signature(job).parameters

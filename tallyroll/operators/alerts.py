@@ -9,15 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.functions.identifiers import is_unverifiable
+from tallyroll.functions.spreadsheets import fit_list_to_cell
 from tallyroll.operators.edit_distance import Nearness, having_neighbour, near_pairs
 from tallyroll.operators.joins import join_skewed
 from tallyroll.operators.participants import is_name_row, name_lists
-from tallyroll.vocabulary import SHARED_ID_ALERT, TYPO_ALERT, UNKNOWN_NAME
+from tallyroll.vocabulary import MORE_NAMES, NAME_SEPARATOR, SHARED_ID_ALERT, TYPO_ALERT, UNKNOWN_NAME
 
 MAX_TYPO_EDITS = 2
 
 ANSWER_COLUMNS = ("decision", "correct_id", "comments")
 
+# Enough that no two of a million million alerts are likely to share a key.
+_KEY_DIGITS = 24
+
 
 def seen_once(counts: DataFrame) -> DataFrame:
     """The IDs on exactly one entry. Only these are suspected of being mistyped."""
@@ -71,9 +75,34 @@ def shared_names(usage: DataFrame, participants: DataFrame) -> DataFrame:
 
 
 def alert_queue(typos: DataFrame, names: DataFrame) -> DataFrame:
-    """One row per alert, from ``typo_alerts`` and ``shared_names``, with empty columns for the answer."""
+    """One row per alert, from ``typo_alerts`` and ``shared_names``, with empty columns for the answer, and a key."""
     queue = typos.unionByName(as_shared_id_alerts(name_lists(names.withColumnRenamed("position", "first"))))
-    return queue.withColumns({column: F.lit(None).cast("string") for column in ANSWER_COLUMNS})
+    return with_alert_key(queue.withColumns({column: F.lit(None).cast("string") for column in ANSWER_COLUMNS}))
+
+
+def with_alert_key(alerts: DataFrame) -> DataFrame:
+    """Add ``alert_key``. No spreadsheet takes it for a number, and a pair of IDs has the same one in every audit."""
+    digest = F.upper(F.sha2(F.to_json(F.array("id_1", "id_2")), 256))
+    return alerts.withColumn("alert_key", F.concat(F.lit("K"), digest.substr(1, _KEY_DIGITS)))
+
+
+def for_analysts(queue: DataFrame) -> DataFrame:
+    """The queue as it is handed out, typos first. A list of names that overflows a cell points to ``names_as_rows``."""
+    fitted = queue.withColumn("names", fit_list_to_cell(F.col("names"), NAME_SEPARATOR, MORE_NAMES))
+    return fitted.orderBy(F.desc("alert_type"), F.asc_nulls_last("id_1"), "id_2")
+
+
+def names_as_rows(queue: DataFrame, names: DataFrame) -> DataFrame:
+    """Every ``name`` of every ``id_1`` of the queue, from ``shared_names``, with its ``position``.
+
+    Each row has the ``alert_key`` of one of that ID's alerts, by which it is found even if the ID is shown rounded.
+    """
+    is_shared = F.col("alert_type") == SHARED_ID_ALERT
+    suspects = queue.where(~is_shared).groupBy("id_1", F.col("names").alias("name"))
+    shared = with_alert_key(names.withColumns({"id_1": F.col("id"), "id_2": F.col("id")})).fillna(UNKNOWN_NAME, "name")
+    return shared.select("id_1", "name", "alert_key", "position").unionByName(
+        suspects.agg(F.min("alert_key").alias("alert_key")), allowMissingColumns=True
+    )
 
 
 def ids_in_review(participants: DataFrame) -> DataFrame:

@@ -74,27 +74,6 @@ def with_found_id(corrections: DataFrame) -> DataFrame:
     return trim_cells(corrections).withColumn("new_id", found)
 
 
-def edited_only(corrections: DataFrame, handed_out: DataFrame) -> DataFrame:
-    """Drop the rows of a returned queue whose ID is still the one that was ``handed_out``.
-
-    Such a row is no answer, and would contradict the answer on another row of the same person. Rows are
-    recognized by ``row_ord`` or, where that is gone, by name and program. An ID that has only lost its
-    leading zeros to a spreadsheet counts as unedited.
-    """
-    returned = trim_cells(corrections).withColumn("_lane", F.xxhash64(F.struct("*")))
-    as_saved = F.explode(F.array("id", F.regexp_replace("id", r"\A0+(?=[0-9]+\z)", ""))).alias("id")
-
-    def without_matches(rows: DataFrame, keys: list[str]) -> DataFrame:
-        unedited = handed_out.select(*keys, as_saved).distinct()
-        return join_skewed(rows, unedited, [*keys, "id"], "left_anti", spread_by="_lane").drop("_lane")
-
-    if "row_ord" not in returned.columns:
-        return without_matches(returned, match_columns(returned))
-    returned = returned.withColumn("row_ord", F.col("row_ord").try_cast("long"))
-    by_number = without_matches(returned.where("row_ord IS NOT NULL"), ["row_ord"])
-    return by_number.union(without_matches(returned.where("row_ord IS NULL"), match_columns(returned)))
-
-
 def correction_rules(corrections: DataFrame) -> DataFrame:
     """One rule per name and program. Its ``new_id`` is null unless ``targets`` is exactly 1."""
     return settle(with_found_id(corrections), match_columns(corrections))

@@ -12,6 +12,7 @@ from tallyroll.sources import workbooks
 from tallyroll.sources.dataset import (
     load_corrections,
     load_decisions,
+    load_records,
     load_spread_records,
     load_store_and_programs,
 )
@@ -33,7 +34,7 @@ def audit_rosters(
     """Clean and store the rosters, write both review queues, and return the alert queue."""
     workspace = Workspace(spark, out_dir)
     stages.audit(load_spread_records(spark, data_dir), workspace, if_exists)
-    return workspace.alerts.read()
+    return workspace.alerts.read().drop("alert_key")
 
 
 @frees_scratch
@@ -82,7 +83,7 @@ def executive_summary(
     """
     workspace = Workspace(spark, out_dir)
     sheets = _returned_sheets(spark, data_dir) if corrected else None
-    stages.run_at_once(load_spread_records(spark, data_dir), sheets, workspace, if_exists)
+    stages.run_at_once(load_records(spark, data_dir), sheets, workspace, if_exists)
     return workspace.summary.read()
 
 
@@ -149,7 +150,7 @@ def workbook_count_run(
     store, programs = load_store_and_programs(spark, data_dir)
     for missing in workbooks.missing_workbooks(store, programs, strict):
         log.warning("no workbook has been delivered: %s", missing)
-    grid = materialize(workbooks.decode(workbooks.with_program(store, programs)))
+    grid = workbooks.decode(workbooks.with_program(store, programs))
     records, _ = run_together(
         lambda: workspace.records.replace(workbooks.as_records(grid)),
         lambda: workspace.table("rejected_files").replace(workbooks.rejected_files(grid)),

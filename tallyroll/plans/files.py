@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyroll import stages
 from tallyroll.errors import RosterError
-from tallyroll.operators.corrections import edited_only
+from tallyroll.operators.reconciliation import mark_unedited, reconcile
 from tallyroll.operators.records import stack, tag_source, unidentified
 from tallyroll.session import run_together
-from tallyroll.sources import returned, workbooks
+from tallyroll.sources import workbooks
+from tallyroll.sources.returned import CORRECTION_COLUMNS, DECISION_COLUMNS, read_returned
 from tallyroll.stages import ReturnedSheets, Workspace
-from tallyroll.storage.scratch import frees_scratch, materialize
+from tallyroll.storage.scratch import frees_scratch
 from tallyroll.storage.sheets import IfExists
 
 
@@ -34,7 +35,7 @@ def start_review(
         tag_source(workbooks.store_from_folder(spark, path), f"Base {ordinal}", ordinal)
         for ordinal, path in enumerate(rosters, start=1)
     ]
-    grid = materialize(workbooks.decode(stack(stores)))
+    grid = workbooks.decode(stack(stores))
     if rejected := workbooks.rejected_files(grid).first():
         raise RosterError(f"{rejected.folder}/{rejected.file_name} is no roster: {rejected.reason}")
     participants = stages.audit(workbooks.as_records(grid), workspace, if_exists)
@@ -54,19 +55,47 @@ def finish_review(
 ) -> DataFrame:
     """Apply the filled-in queues to the records of an audit, and return the corrected figures.
 
+    This is ``correct_from_files``, followed by the deliverables, which are also written as CSV files.
+    Run it again as more answers come in.
+    """
+    correct_from_files(
+        spark, out_dir, decisions=decisions, corrections=corrections, strict=strict, only_invalid=only_invalid
+    )
+    workspace = Workspace(spark, out_dir)
+    stages.report_corrected(workspace, as_sheets=True)
+    return workspace.summary.read()
+
+
+@frees_scratch
+def correct_from_files(
+    spark: SparkSession,
+    out_dir: str,
+    *,
+    decisions: str | None = None,
+    corrections: str | None = None,
+    strict: bool = False,
+    only_invalid: bool = True,
+) -> DataFrame:
+    """Apply the filled-in queues to the stored records, and return a receipt for all that came back.
+
     The queues are read where they were handed out, unless ``decisions`` or ``corrections`` names
-    other CSV or .xlsx files. Malformed records are set aside, and rows that nobody edited change
-    nothing. By default field staff's IDs only replace invalid ones. The deliverables are also written
-    as CSV files. Run it again as more answers come in.
+    other CSV or .xlsx files. Malformed records and rounded IDs are set aside. By default field staff's
+    IDs only replace invalid ones.
+
+    Each decision takes its IDs from the stored alert, whatever a spreadsheet made of them, and rows that nobody
+    edited change nothing. Only where records were stored without an audit are the sheets taken as they stand.
     """
     workspace = Workspace(spark, out_dir)
     records = workspace.records.read()
     decisions, corrections = decisions or workspace.alert_sheet.path, corrections or workspace.invalid_sheet.path
+    for_decisions = workspace.malformed_decisions, workspace.decision_files
+    for_corrections = workspace.malformed_corrections, workspace.correction_files
     decided, completed = run_together(
-        lambda: returned.read_decisions(spark, decisions, workspace.malformed_decisions),
-        lambda: returned.read_corrections(spark, corrections, workspace.malformed_corrections),
+        lambda: read_returned(spark, decisions, *DECISION_COLUMNS, *for_decisions),
+        lambda: read_returned(spark, corrections, *CORRECTION_COLUMNS, *for_corrections),
     )
-    sheets = ReturnedSheets(decided, edited_only(completed, unidentified(records)))
-    stages.correct(records, sheets, workspace, strict=strict, only_invalid=only_invalid, log_changes=True)
-    stages.report_corrected(workspace, as_sheets=True)
-    return workspace.summary.read()
+    if workspace.alerts.exists():
+        decided = reconcile(decided, workspace.alerts.read())
+        completed = mark_unedited(completed, unidentified(records))
+    sheets = ReturnedSheets(decided, completed)
+    return stages.correct_with_receipt(records, sheets, workspace, strict=strict, only_invalid=only_invalid)

@@ -4,6 +4,7 @@ People work on the queues between the stages, for days at a time. Each stage the
 that the next one needs in a ``Workspace``, and the next can start in another application.
 """
 
+import logging
 from functools import partial
 from typing import NamedTuple
 
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyroll.errors import ConflictingRulesError
 from tallyroll.operators import corrections as passes
-from tallyroll.operators import summaries
-from tallyroll.operators.alerts import alert_queue, shared_names, typo_alerts
+from tallyroll.operators import receipts, summaries
+from tallyroll.operators.alerts import alert_queue, for_analysts, names_as_rows, shared_names, typo_alerts
 from tallyroll.operators.participants import (
     classify,
     id_usage,
@@ -24,6 +25,7 @@ from tallyroll.operators.participants import (
 )
 from tallyroll.operators.ranking import keeping_order
 from tallyroll.operators.records import stack, unidentified
+from tallyroll.operators.sizing import unsplit_if_tiny, use_all_cores
 from tallyroll.session import run_together
 from tallyroll.sources import grids
 from tallyroll.storage import filesystem
@@ -33,6 +35,8 @@ from tallyroll.storage.sheets import IfExists
 
 STAGES = ("audit", "correct", "report")
 
+log = logging.getLogger(__name__)
+
 
 class Workspace(Outputs):
     """The output folder of one review cycle."""
@@ -45,13 +49,19 @@ class Workspace(Outputs):
         self.alert_names = self.table("alert_names")
         self.audit_counts = self.table("audit_counts")
         self.alert_sheet = self.sheet("alert_queue")
+        self.names_sheet = self.sheet("alert_queue_names")
         self.invalid_sheet = self.sheet("invalid_id_queue")
 
+        self.decision_files = self.table("decision_files")
+        self.correction_files = self.table("correction_files")
         self.malformed_decisions = self.table("malformed_decisions")
         self.malformed_corrections = self.table("malformed_corrections")
         self.corrected_records = self.table("corrected_records")
         self.conflicts = self.table("conflicts")
         self.change_log = self.table("id_changes")
+        self.answers = self.table("answers")
+        self.answers_set_aside = self.table("answers_set_aside")
+        self.receipt = self.table("receipt")
 
         self.participants = self.table("participants")
         self.multi_program = self.table("multi_program")
@@ -61,6 +71,7 @@ class Workspace(Outputs):
         self.participant_sheet = self.sheet("deliverables/participants")
         self.multi_program_sheet = self.sheet("deliverables/multi_program")
         self.summary_sheet = self.sheet("deliverables/summary")
+        self.receipt_sheet = self.sheet("deliverables/receipt")
 
     def check_queues(self, if_exists: IfExists) -> None:
         """Refuse, if at all, before any work is done and before either queue is touched."""
@@ -101,7 +112,8 @@ def audit(
     workspace.check_queues(if_exists)
     stored = workspace.records.replace(records)
     participants = _store_alerts(stored, workspace)
-    counts = participants.agg(F.zeroifnull(F.sum("occurrences")).alias("entries"), F.count("*").alias("unique_ids"))
+    entries = F.zeroifnull(F.sum("occurrences")).alias("entries")
+    counts = unsplit_if_tiny(participants).agg(entries, F.count("*").alias("unique_ids"))
     run_together(
         lambda: _hand_out_queues(stored, workspace, if_exists), lambda: workspace.audit_counts.replace(counts)
     )
@@ -128,13 +140,7 @@ def correct(
         lambda: materialize(passes.decision_rules(sheets.decisions)),
         lambda: materialize(passes.correction_rules(sheets.corrections)),
     )
-    conflicts = stack([passes.conflicts(by_id), passes.conflicts(by_name).withColumn("pass_no", F.lit(3))])
-    if strict and (example := conflicts.first()):
-        workspace.conflicts.replace(conflicts)
-        raise ConflictingRulesError(
-            f"the sheets contradict themselves, as in {example}; see {workspace.conflicts.path}"
-        )
-
+    conflicts = _conflicts(by_id, by_name, workspace, strict)
     traced = passes.trace(records, by_id, by_name, only_invalid)
     writes = {workspace.corrected_records: passes.without_trace(traced), workspace.conflicts: conflicts}
     if log_changes:
@@ -144,13 +150,43 @@ def correct(
     return workspace.corrected_records.read()
 
 
+def correct_with_receipt(
+    records: DataFrame, sheets: ReturnedSheets, workspace: Workspace, *, strict: bool, only_invalid: bool
+) -> DataFrame:
+    """As ``correct``, for sheets read from files. Returns the stored receipt; see ``operators.receipts``.
+
+    A rounded ID is never applied. Beside the records go every answer with its outcome, those that were set
+    aside, and every change of an ID. A sheet of which nothing was applied is logged as a warning.
+    """
+    answers = materialize(receipts.as_answers(*sheets))
+    rules = materialize(receipts.rules_of(unsplit_if_tiny(answers)))
+    by_id, by_name = receipts.split_rules(rules)
+    conflicts = _conflicts(by_id, by_name, workspace, strict)
+    traced = passes.trace(records, by_id, by_name, only_invalid)
+    trail, *_ = run_together(
+        lambda: materialize(traced.select("row_ord", *passes.match_columns(rules), *passes.ID_BY_PASS)),
+        lambda: workspace.corrected_records.replace(passes.without_trace(traced)),
+        lambda: workspace.conflicts.replace(conflicts),
+    )
+    judged = workspace.answers.replace(receipts.judge(answers, rules, trail, spread_by="record_no"))
+    receipt, *_ = run_together(
+        lambda: workspace.receipt.replace(receipts.receipt(judged, trail)),
+        lambda: workspace.answers_set_aside.replace(receipts.set_aside(judged)),
+        lambda: workspace.change_log.replace(passes.change_log(trail)),
+    )
+    workspace.receipt_sheet.write(receipt, IfExists.REPLACE)
+    _announce(receipt, workspace)
+    workspace.mark_complete("correct")
+    return receipt
+
+
 def report(participants: DataFrame, alerts: DataFrame | None, workspace: Workspace, as_sheets: bool = False) -> None:
     """Classify a stored participant table against ``alerts``, and write the deliverables.
 
     The participants are sorted once, and counted while they are written. With ``as_sheets``, the three
     that staff read are also written as CSV files.
     """
-    with keeping_order(classify(participants, alerts).orderBy(report_order())) as classified:
+    with keeping_order(classify(unsplit_if_tiny(participants), alerts).orderBy(report_order())) as classified:
         counted = Observation()
         workspace.participants.replace(
             classified.observe(counted, *summaries.split_counts(), *summaries.status_counts())
@@ -181,7 +217,7 @@ def report_corrected(workspace: Workspace, as_sheets: bool = False) -> None:
     """Report on the stored corrected records, against the alerts that the analysts were given."""
     with scratch_scope():
         participants = materialize(participants_of(workspace.corrected_records.read()))
-        report(participants, workspace.alerts.read(), workspace, as_sheets)
+        report(participants, unsplit_if_tiny(workspace.alerts.read()), workspace, as_sheets)
 
 
 def run_at_once(
@@ -198,35 +234,59 @@ def run_at_once(
         else:
             _, participants = run_together(
                 lambda: _store_alerts(records, workspace),
-                lambda: materialize(participants_of(correct(records, sheets, workspace))),
+                lambda: materialize(participants_of(correct(use_all_cores(records, "row_ord"), sheets, workspace))),
             )
         run_together(
             lambda: _hand_out_queues(records, workspace, if_exists),
-            lambda: report(participants, workspace.alerts.read(), workspace),
+            lambda: report(participants, unsplit_if_tiny(workspace.alerts.read()), workspace),
         )
 
 
+def _conflicts(by_id: DataFrame, by_name: DataFrame, workspace: Workspace, strict: bool) -> DataFrame:
+    """The keys of all passes that have several targets. With ``strict``, any are stored and stop the stage."""
+    conflicts = stack([passes.conflicts(by_id), passes.conflicts(by_name).withColumn("pass_no", F.lit(3))])
+    if strict and (example := conflicts.first()):
+        workspace.conflicts.replace(conflicts)
+        raise ConflictingRulesError(
+            f"the sheets contradict themselves, as in {example}; see {workspace.conflicts.path}"
+        )
+    return conflicts
+
+
+def _announce(receipt: DataFrame, workspace: Workspace) -> None:
+    for sheet, outcome, sheet_rows, entries_changed, notice in receipt.collect():
+        if notice:
+            log.warning("%s: %s", sheet, notice)
+        elif outcome == receipts.APPLIED:
+            log.info("%s: %d rows applied, %d entries changed", sheet, sheet_rows, entries_changed)
+        elif outcome in receipts.SET_ASIDE and sheet_rows:
+            log.warning("%s: %d rows %s; see %s", sheet, sheet_rows, outcome, workspace.answers_set_aside.path)
+
+
 def _store_alerts(records: DataFrame, workspace: Workspace) -> DataFrame:
     """Store the alerts, and return the participant table that they were found in.
 
     A placeholder's list of names is more than anyone can read in a cell, so ``alert_names`` has the
     names of all shared IDs as rows too.
     """
-    usage = materialize(id_usage(records))
+    usage = materialize(id_usage(use_all_cores(records, "row_ord")))
     participants = materialize(roll_up(usage))
     typos, names = run_together(
         lambda: typo_alerts(participants), lambda: workspace.alert_names.replace(shared_names(usage, participants))
     )
-    workspace.alerts.replace(alert_queue(typos, names))
+    workspace.alerts.replace(alert_queue(typos, unsplit_if_tiny(names)))
     return participants
 
 
 def _hand_out_queues(records: DataFrame, workspace: Workspace, if_exists: IfExists) -> None:
-    alerts = workspace.alerts.read().orderBy(F.desc("alert_type"), F.asc_nulls_last("id_1"), "id_2")
+    alerts = unsplit_if_tiny(workspace.alerts.read())
+    names = unsplit_if_tiny(names_as_rows(alerts, workspace.alert_names.read()))
+    names = names.orderBy(F.asc_nulls_last("id_1"), "position").drop("position")
     invalid = unidentified(records)
     if "other_cells" in invalid.columns:
         invalid = grids.with_other_columns(invalid, grids.other_headings(invalid, "other_cells.heading"))
     run_together(
-        lambda: workspace.alert_sheet.write(alerts, if_exists),
+        lambda: workspace.alert_sheet.write(for_analysts(alerts), if_exists),
+        lambda: workspace.names_sheet.write(names, IfExists.REPLACE),
         lambda: workspace.invalid_sheet.write(invalid, if_exists),
     )
