@@ -14,6 +14,10 @@ Pieces are used unless there are so many keys of a length that their blocks woul
 millions of IDs. A block that is crowded all the same, as when long keys share boilerplate, is split by
 what remains of its keys without the piece and their common start and end: by deletions if that is short,
 else by pieces again. Whatever stays crowded is cut into tiles, so no block is ever left to one task.
+
+Crowded blocks are found from a table of counters that each task fills, so the signatures are shuffled only
+for the join. Near keys share several, but one of them *owns* the pair (see ``functions.edits``). Only that one
+reports it, so the pairs need no shuffle at all.
 """
 
 from collections.abc import Sequence
@@ -23,9 +27,11 @@ from math import factorial, inf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyroll.functions import edits
 from tallyroll.functions.text import common_prefix_length, within_edits
 from tallyroll.operators.joins import LANES, in_tiles, join_skewed, lane_counts
-from tallyroll.operators.sizing import broadcast_limit, estimated_bytes, spread
+from tallyroll.operators.sizing import broadcast_limit, bytes_per_file, estimated_bytes, scanned_bytes, spread
+from tallyroll.session import run_together
 from tallyroll.storage.scratch import materialize
 
 # A block is crowded when each of its keys would be compared with more characters than this.
@@ -46,11 +52,19 @@ _ALPHABET = 10
 # Every further cut multiplies a key's signatures, so after these many a block is tiled instead.
 _MAX_RECUTS = 2
 
-# Each key may become dozens of signatures, so a task is given few keys.
+# Each key may become dozens of signatures, so a task is given few keys, unless each file holds fewer still.
 _KEY_BYTES_PER_TASK = 2 * 2**20
+_KEY_BYTES_PER_SMALL_FILE = 2**19
+
+# Blocks share one counter per so many stored bytes, which leaves an ordinary counter far below a crowded block.
+_BYTES_PER_COUNTER = 2**11
+_FEWEST_COUNTERS, _MOST_COUNTERS = 2**10, 2**40
 
 _DELETE, _RECUT, _TILE = "delete", "recut", "tile"
 
+# Here every character has four bytes, so cutting one out needs no scan of the text.
+_FIXED_WIDTH = "UTF-32"
+
 
 @dataclass(frozen=True)
 class Nearness:
@@ -78,16 +92,22 @@ def near_pairs(
     Each side should be a stored table of distinct keys with at most a few small columns more, as
     these travel with every signature. They come back suffixed ``_1`` and ``_2``, with ``distance``.
     """
-    pairs = _join(left, right, nearness, where, "inner").distinct()
-    distance = F.levenshtein(f"{nearness.key}_1", f"{nearness.key}_2", nearness.max_dist)
-    return pairs.withColumn("distance", distance.cast("long"))
+    blocking = _choose_blocking(left, right, nearness)
+    distance = F.levenshtein(f"{nearness.key}_1", f"{nearness.key}_2", nearness.max_dist).cast("long")
+    columns = [*(f"{column}_1" for column in left.columns), *(f"{column}_2" for column in right.columns)]
+    met, is_owned = run_together(
+        lambda: _join(left, right, blocking, nearness, where, "inner"), lambda: _owns_pair(blocking, nearness)
+    )
+    # As a filter this would be moved into the join, which could then not be compiled.
+    return met.select(*columns, F.explode(F.when(is_owned, F.array(distance))).alias("distance"))
 
 
 def having_neighbour(
     left: DataFrame, right: DataFrame, nearness: Nearness, where: Column | None = None
 ) -> DataFrame:
     """The left rows that ``near_pairs`` would pair with anything, found without listing pairs."""
-    return _join(left, right, nearness, where, "left_semi").distinct().toDF(*left.columns)
+    found = _join(left, right, _choose_blocking(left, right, nearness), nearness, where, "left_semi")
+    return found.select(*(F.col(f"{column}_1").alias(column) for column in left.columns)).distinct()
 
 
 def lasting_signatures(keys: DataFrame, nearness: Nearness, to_probe: bool = False) -> DataFrame:
@@ -96,13 +116,12 @@ def lasting_signatures(keys: DataFrame, nearness: Nearness, to_probe: bool = Fal
     A stored key shares one with those that any key near it has ``to_probe``.
     """
     signed = _signatures(keys, _Blocking(_WIDE_PIECE), nearness, is_left=to_probe)
-    return signed.toDF(*keys.columns, "bigrams", "signature").drop("bigrams")
+    return signed.select(*signed.columns[: len(keys.columns)], signed.columns[-1]).toDF(*keys.columns, "signature")
 
 
 def _join(
-    left: DataFrame, right: DataFrame, nearness: Nearness, where: Column | None, how: str
+    left: DataFrame, right: DataFrame, blocking: _Blocking, nearness: Nearness, where: Column | None, how: str
 ) -> DataFrame:
-    blocking = _choose_blocking(left, right, nearness)
     first, second = F.col(f"{nearness.key}_1"), F.col(f"{nearness.key}_2")
     bigrams_1, bigrams_2 = F.col("_bigrams_1"), F.col("_bigrams_2")
     condition = [
@@ -116,12 +135,26 @@ def _join(
     ]
     # Spark's own estimate ignores the fan-out, so the measured size chooses the join.
     fits = how == "inner" and blocking.left_bytes <= broadcast_limit(left.sparkSession)
-    return (
-        _signatures(left, blocking, nearness, is_left=True)
-        .hint("broadcast" if fits else "merge")
-        .join(_signatures(right, blocking, nearness, is_left=False), condition, how)
-        .drop("_signature_1", "_signature_2", "_bigrams_1", "_bigrams_2")
+    # Writing out these plans takes longer than running them on a small table.
+    probes, known = run_together(
+        lambda: _signatures(left, blocking, nearness, is_left=True),
+        lambda: _signatures(right, blocking, nearness, is_left=False),
     )
+    return probes.hint("broadcast" if fits else "merge").join(known, condition, how)
+
+
+def _owns_pair(blocking: _Blocking, nearness: Nearness) -> Column:
+    """Whether near keys have met at the first place that they share at every cut, and in their chosen variant."""
+    names = [nearness.key, *(f"_text{depth}" for depth in range(1, len(blocking.splits) + 1))]
+    firsts, seconds = ([F.col(f"{name}_{side}") for name in names] for side in (1, 2))
+    kept = edits.unedited_characters(F.coalesce(*firsts[::-1]), F.coalesce(*seconds[::-1]), nearness.max_dist)
+    block = F.col("_deleting_in_1")
+    owns = block.isNull() | (F.col("_signature_1") == F.xxhash64(block, F.encode(kept, _FIXED_WIDTH)))
+    for depth in reversed(range(len(names))):
+        place = F.col(f"_place{depth}_1")
+        is_first = edits.is_first_shared_place(place, firsts[depth], seconds[depth], nearness.max_dist)
+        owns = (place.isNull() | is_first) & owns
+    return owns
 
 
 def _choose_blocking(left: DataFrame, right: DataFrame, nearness: Nearness) -> _Blocking:
@@ -130,11 +163,10 @@ def _choose_blocking(left: DataFrame, right: DataFrame, nearness: Nearness) -> _
     narrowest = _narrowest_piece(keys, nearness)
     members, splits = _first_cut(keys, nearness, narrowest, is_left), []
     while True:
-        sizes = _block_sizes(members, nearness, len(left.columns))
-        [(crowded, left_bytes)] = sizes.agg(F.count_if("_is_crowded"), F.zeroifnull(F.sum("_left_bytes"))).collect()
-        if not crowded:
-            return _Blocking(narrowest, splits, inf if splits else left_bytes)
-        blocks = materialize(sizes.where("_is_crowded"))
+        counters = _full_counters(members, nearness, len(left.columns))
+        overall, *full = counters.orderBy("_counter").take(2) or [{"_left_bytes": 0}]
+        if not full or (blocks := _crowded_blocks(members, counters, nearness)).isEmpty():
+            return _Blocking(narrowest, splits, inf if splits else overall["_left_bytes"])
         members = materialize(join_skewed(members, blocks, ["_block"], "left_semi", spread_by=nearness.key))
         splits.append(materialize(_plan_splits(members, blocks, nearness, may_recut=len(splits) < _MAX_RECUTS)))
         members = _split(members, splits[-1].where(F.col("_how") == _RECUT), nearness, is_left, "inner")
@@ -164,21 +196,16 @@ def _first_cut(rows: DataFrame, nearness: Nearness, narrowest: int, is_left: Col
 
 def _cut(rows: DataFrame, applies: Column, nearness: Nearness, narrowest: int, is_left: Column) -> DataFrame:
     """Where it ``applies``, one row per piece of ``_text``, in that piece's ``_block`` and with the rest
-    as ``_text``. A text too short for pieces stays whole, and ``_deletes`` says so.
+    as ``_text``. A text too short for pieces stays whole: it has no ``_place``, and ``_deletes`` says so.
 
     A right text is cut by its own length. A left text looks for the pieces of every length that a
     text near it can have, in every place that edits can have moved them to.
     """
     text, k, width, block = F.col("_text"), nearness.max_dist, F.col("_width"), F.col("_block")
-    widths = [((F.length(text) + F.when(is_left, more).otherwise(0)) / (k + 1)).cast("int") for more in (-k, 0, k)]
+    widths = [edits.piece_width(F.length(text) + F.when(is_left, more).otherwise(0), k) for more in (-k, 0, k)]
     usable = F.array_distinct(F.array(*(F.when(applies & (each >= narrowest), each) for each in widths)))
-    # The untouched piece has no more edits than pieces on either side of it. The unshifted come first.
-    places = [(before, shift) for shift in sorted(range(-k, k + 1), key=abs) for before in range(k + 1)]
-    places = [(before, shift) for before, shift in places if abs(shift) <= min(before, k - before)]
-    count = F.when(width.isNull(), 1).when(is_left, len(places)).otherwise(k + 1)
-    before, shift = (F.lit(list(values))[F.col("_place")] for values in zip(*places, strict=True))
-    from_start, from_end = width * before, F.length(text) - width * (k + 1 - before)
-    start = F.when(2 * before <= k, from_start).otherwise(from_end) + shift + 1
+    count = F.when(width.isNull(), 1).when(is_left, len(edits.piece_places(k))).otherwise(k + 1)
+    before, start = edits.locate_piece(text, width, F.col("_place"), k)
     piece = F.substring(text, start, width)
     cut = rows.withColumn("_width", F.explode(usable)).withColumn("_place", F.explode(F.sequence(F.lit(0), count - 1)))
     return cut.withColumns(
@@ -186,27 +213,48 @@ def _cut(rows: DataFrame, applies: Column, nearness: Nearness, narrowest: int, i
             "_block": F.when(applies, F.xxhash64(block, before, piece)).otherwise(block),
             "_text": F.when(width.isNull(), text).otherwise(F.overlay(text, F.lit(""), start, width)),
             "_deletes": F.col("_deletes") | applies & width.isNull(),
+            "_place": F.when(width.isNotNull(), F.col("_place")),
         }
-    ).drop("_width", "_place")
+    ).drop("_width")
 
 
 def _comparisons_per_key() -> Column:
     return F.count_if("_is_left") / F.count("*") * F.count_if(~F.col("_is_left"))
 
 
-def _block_sizes(members: DataFrame, nearness: Nearness, left_columns: int) -> DataFrame:
-    """Per block, the comparisons per key, its lanes, and the most that its left signatures can weigh."""
-    k, length, load = nearness.max_dist, F.length(nearness.key), _comparisons_per_key()
-    variants = F.when(F.col("_deletes"), F.pow(length + k, k) / factorial(k)).otherwise(1)
-    row_bytes = F.octet_length(nearness.key) + 8 * (left_columns + 4)
-    is_busy = load * F.avg(length) > CROWDED_BLOCK
-    return members.groupBy("_block").agg(
+def _with_counter(members: DataFrame) -> DataFrame:
+    counters = min(max(scanned_bytes(members) // _BYTES_PER_COUNTER, _FEWEST_COUNTERS), _MOST_COUNTERS)
+    return members.withColumn("_counter", F.pmod("_block", F.lit(counters)))
+
+
+def _full_counters(members: DataFrame, nearness: Nearness, left_columns: int) -> DataFrame:
+    """Each ``_counter`` that may hold a crowded block, and under null the most that the left signatures weigh.
+
+    A counter adds up its blocks, and a block's keys meet a quarter of its characters at most, on average.
+    So no crowded block is missed, however thinly it is spread over the tasks.
+    """
+    k, length, is_piece = nearness.max_dist, F.length(nearness.key), ~F.col("_deletes")
+    variants = F.when(is_piece, 1).otherwise(F.pow(length + k, k) / factorial(k))
+    row_bytes = F.octet_length(nearness.key) + 8 * (left_columns + 6)
+    is_full = (F.sum(F.when(is_piece, length)) > 4 * CROWDED_BLOCK) | (F.count_if(is_piece) > _LARGE_BLOCK_KEYS)
+    left_bytes = F.sum(F.when(F.col("_is_left"), variants * row_bytes).otherwise(0))
+    counted = _with_counter(members).rollup("_counter").agg(is_full.alias("_is_full"), left_bytes.alias("_left_bytes"))
+    return counted.where(F.col("_counter").isNull() | F.col("_is_full"))
+
+
+def _crowded_blocks(members: DataFrame, counters: DataFrame, nearness: Nearness) -> DataFrame:
+    """Count the blocks of the full ``counters`` exactly, and store the crowded ones with their load and lanes."""
+    pieces, full = _with_counter(members).where(~F.col("_deletes")), materialize(counters.select("_counter"))
+    suspects = join_skewed(pieces, full, ["_counter"], "left_semi", spread_by=nearness.key)
+    load = _comparisons_per_key()
+    is_busy = load * F.avg(F.length(nearness.key)) > CROWDED_BLOCK
+    sizes = suspects.groupBy("_block").agg(
         load.alias("_load"),
         is_busy.alias("_is_busy"),
-        (~F.bool_or("_deletes") & (is_busy | (F.count("*") > _LARGE_BLOCK_KEYS))).alias("_is_crowded"),
+        (is_busy | (F.count("*") > _LARGE_BLOCK_KEYS)).alias("_is_crowded"),
         *lane_counts(F.col("_is_left")),
-        F.sum(F.when(F.col("_is_left"), variants * row_bytes)).alias("_left_bytes"),
     )
+    return materialize(sizes.where("_is_crowded"))
 
 
 def _plan_splits(members: DataFrame, blocks: DataFrame, nearness: Nearness, may_recut: bool) -> DataFrame:
@@ -227,6 +275,7 @@ def _plan_splits(members: DataFrame, blocks: DataFrame, nearness: Nearness, may_
 
 
 def _split(rows: DataFrame, splits: DataFrame, nearness: Nearness, is_left: Column, join: str) -> DataFrame:
+    """Carry out the ``splits``. ``_split_text`` is what a row was cut again by, or is to make deletions in."""
     text, head, tail, how = map(F.col, ("_text", "_head", "_tail", "_how"))
     planned = join_skewed(rows, splits, ["_block"], join, spread_by=nearness.key)
     stripped = in_tiles(planned, is_left, nearness.key).withColumns(
@@ -236,19 +285,27 @@ def _split(rows: DataFrame, splits: DataFrame, nearness: Nearness, is_left: Colu
             "_deletes": F.col("_deletes") | how.eqNullSafe(_DELETE),
         }
     )
-    return _cut(stripped, how.eqNullSafe(_RECUT), nearness, _NARROW_PIECE, is_left).select(rows.columns)
+    stripped = stripped.withColumn("_split_text", F.when(how != _TILE, text)).drop("_head", "_tail", *LANES)
+    return _cut(stripped, how.eqNullSafe(_RECUT), nearness, _NARROW_PIECE, is_left).drop("_how")
 
 
 def _signatures(side: DataFrame, blocking: _Blocking, nearness: Nearness, is_left: bool) -> DataFrame:
-    suffix = "_1" if is_left else "_2"
-    rows = spread(side, nearness.key, *nearness.within, bytes_per_task=_KEY_BYTES_PER_TASK)
+    """The side's columns, what ``_owns_pair`` needs to know of how a signature came about, and the signature."""
+    suffix, rows = "_1" if is_left else "_2", side
+    if bytes_per_file(side) > _KEY_BYTES_PER_SMALL_FILE or blocking.splits or blocking.narrowest > _NARROW_PIECE:
+        rows = spread(side, nearness.key, *nearness.within, bytes_per_task=_KEY_BYTES_PER_TASK)
     rows = rows.withColumn("_bigrams", _bigram_bits(F.col(nearness.key)))
-    rows = _first_cut(rows, nearness, blocking.narrowest, F.lit(is_left))
-    for splits in blocking.splits:
+    rows = _first_cut(rows, nearness, blocking.narrowest, F.lit(is_left)).withColumnRenamed("_place", "_place0")
+    texts, places = [], ["_place0"]
+    for depth, splits in enumerate(blocking.splits, start=1):
+        texts, places = [*texts, f"_text{depth}"], [*places, f"_place{depth}"]
         rows = _split(rows, splits, nearness, F.lit(is_left), "left")
+        rows = rows.withColumnsRenamed({"_split_text": texts[-1], "_place": places[-1]})
+    rows = rows.withColumn("_deleting_in", F.when(F.col("_deletes"), F.col("_block")))
+    carried = [*side.columns, "_bigrams", *texts, *([*places, "_deleting_in"] if is_left else [])]
     text = F.when(F.col("_deletes"), F.col("_text")).otherwise("")
     return _deletion_variants(rows, text, nearness.max_dist).select(
-        *(F.col(column).alias(column + suffix) for column in [*side.columns, "_bigrams"]),
+        *(F.col(column).alias(column + suffix) for column in carried),
         F.xxhash64("_block", "_variant").alias("_signature" + suffix),
     )
 
@@ -266,10 +323,8 @@ def _bigram_bits(key: Column) -> Column:
 
 def _deletion_variants(rows: DataFrame, text: Column, deletions: int) -> DataFrame:
     """One row for each distinct ``_variant`` that up to ``deletions`` deletions leave of ``text``."""
-    # In UTF-32 every character has four bytes, so cutting one out needs no scan of the text.
-    width = 4
-    variant, at = F.col("_variant"), F.col("_at")
-    rows = rows.withColumns({"_variant": F.encode(text, "UTF-32"), "_at": F.lit(1)})
+    variant, at, width = F.col("_variant"), F.col("_at"), 4
+    rows = rows.withColumns({"_variant": F.encode(text, _FIXED_WIDTH), "_at": F.lit(1)})
     # The position just past the end deletes nothing, and a run is only cut at its start.
     positions = F.explode(F.sequence(at, F.length(variant) + 1, F.lit(width)))
     differs = F.substring(variant, at, width) != F.substring(variant, at - width, width)

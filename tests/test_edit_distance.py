@@ -115,6 +115,28 @@ def test_long_remainders_lose_no_pair(spark, monkeypatch, max_recuts):
     assert most_pairs_under_one_signature(side) <= 500
 
 
+@pytest.mark.parametrize("template", ["{:04d}", "10000{:05d}", "{:03d}0000000"], ids=["short", "ending", "start"])
+@pytest.mark.parametrize("crowded_block", [10**9, 500, 0], ids=["pieces", "split", "deletions"])
+def test_each_pair_of_consecutive_ids_leaves_the_join_once(spark, no_broadcast, monkeypatch, template, crowded_block):
+    monkeypatch.setattr(edit_distance, "CROWDED_BLOCK", crowded_block)
+    values = [template.format(number) for number in range(230)]
+    found = near_pairs(keys(spark, values), keys(spark, values), Nearness("key"))
+    assert "Aggregate" not in plan_of(found)
+    assert bag(rows(found)) == compare_all(values, values, 2)
+
+
+def test_a_crowded_block_is_found_however_thinly_it_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(edit_distance, "CROWDED_BLOCK", 4000)
+    dice = random.Random(4)
+    serials = ["".join(dice.choices("0123456789", k=30)) for _ in range(8000)]
+    side = keys(spark, ("EXPEDIENTE" + serial[10:] if at % 29 == 0 else serial for at, serial in enumerate(serials)))
+    [crowded] = edit_distance._choose_blocking(*[side.repartition(100)] * 2, Nearness("key")).splits
+    assert crowded.count() == 1
+
+    monkeypatch.setattr(edit_distance, "_crowded_blocks", None)
+    assert not edit_distance._choose_blocking(*[keys(spark, serials)] * 2, Nearness("key")).splits
+
+
 def test_lasting_signatures_find_every_near_key(spark):
     dice = random.Random(3)
     stems = ["".join(dice.choices("0123456789", k=length)) for length in range(26)]
