@@ -74,9 +74,14 @@ def shared_names(usage: DataFrame, participants: DataFrame) -> DataFrame:
     return names.select("id", F.col("first").alias("position"), "name")
 
 
-def alert_queue(typos: DataFrame, names: DataFrame) -> DataFrame:
-    """One row per alert, from ``typo_alerts`` and ``shared_names``, with empty columns for the answer, and a key."""
-    queue = typos.unionByName(as_shared_id_alerts(name_lists(names.withColumnRenamed("position", "first"))))
+def shared_id_alerts(names: DataFrame) -> DataFrame:
+    """One alert for each ID in ``shared_names``."""
+    return as_shared_id_alerts(name_lists(names.withColumnRenamed("position", "first")))
+
+
+def alert_queue(typos: DataFrame, shared: DataFrame) -> DataFrame:
+    """Both kinds of alert, each with empty columns for the answer, and a key."""
+    queue = typos.unionByName(shared)
     return with_alert_key(queue.withColumns({column: F.lit(None).cast("string") for column in ANSWER_COLUMNS}))
 
 

@@ -53,9 +53,13 @@ def use_all_cores(frame: DataFrame, *columns: str) -> DataFrame:
     return frame if is_large else frame.repartition(cores, *columns)
 
 
+def is_tiny(stored: DataFrame) -> bool:
+    return scanned_bytes(stored) <= _TINY_BYTES
+
+
 def unsplit_if_tiny(stored: DataFrame) -> DataFrame:
     """Read a tiny stored table in one task, so that sorting or grouping it needs no further job."""
-    return stored.coalesce(1) if scanned_bytes(stored) <= _TINY_BYTES else stored
+    return stored.coalesce(1) if is_tiny(stored) else stored
 
 
 def bytes_per_file(frame: DataFrame) -> float:

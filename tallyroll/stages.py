@@ -5,6 +5,7 @@ that the next one needs in a ``Workspace``, and the next can start in another ap
 """
 
 import logging
+from contextlib import nullcontext
 from functools import partial
 from typing import NamedTuple
 
@@ -14,7 +15,14 @@ from pyspark.sql import functions as F
 from tallyroll.errors import ConflictingRulesError
 from tallyroll.operators import corrections as passes
 from tallyroll.operators import receipts, summaries
-from tallyroll.operators.alerts import alert_queue, for_analysts, names_as_rows, shared_names, typo_alerts
+from tallyroll.operators.alerts import (
+    alert_queue,
+    for_analysts,
+    names_as_rows,
+    shared_id_alerts,
+    shared_names,
+    typo_alerts,
+)
 from tallyroll.operators.participants import (
     classify,
     id_usage,
@@ -25,7 +33,7 @@ from tallyroll.operators.participants import (
 )
 from tallyroll.operators.ranking import keeping_order
 from tallyroll.operators.records import stack, unidentified
-from tallyroll.operators.sizing import unsplit_if_tiny, use_all_cores
+from tallyroll.operators.sizing import is_tiny, unsplit_if_tiny, use_all_cores
 from tallyroll.session import run_together
 from tallyroll.sources import grids
 from tallyroll.storage import filesystem
@@ -186,11 +194,15 @@ def report(participants: DataFrame, alerts: DataFrame | None, workspace: Workspa
     The participants are sorted once, and counted while they are written. With ``as_sheets``, the three
     that staff read are also written as CSV files.
     """
-    with keeping_order(classify(unsplit_if_tiny(participants), alerts).orderBy(report_order())) as classified:
+    ordered = classify(unsplit_if_tiny(participants), alerts).orderBy(report_order())
+    # A single file is read back in its order, so nothing has to be held for the later writes.
+    in_one_file = is_tiny(participants)
+    with nullcontext(ordered.coalesce(1)) if in_one_file else keeping_order(ordered) as held:
         counted = Observation()
-        workspace.participants.replace(
-            classified.observe(counted, *summaries.split_counts(), *summaries.status_counts())
+        stored = workspace.participants.replace(
+            held.observe(counted, *summaries.split_counts(), *summaries.status_counts())
         )
+        classified = stored.coalesce(1) if in_one_file else held
         counts = workspace.spark.range(1, numPartitions=1).select(
             *(F.lit(count).cast("long").alias(name) for name, count in counted.get.items())
         )
@@ -271,10 +283,12 @@ def _store_alerts(records: DataFrame, workspace: Workspace) -> DataFrame:
     """
     usage = materialize(id_usage(use_all_cores(records, "row_ord")))
     participants = materialize(roll_up(usage))
-    typos, names = run_together(
-        lambda: typo_alerts(participants), lambda: workspace.alert_names.replace(shared_names(usage, participants))
-    )
-    workspace.alerts.replace(alert_queue(typos, unsplit_if_tiny(names)))
+
+    def list_shared_ids() -> DataFrame:
+        names = workspace.alert_names.replace(shared_names(usage, participants))
+        return materialize(shared_id_alerts(unsplit_if_tiny(names)))
+
+    workspace.alerts.replace(alert_queue(*run_together(lambda: typo_alerts(participants), list_shared_ids)))
     return participants
 
 

@@ -92,3 +92,17 @@ def test_jobs_leave_only_the_scratch_tables_that_their_result_reads(spark, awkwa
     result = JOBS[job](spark, awkward_dir)
     left = {folder.name for folder in set(shared.glob("scratch-*")) - earlier}
     assert left <= {Path(file).parent.name for file in result.inputFiles()}
+
+
+@pytest.mark.parametrize(
+    ("job", "budget"),
+    [("executive_summary", 25), ("audit_rosters", 21), ("typo_alerts", 10), ("workbook_ingest", 10)],
+)
+def test_jobs_keep_to_their_budget_of_spark_jobs(spark, data_root, job, budget):
+    context, group = spark.sparkContext, f"budget of {job}"
+    context.setJobGroup(group, group)
+    try:
+        JOBS[job](spark, str(data_root / "sf0.1")).write.format("noop").mode("append").save()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert budget / 2 < len(context.statusTracker().getJobIdsForGroup(group)) <= budget
