@@ -1,5 +1,6 @@
 """The few file operations the jobs need, on any file system that Spark can reach."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -12,10 +13,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def full_address(spark: SparkSession, path: str) -> str:
-    """``path`` with the scheme and host that Spark gives it, so that it means the same inside a task."""
-    filesystem, location = _resolve(spark, path)
-    return filesystem.makeQualified(location).toString()
+def arrow_address(spark: SparkSession, path: str) -> str:
+    """The URI by which ``pyarrow.fs`` in any task reaches what Spark means by ``path``.
+
+    A path without a scheme lies on Spark's default file system, and not on the task's own disk. Spark calls S3
+    by the scheme of its Hadoop connector, which Arrow does not know.
+    """
+    hadoop_path = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    if not hadoop_path.toUri().getScheme():
+        hadoop_path = _resolve(spark, path)[0].makeQualified(hadoop_path)
+    return re.sub(r"^s3a:", "s3:", hadoop_path.toUri().toASCIIString())
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:

@@ -6,7 +6,7 @@ import zipfile
 from collections import Counter
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 from xml.sax.saxutils import escape
@@ -140,6 +140,19 @@ def sheet_lines(sheet) -> list[dict]:
     return [line for text in texts for line in csv.DictReader(text)]
 
 
+@contextmanager
+def spark_working_in(spark, folder: Path):
+    """Have Spark resolve relative paths in ``folder``, which the Python workers know nothing of."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    files = hadoop.FileSystem.get(spark._jsc.hadoopConfiguration())
+    earlier = files.getWorkingDirectory()
+    files.setWorkingDirectory(hadoop.Path(str(folder)))
+    try:
+        yield
+    finally:
+        files.setWorkingDirectory(earlier)
+
+
 def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")

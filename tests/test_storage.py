@@ -16,7 +16,7 @@ from tallyroll.storage.scratch import frees_scratch, materialize, scratch_scope,
 from tallyroll.storage.sheets import IfExists, Sheet
 from tallyroll.storage.tables import REMOVED, Table, changes_between
 from tallyroll.storage.versions import WHOLE, finished_versions
-from tests.support import bag, plan_of, rows
+from tests.support import bag, plan_of, rows, spark_working_in
 
 
 def pairs(spark, values: dict):
@@ -177,3 +177,10 @@ def test_a_sheet_is_replaced_only_when_asked_and_even_then_not_erased(spark, out
     sheet.write(pairs(spark, {"second": 4}), IfExists.REPLACE)
     assert rows(sheet.read(schema)) == [("second", 4)]
     assert rows(handed_out) == [("first", 1)]
+
+
+def test_tasks_get_the_full_address_that_spark_gives_a_path(spark, tmp_path):
+    named = {"s3a://corpus/s3a:": "s3://corpus/s3a:", "hdfs://host/a b": "hdfs://host/a%20b", "/a/../b": "file:///b"}
+    named["out"] = f"file://{tmp_path}/out"
+    with spark_working_in(spark, tmp_path):
+        assert {path: filesystem.arrow_address(spark, path) for path in named} == named
