@@ -20,7 +20,6 @@ Tasks reach the folder through ``pyarrow.fs``: a shared mount, HDFS, S3 or GCS.
 """
 
 import os
-import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -28,7 +27,6 @@ from functools import lru_cache
 from itertools import batched, chain, pairwise
 from pathlib import Path
 from typing import NamedTuple
-from urllib.parse import urlparse
 from uuid import uuid4
 
 import numpy as np
@@ -102,10 +100,10 @@ def write_token_files(
     spark = documents.sparkSession
     if filesystem.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token files")
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    definition, address = Path(tokenizer_path).read_text(encoding="utf-8"), filesystem.arrow_address(spark, folder)
 
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = _open_folder(folder)
+        store, base = pyarrow.fs.FileSystem.from_uri(address)
         store.create_dir(base)
         part, attempt = TaskContext.get().partitionId(), uuid4().hex
         for number, file in enumerate(_fill_files(batches, _load(definition), end_id, ids_per_file)):
@@ -134,9 +132,10 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     little-endian 32-bit numbers. Without ``with_ids`` they are decoded all the same, but not returned.
     """
     names = [name for name in _READ_BACK if with_ids or name != "ids"]
+    address = filesystem.arrow_address(spark, folder)
 
     def read_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = _open_folder(folder)
+        store, base = pyarrow.fs.FileSystem.from_uri(address)
         for batch in batches:
             for listed in batch.to_pylist():
                 with store.open_input_stream(f"{base}/{listed['file']}") as stream:
@@ -205,12 +204,3 @@ def _load(definition: str) -> PieceEncoder:
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
     return PieceEncoder(encode_pieces, len(token_bytes) - 1)
-
-
-def _open_folder(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(_arrow_location(folder))
-
-
-def _arrow_location(folder: str) -> str:
-    """Spark calls S3 by the scheme of its Hadoop connector, which Arrow does not know."""
-    return re.sub(r"^s3a:", "s3:", folder) if urlparse(folder).scheme else os.path.abspath(folder)

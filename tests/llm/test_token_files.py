@@ -13,6 +13,7 @@ from tallyroll.llm.corpus import load_documents
 from tallyroll.llm.pieces import PieceEncoder, tokenizer_file
 from tallyroll.llm.token_files import TokenFile, read_token_files, write_token_files
 from tests.llm.corpora import TRICKY_TEXTS, bag, corpus, odd_rows, prose
+from tests.support import spark_working_in
 
 RUNS = st.lists(st.tuples(st.integers(0, 32), st.integers(1, 400)), max_size=12)
 
@@ -101,9 +102,11 @@ def test_repeats_of_one_row_are_divided_among_tasks(spark, one_row_mostly, out_d
     assert bag((row.doc_id,) for row in rows) == bag(one_row_mostly.select("doc_id"))
 
 
-def test_folders_that_spark_names_are_named_so_that_arrow_finds_them():
-    named = {"s3a://corpus/s3a:": "s3://corpus/s3a:", "hdfs:///tokens": "hdfs:///tokens", "/a/../tokens": "/tokens"}
-    assert {folder: token_files._arrow_location(folder) for folder in named} == named
+def test_tasks_write_to_the_folder_that_spark_means(spark, tmp_path, tokenizer_path):
+    with spark_working_in(spark, tmp_path):
+        write_token_files(corpus(spark, [(1, "one")]), "ids ñ 100%", tokenizer_path, 2)
+        assert read_token_files(spark, "ids ñ 100%").count() == 1
+    assert len(list(tmp_path.glob("ids ñ 100%/*.s8b"))) == 1
 
 
 def test_no_rows(spark, no_documents, out_dir, tokenizer_path):
