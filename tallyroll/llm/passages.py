@@ -48,18 +48,21 @@ def cut(texts: pa.RecordBatch, length: int) -> Iterator[pa.Table]:
             yield _as_passages(places, keys, stretch, starts)
 
 
-def single_windows(passages: pa.Table, length: int) -> Iterator[pa.Table]:
+def single_windows(passages: pa.Table, length: int, part: int = 0, parts: int = 1) -> Iterator[pa.Table]:
     """Make each window a passage of its own, under the hash of all its bytes.
 
-    That spreads the passages of a line which very many texts have, each in another context.
+    That spreads the passages of a line which very many texts have, each in another context. The hashes
+    divide the windows into ``parts``, of which only one is returned.
     """
-    for part in passages.to_batches(max_chunksize=_WINDOWS_AT_ONCE // length + 1):
-        data, offsets = flatten(part["text"])
+    for some in passages.to_batches(max_chunksize=_WINDOWS_AT_ONCE // length + 1):
+        data, offsets = flatten(some["text"])
         windows = np.diff(offsets) - length + 1
-        rows, shifts = np.repeat(np.arange(len(part)), windows), places_within(windows)
-        starts, sizes = offsets[rows] + shifts, np.full(len(rows), length)
-        places = [part["doc"].take(rows), part["variant"].take(rows), part["start"].to_numpy()[rows] + shifts, sizes]
-        yield _as_passages(places, scramble(_rolling_hashes(data, length)[starts]), data, starts)
+        rows, shifts = np.repeat(np.arange(len(some)), windows), places_within(windows)
+        keys = scramble(_rolling_hashes(data, length)[offsets[rows] + shifts])
+        chosen = np.flatnonzero(keys % parts == part)
+        rows, shifts, sizes = rows[chosen], shifts[chosen], np.full(len(chosen), length)
+        places = [some["doc"].take(rows), some["variant"].take(rows), some["start"].to_numpy()[rows] + shifts, sizes]
+        yield _as_passages(places, keys[chosen], data, offsets[rows] + shifts)
 
 
 def fold_copies(passages: pa.Table) -> tuple[pa.Table, pa.Table]:

@@ -6,9 +6,10 @@ divided once, so that all that begin with the same ``min_length`` bytes are in o
 1. Texts are cut into keyed passages (see ``passages``). Identical passages are folded into the earliest
    before and after the shuffle, so that any number of copies enters a transform once.
 2. The passages travel to their buckets compressed (see ``parcels``). Keys with very many different passages
-   are found beforehand and split.
+   are found beforehand, in stretches drawn evenly from all bytes, and split into single windows.
 3. In a bucket, a passage that is alone under its key can match no other. The rest are transformed in
-   shards, the shards are merged, and the repeated intervals give the spans to remove (see ``bwt``).
+   shards, the shards are merged, and the repeated intervals give the spans to remove (see ``bwt``). A key
+   that is too large all the same is split there, so the size of a merge never depends on the draw.
 4. The spans are joined back to their texts.
 """
 
@@ -47,12 +48,16 @@ CROWDED_PASSAGES = 10_000
 
 _TEXT_BYTES_PER_BUCKET = 4 * 2**20
 _HELD_BYTES = 24 * 2**20
+
+# A merge ends with the key that takes it past the first size, and no key in it is larger than the second.
 _SYMBOLS_PER_MERGE = 4 * bwt.SHARD_SYMBOLS
+_SYMBOLS_PER_KEY = 2**20
 
 # A key counts as crowded once a sample has shown it with this many different passages. The list that is
 # broadcast holds the most crowded ones, 8 MB at most; it decides where passages go and never what is removed.
 _SIGHTINGS = 50
 _MAX_CROWDED_KEYS = 1_000_000
+_WINDOWS_PER_STRETCH = 512
 
 
 def remove_repeats(
@@ -65,8 +70,8 @@ def remove_repeats(
     overlap but never cross texts, and a cut may fall within a character.
 
     Rows without a ``doc_id`` come last. Rows with the same id and text are one document and get the same
-    result; different texts under one id are ordered by their hash. ``crowded_passages`` is about the
-    most that one key may bring to a task.
+    result; different texts under one id are ordered by their hash. A key with well over
+    ``crowded_passages`` is spread over all tasks, however few texts they come from.
     """
     if min_length < 1:
         raise ValueError("min_length must be positive")
@@ -92,7 +97,9 @@ def remove_repeats(
 
 
 def _repeated_spans(texts: DataFrame, length: int, crowded_passages: int, buckets: int, dictionary: bytes) -> DataFrame:
-    crowded = texts.sparkSession.sparkContext.broadcast(_crowded_keys(texts, length, crowded_passages))
+    crowded_keys, crowded_windows = _crowded_keys(texts, length, crowded_passages)
+    crowded = texts.sparkSession.sparkContext.broadcast(crowded_keys)
+    buckets += int(crowded_windows * length / _HELD_BYTES)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = ParcelCodec(dictionary).pack
@@ -121,21 +128,29 @@ def _repeated_spans(texts: DataFrame, length: int, crowded_passages: int, bucket
     return by_bucket.applyInArrow(search, from_arrow_schema(SPANS))
 
 
-def _crowded_keys(texts: DataFrame, length: int, crowded_passages: int) -> np.ndarray:
+def _crowded_keys(texts: DataFrame, length: int, crowded_passages: int) -> tuple[np.ndarray, float]:
+    """The crowded keys, sorted, and about how many windows they have."""
+
     def list_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in _folded_loads(passages for batch in batches for passages in cut(batch, length)):
             distinct = held.drop_null()
             data, offsets = flatten(distinct["text"].combine_chunks())
             hashes = distinct["key"].to_numpy(), hash_spans(data, offsets[:-1], offsets[1:])
-            yield pa.record_batch([each.view(np.int64) for each in hashes], ["key", "passage"])
-
-    fraction = min(_SIGHTINGS / crowded_passages, 1.0)
-    sample = texts.sample(fraction, seed=0).mapInArrow(list_keys, "key long, passage long")
-    seen = sample.distinct().groupBy("key").count()
-    crowded = materialize(seen.where(F.col("count") >= fraction * crowded_passages))
+            columns = [*(each.view(np.int64) for each in hashes), np.diff(offsets) - length + 1]
+            yield pa.record_batch(columns, ["key", "passage", "windows"])
+
+    one_in = max(crowded_passages // _SIGHTINGS, 1)
+    starts = F.sequence(F.lit(1), F.length("text") - length + 1, F.lit(_WINDOWS_PER_STRETCH))
+    drawn = F.filter(starts, lambda start: F.xxhash64("doc", "variant", start) % one_in == 0)
+    stretches = F.transform(drawn, lambda start: F.substring("text", start, _WINDOWS_PER_STRETCH + length - 1))
+    sample = texts.select("doc", "variant", F.explode(stretches).alias("text"))
+    seen = sample.mapInArrow(list_keys, "key long, passage long, windows long").distinct()
+    counted = seen.groupBy("key").agg(F.count("*").alias("passages"), F.sum("windows").alias("windows"))
+    crowded = materialize(counted.where(F.col("passages") * one_in >= crowded_passages))
     if crowded.count() > _MAX_CROWDED_KEYS:
-        crowded = crowded.orderBy(F.desc("count")).limit(_MAX_CROWDED_KEYS)
-    return np.sort(crowded.toArrow()["key"].to_numpy().view(np.uint64))
+        crowded = crowded.orderBy(F.desc("passages")).limit(_MAX_CROWDED_KEYS)
+    keys, _, windows = (column.to_numpy() for column in crowded.toArrow().columns)
+    return np.sort(keys.view(np.uint64)), windows.sum() * one_in
 
 
 def _folded_loads(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
@@ -168,7 +183,9 @@ def _in_loads(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
 def _merge_and_search(passages: pa.Table, length: int) -> Iterator[pa.Table]:
     """The repeated spans among a bucket's distinct passages, a few whole keys at a time."""
     _, groups, sizes = np.unique(passages["key"].to_numpy(), return_inverse=True, return_counts=True)
-    rivals = passages.filter(sizes[groups] > 1).sort_by("key")
+    is_large = np.bincount(groups, passages["size"].to_numpy() + 1)[groups] > _SYMBOLS_PER_KEY
+    yield from _repeated_windows(passages.filter(is_large), length)
+    rivals = passages.filter((sizes[groups] > 1) & ~is_large).sort_by("key")
     if not len(rivals):
         return
     symbols_before = offsets_of(rivals["size"].to_numpy() + 1)[:-1]
@@ -181,6 +198,13 @@ def _merge_and_search(passages: pa.Table, length: int) -> Iterator[pa.Table]:
         yield join_spans(pa.table(columns, schema=SPANS))
 
 
+def _repeated_windows(passages: pa.Table, length: int) -> Iterator[pa.Table]:
+    """The repeated spans of keys too large to merge: their windows that are copies, a load of them at a time."""
+    parts = ceil((passages["size"].to_numpy() - length + 1).sum() * length / _HELD_BYTES)
+    for part in range(parts):
+        yield fold_copies(pa.concat_tables(single_windows(passages, length, part, parts)))[1]
+
+
 def _cut_out(texts: pa.Array, spans: pa.ListArray) -> pa.Array:
     data, offsets = flatten(texts)
     rows = np.repeat(np.arange(len(texts)), pc.fill_null(spans.value_lengths(), 0).to_numpy())

@@ -106,12 +106,47 @@ def test_keys_are_crowded_by_different_passages_and_not_by_copies(spark):
     def crowded_keys(texts) -> int:
         rows = [(at, 0, text.encode()) for at, text in enumerate(texts)]
         frame = spark.createDataFrame(rows, "doc long, variant long, text binary").repartition(30)
-        return len(substring_dedup._crowded_keys(frame, 100, crowded_passages=20))
+        return len(substring_dedup._crowded_keys(frame, 100, crowded_passages=20)[0])
 
     assert crowded_keys([prose(0, 100)] * 200) == 0
     assert crowded_keys(f"{prose(at, 30)} {prose(0, 11)} {prose(500 + at, 30)}" for at in range(1, 200)) > 0
 
 
+def log_files(count: int, lines: int) -> list[tuple[int, str]]:
+    """Made-up logs whose lines share their middle. A few lines come twice."""
+    chance, middle = random.Random(0), "GET /api/v2/items?page=1 HTTP/1.1 200 Mozilla/5.0 (X11; Linux x86_64)"
+    made = [f"{chance.getrandbits(96):x} {middle} {chance.getrandbits(96):x}\n" for _ in range(lines)]
+    made[::50] = chance.sample(made, len(made[::50]))
+    return [(at, "".join(made[at::count])) for at in range(count)]
+
+
+@pytest.mark.parametrize("count", [2, 20_000])
+def test_crowded_keys_are_found_however_few_texts_hold_them(spark, count):
+    rows = [(at, 0, text.encode()) for at, text in log_files(count, 100_000)]
+    frame = spark.createDataFrame(rows, "doc long, variant long, text binary")
+    keys, windows = substring_dedup._crowded_keys(frame, 100, substring_dedup.CROWDED_PASSAGES)
+    assert len(keys) and windows > 100_000
+
+
+def test_a_key_that_the_draw_has_missed_enters_no_merge_whole(monkeypatch):
+    merged, merge = [], bwt.merge
+    monkeypatch.setattr(bwt, "merge", lambda some, depth: merged.append(sum(map(len, some))) or merge(some, depth))
+    for name, size in {"_SYMBOLS_PER_MERGE": 5000, "_SYMBOLS_PER_KEY": 20_000, "_HELD_BYTES": 2**21}.items():
+        monkeypatch.setattr(substring_dedup, name, size)
+    rows = log_files(3, 3000)
+    texts = pa.record_batch({"doc": [0, 1, 2], "variant": [0] * 3, "text": [text.encode() for _, text in rows]})
+    spans = substring_dedup._merge_and_search(pa.concat_tables(passages.cut(texts, 100)), 100)
+    found = passages.join_spans(pa.concat_tables(spans)).to_pylist()
+    expected = [(doc_id, *run) for (doc_id, _), (runs, _) in plain_removal(rows, 100).items() for run in runs]
+    assert [(span["doc"], span["start"], span["start"] + span["size"]) for span in found] == expected
+    assert 0 < max(merged) <= 25_000
+
+
+def test_long_logs_equal_brute_force(spark):
+    rows = log_files(3, 3000)
+    check(corpus(spark, rows), rows, 100, crowded_passages=500)
+
+
 def test_odd_rows_and_no_rows(odd_documents, no_documents):
     check(odd_documents, odd_rows(), 100)
     check(no_documents, [], 100)
