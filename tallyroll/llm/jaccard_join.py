@@ -1,7 +1,8 @@
 """A self-join on the Jaccard similarity of word n-grams, by MinHash banding.
 
 1. Identical texts are folded into one, which remembers how many copies it stands for.
-2. The texts' band hashes are shuffled. Texts that share one, a *bucket*, are candidates.
+2. The texts' band hashes are shuffled. Texts that share one, a *bucket*, are candidates. A crowded bucket
+   is split by the texts' rarest n-grams (see ``prefix_filter``), which parts pages that only share a template.
 3. Candidates are put into *blocks* of bounded size by their fullest bucket, which keeps similar texts
    together. A *tile* is a pair of blocks that meet in a bucket. A bucket's blocks are listed in *lanes*,
    so that no list grows with the bucket.
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from tallyroll.llm.batches import map_texts
 from tallyroll.llm.corpus import freeing_shuffles, packed_row, row_hash, unpack_row, whole_text
 from tallyroll.llm.minhash import Banding, gram_hashes, similarities
+from tallyroll.llm.prefix_filter import find_circles
 from tallyroll.operators.components import connected_components
 from tallyroll.operators.joins import join_skewed
 from tallyroll.operators.sizing import shuffle_partitions, use_all_cores
@@ -67,7 +69,8 @@ def similarity_classes(documents: DataFrame, settings: JoinSettings = JoinSettin
     with scratch_scope() as keep, freeing_shuffles(spark):
         signed = _sign(documents, settings)
         texts = _distinct_texts(signed)
-        classes = _classes(texts, _forests(documents, texts, _place(_bucket_members(texts), settings), settings))
+        placed = _place(_candidates(documents, texts, settings), settings)
+        classes = _classes(texts, _forests(documents, texts, placed, settings))
         labelled = join_skewed(signed.select("doc_id", "digest"), classes, ["digest"], spread_by="doc_id")
         return keep(labelled.select("doc_id", F.col("leader.doc_id").alias("class_id"), "n_links"))
 
@@ -101,7 +104,7 @@ def similar_pairs(documents: DataFrame, settings: JoinSettings = JoinSettings())
     with scratch_scope() as keep, freeing_shuffles(spark):
         signed = _sign(documents, settings)
         texts = _distinct_texts(signed)
-        tiles = _tiles(documents, texts, _place(_bucket_members(texts), settings), settings)
+        tiles = _tiles(documents, texts, _place(_candidates(documents, texts, settings), settings), settings)
         links = tiles.applyInArrow(list_links, "doc_id_1 long, doc_id_2 long, jaccard double")
         firsts = texts.select("digest", F.col("holder.doc_id").alias("first_id"))
         copies = join_skewed(signed.select("doc_id", "digest"), firsts, ["digest"], spread_by="doc_id")
@@ -143,13 +146,28 @@ def _distinct_texts(signed: DataFrame) -> DataFrame:
     )
 
 
-def _bucket_members(texts: DataFrame) -> DataFrame:
+def _candidates(documents: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
     """One row per text and ``bucket`` that it shares with others, with the bucket's number of ``texts``."""
-    banded = texts.select("digest", "grams", F.explode("buckets").alias("bucket"))
+    members = _in_shared_buckets(texts.select("digest", "grams", F.explode("buckets").alias("bucket")))
+    is_crowded = F.col("texts") > settings.block_texts
+    if members.where(is_crowded).isEmpty():
+        return members
+    holders = materialize(texts.join(members.where(is_crowded), "digest", "semi").select("holder"))
+    crowded = _with_texts(holders, documents).dropDuplicates(["holder"]).select("holder.digest", "text")
+    circled = members.where(is_crowded).join(find_circles(crowded, settings.n, settings.threshold), "digest")
+    split = materialize(circled.select("digest", "grams", F.xxhash64("bucket", "circle").alias("bucket")))
+    return members.where(~is_crowded).unionByName(_in_shared_buckets(split))
+
+
+def _in_shared_buckets(banded: DataFrame) -> DataFrame:
     shared = materialize(banded.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1"))
     return materialize(join_skewed(banded, shared, ["bucket"], "inner", spread_by="digest"))
 
 
+def _with_texts(holders: DataFrame, documents: DataFrame) -> DataFrame:
+    return documents.select(_holder(_digest()), whole_text().cast("binary").alias("text")).join(holders, "holder")
+
+
 def _place(members: DataFrame, settings: JoinSettings, groups: DataFrame | None = None) -> DataFrame:
     """Add each text's ``block``, the ``crowd`` of texts in its fullest bucket, and ``is_host``, true for all.
 
@@ -211,11 +229,7 @@ def _tiles(documents: DataFrame, texts: DataFrame, placed: DataFrame, settings:
     [(crowd,)] = placed.agg(F.max("crowd")).collect()
     lanes = ceil((crowd or 1) / settings.lane_texts)
     candidates = materialize(_meetings(placed, lanes).join(texts, "digest"))
-    fetched = (
-        documents.select(_holder(_digest()), whole_text().cast("binary").alias("text"))
-        .join(candidates, "holder")
-        .dropDuplicates(["holder", "lane"])
-    )
+    fetched = _with_texts(candidates, documents).dropDuplicates(["holder", "lane"])
     if lanes > 1:
         # Otherwise one task would copy a text to all the tiles of a huge bucket.
         fetched = fetched.repartition(shuffle_partitions(documents.sparkSession), F.xxhash64("digest", "lane"))
@@ -252,7 +266,7 @@ def _forests(documents: DataFrame, texts: DataFrame, placed: DataFrame, settings
 
 def _connecting_forests(documents: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
     """Forests that connect the same texts as those of all tiles, but whose link counts mean nothing."""
-    members = _bucket_members(texts)
+    members = _candidates(documents, texts, settings)
     crowded = members.where(F.col("texts") > settings.block_texts)
     if crowded.isEmpty():
         return _forests(documents, texts, _place(members, settings), settings)

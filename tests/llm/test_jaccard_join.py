@@ -10,6 +10,7 @@ from tallyroll.llm import jaccard_join, jobs
 from tallyroll.llm.corpus import load_documents
 from tallyroll.llm.jaccard_join import JoinSettings, drop_near_copies, similar_pairs, similarity_classes
 from tallyroll.llm.minhash import Banding, gram_hashes
+from tallyroll.llm.prefix_filter import find_circles
 from tests.llm.corpora import assert_untouched, bag, corpus, odd_rows, prose, words_of
 
 SMALL_BLOCKS = JoinSettings(block_texts=16, lane_texts=20)
@@ -83,7 +84,7 @@ def test_classes_equal_brute_force(spark, rows, settings, no_broadcast):
 def test_a_crowded_bucket_is_spread_over_small_tiles(spark, rows):
     documents = corpus(spark, rows)
     texts = jaccard_join._distinct_texts(jaccard_join._sign(documents, SMALL_BLOCKS))
-    placed = jaccard_join._place(jaccard_join._bucket_members(texts), SMALL_BLOCKS)
+    placed = jaccard_join._place(jaccard_join._candidates(documents, texts, SMALL_BLOCKS), SMALL_BLOCKS)
     assert jaccard_join._tiles(documents, texts, placed, SMALL_BLOCKS).count().agg(F.max("count")).first()[0] <= 48
 
 
@@ -98,15 +99,41 @@ def test_lanes_keep_the_lists_of_a_huge_bucket_short_and_lose_no_meeting(spark,
     assert meetings == hosts * 400 + (400 - hosts) * hosts
 
 
-def test_dropping_skips_most_tiles_of_a_large_group_and_keeps_the_same_rows(spark, rows, monkeypatch):
+@pytest.fixture
+def visits(monkeypatch) -> list[int]:
+    """How many copies of texts each search sends to its tiles."""
     visits, make_tiles = [], jaccard_join._tiles
 
     def count_visits(*arguments):
         tiles = make_tiles(*arguments)
-        visits.append(tiles.count().agg(F.sum("count")).first()[0])
+        visits.append(tiles.count().agg(F.sum("count")).first()[0] or 0)
         return tiles
 
     monkeypatch.setattr(jaccard_join, "_tiles", count_visits)
+    return visits
+
+
+@pytest.mark.parametrize("count", [4000, 16_000])
+def test_pages_that_only_share_a_template_are_not_compared_with_each_other(spark, visits, count):
+    pages = [f"{prose(0, 80)} {prose(seed, 20)}" for seed in range(1, count + 1)]
+    twins = [f"{page} again" for page in pages[: count // 4]]
+    found = similarity_classes(corpus(spark, enumerate(pages + twins)))
+    assert bag(found) == bag((at, at % count, int(at % count < len(twins))) for at in range(count + len(twins)))
+    assert sum(visits) < 4 * count
+
+
+def test_no_link_leads_from_one_circle_to_another(spark):
+    chance = random.Random(1)
+    templates = [prose(seed, 54).split() for seed in range(60)]
+    ends = [(words[: chance.choice([44, 49, 54])], chance.randrange(9)) for words in templates for _ in range(4)]
+    texts = sorted({" ".join([*words, prose(chance.randrange(100, 103), own)]).strip() for words, own in ends})
+    circles = dict(find_circles(spark.createDataFrame(list(enumerate(texts)), ["digest", "text"]), 5, 0.8).collect())
+    links = plain_links(texts)
+    assert 0.8 in links.values() and all(circles[first] == circles[second] for first, second in links)
+    assert len(circles) < len(texts) and len(set(circles.values())) > 40
+
+
+def test_dropping_skips_most_tiles_of_a_large_group_and_keeps_the_same_rows(spark, rows, visits):
     group = [(1000 + seed, edited(prose(7, 200), 1, seed)) for seed in range(3000)]
     kept = drop_near_copies(corpus(spark, rows + group), SMALL_BLOCKS)
     assert bag(kept.select("doc_id")) == plain_classes(rows)[1] + bag([(1000,)])
@@ -129,8 +156,12 @@ def test_odd_rows(odd_documents):
     assert_untouched(kept, odd_documents)
 
 
+def test_pairs_of_odd_rows(odd_documents):
+    assert bag(similar_pairs(odd_documents)) == bag([(1, 2, 1.0), (1, 3, 1.0), (6, None, 1.0)])
+
+
 def test_no_rows(no_documents):
-    assert similarity_classes(no_documents).collect() == []
+    assert similarity_classes(no_documents).collect() == similar_pairs(no_documents).collect() == []
 
 
 def test_job(spark, sample_dir):
