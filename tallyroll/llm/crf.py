@@ -5,7 +5,7 @@ the ``evidence`` of its items that are labelled 1, plus ``transitions[a, b]`` wh
 label a (Lafferty, McCallum and Pereira, "Conditional Random Fields", 2001).
 """
 
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -17,6 +17,9 @@ _MAX_STEPS = 80
 _REMEMBERED_STEPS = 10
 _TOLERANCE = 1e-5
 
+# Forward-backward takes some 300 bytes an item, so no more than these go through it at once.
+_ITEMS_AT_ONCE = 2**17
+
 
 class Posterior(NamedTuple):
     """Each item's chance of label 1; and over all chains, the expected transitions and log normalizer."""
@@ -35,7 +38,7 @@ class ChainModel(NamedTuple):
         return features @ self.weights + self.bias
 
     def marginals(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        return forward_backward(self.evidence(features), self.transitions, lengths).marginals
+        return marginals_in_runs(self.evidence(features), self.transitions, lengths)
 
 
 def forward_backward(evidence: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> Posterior:
@@ -53,6 +56,34 @@ def forward_backward(evidence: np.ndarray, transitions: np.ndarray, lengths: np.
     return Posterior(np.minimum(pairs[:, 1].sum(axis=0), 1), (pairs * follows).sum(axis=2), log_normalizer)
 
 
+def marginals_in_runs(evidence: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The marginals of ``forward_backward``, from a bounded run of items at a time.
+
+    Where a run cuts a chain, all that lies beyond the cut amounts to more evidence for the item beside it.
+    """
+    offsets = offsets_of(lengths)
+    runs = [(first, min(first + _ITEMS_AT_ONCE, len(evidence))) for first in range(0, len(evidence), _ITEMS_AT_ONCE)]
+    from_left, from_right = defaultdict(float), defaultdict(float)
+
+    def of_run(first: int, last: int, left: float, right: float) -> np.ndarray:
+        own = evidence[first:last].copy()
+        own[0] += left
+        own[-1] += right
+        return forward_backward(own, transitions, np.diff(np.unique(offsets.clip(first, last)))).marginals
+
+    def message(chance: float, passing: np.ndarray) -> float:
+        against, in_favour = np.array([1 - chance, chance]) @ np.exp(passing)
+        return np.log(in_favour / against)
+
+    for first, last in runs:
+        if last not in offsets:
+            from_left[last] = message(of_run(first, last, from_left[first], 0)[-1], transitions)
+    for first, last in reversed(runs):
+        if first not in offsets:
+            from_right[first] = message(of_run(first, last, 0, from_right[last])[0], transitions.T)
+    return np.concatenate([[], *(of_run(first, last, from_left[first], from_right[last]) for first, last in runs)])
+
+
 def fit_chains(features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, ridge: float) -> ChainModel:
     """Maximize the conditional likelihood of ``labels``, less ``ridge`` / 2 times the squared weights.
 

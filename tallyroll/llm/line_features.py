@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tallyroll.llm.batches import GOLDEN, changes, flatten, hash_spans, offsets_of, word_spans
+from tallyroll.llm.batches import GOLDEN, binary_array, changes, even_runs, flatten, hash_spans, offsets_of, word_spans
 
 FEATURES = (
     "length",
@@ -25,8 +25,12 @@ FEATURES = (
     "repeated_word_pairs",
     "ends_sentence",
     "blank",
+    "repeats_earlier_line",
 )
 
+# Describing a line takes some 400 bytes, and a text may have a line for each of its bytes.
+_BYTES_AT_ONCE = 2**18
+
 _PLAIN, _UPPER, _DIGIT, _STOP, _COMMA, _SYMBOL, _SPACE = _CLASSES = range(7)
 _CLASS_OF = np.full(256, _PLAIN, np.uint8)
 _CLASS_OF[[*range(0x20), *string.punctuation.encode()]] = _SYMBOL
@@ -47,9 +51,7 @@ class Lines(NamedTuple):
 
 def describe_lines(texts: pa.Array) -> Lines:
     """Split at line feeds, as ``str.split`` would. A size includes the line's end, and so is never 0."""
-    data, offsets = flatten(texts)
-    data, offsets = np.insert(data, offsets[1:], 0x0A), offsets + np.arange(len(offsets))
-    line_offsets = np.append(0, np.flatnonzero(data == 0x0A) + 1)
+    data, offsets, line_offsets = _in_lines(texts)
     sizes, count = np.diff(line_offsets), len(line_offsets) - 1
     per_text = np.diff(np.searchsorted(line_offsets, offsets))
 
@@ -88,6 +90,7 @@ def describe_lines(texts: pa.Array) -> Lines:
         "repeated_word_pairs": repeats(np.where(changes(line), 0, np.roll(hashes, 1)) * GOLDEN + hashes),
         "ends_sentence": (words > 0) & (last_classes[word_offsets[1:]] == _STOP),
         "blank": words == 0,
+        "repeats_earlier_line": _repeats_earlier(data, line_offsets, per_text),
     }
     return Lines(np.stack([columns[name] for name in FEATURES], axis=1, dtype=np.float32), sizes, per_text)
 
@@ -98,3 +101,37 @@ def with_neighbours(lines: Lines) -> np.ndarray:
     before, after = np.roll(lines.features, 1, axis=0), np.roll(lines.features, -1, axis=0)
     before[offsets[:-1]] = after[offsets[1:] - 1] = 0
     return np.hstack([lines.features, before, after], dtype=np.float64)
+
+
+def weigh_lines(texts: pa.Array, weights: np.ndarray) -> Lines:
+    """As ``describe_lines``, with one number for each line's features: ``with_neighbours`` times ``weights``.
+
+    The features exist for only a run of lines at a time, however many lines a text has.
+    """
+    data, offsets, line_offsets = _in_lines(texts)
+    first_lines = np.searchsorted(line_offsets, offsets)
+    repeats = _repeats_earlier(data, line_offsets, np.diff(first_lines))
+    own, to_next, to_previous = weighed = np.empty((3, len(line_offsets) - 1))
+    for run in even_runs(line_offsets[:-1], _BYTES_AT_ONCE):
+        joined = data[line_offsets[run.start] : line_offsets[run.stop] - 1]
+        features = describe_lines(binary_array(joined, np.array([0, len(joined)]))).features
+        features[:, FEATURES.index("repeats_earlier_line")] = repeats[run]
+        weighed[:, run] = weights.reshape(3, -1) @ features.T
+    to_next[first_lines[1:] - 1] = to_previous[first_lines[:-1]] = 0
+    return Lines(own + np.roll(to_next, 1) + np.roll(to_previous, -1), np.diff(line_offsets), np.diff(first_lines))
+
+
+def _in_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of the texts, each with a line feed added, and the offsets of the texts and of their lines."""
+    data, offsets = flatten(texts)
+    data = np.insert(data, offsets[1:], 0x0A)
+    return data, offsets + np.arange(len(offsets)), np.append(0, np.flatnonzero(data == 0x0A) + 1)
+
+
+def _repeats_earlier(data: np.ndarray, line_offsets: np.ndarray, per_text: np.ndarray) -> np.ndarray:
+    """Whether each line of more than one byte has stood further up in its text."""
+    hashes = np.repeat(np.arange(len(per_text), dtype=np.uint64) * GOLDEN, per_text)
+    hashes += hash_spans(data, line_offsets[:-1], line_offsets[1:])
+    repeats = np.diff(line_offsets) > 2
+    repeats[np.unique(hashes, return_index=True)[1]] = False
+    return repeats

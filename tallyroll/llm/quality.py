@@ -8,17 +8,20 @@ Labels are given for documents only. All lines of a good document count as good.
 harmless header or footer, so a first model, which sees each line alone, says which of its lines to blame.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyroll.llm.batches import map_texts, offsets_of
-from tallyroll.llm.corpus import whole_text
-from tallyroll.llm.crf import ChainModel, fit_chains
-from tallyroll.llm.line_features import FEATURES, Lines, describe_lines, with_neighbours
+from tallyroll.llm.corpus import WORD, whole_text
+from tallyroll.llm.crf import ChainModel, fit_chains, marginals_in_runs
+from tallyroll.llm.line_features import FEATURES, Lines, describe_lines, weigh_lines, with_neighbours
+from tallyroll.storage.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.3
 
@@ -39,9 +42,11 @@ def fit_quality(
 
     The fit uses a reproducible sample of whole documents: at most ``max_documents``, with at most
     ``max_lines`` lines together. Only their line features are collected. Null labels and ids are
-    ignored, and of contradicting labels the lower holds. Without any label, every score is 0.5.
+    ignored, and of contradicting labels the lower holds. A repeated row counts once. Without any label,
+    every text with words scores 0.5.
     """
-    sample = _sample(documents, labels, max_documents, max_lines)
+    with scratch_scope():
+        sample = _sample(documents, labels, max_documents, max_lines)
     is_good = sample["quality"].to_numpy() == 1
     sizes = sample["sizes"].combine_chunks()
     features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
@@ -56,7 +61,8 @@ def fit_quality(
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, ``good_share`` and ``line_scores``, each line's chance of being good.
 
-    They depend on the text alone. A null or empty text is scored as one blank line.
+    They depend on the text alone, so a null or repeated ``doc_id`` makes no difference. A text without
+    words, be it null, empty or blank, scores 0. A text of any length takes some 80 bytes of memory a line.
     """
     scored = _scored(model)
     return documents.withColumns({name: scored[name] for name in _SCORED})
@@ -68,15 +74,17 @@ def keep_good(documents: DataFrame, model: QualityModel, threshold: float = THRE
 
 
 def _scored(model: QualityModel) -> Column:
-    def score(texts: pa.Array) -> pa.Array:
-        lines = describe_lines(texts)
-        marginals = model.lines.marginals(with_neighbours(lines), lines.per_text)
-        shares = _good_shares(marginals, lines)
-        scores = model.curve.marginals(shares[:, None] - 0.5, _alone(shares))
-        line_scores = _lists(marginals.astype(np.float32), lines.per_text)
-        return pa.StructArray.from_arrays([scores.round(9), shares.round(9), line_scores], list(_SCORED))
+    return map_texts(partial(_score, model), ", ".join(map(" ".join, _SCORED.items())), whole_text())
+
 
-    return map_texts(score, ", ".join(map(" ".join, _SCORED.items())), whole_text())
+def _score(model: QualityModel, texts: pa.Array) -> pa.Array:
+    lines = weigh_lines(texts, model.lines.weights)
+    marginals = marginals_in_runs(lines.features + model.lines.bias, model.lines.transitions, lines.per_text)
+    shares = _good_shares(marginals, lines)
+    has_words = pc.match_substring_regex(texts, WORD).to_numpy(False)
+    scores = model.curve.marginals(shares[:, None] - 0.5, _alone(shares)) * has_words
+    line_scores = _lists(marginals.astype(np.float32), lines.per_text)
+    return pa.StructArray.from_arrays([scores.round(9), shares.round(9), line_scores], list(_SCORED))
 
 
 def _good_shares(marginals: np.ndarray, lines: Lines) -> np.ndarray:
@@ -105,19 +113,15 @@ def _sample(documents: DataFrame, labels: DataFrame, max_documents: int, max_lin
     chosen = drawn.where(F.col("draw") < 2 * max_documents).orderBy("draw", "doc_id").limit(max_documents)
     texts = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
 
-    lines = map_texts(describe, "features array<float>, sizes array<long>", F.col("text"))
     turn = F.struct("draw", "doc_id", F.xxhash64("text")).alias("turn")
-    described = texts.select(turn, "quality", lines.alias("lines")).select("turn", "quality", "lines.*")
-    counted = F.when(F.size("sizes") <= max_lines, F.size("sizes"))
-    so_far = Window.orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        described.orderBy("turn")
-        .limit(max_documents)
-        .withColumn("fits", counted.isNotNull() & (F.sum(counted).over(so_far) <= max_lines))
-        .where("fits")
-        .select("quality", "features", "sizes")
-        .toArrow()
-    )
+    counted = texts.select(turn, "quality", "text", (F.regexp_count("text", F.lit("\n")) + 1).alias("n_lines"))
+    stored = materialize(counted.where(F.col("n_lines") <= max_lines).dropDuplicates(["turn"]))
+    # The texts are picked by their numbers of lines alone, and only those that fit are described.
+    in_turn = stored.select("turn", "n_lines").orderBy("turn").limit(max_documents)
+    fitting = in_turn.withColumn("fits", F.sum("n_lines").over(Window.orderBy("turn")) <= max_lines).where("fits")
+    lines = map_texts(describe, "features array<float>, sizes array<long>", F.col("text")).alias("lines")
+    described = stored.join(F.broadcast(fitting), "turn", "semi").select("turn", "quality", lines)
+    return described.select("turn", "quality", "lines.*").toArrow().sort_by("turn")
 
 
 def _alone(items: np.ndarray) -> np.ndarray:

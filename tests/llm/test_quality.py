@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from itertools import pairwise, product
 
 import numpy as np
@@ -6,12 +7,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyroll.llm import jobs
+from tallyroll.llm import crf, jobs, line_features, quality
 from tallyroll.llm.corpus import load_documents, load_labels
 from tallyroll.llm.crf import fit_chains, forward_backward
 from tallyroll.llm.line_features import FEATURES, describe_lines, with_neighbours
 from tallyroll.llm.quality import fit_quality, keep_good, score_quality
-from tests.llm.corpora import assert_untouched, bag, corpus, odd_rows, prose
+from tests.llm.corpora import assert_untouched, bag, corpus, odd_rows, prose, words_of
 
 LABELS = "doc_id long, quality int"
 
@@ -90,6 +91,44 @@ def test_each_line_gets_its_own_label_and_counts_by_its_length(spark, model):
     assert row.good_share == pytest.approx(np.average(row.line_scores, weights=sizes))
 
 
+def plain_score(model, text: str) -> float:
+    """From the features of each line on its own, and a sum over all labellings of the lines."""
+    lines, nothing = text.split("\n"), np.zeros(len(FEATURES))
+    features = [nothing, *(describe_lines(pa.array([line])).features[0] for line in lines), nothing]
+    evidence = [model.lines.evidence(np.concatenate(each)) for each in zip(features[1:], features, features[2:])]
+    labellings = np.array(list(product((0, 1), repeat=len(lines))))
+    weights = np.exp([each @ evidence + sum(map(model.lines.transitions.item, pairwise(each))) for each in labellings])
+    share = np.average(weights @ labellings / weights.sum(), weights=[len(line.encode()) + 1 for line in lines])
+    return bool(text.split()) / (1 + np.exp(-model.curve.weights[0] * (share - 0.5) - model.curve.bias))
+
+
+@pytest.mark.parametrize("at_once", [1, 3, 10**6])
+def test_scores_equal_the_plain_ones_wherever_the_runs_of_lines_end(model, monkeypatch, at_once):
+    monkeypatch.setattr(crf, "_ITEMS_AT_ONCE", at_once)
+    monkeypatch.setattr(line_features, "_BYTES_AT_ONCE", 100 * at_once)
+    chance = random.Random(5)
+    kinds = [sentence, junk, lambda seed: prose(seed, seed % 4)]
+    texts = ["\n".join(chance.choice(kinds)(chance.randrange(999)) for _ in range(at % 9)) for at in range(30)]
+    scores = quality._score(model, pa.array(texts)).field("score").to_pylist()
+    assert scores == pytest.approx([plain_score(model, text) for text in texts], abs=1e-6)
+
+
+def test_two_million_lines_are_scored_in_bounded_memory(model):
+    texts = pa.array(["Yes.\n" * 2_000_000])
+    tracemalloc.start()
+    scored = quality._score(model, texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(scored.field("line_scores")[0]) == 2_000_001 and peak < 200 * 2**20
+
+
+def test_the_fit_describes_no_more_than_its_lines(spark):
+    documents = corpus(spark, [(at, "\n".join(map(sentence, range(1 + at)))) for at in range(60)])
+    labels = spark.createDataFrame([(at, at % 2) for at in range(60)], LABELS)
+    sample = quality._sample(documents, labels, max_documents=100, max_lines=200)
+    assert 140 < len(sample["sizes"].combine_chunks().flatten()) <= 200
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     start = "\n".join(map(sentence, range(500)))
     documents = corpus(spark, [(0, start), (1, "\n".join([start, *map(junk, range(3000))]))])
@@ -99,19 +138,25 @@ def test_the_end_of_a_long_text_counts(spark, model):
 def test_odd_rows(spark, odd_documents, model):
     rows = score_quality(odd_documents, model).collect()
     assert len(rows) == len(odd_rows()) and all(0 <= row.score <= 1 for row in rows)
-    assert len({row.score for row in rows if not row.text}) == 1
+    assert {row.score for row in rows if not words_of(row.text)} == {0}
     assert_untouched(keep_good(odd_documents, model), odd_documents)
     labels = spark.createDataFrame([(None, 1), (1, None), (2, 1), (5, 0), (5, 1), (6, 1), (99, 0)], LABELS)
     kept = keep_good(odd_documents, fit_quality(odd_documents, labels))
     assert {5, 6} & {row.doc_id for row in kept.collect()} == {6}
 
 
-def test_without_labels_every_score_is_a_half(spark, odd_documents, no_documents):
+def test_without_labels_every_text_with_words_scores_a_half(spark, odd_documents, no_documents):
     unfitted = fit_quality(no_documents, spark.createDataFrame([], LABELS))
-    assert {row.score for row in score_quality(odd_documents, unfitted).collect()} == {0.5}
+    assert {row.score for row in score_quality(odd_documents, unfitted).collect() if words_of(row.text)} == {0.5}
     assert score_quality(no_documents, unfitted).collect() == []
 
 
+def test_the_labels_teach_that_a_line_said_over_and_over_is_bad(spark, sample_dir):
+    fitted = jobs.quality_model(spark, load_documents(spark, sample_dir), sample_dir)
+    texts = ["Buy now.\n" * 500, f"{sentence(1)}\n{sentence(2)}\n" * 50, "\n".join(map(sentence, range(100)))]
+    assert [row.doc_id for row in keep_good(corpus(spark, enumerate(texts)), fitted).collect()] == [2]
+
+
 def test_job_is_accurate_on_labels_that_it_never_reads(spark, sample_dir, tmp_path):
     scores, labels = jobs.quality_scores(spark, sample_dir), load_labels(spark, sample_dir)
     judged = scores.join(labels, "doc_id")
