@@ -11,6 +11,7 @@ tokens. The rank file is read where the job is submitted and travels with it.
 import base64
 import hashlib
 import heapq
+from array import array
 from collections.abc import Mapping
 from functools import lru_cache
 from itertools import chain, islice, pairwise
@@ -29,6 +30,7 @@ from tallyroll.llm.perfect_hash import PerfectHash
 from tallyroll.llm.pieces import SPLIT_PATTERN, PieceEncoder
 
 _CACHED_PIECES = 2**20
+_NO_TOKEN = -1
 _CHECKED = {"ids": "array<int>", "n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}
 
 
@@ -117,26 +119,31 @@ class Vocabulary:
 def merge_bytes(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """Join the neighbouring parts of lowest rank, leftmost first, for as long as any make a token.
 
-    A part is known by where it begins. Heap entries that a merge has overtaken are skipped when they
-    come up, so a word of n bytes takes n log n steps.
+    A part is known by where it begins. A heap entry is one number, the rank of a pair above its place. Those
+    that a merge has overtaken are skipped when they come up, so a word of n bytes takes n log n steps.
     """
     size = len(word)
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-    heap: list[tuple[int, int, int, int]] = []
+    following, preceding = array("i", range(1, size + 1)), array("i", range(-1, size))
+    pair_ranks = array("i", (ranks.get(word[at : at + 2], _NO_TOKEN) for at in range(size - 1)))
+    heap = [rank * size + at for at, rank in enumerate(pair_ranks) if rank != _NO_TOKEN]
+    heapq.heapify(heap)
+    pair_ranks.append(_NO_TOKEN)
 
     def offer(left: int, right: int) -> None:
-        if left >= 0 and right < size and (rank := ranks.get(word[left : following[right]])) is not None:
-            heapq.heappush(heap, (rank, left, right, following[right]))
+        pair_ranks[left] = rank = ranks.get(word[left : following[right]], _NO_TOKEN) if right < size else _NO_TOKEN
+        if rank != _NO_TOKEN:
+            heapq.heappush(heap, rank * size + left)
 
-    for at in range(size - 1):
-        offer(at, at + 1)
     while heap:
-        _, left, right, end = heapq.heappop(heap)
-        if following[left] == right and following[right] == end:
-            following[left], following[right], preceding[end] = end, -1, left
-            offer(preceding[left], left)
+        rank, left = divmod(heapq.heappop(heap), size)
+        if pair_ranks[left] == rank:
+            right = following[left]
+            end = following[right]
+            following[left], following[right], pair_ranks[right], preceding[end] = end, -1, _NO_TOKEN, left
             offer(left, end)
-    return [ranks[word[at : following[at]]] for at in range(size) if following[at] >= 0]
+            if left:
+                offer(preceding[left], left)
+    return [ranks[word[at:end]] for at, end in enumerate(following) if end >= 0]
 
 
 @lru_cache(maxsize=1)
