@@ -18,12 +18,16 @@ from tallyroll.storage.scratch import materialize
 
 
 class Detector(NamedTuple):
-    """The secret is ``group``, which ends the match. Matches with a shorter one are dropped."""
+    """The secret is ``group``, which ends the match. Matches with a shorter one are dropped.
+
+    A shape that harmless values share counts as a credential only shortly after its ``cue``.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    cue: str = ""
 
 
 # Shapes that are reported whoever holds them: an assignment to a telling name, a cloud access key, a
@@ -36,7 +40,7 @@ BASE_DETECTORS = (
         min_length=8,
     ),
     Detector("access", r"AKIA[A-Z0-9]{12,}"),
-    Detector("hex", r"[0-9a-f]{32,}"),
+    Detector("hex", r"[0-9a-f]{32,}", cue=r"(?i)key|secret|token|passw|auth|bearer|credential"),
 )
 
 # Any long run of digits and letters in both cases. Too vague to report unless its verdict is "live".
@@ -48,6 +52,12 @@ LIVE, EXAMPLE, UNCLEAR = "live", "example", "unclear"
 _PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your|password|xxxx|12345678"
 _FEWEST_DISTINCT_CHARACTERS = 6
 
+# A value that lies mostly in such stretches is a name in camel case.
+_CAPITALIZED_WORD = "[A-Z][a-z]{3,}"
+_MOST_IN_WORDS = 2 / 3
+
+_CUE_REACH = 40
+
 
 def text_hash() -> Column:
     """Tells apart the texts of rows whose ``doc_id`` is null or the same."""
@@ -56,7 +66,7 @@ def text_hash() -> Column:
 
 def find_candidates(documents: DataFrame, repository: str, owner: str) -> DataFrame:
     """One row per match: ``doc_id``, ``text_hash``, ``repository``, ``owner``, ``kind``, ``start``, ``end``,
-    ``secret_sha256`` and ``looks_random``.
+    ``has_cue``, ``secret_sha256`` and ``looks_random``.
 
     Matches are leftmost and do not overlap within a kind. Positions count code points from 0, and
     ``end`` is exclusive.
@@ -71,10 +81,12 @@ def find_candidates(documents: DataFrame, repository: str, owner: str) -> DataFr
     # The outer form, because for the plain one Spark would match all patterns a second time in a filter.
     found = matched.select("doc_id", "text_hash", "repository", "owner", F.inline_outer(spans))
     variety = F.size(F.array_distinct(F.split("secret", "")))
+    in_words = 1 - F.length(F.regexp_replace("secret", _CAPITALIZED_WORD, "")) / F.length("secret")
+    is_written = F.col("secret").rlike(_PLACEHOLDER) | (in_words > _MOST_IN_WORDS)
     return (
         found.where(F.col("kind").isNotNull())
         .withColumn("secret_sha256", F.sha2("secret", 256))
-        .withColumn("looks_random", (variety >= _FEWEST_DISTINCT_CHARACTERS) & ~F.col("secret").rlike(_PLACEHOLDER))
+        .withColumn("looks_random", (variety >= _FEWEST_DISTINCT_CHARACTERS) & ~is_written)
         .drop("secret")
     )
 
@@ -84,11 +96,8 @@ def count_ownership(candidates: DataFrame) -> DataFrame:
 
     Each step aggregates within its tasks first, so a value that is everywhere makes no large group.
     """
-    holdings = candidates.select("secret_sha256", "owner", "repository").distinct()
-    per_owner = holdings.groupBy("secret_sha256", "owner").agg(F.count("*").alias("repositories"))
-    return per_owner.groupBy("secret_sha256").agg(
-        F.sum("repositories").alias("n_repositories"), F.count("*").alias("n_owners")
-    )
+    repositories, owners = (F.count_distinct(F.struct(holder)) for holder in ("repository", "owner"))
+    return candidates.groupBy("secret_sha256").agg(repositories.alias("n_repositories"), owners.alias("n_owners"))
 
 
 def scan_secrets(
@@ -103,14 +112,15 @@ def scan_secrets(
 
     ``repository`` and ``owner`` name columns; in either, null is one value like any other. The verdict
     is "example" for a value with ``example_owners`` owners, or with two owners and
-    ``example_repositories`` repositories; "live" for a random-looking value of a single owner; and
-    otherwise "unclear". A repeated row repeats its findings but changes no count.
+    ``example_repositories`` repositories; "live" for a random-looking value of a single owner, with
+    its cue; and otherwise "unclear". A repeated row repeats its findings but changes no count.
     """
     candidates = materialize(find_candidates(use_all_cores(documents, "doc_id"), repository, owner))
     ownership = materialize(count_ownership(candidates))
     owners = F.col("n_owners")
     is_copied = (owners >= example_owners) | (owners > 1) & (F.col("n_repositories") >= example_repositories)
-    verdict = F.when(is_copied, EXAMPLE).when((owners == 1) & F.col("looks_random"), LIVE).otherwise(UNCLEAR)
+    is_live = (owners == 1) & F.col("looks_random") & F.col("has_cue")
+    verdict = F.when(is_copied, EXAMPLE).when(is_live, LIVE).otherwise(UNCLEAR)
     return (
         join_skewed(candidates, ownership, ["secret_sha256"], spread_by="doc_id")
         .withColumn("verdict", verdict)
@@ -122,14 +132,16 @@ def _spans(text: Column, matches: Column, detector: Detector) -> Column:
     """Spark gives matches without positions; these follow from their lengths and those of the gaps."""
     gaps = F.slice(F.split(text, detector.pattern), 1, F.size(matches))
     strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
+    secrets = F.regexp_extract_all(text, F.lit(detector.pattern), detector.group)
     spans = F.zip_with(
-        F.regexp_extract_all(text, F.lit(detector.pattern), detector.group),
+        F.arrays_zip(gaps.alias("gap"), secrets.alias("secret")),
         _running_sums(strides, F.size(matches)),
-        lambda secret, end: F.struct(
+        lambda found, end: F.struct(
             F.lit(detector.kind).alias("kind"),
-            (end - F.length(secret)).alias("start"),
+            (end - F.length(found["secret"])).alias("start"),
             end.alias("end"),
-            secret.alias("secret"),
+            F.right(found["gap"], F.lit(_CUE_REACH)).rlike(detector.cue).alias("has_cue"),
+            found["secret"].alias("secret"),
         ),
     )
     long_enough = F.filter(spans, lambda span: span["end"] - span["start"] >= detector.min_length)
