@@ -16,7 +16,8 @@ from tallyroll.llm.mixing import mix, weights_in_turn
 from tallyroll.llm.pieces import tokenizer_file
 from tallyroll.llm.quality import keep_good
 from tallyroll.operators.sizing import use_all_cores
-from tallyroll.storage.scratch import scratch_scope
+from tallyroll.storage.outputs import Outputs
+from tallyroll.storage.scratch import discard, frees_scratch, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +55,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each hands over a Parquet table in the shared folder."""
-    docs = load_documents(spark, sf_dir)
-    for _, stage in STAGES:
+@frees_scratch
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each hands over a Parquet table.
+
+    With ``out_dir`` the tables stay there under the stages' names, and a run that was stopped goes on after the
+    last one finished. Otherwise they lie in the shared folder, each until the next has been written.
+    """
+    tables = [Outputs(spark, out_dir).table(name) if out_dir else None for name, _ in STAGES]
+    finished = max((count for count, table in enumerate(tables, start=1) if table and table.exists()), default=0)
+    docs = tables[finished - 1].read() if finished else load_documents(spark, sf_dir)
+    for (_, stage), table in zip(STAGES[finished:], tables[finished:], strict=True):
         with scratch_scope() as keep, freeing_shuffles(spark):
-            docs = keep(stage(spark, docs, sf_dir))
+            result = (table.replace if table else keep)(stage(spark, docs, sf_dir))
+        discard(docs)
+        docs = result
     return docs
