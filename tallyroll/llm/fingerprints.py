@@ -5,7 +5,8 @@ Resemblance and Containment of Documents", 1997). The sketch of a union follows
 parts. A set of fewer than k shingles is held whole, and what is estimated from such sets is exact.
 
 Words are separated by ASCII white space. A text shorter than a shingle is one shingle, and a null or
-blank text has the empty sketch. Sketches depend on the text alone, so equal texts have equal ones.
+blank text has the empty sketch. Sketches depend on the text alone, so equal texts have equal ones, and a null
+or repeated ``doc_id`` makes no difference.
 """
 
 from collections.abc import Callable
@@ -18,12 +19,15 @@ from tallyroll.llm.corpus import WORD, whole_text
 SKETCH_SIZE = 64
 SHINGLE_WORDS = 5
 
+# What to take for a word in scripts that are written without spaces.
+CODE_POINT = r"[^\x20\x09-\x0D]"
+
 # A long text is sketched in parts of this many shingles, so that no more hashes are held at once.
 _PART_SHINGLES = 2048
 
 
-def sketch(text: Column, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """The sketch of a whole text."""
+def sketch(text: Column, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS, word: str = WORD) -> Column:
+    """The sketch of a whole text, whose words are the matches of ``word``."""
 
     def of_words(words: Column) -> Column:
         shingles = F.greatest(F.size(words) - shingle_words + 1, F.lit(1))
@@ -36,7 +40,7 @@ def sketch(text: Column, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORD
         parts = F.sequence(F.lit(1), shingles, F.lit(_PART_SHINGLES))
         return F.when(F.size(words) > 0, F.aggregate(parts, nothing, add_part)).otherwise(nothing)
 
-    return _once(F.regexp_extract_all(text, F.lit(WORD), 0), of_words)
+    return _once(F.regexp_extract_all(text, F.lit(word), 0), of_words)
 
 
 def merge(first: Column, second: Column, k: int = SKETCH_SIZE) -> Column:
@@ -70,9 +74,11 @@ def to_text(hashes: Column) -> Column:
     return F.lower(F.array_join(F.transform(hashes, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
 
 
-def with_sketches(documents: DataFrame, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def with_sketches(
+    documents: DataFrame, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS, word: str = WORD
+) -> DataFrame:
     """Add ``sketch`` and ``distinct_shingles`` to every row."""
-    sketched = documents.withColumn("sketch", sketch(whole_text(), k, shingle_words))
+    sketched = documents.withColumn("sketch", sketch(whole_text(), k, shingle_words, word))
     return sketched.withColumn("distinct_shingles", distinct_shingles(F.col("sketch"), k))
 
 

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import xxhash
 from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +34,14 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def spark_hash(*values: bytes | np.integer) -> int:
+    """What Spark's ``xxhash64`` gives for these texts, in UTF-8, and numbers."""
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(value if isinstance(value, bytes) else value.tobytes(), state)
+    return state - (state >> 63 << 64)
+
+
 def corpus(spark, rows) -> DataFrame:
     """From tuples of ``doc_id``, ``text`` and perhaps ``source``."""
     return spark.createDataFrame([(*row, "web")[:3] for row in rows], SCHEMA)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from tallyroll.llm import fingerprints, jobs
 from tallyroll.llm.corpus import load_documents
 from tallyroll.llm.fingerprints import containment, merge_groups, resemblance, sketch, with_sketches
-from tests.llm.corpora import corpus, odd_rows, prose, words_of
+from tests.llm.corpora import corpus, odd_rows, prose, spark_hash, words_of
 
 UNBOUNDED = 10**6
 
@@ -14,6 +14,12 @@ def shingles(text) -> set:
     return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} if words else set()
 
 
+def plain_resemblance(first: str, second: str, k: int = 64) -> float:
+    a, b = (sorted(spark_hash(*map(str.encode, each)) for each in shingles(text))[:k] for text in (first, second))
+    limit = min((hashes[-1] for hashes in (a, b) if len(hashes) == k), default=2**63)
+    return len({*a} & {*b}) / sum(each <= limit for each in {*a, *b}) if a or b else 1.0
+
+
 def compare(spark, pairs, k):
     frame = spark.createDataFrame(pairs, "first string, second string")
     sketched = frame.select(sketch(F.col("first"), k).alias("a"), sketch(F.col("second"), k).alias("b"))
@@ -40,6 +46,17 @@ def test_large_sets_are_estimated(spark):
         assert size == pytest.approx(expected[2], rel=0.15)
 
 
+def test_estimates_equal_those_from_plain_sketches(spark):
+    pairs = [(f"{prose(at, 30 * at)} {prose(99, 50)}", prose(at, 20 + 25 * at)) for at in range(20)]
+    assert [row[0] for row in compare(spark, pairs, 64)] == [plain_resemblance(*pair) for pair in pairs]
+
+
+def test_texts_without_spaces_are_compared_by_code_points(spark):
+    text = "".join(chr(0x4E00 + at * 37 % 5003) for at in range(5000))
+    first, second = (sketch(F.lit(each), word=fingerprints.CODE_POINT) for each in (text, f"{text[:99]}、{text[100:]}"))
+    assert spark.range(1).select(resemblance(first, second)).first()[0] > 0.95
+
+
 def test_a_sketch_is_the_smallest_hashes_of_the_whole_text(odd_documents):
     rows = with_sketches(odd_documents).withColumn("all", sketch(F.col("text"), UNBOUNDED)).collect()
     assert len(rows) == len(odd_rows())

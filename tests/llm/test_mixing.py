@@ -2,13 +2,14 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyroll.llm import jobs
 from tallyroll.llm.corpus import load_documents
 from tallyroll.llm.mixing import mix, plan_mix, weights_by_name, weights_in_turn
-from tests.llm.corpora import assert_untouched, bag, corpus, largest_share, odd_rows, prose, words_of
+from tests.llm.corpora import assert_untouched, bag, corpus, largest_share, odd_rows, prose, spark_hash, words_of
 
 IN_TURN = weights_in_turn((5, 2, 1))
 
@@ -87,3 +88,15 @@ def test_job(spark, sample_dir):
     report = jobs.source_mix(spark, sample_dir).join(load_documents(spark, sample_dir), "doc_id").collect()
     check_plan(report)
     assert all(row.taken == row.size * row.copies for row in report)
+
+
+def test_copies_equal_a_plain_systematic_sample(uneven):
+    seed, expected = np.int32(7), {}
+    rows = sorted((len(words_of(row.text)), spark_hash(seed, np.int64(row.doc_id)), *row) for row in uneven.collect())
+    sizes = {source: sum(row[0] for row in rows if row[-1] == source) for source in {row[-1] for row in rows}}
+    rates = {source: target / sizes[source] for source, target in plain_targets(sizes).items()}
+    reached = {source: spark_hash(seed, *([source.encode()] if source else [])) % 10**12 / 10**12 for source in sizes}
+    for _, _, doc_id, _, source in rows:
+        expected[doc_id] = math.floor(reached[source] + rates[source]) - math.floor(reached[source])
+        reached[source] += rates[source]
+    assert dict(plan_mix(uneven, IN_TURN, seed=7).select("doc_id", "copies").collect()) == expected

@@ -1,4 +1,5 @@
 import hashlib
+from pathlib import Path
 
 import pytest
 
@@ -46,10 +47,26 @@ def test_the_run_encodes_the_mix(spark, sample_dir, stages):
     assert bag(corpus_pipeline.run(spark, sample_dir).select("doc_id", "decoded_sha256")) == mixed
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, sample_dir, out_dir, monkeypatch):
+    def thin_out(spark, docs, data_dir):
+        return docs.where("doc_id % 2 = 0").selectExpr("doc_id div 2 AS doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", thin_out), ("second", thin_out), ("third", None)])
+    with pytest.raises(TypeError):
+        corpus_pipeline.run(spark, sample_dir, out_dir)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", None), ("second", None), ("third", thin_out)])
+    assert corpus_pipeline.run(spark, "gone", out_dir).count() == load_documents(spark, sample_dir).count() / 8
+
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.glob("scratch-*"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, thin_out) for name in ("first", "second", "third")])
+    assert corpus_pipeline.run(spark, sample_dir).count() and len(set(shared.glob("scratch-*")) - earlier) == 1
+
+
 def test_odd_rows(spark, odd_documents, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     *filtered, encoded = apply_stages(spark, odd_documents, str(tmp_path))
-    assert [docs.count() for docs in filtered[:3]] == [13, 9, 9]
+    assert [docs.count() for docs in filtered[:3]] == [10, 8, 8]
     assert_untouched(filtered[-1], odd_documents)
     assert encoded.count() == filtered[-1].count()
 

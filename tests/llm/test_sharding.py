@@ -2,6 +2,7 @@ import zlib
 from collections import defaultdict
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyroll.llm import jobs
 from tallyroll.llm.corpus import load_documents
 from tallyroll.llm.sharding import FeistelPermutation, assign_shards, row_number_at, write_shards
-from tests.llm.corpora import bag, corpus, largest_share, odd_rows
+from tests.llm.corpora import bag, corpus, largest_share, odd_rows, spark_hash
 
 
 def check_layout(placed: list, shards: int) -> None:
@@ -30,6 +31,29 @@ def test_the_permutation_is_a_bijection_with_an_inverse(spark, size):
     assert all(row.back == row.id for row in rows)
 
 
+def test_shards_and_slots_equal_a_plain_feistel_network(spark):
+    count, height, width = 1001, 32, 32
+
+    def permuted(cell: int) -> int:
+        for turn in range(8):
+            left, right = divmod(cell, width)
+            cell = right * height + (left + spark_hash(np.int32(5), np.int32(turn), np.int64(right))) % height
+        return cell if cell < count else permuted(cell)
+
+    placed = assign_shards(corpus(spark, [(at * 3, "text") for at in range(count)]), 16, seed=5)
+    expected = [(at * 3, *divmod(permuted(at), 16)) for at in range(count)]
+    assert bag(placed.select("doc_id", "slot", "shard")) == bag(expected)
+
+
+def test_odd_rows_and_no_rows_are_written(spark, odd_documents, no_documents, tmp_path):
+    write_shards(odd_documents, f"{tmp_path}/odd", 4)
+    written = spark.read.parquet(f"{tmp_path}/odd")
+    assert bag(written.select("doc_id", "text", "source")) == bag(odd_rows())
+    check_layout(written.collect(), 4)
+    write_shards(no_documents, f"{tmp_path}/none", 4)
+    assert not list(tmp_path.glob("none/shard=*"))
+
+
 def test_the_permutation_handles_a_quadrillion_rows(spark):
     size = 10**15 + 7
     permutation = FeistelPermutation(size)
