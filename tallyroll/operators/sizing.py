@@ -54,7 +54,10 @@ def use_all_cores(frame: DataFrame, *columns: str) -> DataFrame:
 
 
 def is_tiny(stored: DataFrame) -> bool:
-    return scanned_bytes(stored) <= _TINY_BYTES
+    """Whether to leave a table to one task. Never in a session that would not broadcast it or merge small tasks."""
+    spark = stored.sparkSession
+    merges_tasks = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+    return merges_tasks and scanned_bytes(stored) <= min(_TINY_BYTES, broadcast_limit(spark))
 
 
 def unsplit_if_tiny(stored: DataFrame) -> DataFrame:

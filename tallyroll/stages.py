@@ -194,10 +194,10 @@ def report(participants: DataFrame, alerts: DataFrame | None, workspace: Workspa
     The participants are sorted once, and counted while they are written. With ``as_sheets``, the three
     that staff read are also written as CSV files.
     """
-    ordered = classify(unsplit_if_tiny(participants), alerts).orderBy(report_order())
+    unordered, in_one_file = classify(participants, alerts), is_tiny(participants)
+    ordered = (unordered.coalesce(1) if in_one_file else unordered).orderBy(report_order())
     # A single file is read back in its order, so nothing has to be held for the later writes.
-    in_one_file = is_tiny(participants)
-    with nullcontext(ordered.coalesce(1)) if in_one_file else keeping_order(ordered) as held:
+    with nullcontext(ordered) if in_one_file else keeping_order(ordered) as held:
         counted = Observation()
         stored = workspace.participants.replace(
             held.observe(counted, *summaries.split_counts(), *summaries.status_counts())
@@ -240,13 +240,14 @@ def run_at_once(
     Nothing waits for people here, so the stages overlap and the uncorrected records are not stored.
     """
     workspace.check_queues(if_exists)
+    spread = use_all_cores(records, "row_ord")
     with scratch_scope():
         if sheets is None:
-            participants = _store_alerts(records, workspace)
+            participants = _store_alerts(spread, workspace)
         else:
             _, participants = run_together(
-                lambda: _store_alerts(records, workspace),
-                lambda: materialize(participants_of(correct(use_all_cores(records, "row_ord"), sheets, workspace))),
+                lambda: _store_alerts(spread, workspace),
+                lambda: materialize(participants_of(correct(spread, sheets, workspace))),
             )
         run_together(
             lambda: _hand_out_queues(records, workspace, if_exists),
@@ -281,7 +282,7 @@ def _store_alerts(records: DataFrame, workspace: Workspace) -> DataFrame:
     A placeholder's list of names is more than anyone can read in a cell, so ``alert_names`` has the
     names of all shared IDs as rows too.
     """
-    usage = materialize(id_usage(use_all_cores(records, "row_ord")))
+    usage = materialize(id_usage(records))
     participants = materialize(roll_up(usage))
 
     def list_shared_ids() -> DataFrame:
