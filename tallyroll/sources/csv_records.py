@@ -21,6 +21,11 @@ from tallyroll.sources import grids
 from tallyroll.sources.csv_text import cell_of
 from tallyroll.sources.dataset import files_under
 
+EXTENSIONS = "csv tsv"
+
+# Where several separators show as many headings, the first of them counts.
+_SEPARATORS = ",;\t"
+
 # Why a record cannot be loaded.
 UNCLOSED_QUOTE, STRAY_QUOTE, FIELD_COUNT = "unclosed_quote", "stray_quote", "field_count"
 
@@ -48,7 +53,7 @@ _RECORD = rf"{_TYPED_FIELD}(?:,{_TYPED_FIELD})*+"
 
 
 def read_records(spark: SparkSession, folder: str, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The .csv files at or below ``folder`` as a grid, in which every line belongs to one row.
+    """The .csv and .tsv files at or below ``folder`` as a grid, in which every line belongs to one row.
 
     A row has its ``file``, with that file's ``separator``, ``encoding`` and ``lines_read``; the ``line_no`` at
     which it starts, and its ``lines`` with the empty ones after it. A sound record has the ``wanted`` columns,
@@ -65,7 +70,7 @@ def _pieces(spark: SparkSession, folder: str) -> DataFrame:
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
 
     def cut_after(line_end: str, is_chosen: Column) -> DataFrame:
-        text = files_under(spark, folder, "csv", "text", lineSep=line_end).where(is_chosen)
+        text = files_under(spark, folder, EXTENSIONS, "text", lineSep=line_end).where(is_chosen)
         return text.select(file.alias("file"), place, F.concat("value", F.lit(line_end)).alias("piece"))
 
     if not (without_lf := _files_without_lf(spark, folder)):
@@ -76,11 +81,11 @@ def _pieces(spark: SparkSession, folder: str) -> DataFrame:
 def _files_without_lf(spark: SparkSession, folder: str) -> list[str]:
     """Found with a reader that passes over lines too long to hold: most bytes of such a file do not show up."""
     skipping = {"lineSep": "\n", "mapreduce.input.linerecordreader.line.maxlength": str(_LONGEST_PIECE)}
-    short_lines, file = files_under(spark, folder, "csv", "text", **skipping), F.col("_metadata.file_path")
+    short_lines, file = files_under(spark, folder, EXTENSIONS, "text", **skipping), F.col("_metadata.file_path")
     if scanned_bytes(short_lines) <= _LONGEST_PIECE:
         return []
     seen = short_lines.select(file, (2 * (F.octet_length("value") + 1)).alias("balance"))
-    sizes = files_under(spark, folder, "csv").select(file, -F.col("length"))
+    sizes = files_under(spark, folder, EXTENSIONS).select(file, -F.col("length"))
     balances = seen.union(sizes).groupBy("file_path").agg(F.sum("balance").alias("balance"))
     return [row.file_path for row in balances.where("balance < 0").collect()]
 
@@ -99,7 +104,9 @@ def _survey(pieces: DataFrame, headings: list[str]) -> DataFrame:
         fields = F.split(F.regexp_extract(F.decode("start", "ISO-8859-1"), r"[^\r\n]+", 0), separator)
         return F.size(F.filter(fields, lambda field: F.btrim(field, F.lit(f'"{WHITE_SPACE}')).isin(headings)))
 
-    return files.withColumn("separator", F.when(found_with(";") > found_with(","), ";").otherwise(",")).drop("start")
+    found = F.array(*map(found_with, _SEPARATORS))
+    separator = F.substring(F.lit(_SEPARATORS), F.array_position(found, F.array_max(found)).cast("int"), 1)
+    return files.withColumn("separator", F.coalesce(separator, F.lit(_SEPARATORS[0]))).drop("start")
 
 
 def _lines(pieces: DataFrame) -> DataFrame:
@@ -202,7 +209,7 @@ def _with_cells(records: DataFrame, wanted: Mapping[str, Sequence[str]]) -> Data
 
 def _by_separator(expression: Callable[[str], Column]) -> Column:
     """Spark compiles a pattern once only if it is a constant, so each separator gets its own."""
-    return F.when(F.col("separator") == ";", expression(";")).otherwise(expression(","))
+    return F.coalesce(*(F.when(F.col("separator") == each, expression(each)) for each in _SEPARATORS))
 
 
 def _matches(text: Column, pattern: str, if_no_quote: bool) -> Column:

@@ -54,10 +54,11 @@ def load_store_and_programs(spark: SparkSession, data_dir: str) -> tuple[DataFra
 
 
 def files_under(
-    spark: SparkSession, path: str, extension: str, file_format: str = "binaryFile", **options: str
+    spark: SparkSession, path: str, extensions: str, file_format: str = "binaryFile", **options: str
 ) -> DataFrame:
-    """The files at or below ``path`` that have ``extension`` in either case, by default as binary rows."""
+    """The files at or below ``path`` with any of ``extensions``, as in "csv tsv", in either case."""
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"{path} not found")
-    pattern = "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
+    endings = ("".join(f"[{letter.lower()}{letter.upper()}]" for letter in each) for each in extensions.split())
+    pattern = "*.{" + ",".join(endings) + "}"
     return spark.read.load(path, file_format, recursiveFileLookup=True, pathGlobFilter=pattern, **options)

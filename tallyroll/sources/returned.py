@@ -1,6 +1,6 @@
 """Review sheets as people return them, however a spreadsheet has saved them.
 
-They may be workbooks, or CSV files with commas or semicolons in UTF-8 or Windows-1252, and their columns
+They may be workbooks, or CSV files with commas, semicolons or tabs in UTF-8 or Windows-1252, and their columns
 may have been moved or dropped. Columns are found by heading, in Spanish or English, and every cell is
 read as trimmed text.
 
@@ -33,6 +33,11 @@ ORIGIN = ("file", "record_no", "separator")
 DECISION_COLUMNS = ("id_1", "id_2", "decision"), ("alert_key", "decision_row", "alert_type", "correct_id", "comments")
 CORRECTION_COLUMNS = ("name", "id"), ("source", "row_ord")
 
+_WORKBOOKS = "xlsx xlsm"
+
+# Other formats that spreadsheets save in. To pass over such a file would lose the answers in it.
+_UNREADABLE = "xls xlsb ods fods numbers"
+
 log = logging.getLogger(__name__)
 
 
@@ -58,11 +63,11 @@ def read_returned(
     quarantine: Table | None = None,
     account: Table | None = None,
 ) -> DataFrame:
-    """Read a .csv or .xlsx file, a folder of them, or the latest version of a ``Sheet``.
+    """Read a .csv, .tsv, .xlsx or .xlsm file, a folder of them, or the latest version of a ``Sheet``.
 
     Each row also has its ``ORIGIN``: its file, its position after the header, and the file's separator, which
-    is null for a workbook. A file without one of the ``required`` columns stops the job. An ``optional``
-    column is returned if any file has it, and is null for the others.
+    is null for a workbook. A file without one of the ``required`` columns stops the job, and so does a
+    spreadsheet in another format. An ``optional`` column is returned if any file has it, and is null for the others.
 
     A record with an unclosed or stray quote, or with more or fewer fields than its header, goes to ``quarantine``
     with its file, position, first line, text and reason; without that table it stops the job. ``account`` gets a
@@ -71,7 +76,10 @@ def read_returned(
     sheet, columns = Sheet(spark, path), [*required, *optional]
     folder = sheet.latest_folder() if sheet.exists() else path
     wanted = {column: (HEADINGS[column], column) for column in columns}
-    texts, books = (files_under(spark, folder, extension) for extension in ("csv", "xlsx"))
+    kinds = csv_records.EXTENSIONS, _WORKBOOKS, _UNREADABLE
+    texts, books, others = (files_under(spark, folder, extensions) for extensions in kinds)
+    if unreadable := others.inputFiles():
+        raise UnaccountedFileError(f"{unquote(min(unreadable))} cannot be read; save it as .xlsx or .csv instead")
     text_files, book_files = texts.inputFiles(), books.inputFiles()
     readers = []
     if text_files:

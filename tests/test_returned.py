@@ -15,7 +15,7 @@ from tallyroll.sources import csv_records, returned
 from tallyroll.storage.outputs import Outputs
 from tests.support import bag, rows, sheet_xml, workbook
 
-FORMS = list(product(",;", ["utf-8", "utf-8-sig", "cp1252"], ["\n", "\r\n", "\r"]))
+FORMS = list(product(",;\t", ["utf-8", "utf-8-sig", "cp1252"], ["\n", "\r\n", "\r"]))
 NAMES = ["PAZ, ANA; LUZ", 'DI "X" \\', "UNO\nDOS\r\nTRES\rY", "NA", "#ALBA", "ÍÑIGO “€” Œ"]
 
 
@@ -126,6 +126,14 @@ def test_among_any_cells_a_broken_record_costs_no_other(spark, tmp_path, no_broa
     assert bag(rows(found.withColumn("file", F.substring_index("file", "/", -1)))) == bag(expected)
 
 
+def test_every_readable_extension_is_loaded_and_notes_are_passed_over(spark, tmp_path):
+    (tmp_path / "a.TSV").write_bytes(saved([("name", "id"), ("PAZ, ANA; LUZ", None)], "\t"))
+    (tmp_path / "b.xlsm").write_bytes(workbook(sheet_xml(["name", "id"], ["EVA", "02"])))
+    (tmp_path / "notas.txt").write_text("faltan dos sedes")
+    found = returned.read_corrections(spark, str(tmp_path))
+    assert sorted(rows(found)) == [("EVA", "02"), ("PAZ, ANA; LUZ", None)]
+
+
 def test_quotes_typed_by_hand(spark, tmp_path, out_dir):
     lines = ["name,id", 'ANA "LA FLACA",1', '"EVA" MORA,2', 'IVO 5\'8",4', '"TEO,5', '"NOA', 'PAZ",6', 'LUZ,"3']
     (tmp_path / "campo.csv").write_text("\n".join(lines))
@@ -142,8 +150,9 @@ def test_quotes_typed_by_hand(spark, tmp_path, out_dir):
         ("hoja 2.csv", b"", "is empty"),
         ("hoja 2.csv", b'name,id,"notas\nANA,1,\n', "has no header that can be read"),
         ("hoja 2.xlsx", workbook(sheet_xml(["name", "id"]))[:-30], "has no header that can be read"),
+        ("hoja 2.ODS", b"PK", "cannot be read"),
     ],
-    ids=["empty", "broken header", "cut off"],
+    ids=["empty", "broken header", "cut off", "other format"],
 )
 def test_a_file_that_cannot_be_accounted_for_is_named(spark, tmp_path, name, content, fault):
     (tmp_path / "hoja 1.csv").write_text("name,id\nANA,1\n")
