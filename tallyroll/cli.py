@@ -48,6 +48,11 @@ _OPTIONS = {
         "let field staff's IDs replace a namesake's valid ID too",
         {"action": "store_false"},
     ),
+    "restore_digits": (
+        "--ids-as-returned",
+        "do not give field staff's IDs back the digits that a spreadsheet dropped",
+        {"action": "store_false"},
+    ),
     "decisions": ("--decisions", "where the filled-in alert queue is", {"metavar": "PATH"}),
     "corrections": ("--corrections", "where the completed invalid IDs are", {"metavar": "PATH"}),
     "per_program": ("--per-program", "how many alerts to list per program", {"type": int}),

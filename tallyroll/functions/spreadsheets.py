@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyroll.functions.text import upper
+
 # The most that a cell holds, in UTF-16 code units.
 CELL_LIMIT = 32_767
 
@@ -10,12 +12,22 @@ CELL_LIMIT = 32_767
 ROUNDED_FROM_DIGITS = 12
 _SIGNIFICANT = 6
 
+# However it is shown, a number has zeros after this many digits.
+_DIGITS_HELD = 15
+
 
 def without_leading_zeros(cell: Column) -> Column:
     """A cell of digits as the number that it is taken for; any other as it is."""
     return F.regexp_replace(cell, r"\A0+(?=[0-9]+\z)", "")
 
 
+def as_number(cell: Column) -> Column:
+    """A cell of digits as a workbook holds it once it is a number; any other as it is."""
+    number = without_leading_zeros(cell)
+    zeroed = F.rpad(F.left(number, F.lit(_DIGITS_HELD)), F.length(number), "0")
+    return F.when(number.rlike(rf"\A[0-9]{{{_DIGITS_HELD + 1},}}\z"), zeroed).otherwise(number)
+
+
 def with_long_number_rounded(cell: Column) -> Column:
     """A cell of ``ROUNDED_FROM_DIGITS`` or more digits as in ``8.27814E+11``, halves up; any other as it is."""
     # Only the first digits are computed with, so the cell may be longer than any type of number.
@@ -35,6 +47,21 @@ def is_rounded(cell: Column) -> Column:
     return cell.rlike(r"\A[0-9]+([.,][0-9]+)?E\+[0-9]+\z")
 
 
+def can_come_back_as(name: Column, returned: Column) -> Column:
+    """Whether an upper-case ``name`` can have become ``returned``, in any case, by being opened and saved.
+
+    In another code page each character beyond ASCII turns into one other, such as a question mark or its bare
+    letter, or into several beyond ASCII. A name that starts like a formula turns into an error value.
+    """
+
+    def outline(text: Column) -> Column:
+        return upper(F.regexp_replace(text, r"[^\x00-\x3E\x40-\x7F]++", "?"))
+
+    one_for_one = F.like(upper(returned), F.regexp_replace(name, r"[^\x00-\x7F]|[%\\]", "_"))
+    is_error = name.rlike(r"\A[=+@-]") & returned.startswith("#")
+    return (name == returned) | (outline(name) == outline(returned)) | one_for_one | is_error
+
+
 def fit_list_to_cell(listed: Column, separator: str, note: str) -> Column:
     """A list as it is if it fits in a cell. Else its first items and ``note``, or it would spill into other rows."""
     # A code point takes two units at most.

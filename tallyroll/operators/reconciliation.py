@@ -28,7 +28,7 @@ def reconcile(decisions: DataFrame, alerts: DataFrame) -> DataFrame:
     """
     require_columns(decisions, _RETURNED, "the decision sheet")
     cells = {returned: blank_as_null(column) for column, returned in _RETURNED.items()}
-    rows = _with_lanes(decisions).withColumns(cells).drop(*_RETURNED)
+    rows = with_lanes(decisions).withColumns(cells).drop(*_RETURNED)
     if "alert_key" in rows.columns:
         rows, queue = rows.withColumn("alert_key", upper("alert_key")), alerts.select("alert_key", *_RETURNED)
     else:
@@ -47,7 +47,7 @@ def mark_unedited(corrections: DataFrame, handed_out: DataFrame) -> DataFrame:
     recognized by ``row_ord`` or, where that is gone, by name and program. An ID that has only lost its
     leading zeros to a spreadsheet counts as unedited.
     """
-    returned = _with_lanes(corrections)
+    returned = with_lanes(corrections)
     forms = F.explode(F.array("id", without_leading_zeros(F.col("id")))).alias("id")
 
     def marked(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -62,7 +62,8 @@ def mark_unedited(corrections: DataFrame, handed_out: DataFrame) -> DataFrame:
     return by_number.union(marked(returned.where("row_ord IS NULL"), match_columns(returned)))
 
 
-def _with_lanes(sheet: DataFrame) -> DataFrame:
+def with_lanes(sheet: DataFrame) -> DataFrame:
+    """The trimmed sheet with ``_lane``, by which a join can spread the rows of one key."""
     return trim_cells(sheet).withColumn("_lane", F.xxhash64(F.struct("*")))
 
 

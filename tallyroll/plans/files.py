@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyroll import stages
 from tallyroll.errors import RosterError
-from tallyroll.operators.reconciliation import mark_unedited, reconcile
-from tallyroll.operators.records import stack, tag_source, unidentified
+from tallyroll.operators.field_answers import reconcile_corrections
+from tallyroll.operators.reconciliation import reconcile
+from tallyroll.operators.records import stack, tag_source
 from tallyroll.session import run_together
 from tallyroll.sources import workbooks
 from tallyroll.sources.returned import CORRECTION_COLUMNS, DECISION_COLUMNS, read_returned
@@ -52,15 +53,15 @@ def finish_review(
     corrections: str | None = None,
     strict: bool = False,
     only_invalid: bool = True,
+    restore_digits: bool = True,
 ) -> DataFrame:
     """Apply the filled-in queues to the records of an audit, and return the corrected figures.
 
     This is ``correct_from_files``, followed by the deliverables, which are also written as CSV files.
     Run it again as more answers come in.
     """
-    correct_from_files(
-        spark, out_dir, decisions=decisions, corrections=corrections, strict=strict, only_invalid=only_invalid
-    )
+    options = {"strict": strict, "only_invalid": only_invalid, "restore_digits": restore_digits}
+    correct_from_files(spark, out_dir, decisions=decisions, corrections=corrections, **options)
     workspace = Workspace(spark, out_dir)
     stages.report_corrected(workspace, as_sheets=True)
     return workspace.summary.read()
@@ -75,6 +76,7 @@ def correct_from_files(
     corrections: str | None = None,
     strict: bool = False,
     only_invalid: bool = True,
+    restore_digits: bool = True,
 ) -> DataFrame:
     """Apply the filled-in queues to the stored records, and return a receipt for all that came back.
 
@@ -83,7 +85,9 @@ def correct_from_files(
     IDs only replace invalid ones.
 
     Each decision takes its IDs from the stored alert, whatever a spreadsheet made of them, and rows that nobody
-    edited change nothing. Only where records were stored without an audit are the sheets taken as they stand.
+    edited change nothing. A field answer gets back a name that was garbled and, with ``restore_digits``, the
+    digits that the same person's other entries show its ID to have lost. Only where records were stored without
+    an audit are the sheets taken as they stand.
     """
     workspace = Workspace(spark, out_dir)
     records = workspace.records.read()
@@ -96,6 +100,6 @@ def correct_from_files(
     )
     if workspace.alerts.exists():
         decided = reconcile(decided, workspace.alerts.read())
-        completed = mark_unedited(completed, unidentified(records))
+        completed = reconcile_corrections(completed, records, restore_digits)
     sheets = ReturnedSheets(decided, completed)
     return stages.correct_with_receipt(records, sheets, workspace, strict=strict, only_invalid=only_invalid)

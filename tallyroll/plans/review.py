@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyroll.functions.text import blank_as_null
-from tallyroll.operators import chains, feedback, shared_ids
+from tallyroll.operators import chains, feedback, field_answers, shared_ids
 from tallyroll.operators import corrections as passes
 from tallyroll.operators.records import stack
 from tallyroll.sources.dataset import (
@@ -130,6 +130,12 @@ def correction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return feedback.judge_corrections(corrections, load_records(spark, data_dir))
 
 
+@frees_scratch
+def found_id_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold each ID that field staff found against the rosters: borne out, short of digits, someone else's, or new."""
+    return field_answers.check_found_ids(load_corrections(spark, data_dir), load_records(spark, data_dir))
+
+
 @frees_scratch
 def review_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each program's two queues has been answered, to show where review is behind."""

@@ -5,6 +5,7 @@ from tallyroll.plans.common_sql import (
     CORRECTIONS,
     DECIDED,
     DECISIONS,
+    IDENTIFIED,
     RECORDS,
     SAME_NAME_AND_SOURCE,
     classified,
@@ -96,6 +97,29 @@ FROM asked f LEFT JOIN records r ON {SAME_NAME_AND_SOURCE}
 GROUP BY f.name, f.source, targets
 """
 
+FOUND_ID_CHECK = f"""
+WITH {IDENTIFIED}, {CORRECTIONS},
+numbers AS (
+    SELECT name, id, rpad(left(ltrim(id, '0'), 15), length(ltrim(id, '0'))::INT, '0') AS number
+    FROM identified WHERE name <> '' AND trim(id, id[1]) <> ''),
+originals AS (
+    SELECT name, number AS new_id, min(id) AS original FROM numbers GROUP BY ALL HAVING count(DISTINCT id) = 1),
+answers AS (
+    SELECT name, source, new_id AS returned_id, coalesce(original, new_id) AS id, count(*) AS sheet_rows
+    FROM corrections LEFT JOIN originals USING (name, new_id) WHERE new_id IS NOT NULL GROUP BY ALL),
+counted AS (
+    SELECT a.name, a.source, returned_id, a.id, sheet_rows,
+           count(row_ord) FILTER (r.name = nullif(a.name, '')) AS own_entries,
+           count(row_ord) FILTER ((r.name = nullif(a.name, '')) IS NOT TRUE) AS other_entries
+    FROM answers a LEFT JOIN identified r ON r.id = a.id GROUP BY ALL)
+SELECT *, CASE WHEN regexp_full_match(id, '[0-9]+([.,][0-9]+)?E[+][0-9]+') THEN 'rounded'
+               WHEN id <> returned_id THEN 'restored'
+               WHEN NOT {valid("id")} OR trim(id, id[1]) = '' THEN 'invalid'
+               WHEN own_entries > 0 THEN 'confirmed'
+               WHEN other_entries > 0 THEN 'other_name' ELSE 'new' END AS verdict
+FROM counted
+"""
+
 REVIEW_PROGRESS = f"""
 WITH {AUDITED}, {classified()}, {DECISIONS}, {CORRECTIONS},
 answered AS (SELECT unnest([id_1, id_2]) FROM sheet WHERE decision <> '')
