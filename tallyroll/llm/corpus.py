@@ -1,11 +1,13 @@
 """What all corpus operators mean by a text and a word, and how they carry a caller's columns along."""
 
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.errors import require_columns
+from tallyroll.operators.joins import join_skewed
 from tallyroll.session import changed_settings
 from tallyroll.sources.dataset import table_path
 from tallyroll.storage.scratch import materialize
@@ -57,6 +59,15 @@ def stored_with_tie_breaks(packed: DataFrame) -> DataFrame:
     return materialize(packed.withColumns({"tie": row_hash(F.col("row")), "serial": F.monotonically_increasing_id()}))
 
 
+def join_repeatable(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """As ``join_skewed``, where the rows of a hot key may be alike in every column.
+
+    They are spread by the partition that they come from, which is the same when a lost task is run again.
+    """
+    placed = rows.withColumn("_origin", F.spark_partition_id())
+    return join_skewed(placed, lookup, keys, how, spread_by="_origin", sample_from=rows).drop("_origin")
+
+
 def unpack_row(frame: DataFrame, *added: str) -> DataFrame:
     """The columns packed in ``row``, then the ``added`` ones, which replace any of the same name."""
     kept = [name for name in frame.schema["row"].dataType.names if name.lower() not in added]

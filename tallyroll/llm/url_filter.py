@@ -8,7 +8,7 @@ domains and path prefixes, so a host with very many entries is not compared with
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.llm.corpus import packed_row, unpack_row
+from tallyroll.llm.corpus import join_repeatable, packed_row, unpack_row
 from tallyroll.llm.url_rules import best_rules
 from tallyroll.llm.urls import ALLOW, BLOCK, host_of, lower_ascii, path_of, url_key
 from tallyroll.operators.joins import join_skewed
@@ -29,8 +29,6 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     urls = materialize(pages.select("url").distinct())
     by_rules = best_rules(urls, mined).withColumnRenamed("verdict", "mined_verdict")
     verdicts = materialize(_longest_entries(urls, listed).join(by_rules, "url_key", "full"))
-    # Repeats of one row are all alike, so it does not matter which of them takes which lane.
-    rows = pages.select(packed_row(), url_key(), F.monotonically_increasing_id().alias("lane"))
     added = {
         "host": host_of(F.col("row.url")),
         "path": path_of(F.col("row.url")),
@@ -39,7 +37,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
         "mined_rule": F.array_join("tokens", " "),
         "confidence": F.col("confidence"),
     }
-    judged = join_skewed(rows, verdicts, ["url_key"], spread_by="lane", sample_from=pages.select(url_key()))
+    judged = join_repeatable(pages.select(packed_row(), url_key()), verdicts, ["url_key"])
     return unpack_row(judged.withColumns(added), *added)
 
 

@@ -8,13 +8,16 @@ Mining", 1998), so an allowing rule can be the exception to a blocking one.
 Rules are matched through an inverted index, in which each is posted under its rarest token.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyroll.llm.corpus import join_repeatable
 from tallyroll.llm.urls import ALLOW, BLOCK, tokens_of, url_key
 from tallyroll.operators.joins import join_skewed
 from tallyroll.operators.sizing import shuffle_partitions
@@ -28,8 +31,8 @@ _STANDARD_SCORE = 2.576
 class Mining:
     """A rule has up to ``max_tokens`` and is borne out by at least ``min_urls``, and ``min_support`` of all.
 
-    FP-growth lists every subset of a frequent basket. A URL with more than ``basket_tokens`` frequent tokens
-    therefore proposes rules only from those that speak most for its verdict. It is counted with all of them.
+    FP-growth lists every subset of a frequent basket, however long. URLs with more than ``basket_tokens`` frequent
+    tokens are therefore mined apart, a token at a time up to ``max_tokens``. That number changes no rule.
     """
 
     min_support: float = 0.001
@@ -55,12 +58,14 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     occurrences = _occurrences(urls, "blocked")
     counted = occurrences.groupBy("token").agg(F.count("*").alias("covers"), F.count_if("blocked").alias("blocks"))
     frequent = materialize(counted.where(F.greatest("blocks", F.col("covers") - F.col("blocks")) >= least))
-    against = F.when(F.col("blocked"), -F.col("blocks")).otherwise(F.col("blocks")) / F.col("covers")
-    telling_first = F.sort_array(F.collect_list(F.struct(against, "covers", "token"))).alias("found")
+    # Items sort by rarity, and those of the two verdicts never mix.
+    support = F.when(F.col("blocked"), F.col("blocks")).otherwise(F.col("covers") - F.col("blocks"))
+    item = F.when(support >= least, F.format_string("%s %019d %s", "blocked", "covers", "token"))
+    contents = F.sort_array(F.collect_list("token")).alias("held"), F.sort_array(F.collect_list(item)).alias("items")
     in_urls = join_skewed(occurrences, frequent, ["token"], "inner", spread_by="url_key")
-    baskets = materialize(in_urls.groupBy("url_key", "blocked").agg(telling_first).drop("url_key"))
+    baskets = materialize(in_urls.groupBy("url_key", "blocked").agg(*contents).drop("url_key"))
 
-    candidates = materialize(_frequent_combinations(baskets, least, mining))
+    candidates = materialize(_candidates(baskets, least, mining))
     rules = _with_confidence(baskets, candidates)
     strong = materialize(rules.where((F.col("support") >= least) & (F.col("confidence") >= mining.min_confidence)))
     return materialize(_without_needless(strong))
@@ -90,27 +95,54 @@ def _matches(holders: DataFrame, rules: DataFrame, key: str) -> DataFrame:
     return posted.where(F.forall("tokens", lambda token: F.array_contains("held", token))).drop("token")
 
 
-def _frequent_combinations(baskets: DataFrame, least: int, mining: Mining) -> DataFrame:
-    """The ``tokens``, rarest first, that ``least`` URLs of one verdict have together."""
+def _candidates(baskets: DataFrame, least: int, mining: Mining) -> DataFrame:
+    """The ``tokens``, rarest first, of every rule that ``least`` URLs of one verdict may bear out.
 
-    def as_item(found: Column) -> Column:
-        """Items sort by rarity, and those of the two verdicts never mix."""
-        return F.format_string("%s %019d %s", "blocked", found["covers"], found["token"])
-
-    items = baskets.select(F.transform(F.slice("found", 1, mining.basket_tokens), as_item).alias("items"))
+    Either more than ``spared`` of those URLs have long baskets, or all but that many have short ones. Mining each
+    kind with its own threshold thus misses no rule.
+    """
+    is_long = F.size("items") > mining.basket_tokens
+    short, long = baskets.agg(F.count_if(~is_long), F.count_if(is_long)).first()
+    spared = min(long, least // 2)
     # FP-growth takes a share and rounds it up to a count.
-    share = min((least - 0.5) / max(items.count(), 1), 1.0)
-    model = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets.sparkSession)).fit(items)
-    short = model.freqItemsets.where((F.size("items") <= mining.max_tokens) & (F.col("freq") >= least))
-    tokens = F.transform(F.sort_array("items"), lambda item: F.substring_index(item, " ", -1))
-    return short.select(tokens.alias("tokens")).distinct()
+    share = min((least - spared - 0.5) / max(short, 1), 1.0)
+    growth = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets.sparkSession))
+    frequent = growth.fit(baskets.where(~is_long)).freqItemsets.where(F.col("freq") >= least - spared)
+    found = [frequent.where(F.size("items") <= mining.max_tokens).select(_tokens_of_items())]
+    if long > spared:
+        found += _grow_by_levels(baskets.where(is_long), baskets, spared + 1, mining.max_tokens)
+    return reduce(DataFrame.union, found).distinct()
+
+
+def _grow_by_levels(long: DataFrame, baskets: DataFrame, least: int, max_tokens: int) -> Iterator[DataFrame]:
+    """The ``tokens`` that ``least`` of the ``long`` baskets share, by length. Only frequent ones are extended.
+
+    Nor is a combination whose last token rules out none of all ``baskets``: whatever is added to it, the same
+    without that token is as confident. Tokens that always come together so give no more than their pairs.
+    """
+    growing = materialize(long.groupBy(F.col("items").alias("rest")).agg(F.count("*").alias("urls")))
+    growing = growing.withColumns({"items": F.array().cast("array<string>"), "covered": F.lit(0)})
+    for length in range(1, max_tokens + 1):
+        choices = growing.select("*", F.posexplode("rest").alias("at", "item"))
+        grown = choices.withColumn("items", F.array_append("items", F.col("item")))
+        frequent = grown.groupBy("items").agg(F.sum("urls").alias("urls")).where(F.col("urls") >= least)
+        level = materialize(frequent.select(_tokens_of_items()).distinct())
+        yield level
+        if length < max_tokens:
+            counted = materialize(_with_confidence(baskets, level).select("tokens", "covers"))
+            narrower = join_repeatable(grown.select("*", _tokens_of_items()), counted, ["tokens"], "inner")
+            rest = F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest")
+            kept = narrower.where("covers != covered").select("items", rest, "urls", F.col("covers").alias("covered"))
+            growing = materialize(kept)
+
+
+def _tokens_of_items() -> Column:
+    return F.transform(F.sort_array("items"), lambda item: F.substring_index(item, " ", -1)).alias("tokens")
 
 
 def _with_confidence(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
     """Give each candidate the verdict of most URLs that it covers, and Wilson's lower bound of their share."""
-    alike = baskets.groupBy(F.sort_array("found.token").alias("held")).agg(
-        F.count("*").alias("covers"), F.count_if("blocked").alias("blocks")
-    )
+    alike = baskets.groupBy("held").agg(F.count("*").alias("covers"), F.count_if("blocked").alias("blocks"))
     covers, blocks = F.sum("covers"), F.sum("blocks")
     support, z = F.greatest(blocks, covers - blocks), _STANDARD_SCORE
     spread = z * F.sqrt(support * (1 - support / covers) + z**2 / 4)
@@ -124,7 +156,9 @@ def _with_confidence(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def _without_needless(rules: DataFrame) -> DataFrame:
     """Drop the rules that could never decide, since one with only some of their tokens is as confident."""
-    longer = rules.select(F.col("tokens").alias("held"), F.col("confidence").alias("to_beat"))
-    outdoes = (F.size("tokens") < F.size("held")) & (F.col("confidence") >= F.col("to_beat"))
-    outdone = _matches(longer, rules, "held").where(outdoes).select(F.col("held").alias("tokens"))
-    return rules.join(outdone, "tokens", "left_anti")
+    longer = rules.where(F.size("tokens") > 1).select("tokens", "confidence").toDF("whole", "to_beat")
+    masks = F.explode(F.sequence(F.lit(1), F.pow(2, F.size("whole")).cast("long") - 2))
+    part = F.filter("whole", lambda _, at: F.getbit("mask", at) == 1)
+    parts = longer.withColumn("mask", masks).withColumn("tokens", part)
+    outdone = join_skewed(parts, rules, ["tokens"], "inner", spread_by="whole").where("confidence >= to_beat")
+    return rules.join(outdone.select(F.col("whole").alias("tokens")), "tokens", "left_anti")

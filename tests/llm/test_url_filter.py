@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations, product
 from math import sqrt
 
@@ -97,6 +98,13 @@ def test_the_rules_are_those_of_trying_every_combination(training, mined):
     assert found[frozenset(["host:free", "path:pills"])][0] == "block"
 
 
+@pytest.mark.parametrize("basket_tokens", [0, 4], ids=["all long", "some long"])
+def test_long_baskets_lose_no_rule(spark, training, basket_tokens):
+    rules = mine_rules(labelled(spark, training), replace(MINING, basket_tokens=basket_tokens))
+    found = {frozenset(row.tokens): tuple(row)[1:] for row in rules.collect()}
+    assert found == {tokens: pytest.approx(rule) for tokens, rule in plain_rules(training, least=12).items()}
+
+
 def test_unseen_urls_get_the_most_confident_rule_and_the_true_verdict(spark, training, mined, no_broadcast):
     held_out, rules = examples(2, 1000, noise=0), plain_rules(training, least=12)
     judged = sorted(judge_urls(pages(spark, [url for url, _ in held_out]), listing(spark, []), mined).collect())
