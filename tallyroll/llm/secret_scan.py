@@ -11,8 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.llm.corpus import whole_text
-from tallyroll.operators.joins import join_skewed
+from tallyroll.llm.corpus import join_repeatable, whole_text
 from tallyroll.operators.sizing import use_all_cores
 from tallyroll.storage.scratch import materialize
 
@@ -122,7 +121,7 @@ def scan_secrets(
     is_live = (owners == 1) & F.col("looks_random") & F.col("has_cue")
     verdict = F.when(is_copied, EXAMPLE).when(is_live, LIVE).otherwise(UNCLEAR)
     return (
-        join_skewed(candidates, ownership, ["secret_sha256"], spread_by="doc_id")
+        join_repeatable(candidates, ownership, ["secret_sha256"])
         .withColumn("verdict", verdict)
         .where((F.col("kind") != OPAQUE.kind) | (F.col("verdict") == LIVE))
     )

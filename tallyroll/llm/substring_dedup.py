@@ -37,7 +37,7 @@ from tallyroll.llm.batches import (
     scramble,
     slices,
 )
-from tallyroll.llm.corpus import freeing_shuffles, packed_row, unpack_row, whole_text
+from tallyroll.llm.corpus import freeing_shuffles, join_repeatable, packed_row, unpack_row, whole_text
 from tallyroll.llm.parcels import PARCELS, ParcelCodec, fit_dictionary
 from tallyroll.llm.passages import CORPUS_ORDER, SPANS, cut, fold_copies, join_spans, single_windows
 from tallyroll.operators.sizing import shuffle_partitions, use_all_cores
@@ -89,8 +89,12 @@ def remove_repeats(
     buckets = max(ceil((size or 0) / _TEXT_BYTES_PER_BUCKET), shuffle_partitions(spark))
     with freeing_shuffles(spark):
         spans = materialize(_repeated_spans(texts, min_length, crowded_passages, buckets, dictionary))
-    per_text = spans.groupBy("doc", "variant").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
-    joined = documents.select(packed_row(), doc, variant).join(per_text, ["doc", "variant"], "left")
+    keys, packed = ["doc", "variant"], documents.select(packed_row(), doc, variant)
+    per_text = spans.groupBy(keys).agg(F.collect_list(F.struct("start", "size")).alias("spans"))
+    if ids == rows:
+        joined = packed.join(per_text, keys, "left")
+    else:
+        joined = join_repeatable(packed, materialize(per_text), keys)
     returns = "removed array<struct<start: int, end: int>>, kept binary"
     result = map_texts(_cut_out, returns, F.coalesce("row.text", F.lit("")), F.col("spans"))
     return unpack_row(joined.withColumns({name: result[name] for name in ("removed", "kept")}), "removed", "kept")

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tallyroll.llm import bwt, jobs, passages, substring_dedup
 from tallyroll.llm.corpus import load_documents
 from tallyroll.llm.substring_dedup import remove_repeats
-from tests.llm.corpora import corpus, odd_rows, prose
+from tests.llm.corpora import corpus, largest_share, odd_rows, prose
 
 STRINGS = st.lists(st.text("ab\x00é", max_size=25).map(str.encode), min_size=1, max_size=8)
 
@@ -159,3 +159,11 @@ def test_job(spark, sample_dir):
         for (doc_id, text), (runs, kept) in plain_removal(rows, 100).items()
     }
     assert sorted(jobs.repeated_substrings(spark, sample_dir).collect()) == sorted(expected)
+
+
+def test_repeats_of_one_row_are_divided_among_tasks(one_row_mostly, no_broadcast):
+    cleaned = remove_repeats(one_row_mostly, min_length=5)
+    assert largest_share(cleaned) < 0.5
+    expected = plain_removal(one_row_mostly.collect(), 5)
+    found = cleaned.collect()
+    assert len(found) == 3000 and all(row.kept == expected[row.doc_id, row.text][1] for row in found)
