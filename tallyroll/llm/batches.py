@@ -114,13 +114,22 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the words begin and end. ASCII white space and the ends of texts separate them."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    inside[1:-1] = _is_visible(data)
     before, after = inside[:-1], inside[1:]
     edge = before != after
     edge[offsets] = True
     return np.flatnonzero(edge & after), np.flatnonzero(edge & before)
 
 
+def code_point_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``word_spans``, for scripts that are written without spaces: each code point is a word."""
+    is_first = np.append(data & 0xC0 != 0x80, True)
+    is_first[offsets] = True
+    bounds = np.flatnonzero(is_first)
+    visible = np.flatnonzero(_is_visible(data[bounds[:-1]]))
+    return bounds[visible], bounds[visible + 1]
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each ``data[start:end]``, read eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
@@ -135,3 +144,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         placed = scramble(rest + skipped.astype(np.uint64) * GOLDEN)
         hashes[longer] += np.add.reduceat(placed, offsets_of(chunks)[:-1])
     return hashes
+
+
+def _is_visible(data: np.ndarray) -> np.ndarray:
+    return (data != 0x20) & ((data < 0x09) | (data > 0x0D))

@@ -42,6 +42,7 @@ from tallyroll.storage.scratch import materialize, scratch_scope
 class JoinSettings:
     """Texts are linked from a similarity of ``threshold`` on their runs of ``n`` words.
 
+    With ``code_points`` each character counts as a word, which suits scripts that are written without spaces.
     A pair right at the threshold is found with a chance of ``recall``, a closer one more surely, using
     at most ``max_hashes`` MinHashes. The block and lane sizes bound a task's memory and never change the result.
     """
@@ -53,6 +54,7 @@ class JoinSettings:
     block_texts: int = 512
     block_grams: int = 500_000
     lane_texts: int = 65_536
+    code_points: bool = False
 
     @property
     def banding(self) -> Banding:
@@ -125,7 +127,7 @@ def _sign(documents: DataFrame, settings: JoinSettings) -> DataFrame:
     banding = settings.banding
 
     def sign(texts: pa.Array) -> pa.Array:
-        grams, offsets = gram_hashes(texts, settings.n)
+        grams, offsets = gram_hashes(texts, settings.n, settings.code_points)
         buckets = pa.FixedSizeListArray.from_arrays(banding.buckets(grams, offsets).ravel(), banding.bands)
         fields = [buckets.cast(pa.list_(pa.int64())), np.diff(offsets)]
         return pa.StructArray.from_arrays(fields, ["buckets", "grams"])
@@ -154,7 +156,8 @@ def _candidates(documents: DataFrame, texts: DataFrame, settings: JoinSettings)
         return members
     holders = materialize(texts.join(members.where(is_crowded), "digest", "semi").select("holder"))
     crowded = _with_texts(holders, documents).dropDuplicates(["holder"]).select("holder.digest", "text")
-    circled = members.where(is_crowded).join(find_circles(crowded, settings.n, settings.threshold), "digest")
+    circles = find_circles(crowded, settings.n, settings.threshold, settings.code_points)
+    circled = members.where(is_crowded).join(circles, "digest")
     split = materialize(circled.select("digest", "grams", F.xxhash64("bucket", "circle").alias("bucket")))
     return members.where(~is_crowded).unionByName(_in_shared_buckets(split))
 
@@ -247,7 +250,7 @@ def _verify(tile: pa.Table, settings: JoinSettings) -> np.ndarray:
     if tile["block"][0] != tile["other"][0]:
         is_candidate &= blocks[:, None] != blocks
     np.fill_diagonal(is_candidate, False)
-    jaccard = similarities(*gram_hashes(tile["text"].combine_chunks(), settings.n))
+    jaccard = similarities(*gram_hashes(tile["text"].combine_chunks(), settings.n, settings.code_points))
     return np.where(is_candidate & (jaccard >= settings.threshold), jaccard, 0)
 
 

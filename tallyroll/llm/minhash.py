@@ -9,6 +9,7 @@ import pyarrow as pa
 from tallyroll.llm.batches import (
     GOLDEN,
     changes,
+    code_point_spans,
     flatten,
     hash_spans,
     offsets_of,
@@ -52,13 +53,13 @@ class Banding:
         return buckets.view(np.int64)
 
 
-def gram_hashes(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all runs of ``n`` words, and each text's offset among them.
+def gram_hashes(texts: pa.Array, n: int, code_points: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all runs of ``n`` words or ``code_points``, and each text's offset among them.
 
     A shorter text, even one without words, has one n-gram: all that it has.
     """
     data, offsets = flatten(texts)
-    starts, ends = word_spans(data, offsets)
+    starts, ends = (code_point_spans if code_points else word_spans)(data, offsets)
     words = np.diff(np.searchsorted(starts, offsets))
     padded_offsets = offsets_of(np.maximum(words, n))
     padded = np.zeros(padded_offsets[-1] + n, np.uint64)

@@ -23,11 +23,11 @@ _ROUNDING = 1e-6
 
 
 @frees_scratch
-def find_circles(texts: DataFrame, n: int, threshold: float) -> DataFrame:
+def find_circles(texts: DataFrame, n: int, threshold: float, code_points: bool = False) -> DataFrame:
     """The ``circle`` of each distinct ``digest`` and ``text``. One that can be linked to no other is left out."""
 
     def distinct_grams(batch: pa.Array) -> pa.Array:
-        grams, offsets = gram_hashes(batch, n)
+        grams, offsets = gram_hashes(batch, n, code_points)
         rows = np.repeat(np.arange(len(batch)), np.diff(offsets))
         grams = grams[np.lexsort([grams, rows])]
         is_new = changes(grams) | changes(rows)

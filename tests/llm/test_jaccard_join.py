@@ -167,3 +167,12 @@ def test_no_rows(no_documents):
 def test_job(spark, sample_dir):
     rows = load_documents(spark, sample_dir).select("doc_id", "text").collect()
     assert bag(jobs.near_copies(spark, sample_dir)) == plain_classes(rows)[0]
+
+
+def test_texts_without_spaces_are_joined_by_code_points(spark):
+    chance, letters = random.Random(5), [*map(chr, range(0x4E00, 0x4F00)), *"aé😀"]
+    originals = ["".join(chance.choices(letters, k=300)) for _ in range(10)]
+    texts = [f"{text[:at]}、\n{text[at + 1 :]}" for text in originals for at in (0, 99, 299)] + [None, " ", "漢", "字"]
+    expected, kept = plain_classes([(at, " ".join(text or "")) for at, text in enumerate(texts)])
+    assert len(kept) == 13
+    assert bag(similarity_classes(corpus(spark, enumerate(texts)), JoinSettings(code_points=True))) == expected
