@@ -29,6 +29,8 @@ def prepare_workers(spark: SparkSession) -> None:
 
     Its folder is added to their path, so that it also runs from a checkout. Executors that do not see
     that folder need the package installed, or passed with ``--py-files``.
+
+    Both last as long as the session. The jobs that run Python begin with this call; no operator makes it.
     """
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
@@ -48,7 +50,6 @@ def map_texts(function: Callable[..., pa.Array], returns: str, text: Column, *ot
                 yield function(*(column[rows] for column in columns))
         pa.default_memory_pool().release_unused()
 
-    prepare_workers(SparkSession.active())
     return F.arrow_udf(over_slices, returns)(F.struct(text.cast("binary"), *others))
 
 

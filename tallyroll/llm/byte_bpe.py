@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
-from tallyroll.llm.batches import binary_array, flatten, map_texts, offsets_of, prepare_workers
+from tallyroll.llm.batches import binary_array, flatten, map_texts, offsets_of
 from tallyroll.llm.corpus import whole_text
 from tallyroll.llm.perfect_hash import PerfectHash
 from tallyroll.llm.pieces import SPLIT_PATTERN, PieceEncoder
@@ -51,7 +51,6 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     def decode_batch(ids: pa.Array) -> pa.Array:
         return _load(ranks).decode(ids).cast(pa.binary())
 
-    prepare_workers(encoded.sparkSession)
     return encoded.withColumn("decoded", F.arrow_udf(decode_batch, "binary")("ids"))
 
 

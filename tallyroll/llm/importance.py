@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.llm.batches import flatten, map_texts, offsets_of, prepare_workers, slices, word_spans
+from tallyroll.llm.batches import flatten, map_texts, offsets_of, slices, word_spans
 from tallyroll.llm.corpus import packed_row, stored_with_tie_breaks, unpack_row, whole_text
 from tallyroll.llm.crc import crc32_of_spans
 from tallyroll.operators.ranking import with_position
@@ -51,7 +51,6 @@ def fit_gains(documents: DataFrame, target: DataFrame, buckets: int = BUCKETS) -
 
     Every row counts, repeats included, and each bucket counts one more, so either table may be empty.
     """
-    prepare_workers(documents.sparkSession)
     first, second = (_count_features(texts, buckets) for texts in (documents, target))
     both = first.withColumn("side", F.lit(0)).union(second.withColumn("side", F.lit(1)))
     totals = both.groupBy("side", "bucket").sum("features").toArrow()

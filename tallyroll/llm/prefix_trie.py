@@ -23,7 +23,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyroll.errors import require_columns
 from tallyroll.llm import trie_shards
-from tallyroll.llm.batches import prepare_workers
 from tallyroll.llm.corpus import freeing_shuffles, whole_text
 from tallyroll.llm.ordered import Ranges, with_total_before
 from tallyroll.operators.joins import join_null_safe, join_skewed
@@ -75,7 +74,6 @@ def build_trie(
     if min(strand_turns, shard_turns) < 1:
         raise ValueError("strands and shards must hold at least one turn")
     require_columns(turns, ("conv_id", "turn", "role", "text"), "the table of turns")
-    prepare_workers(turns.sparkSession)
     describe = partial(trie_shards.describe, strand_turns=strand_turns, shard_turns=shard_turns)
     with scratch_scope() as keep, freeing_shuffles(turns.sparkSession):
         strands = _with_stems(materialize(_strands(turns, conv_ids, strand_turns)), strand_turns)
@@ -108,7 +106,6 @@ def end_digests(ends: DataFrame) -> DataFrame:
         for rows in batched(digests(batches), _DIGESTS_PER_BATCH):
             yield pa.record_batch(list(map(list, zip(*rows))), ["node", "ends_sha256"])
 
-    prepare_workers(ends.sparkSession)
     ids = F.array_join(F.col("conv_ids").cast("array<string>"), ",").cast("binary")
     runs = ends.select("node", F.array_min("conv_ids").alias("first"), ids.alias("ids")).dropna()
     in_order = runs.repartition("node").sortWithinPartitions("node", "first")

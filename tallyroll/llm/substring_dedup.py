@@ -33,7 +33,6 @@ from tallyroll.llm.batches import (
     hash_spans,
     map_texts,
     offsets_of,
-    prepare_workers,
     scramble,
     slices,
 )
@@ -76,7 +75,6 @@ def remove_repeats(
     if min_length < 1:
         raise ValueError("min_length must be positive")
     spark = documents.sparkSession
-    prepare_workers(spark)
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc")
     text = whole_text().cast("binary").alias("text")
     rows, ids, size = documents.agg(F.count("*"), F.count_distinct(doc), F.sum(F.length(text))).first()

@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyroll.llm import simple8b
-from tallyroll.llm.batches import even_runs, flatten, offsets_of, prepare_workers, slices
+from tallyroll.llm.batches import even_runs, flatten, offsets_of, slices
 from tallyroll.llm.corpus import freeing_shuffles, whole_text
 from tallyroll.llm.ordered import with_total_before
 from tallyroll.llm.pieces import ID_TYPE, PieceEncoder
@@ -113,7 +113,6 @@ def write_token_files(
             sizes = {"n_documents": len(file.doc_ids), "n_tokens": int(file.id_offsets[-1])}
             yield pa.RecordBatch.from_pylist([{"part": part, "number": number, "file": name, **sizes}])
 
-    prepare_workers(spark)
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
     # The last key lets the sort divide the repeats of one row among tasks, and is the same on a retry.
     written = texts.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"), F.spark_partition_id()).mapInArrow(
@@ -142,7 +141,6 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
                     file = TokenFile.from_bytes(stream.read())
                 yield from (rows.select(names) for rows in _documents_of(file, listed["start"]))
 
-    prepare_workers(spark)
     manifest = spark.read.parquet(f"{folder}/manifest").select("file", "start")
     return manifest.repartitionByRange(shuffle_partitions(spark), "start").mapInArrow(
         read_partition, ", ".join(f"{name} {_READ_BACK[name]}" for name in names)

@@ -1,9 +1,15 @@
 import pytest
 
+from tallyroll.llm.batches import prepare_workers
 from tallyroll.session import changed_settings
 from tests.llm.corpora import corpus, odd_rows, with_clashing_columns
 
 
+@pytest.fixture(scope="session", autouse=True)
+def prepared_workers(spark):
+    prepare_workers(spark)
+
+
 @pytest.fixture
 def odd_documents(spark):
     return with_clashing_columns(corpus(spark, odd_rows()))

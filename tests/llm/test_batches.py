@@ -22,6 +22,16 @@ def test_workers_get_small_batches_of_whole_texts(spark):
     assert [each.size for each in sizes(2, 3 * BATCH_BYTES)] == [3 * BATCH_BYTES] * 2
 
 
+def test_a_job_prepares_the_session_and_an_operator_leaves_it_alone(spark, sample_dir, monkeypatch):
+    monkeypatch.setitem(spark.sparkContext.environment, "PYTHONPATH", "")
+    with changed_settings(spark, {BATCH_SETTING: "1"}):
+        spark.conf.unset(BATCH_SETTING)
+        map_texts(pc.binary_length, "int", F.lit(""))
+        assert (spark.conf.get(BATCH_SETTING, None), spark.sparkContext.environment["PYTHONPATH"]) == (None, "")
+        jobs.bpe_round_trip(spark, sample_dir)
+        assert spark.conf.get(BATCH_SETTING) == str(BATCH_BYTES) and spark.sparkContext.environment["PYTHONPATH"]
+
+
 def test_a_batch_size_that_the_session_names_is_kept(spark):
     with changed_settings(spark, {BATCH_SETTING: "12345"}):
         prepare_workers(spark)
