@@ -4,15 +4,17 @@ A folder holds ``.s8b`` files and a Parquet table ``manifest``, which gives each
 the stream of all ids. Every task attempt writes files under names of its own, and only a finished
 attempt's names reach the manifest. A lost executor may so leave a stray file, but never a wrong one.
 
-A file is little-endian throughout:
+What is packed is each id's rank in its file's vocabulary, so frequent ids take few bits wherever the
+tokenizer has put them. A file is little-endian throughout:
 
-    header           8 bytes ``MAGIC``; then as uint64 the numbers of documents, blocks, words and
-                     escapes, and the bytes of an escape
+    header           8 bytes ``MAGIC``; then as uint64 the numbers of documents, blocks, words,
+                     distinct ids and escapes, and the bytes of an escape
     doc_ids          int64 per document
     id offsets       int64 per document, and one for the end
     word offsets     int64 per block, and one for the end
     escape offsets   likewise
     words            uint64 each
+    vocabulary       uint32 per distinct id, the most frequent first
     escapes          unsigned, as wide as the header says
     lacks_id         one byte per document: 1 if its doc_id is null
 
@@ -46,10 +48,10 @@ from tallyroll.operators.sizing import shuffle_partitions
 from tallyroll.storage import filesystem
 from tallyroll.storage.scratch import materialize, scratch_scope
 
-MAGIC = b"S8BTOK01"
+MAGIC = b"S8BTOK02"
 IDS_PER_FILE = 4_000_000
 
-_HEADER = struct.Struct("<8s5Q")
+_HEADER = struct.Struct("<8s6Q")
 _IDS_PER_BATCH = 500_000
 _PIECES_PER_CALL = 256
 _READ_BACK = {"doc_id": "long", "start": "long", "n_tokens": "long", "ids_crc32": "long", "ids": "array<int>"}
@@ -58,34 +60,44 @@ _READ_BACK = {"doc_id": "long", "start": "long", "n_tokens": "long", "ids_crc32"
 class TokenFile(NamedTuple):
     doc_ids: pa.Array
     id_offsets: np.ndarray
+    vocabulary: np.ndarray
     packed: simple8b.Packed
 
+    @classmethod
+    def from_ids(cls, doc_ids: pa.Array, id_offsets: np.ndarray, ids: np.ndarray) -> "TokenFile":
+        counts = np.bincount(ids)
+        vocabulary = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)].astype(np.uint32)
+        ranks = np.zeros(len(counts), np.uint32)
+        ranks[vocabulary] = np.arange(len(vocabulary))
+        return cls(doc_ids, id_offsets, vocabulary, simple8b.pack(ranks[ids]))
+
     def to_bytes(self) -> bytes:
-        word_offsets, _, words, escapes = self.packed
-        counts = len(self.doc_ids), len(word_offsets) - 1, len(words), len(escapes), escapes.itemsize
+        *block_offsets, words, escapes = self.packed
+        blocks = len(self.packed.word_offsets) - 1
+        counts = len(self.doc_ids), blocks, len(words), len(self.vocabulary), len(escapes), escapes.itemsize
         doc_ids, lacks_id = self.doc_ids.fill_null(0).to_numpy(), self.doc_ids.is_null().to_numpy(False)
-        sections = (doc_ids, self.id_offsets, *self.packed, lacks_id)
+        sections = (doc_ids, self.id_offsets, *block_offsets, words, self.vocabulary, escapes, lacks_id)
         stored = (section.astype(section.dtype.newbyteorder("<"), copy=False) for section in sections)
         return b"".join([_HEADER.pack(MAGIC, *counts), *stored])
 
     @classmethod
     def from_bytes(cls, content: bytes) -> "TokenFile":
         """Views into ``content``, which may be a memory map."""
-        magic, documents, blocks, words, escapes, escape_bytes = _HEADER.unpack_from(content)
+        magic, documents, blocks, words, distinct, escapes, escape_bytes = _HEADER.unpack_from(content)
         if magic != MAGIC:
-            raise ValueError("not a token file")
-        counts = documents, documents + 1, blocks + 1, blocks + 1, words, escapes, documents
-        kinds = "<i8", "<i8", "<i8", "<i8", "<u8", f"<u{escape_bytes}", "?"
+            raise ValueError(f"not a token file of the format {MAGIC.decode()}")
+        counts = documents, documents + 1, blocks + 1, blocks + 1, words, distinct, escapes, documents
+        kinds = "<i8", "<i8", "<i8", "<i8", "<u8", "<u4", f"<u{escape_bytes}", "?"
         sections, at = [], _HEADER.size
         for count, kind in zip(counts, kinds, strict=True):
             sections.append(np.frombuffer(content, kind, count, at))
             at += sections[-1].nbytes
-        doc_ids, id_offsets, *packed, lacks_id = sections
-        return cls(pa.array(doc_ids, mask=lacks_id), id_offsets, simple8b.Packed(*packed))
+        doc_ids, id_offsets, *blocked, vocabulary, escaped, lacks_id = sections
+        return cls(pa.array(doc_ids, mask=lacks_id), id_offsets, vocabulary, simple8b.Packed(*blocked, escaped))
 
     def ids(self, first: int, last: int) -> np.ndarray:
         """The ids of the documents from ``first`` to before ``last``, without decoding the others."""
-        return simple8b.unpack(self.packed, int(self.id_offsets[first]), int(self.id_offsets[last]))
+        return self.vocabulary[simple8b.unpack(self.packed, int(self.id_offsets[first]), int(self.id_offsets[last]))]
 
 
 def write_token_files(
@@ -152,8 +164,7 @@ def _fill_files(
 ) -> Iterator[TokenFile]:
     def close(parts: list[tuple[pa.Array, np.ndarray, np.ndarray]]) -> TokenFile:
         doc_ids, lengths, ids = zip(*parts, strict=True)
-        packed = simple8b.pack(np.concatenate(ids))
-        return TokenFile(pa.concat_arrays(doc_ids), offsets_of(np.concatenate(lengths)), packed)
+        return TokenFile.from_ids(pa.concat_arrays(doc_ids), offsets_of(np.concatenate(lengths)), np.concatenate(ids))
 
     parts = []
     for batch in batches:

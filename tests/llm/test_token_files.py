@@ -53,6 +53,14 @@ def test_a_large_id_is_escaped_and_does_not_widen_its_word():
     assert packed.escapes.tolist() == [50_000]
 
 
+def test_frequent_ids_take_few_bits_however_large_they_are():
+    ids = np.concatenate([np.tile([70_000, 80_000, 90_000], 300_000), np.arange(40_000)])
+    content = TokenFile.from_ids(pa.array([1, None]), np.array([0, 5, len(ids)]), ids).to_bytes()
+    file = TokenFile.from_bytes(content)
+    assert len(content) < len(ids) and len(file.packed.escapes) > 0
+    assert file.ids(0, 2).tolist() == ids.tolist() and file.ids(1, 2).tolist() == ids[5:].tolist()
+
+
 @pytest.fixture(scope="module", params=["as used", "tiny cache"])
 def piece_encoder(request, tokenizer_path, encode):
     if request.param == "as used":
