@@ -15,6 +15,9 @@ _SIGNIFICANT = 6
 # However it is shown, a number has zeros after this many digits.
 _DIGITS_HELD = 15
 
+# Longer runs of digits are beyond a spreadsheet's numbers.
+_MOST_DIGITS = 308
+
 
 def without_leading_zeros(cell: Column) -> Column:
     """A cell of digits as the number that it is taken for; any other as it is."""
@@ -47,6 +50,26 @@ def is_rounded(cell: Column) -> Column:
     return cell.rlike(r"\A[0-9]+([.,][0-9]+)?E\+[0-9]+\z")
 
 
+def is_another_number(cell: Column, returned: Column) -> Column:
+    """Whether a ``cell`` of digits came back as a number that no format or column width makes of it.
+
+    Zeros in front may come and go, and a number may be off by one in the last digit that is shown or held.
+    Where either is null or no number, the answer is false: those can turn into dates, errors and more.
+    """
+    number, digits = without_leading_zeros(cell), r"\A[0-9]+\z"
+    shown = F.length(F.regexp_replace(returned, r"[.,]|E.*", ""))
+    value = F.translate(returned, ",", ".").try_cast("double")
+    last_place = F.pow(F.lit(10.0), F.length(number) - F.least(shown, F.lit(_DIGITS_HELD - 1)))
+    is_off = (F.length(number) <= _MOST_DIGITS) & (F.abs(number.try_cast("double") - value) > last_place)
+    is_other = (
+        F.when(is_rounded(returned), is_off)
+        .when(~returned.rlike(digits), False)
+        .when(F.length(number) <= _DIGITS_HELD, number != without_leading_zeros(returned))
+        .otherwise(is_off | (shown < _DIGITS_HELD))
+    )
+    return F.coalesce(cell.rlike(digits) & is_other, F.lit(False))
+
+
 def can_come_back_as(name: Column, returned: Column) -> Column:
     """Whether an upper-case ``name`` can have become ``returned``, in any case, by being opened and saved.
 

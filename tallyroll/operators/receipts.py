@@ -5,7 +5,7 @@ The rows of both sheets are stacked as *answers*. Each gets the first of the ``O
 * ``no_rule``: it asks for no change;
 * ``rounded``: its target is a number that a spreadsheet has rounded, which would merge different people;
 * ``conflict``: the other answers of its pass give its ID or name another target;
-* ``unmatched``: it answers no alert of the queue, or fits no entry when its pass starts;
+* ``unmatched``: it answers no alert of the queue, shows other IDs than its alert, or fits no entry when its pass starts;
 * ``no_change``: the entries that it fits need no change;
 * ``applied``: it changes entries. No other answer does.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyroll.functions.spreadsheets import is_rounded
 from tallyroll.operators.corrections import ID_BY_PASS, match_columns, settle, with_found_id, with_replacement
 from tallyroll.operators.joins import join_null_safe, join_skewed
-from tallyroll.operators.reconciliation import UNMATCHED
+from tallyroll.operators.reconciliation import ALTERED, UNMATCHED
 from tallyroll.operators.records import stack
 from tallyroll.storage.scratch import materialize
 
@@ -24,9 +24,9 @@ DECISIONS, CORRECTIONS = "decisions", "corrections"
 NO_RULE, ROUNDED, CONFLICT, NO_CHANGE, APPLIED = "no_rule", "rounded", "conflict", "no_change", "applied"
 OUTCOMES = (NO_RULE, ROUNDED, CONFLICT, UNMATCHED, NO_CHANGE, APPLIED)
 
-# The outcomes that someone has to look at again, and the reason given for a row that answers no alert.
+# The outcomes that someone has to look at again, and the reasons given for a row that answers no alert.
 SET_ASIDE = (ROUNDED, CONFLICT, UNMATCHED)
-NOT_IN_QUEUE = "not_in_queue"
+NOT_IN_QUEUE, IDS_ALTERED = "not_in_queue", "ids_altered"
 
 NOTHING_TO_APPLY = "this sheet holds nothing to apply"
 
@@ -41,9 +41,8 @@ def as_answers(decisions: DataFrame, corrections: DataFrame) -> DataFrame:
     """
     new_id = F.col("new_id")
     as_typed = F.when(new_id.isNull() | (new_id == ""), NO_RULE).when(is_rounded(new_id), ROUNDED)
-    as_stored = F.when(F.col("pass_no").isNotNull() & (F.col("state") == UNMATCHED), UNMATCHED).when(
-        new_id.isNull(), NO_RULE
-    )
+    is_astray = F.col("pass_no").isNotNull() & F.col("state").isin(UNMATCHED, ALTERED)
+    as_stored = F.when(is_astray, UNMATCHED).when(new_id.isNull(), NO_RULE)
     unless_unedited = F.when(F.col("is_unedited"), NO_RULE).otherwise(as_typed)
     decided = {"sheet": F.lit(DECISIONS), "outcome": as_stored if "state" in decisions.columns else as_typed}
     completed = {
@@ -94,8 +93,9 @@ def judge(answers: DataFrame, rules: DataFrame, traced: DataFrame, spread_by: st
 
 def set_aside(judged: DataFrame) -> DataFrame:
     """The answers that were meant to change something and could not, and all that fit no alert, with the ``reason``."""
-    is_foreign = F.col("state") == UNMATCHED if "state" in judged.columns else F.lit(False)
-    reason = F.when(is_foreign, NOT_IN_QUEUE).when(F.col("outcome").isin(*SET_ASIDE), F.col("outcome"))
+    state, outcome = F.col("state") if "state" in judged.columns else F.lit(None), F.col("outcome")
+    by_state = F.when(state == UNMATCHED, NOT_IN_QUEUE).when(state == ALTERED, IDS_ALTERED)
+    reason = by_state.when(outcome.isin(*SET_ASIDE), outcome)
     return judged.select(reason.alias("reason"), "*").where(F.col("reason").isNotNull()).drop("outcome", "entries")
 
 

@@ -1,20 +1,21 @@
 """Holding returned sheets against the queues that were handed out.
 
 A spreadsheet drops the leading zeros of an ID and rounds a long one. The IDs on a returned alert are therefore
-never used: its key, which is no number, leads back to the stored alert and the IDs as they were.
+never used: its key, which is no number, leads back to the stored alert and the IDs as they were. They do bear
+witness, though. If they are other numbers altogether, the analyst did not decide on the alert that the key names.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.errors import require_columns
-from tallyroll.functions.spreadsheets import as_saved, is_rounded, without_leading_zeros
+from tallyroll.functions.spreadsheets import as_saved, is_another_number, is_rounded, without_leading_zeros
 from tallyroll.functions.text import blank_as_null, upper
 from tallyroll.operators.corrections import match_columns, trim_cells
 from tallyroll.operators.joins import join_skewed
 from tallyroll.storage.scratch import materialize
 
-INTACT, RESTORED, UNMATCHED = "intact", "restored", "unmatched"
+INTACT, RESTORED, ALTERED, UNMATCHED = "intact", "restored", "altered", "unmatched"
 
 _RETURNED = {"id_1": "returned_1", "id_2": "returned_2"}
 
@@ -25,6 +26,9 @@ def reconcile(decisions: DataFrame, alerts: DataFrame) -> DataFrame:
     Its ``state`` says whether they were ``INTACT`` or have been ``RESTORED``. A row whose ``alert_key`` is empty
     or not among the ``alerts`` is ``UNMATCHED``, and has no IDs. If the sheet has lost that column altogether, a
     row is matched by its IDs, provided that only one alert can have come back like that.
+
+    A row is ``ALTERED`` if saving cannot explain one of its numbers: it was typed over, or some columns were
+    sorted without the key. Its decision must not be applied to the stored IDs.
     """
     require_columns(decisions, _RETURNED, "the decision sheet")
     cells = {returned: blank_as_null(column) for column, returned in _RETURNED.items()}
@@ -35,7 +39,13 @@ def reconcile(decisions: DataFrame, alerts: DataFrame) -> DataFrame:
         queue = materialize(_unmistakable_forms(alerts))
     keys = queue.drop(*_RETURNED).columns
     is_intact = F.struct(*_RETURNED) == F.struct(*_RETURNED.values())
-    state = F.when(F.col("_found").isNull(), UNMATCHED).when(is_intact, INTACT).otherwise(RESTORED)
+    first, second = (is_another_number(F.col(column), F.col(returned)) for column, returned in _RETURNED.items())
+    state = (
+        F.when(F.col("_found").isNull(), UNMATCHED)
+        .when(is_intact, INTACT)
+        .when(first | second, ALTERED)
+        .otherwise(RESTORED)
+    )
     matched = join_skewed(rows, queue.withColumn("_found", F.lit(True)), keys, spread_by="_lane")
     return matched.withColumn("state", state).drop("_found", "_lane")
 

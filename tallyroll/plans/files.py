@@ -81,8 +81,8 @@ def correct_from_files(
     """Apply the filled-in queues to the stored records, and return a receipt for all that came back.
 
     The queues are read where they were handed out, unless ``decisions`` or ``corrections`` names
-    other CSV or .xlsx files. Malformed records and rounded IDs are set aside. By default field staff's
-    IDs only replace invalid ones.
+    other CSV or .xlsx files. Malformed records, rounded IDs and decisions beside other IDs than their
+    alert's are set aside. By default field staff's IDs only replace invalid ones.
 
     Each decision takes its IDs from the stored alert, whatever a spreadsheet made of them, and rows that nobody
     edited change nothing. A field answer gets back a name that was garbled and, with ``restore_digits``, the

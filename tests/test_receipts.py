@@ -4,13 +4,13 @@ import csv
 import random
 import re
 from collections import Counter, defaultdict
-from decimal import ROUND_HALF_UP, Context
+from decimal import ROUND_DOWN, ROUND_HALF_UP, Context
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyroll import cli, stages
-from tallyroll.functions.spreadsheets import CELL_LIMIT, as_saved, fit_list_to_cell, is_rounded
+from tallyroll.functions.spreadsheets import CELL_LIMIT, as_saved, fit_list_to_cell, is_another_number, is_rounded
 from tallyroll.operators.alerts import with_alert_key
 from tallyroll.operators.corrections import trim_cells
 from tallyroll.operators.receipts import NOTHING_TO_APPLY, OUTCOMES
@@ -82,6 +82,40 @@ def test_a_damaged_sheet_corrects_the_records_as_an_intact_one_does(spark, audit
     assert states == [("intact" if damage is str else "restored",)] * 3
 
 
+def test_only_a_number_that_no_saving_explains_is_another(spark):
+    dice, same, other = random.Random(4), [], []
+    for length in [1, 7, 11, 12, 15, 16, 17, 20, 300] * 30:
+        cell = dice.choice(["", "00"]) + dice.choice("1239") + "".join(dice.choices("0459999", k=length - 1))
+        shown = [f"{Context(n, ROUND_HALF_UP).create_decimal(cell):.{n - 1}E}" for n in (1, 3, 6, 15)]
+        held = [f"{Context(15, rounding).create_decimal(cell):f}" for rounding in (ROUND_DOWN, ROUND_HALF_UP)]
+        same += [(cell, each) for each in (cell, cell.zfill(25), shown[2].replace(".", ","), *shown, *held)]
+        changed = "6" + str(int(cell))[1:]
+        other += [(cell, each) for each in (changed, plain_saved(changed), f"{cell}0", "7")]
+    same += [("12-3", "45000"), ("12345", "#VALUE!"), ("12345", None), (None, "1"), ("9" * 400, "1.00000E+400")]
+    other += [("827814000111", "827814000112"), ("827814000111", "8.27816E+11")]
+    pairs = spark.createDataFrame(same + other, "cell string, returned string")
+    found = rows(pairs.withColumn("is_another", is_another_number(F.col("cell"), F.col("returned"))))
+    assert found == [(*pair, False) for pair in same] + [(*pair, True) for pair in other]
+
+
+def test_a_decision_beside_other_ids_than_its_alert_has_is_set_aside(spark, audited, tmp_path):
+    keys = {line["ID_Sospechoso_1"]: line["Clave_Alerta"] for line in sheet_lines(audited.alert_sheet)}
+    typed_over, sorted_apart = {"ID_Sospechoso_2": "7123456"}, {"Clave_Alerta": keys["9123456"]}
+
+    def decide(line: dict) -> dict:
+        slip = {"9123456": typed_over, "82781400011": sorted_apart}.get(line["ID_Sospechoso_1"], {})
+        return {"Decision_Analista": "Mantener_ID2" if line["Distancia"] == "1" else "", **slip}
+
+    path = save_copy(audited.alert_sheet, tmp_path / "alertas.csv", decide, plain_saved)
+    receipt = counted(files.correct_from_files(spark, audited.path, decisions=path))
+    assert (receipt["decisions", "applied"], receipt["decisions", "unmatched"]) == ((1, 1), (2, 0))
+    assert rows(audited.change_log.read()) == [(9, 2, "05550001", "5550001")]
+    assert sorted(rows(audited.answers_set_aside.read(), "reason", "id_2", "returned_2")) == [
+        ("ids_altered", "0123456", "7123456"),
+        ("ids_altered", "0123456", "8.27814E+11"),
+    ]
+
+
 def test_rounded_ids_are_set_aside_and_merge_nobody(spark, audited, tmp_path, caplog):
     found = {"IVO": "700000111111", "TEO": "700000222222", "NOA": "77777"}
     path = tmp_path / "campo.csv"
