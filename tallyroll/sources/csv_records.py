@@ -4,12 +4,14 @@ A reader that believes every opening quote takes all that follows an unclosed on
 each line is judged on its own, both as the start of a record and as the inside of a quoted cell. Windows over
 the lines of a file then join only those whose quotes close where RFC 4180 allows, before a separator or a line
 end. A line whose quote finds no such partner is a broken record, and reading goes on with the next line.
-A file that follows RFC 4180 throughout is read exactly as that says.
+A file that follows RFC 4180 throughout is read exactly as that says. Two stray quotes can pass for a quoted cell,
+so the lines within a record that would also do as records of their own are counted.
 
 Lines may end in LF, CR or CRLF, mixed in any way. All of this runs on the executors, in built-in functions.
 The lines of one file meet in one task, which can spill them; a spreadsheet saves about a million at most.
 """
 
+from codecs import BOM_UTF16_BE, BOM_UTF16_LE
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,6 +31,9 @@ _SEPARATORS = ",;\t"
 # Why a record cannot be loaded.
 UNCLOSED_QUOTE, STRAY_QUOTE, FIELD_COUNT = "unclosed_quote", "stray_quote", "field_count"
 
+# An encoding that is told by its byte order mark, and cannot be cut into lines byte by byte.
+UTF_16 = "UTF-16"
+
 # A file that mostly goes on for longer than this without an LF is read from CR to CR.
 _LONGEST_PIECE = 2**20
 
@@ -58,6 +63,7 @@ def read_records(spark: SparkSession, folder: str, wanted: Mapping[str, Sequence
     A row has its ``file``, with that file's ``separator``, ``encoding`` and ``lines_read``; the ``line_no`` at
     which it starts, and its ``lines`` with the empty ones after it. A sound record has the ``wanted`` columns,
     each from the first of its headings that the file has. A broken one has its ``reason`` and its text as ``record``.
+    ``enclosed`` counts the lines of a row after its first that have just as many fields as the header.
     """
     pieces = _pieces(spark, folder)
     files = _survey(pieces, [heading for headings in wanted.values() for heading in headings])
@@ -106,7 +112,13 @@ def _survey(pieces: DataFrame, headings: list[str]) -> DataFrame:
 
     found = F.array(*map(found_with, _SEPARATORS))
     separator = F.substring(F.lit(_SEPARATORS), F.array_position(found, F.array_max(found)).cast("int"), 1)
-    return files.withColumn("separator", F.coalesce(separator, F.lit(_SEPARATORS[0]))).drop("start")
+    is_utf_16 = F.substring("start", 1, 2).isin(BOM_UTF16_LE, BOM_UTF16_BE)
+    return files.withColumns(
+        {
+            "separator": F.coalesce(separator, F.lit(_SEPARATORS[0])),
+            "encoding": F.when(is_utf_16, UTF_16).otherwise(F.col("encoding")),
+        }
+    ).drop("start")
 
 
 def _lines(pieces: DataFrame) -> DataFrame:
@@ -187,6 +199,11 @@ def _with_cells(records: DataFrame, wanted: Mapping[str, Sequence[str]]) -> Data
         quoted = F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(pattern), 1)
         return F.when(record.contains('"'), quoted).otherwise(F.split(record, separator))
 
+    def is_as_wide_as_header(line: Column) -> Column:
+        return F.length(line) - F.length(F.replace(line, F.col("separator"))) + 1 == layout["_width"]
+
+    later_lines = F.filter(F.split(record, _LINE_END), lambda line, at: (at > 0) & is_as_wide_as_header(line))
+    enclosed = F.when((F.col("lines") > 1) & (layout["_width"] > 1), F.size(later_lines)).otherwise(0)
     places = (grids.position_of(*headings).cast("int").alias(column) for column, headings in wanted.items())
     of_header = F.when(grids.is_header(), F.struct(F.size("fields").alias("_width"), *places))
     fault = (
@@ -199,7 +216,7 @@ def _with_cells(records: DataFrame, wanted: Mapping[str, Sequence[str]]) -> Data
         records.withColumn("fields", _by_separator(fields))
         .withColumn("headings", F.when(grids.is_header(), F.transform("fields", cell_of)))
         .withColumn("layout", F.first(of_header).over(Window.partitionBy("file").orderBy("row_no")))
-        .withColumn("reason", fault)
+        .withColumns({"reason": fault, "enclosed": enclosed.cast("long")})
         .withColumns({column: F.when(is_sound, F.try_element_at("fields", layout[column])) for column in wanted})
         .withColumns({column: cell_of(F.col(column)) for column in wanted})
         .withColumn("record", F.when(reason.isNotNull(), record))

@@ -56,9 +56,12 @@ def load_store_and_programs(spark: SparkSession, data_dir: str) -> tuple[DataFra
 def files_under(
     spark: SparkSession, path: str, extensions: str, file_format: str = "binaryFile", **options: str
 ) -> DataFrame:
-    """The files at or below ``path`` with any of ``extensions``, as in "csv tsv", in either case."""
+    """The files at or below ``path`` with any of ``extensions``, as in "csv tsv", in either case.
+
+    Those whose names start with ``~$`` are left out. A spreadsheet keeps one beside each workbook that is open.
+    """
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"{path} not found")
     endings = ("".join(f"[{letter.lower()}{letter.upper()}]" for letter in each) for each in extensions.split())
-    pattern = "*.{" + ",".join(endings) + "}"
+    pattern = "{[!~]*,~,~[!$]*}.{" + ",".join(endings) + "}"
     return spark.read.load(path, file_format, recursiveFileLookup=True, pathGlobFilter=pattern, **options)

@@ -66,12 +66,16 @@ def read_returned(
     """Read a .csv, .tsv, .xlsx or .xlsm file, a folder of them, or the latest version of a ``Sheet``.
 
     Each row also has its ``ORIGIN``: its file, its position after the header, and the file's separator, which
-    is null for a workbook. A file without one of the ``required`` columns stops the job, and so does a
-    spreadsheet in another format. An ``optional`` column is returned if any file has it, and is null for the others.
+    is null for a workbook. A file without one of the ``required`` columns stops the job. So do a
+    spreadsheet in another format or in UTF-16, and a file with a wanted heading twice, since either column
+    may hold the answers. An ``optional`` column is returned if any file has it, and is null for the others.
 
     A record with an unclosed or stray quote, or with more or fewer fields than its header, goes to ``quarantine``
     with its file, position, first line, text and reason; without that table it stops the job. ``account`` gets a
     row per file: the lines read and used, and the records found, loaded and quarantined.
+
+    Lines within a quoted cell that look like records may have been caught between two stray quotes. The cell is
+    loaded as it stands, with a warning, and the account has the ``enclosed_lines`` and the first such record's line.
     """
     sheet, columns = Sheet(spark, path), [*required, *optional]
     folder = sheet.latest_folder() if sheet.exists() else path
@@ -109,7 +113,7 @@ def _workbook_grid(books: DataFrame, wanted: Mapping[str, Sequence[str]]) -> Dat
     grid = workbooks.decode(books.select(F.col("_metadata.file_path").alias("file_id"), "content"), wanted, required=())
     absent = {
         **dict.fromkeys(("separator", "encoding", "record", "reason"), F.lit(None).cast("string")),
-        **dict.fromkeys(("lines_read", "lines", "line_no"), F.lit(None).cast("long")),
+        **dict.fromkeys(("lines_read", "lines", "line_no", "enclosed"), F.lit(None).cast("long")),
     }
     return grid.withColumnRenamed("file_id", "file").withColumns(absent).drop("other_cells")
 
@@ -119,12 +123,18 @@ def _account_for(grid: DataFrame, wanted: Mapping[str, Sequence[str]]) -> DataFr
     unfound = [F.when(grids.position_of(*headings).isNull(), column) for column, headings in wanted.items()]
     has_header = F.col("headings").isNotNull() & ~is_broken
     found = [F.max(count) for count in ("row_count", "row_no") if count in grid.columns]
+    enclosed = F.when(~is_broken, F.col("enclosed"))
+    known = F.filter("headings", lambda heading: heading.isin([each for names in wanted.values() for each in names]))
+    repeated = F.filter(known, lambda heading, at: F.array_position(known, heading) <= at)
     return grid.groupBy("file", "separator", "encoding", "lines_read").agg(
         F.sum("lines").alias("lines_used"),
         F.coalesce(*found).alias("records"),
         F.count_if(is_record & ~is_broken).alias("loaded"),
         F.count_if(is_record & is_broken).alias("quarantined"),
         F.max(F.when(has_header, F.array_compact(F.array(*unfound)))).alias("missing_columns"),
+        F.min(F.array_min(repeated)).alias("repeated_heading"),
+        F.zeroifnull(F.sum(enclosed)).alias("enclosed_lines"),
+        F.min(F.when(enclosed > 0, F.col("line_no"))).alias("first_enclosing_line"),
     )
 
 
@@ -136,15 +146,22 @@ def _check_files(
     def first_file(condition: Column) -> Column:
         return F.min(F.when(condition, F.col("file")))
 
+    def first_with(column: str) -> Column:
+        return F.min(F.when(F.col(column).isNotNull(), F.struct("file", F.col(column).alias("value"))))
+
     faults = {
+        "is in UTF-16; save it as .xlsx or as CSV in UTF-8 instead": F.col("encoding") == csv_records.UTF_16,
         "has no header that can be read": F.col("missing_columns").isNull(),
         "has lines that belong to no record; was it saved meanwhile?": F.col("lines_read") != F.col("lines_used"),
         "has records that were neither loaded nor quarantined": F.expr("records != loaded + quarantined"),
     }
     lacks = {column: F.array_contains("missing_columns", column) for column in (*required, *optional)}
-    counted, quarantined, faulty, lacking, anywhere = unsplit_if_tiny(files).agg(
+    counted, quarantined, repeated, enclosed, enclosing, faulty, lacking, anywhere = unsplit_if_tiny(files).agg(
         F.count("*"),
         F.sum("quarantined"),
+        first_with("repeated_heading"),
+        F.sum("enclosed_lines"),
+        first_with("first_enclosing_line"),
         F.array(*map(first_file, faults.values())),
         F.array(*map(first_file, lacks.values())),
         F.array(*(F.bool_or(~is_missing) for is_missing in lacks.values())),
@@ -153,6 +170,11 @@ def _check_files(
     for fault, file in zip(faults, faulty, strict=True):
         if file:
             raise UnaccountedFileError(f"{unquote(file)} {fault}")
+    if repeated:
+        raise UnaccountedFileError(f"{unquote(repeated.file)} has several columns headed {repeated.value}")
+    if enclosed:
+        place = f"the record at line {enclosing.value} of {unquote(enclosing.file)}"
+        log.warning("%d lines within quoted cells look like records; check for stray quotes in %s", enclosed, place)
     if counted < len(listed):
         read = {urlparse(row.file).path for row in files.select("file").collect()}
         unread = min(file for file in listed if urlparse(file).path not in read)

@@ -126,12 +126,23 @@ def test_among_any_cells_a_broken_record_costs_no_other(spark, tmp_path, no_broa
     assert bag(rows(found.withColumn("file", F.substring_index("file", "/", -1)))) == bag(expected)
 
 
-def test_every_readable_extension_is_loaded_and_notes_are_passed_over(spark, tmp_path):
+def test_every_readable_extension_is_loaded_and_notes_and_lock_files_are_passed_over(spark, tmp_path):
     (tmp_path / "a.TSV").write_bytes(saved([("name", "id"), ("PAZ, ANA; LUZ", None)], "\t"))
     (tmp_path / "b.xlsm").write_bytes(workbook(sheet_xml(["name", "id"], ["EVA", "02"])))
+    (tmp_path / "~$b.xlsm").write_bytes(b"\x03ana")
+    (tmp_path / "~c.csv").write_bytes(saved([("name", "id", "nota", "nota"), ("TEO", "03", "", "")]))
     (tmp_path / "notas.txt").write_text("faltan dos sedes")
     found = returned.read_corrections(spark, str(tmp_path))
-    assert sorted(rows(found)) == [("EVA", "02"), ("PAZ, ANA; LUZ", None)]
+    assert sorted(rows(found)) == [("EVA", "02"), ("PAZ, ANA; LUZ", None), ("TEO", "03")]
+
+
+def test_records_caught_between_two_stray_quotes_are_pointed_out(spark, tmp_path, caplog):
+    (tmp_path / "a.csv").write_text('name;id;nota\nIVO;4;\nANA;1;"dice que\nEVA;2;\rLUZ;3;mide 5"\nTEO;5;\n')
+    (tmp_path / "b.csv").write_text('name,id,nota\nNOA,6,"vino ayer\ny hoy, sola"\n\n')
+    account = Outputs(spark).table("account")
+    assert returned.read_corrections(spark, str(tmp_path), account=account).count() == 4
+    assert bag(rows(account.read(), "enclosed_lines", "first_enclosing_line")) == bag([(2, 3), (0, None)])
+    assert "2 lines within quoted cells" in caplog.text and "at line 3 of" in caplog.text and "/a.csv" in caplog.text
 
 
 def test_quotes_typed_by_hand(spark, tmp_path, out_dir):
@@ -151,8 +162,11 @@ def test_quotes_typed_by_hand(spark, tmp_path, out_dir):
         ("hoja 2.csv", b'name,id,"notas\nANA,1,\n', "has no header that can be read"),
         ("hoja 2.xlsx", workbook(sheet_xml(["name", "id"]))[:-30], "has no header that can be read"),
         ("hoja 2.ODS", b"PK", "cannot be read"),
+        ("hoja 2.csv", saved([("name", "id"), ("ANA", "1")], "\t", "utf-16", "\r\n"), "is in UTF-16"),
+        ("hoja 2.csv", b"name,id, id\nANA,0,12345\n", "has several columns headed id"),
+        ("hoja 2.xlsx", workbook(sheet_xml(["Nombre", "id", "Nombre"])), "has several columns headed Nombre"),
     ],
-    ids=["empty", "broken header", "cut off", "other format"],
+    ids=["empty", "broken header", "cut off", "other format", "UTF-16", "heading twice", "twice in a workbook"],
 )
 def test_a_file_that_cannot_be_accounted_for_is_named(spark, tmp_path, name, content, fault):
     (tmp_path / "hoja 1.csv").write_text("name,id\nANA,1\n")
