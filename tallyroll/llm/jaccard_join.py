@@ -6,7 +6,8 @@
 3. Candidates are put into *blocks* of bounded size by their fullest bucket, which keeps similar texts
    together. A *tile* is a pair of blocks that meet in a bucket. A bucket's blocks are listed in *lanes*,
    so that no list grows with the bucket.
-4. One task per tile verifies its candidates on their full n-gram sets.
+4. One task per tile verifies its candidates on their full n-gram sets. A Bloom filter of bounded size keeps
+   the other texts out of the shuffle that fetches them, and each task sends one of the repeats of a row.
 
 So no bucket is capped, a crowded one is spread over many tasks, every candidate pair is verified exactly
 once, and a text is shuffled once per tile and not once per pair. Tiles report link counts and a spanning
@@ -29,6 +30,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyroll.llm.batches import map_texts
+from tallyroll.llm.bloom import BloomFilter
 from tallyroll.llm.corpus import freeing_shuffles, packed_row, row_hash, unpack_row, whole_text
 from tallyroll.llm.minhash import Banding, gram_hashes, similarities
 from tallyroll.llm.prefix_filter import find_circles
@@ -78,15 +80,20 @@ def similarity_classes(documents: DataFrame, settings: JoinSettings = JoinSettin
 
 
 def drop_near_copies(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Exactly one row of each class: that with the smallest ``doc_id``, null last."""
+    """Exactly one row of each class: that with the smallest ``doc_id``, null last.
+
+    Rows that a Bloom filter shows to have no link stay where they are read.
+    """
     spark = documents.sparkSession
     with scratch_scope() as keep, freeing_shuffles(spark):
         texts = _distinct_texts(_sign(documents, settings))
-        classes = _classes(texts, _connecting_forests(documents, texts, settings))
+        classes = materialize(_classes(texts, _connecting_forests(documents, texts, settings)))
+        linked = BloomFilter(classes.where("n_links > 0").select("digest"), keep)
         leaders = keep(classes.where("digest = leader.digest").select(F.col("leader").alias("holder")))
-    rows = documents.select(packed_row(), _holder(_digest())).join(leaders, "holder", "semi")
+    contenders, lone = linked.split(documents.select(packed_row(), _holder(_digest())), F.col("holder.digest"))
     repeat = F.row_number().over(Window.partitionBy("holder").orderBy(row_hash(F.col("row"))))
-    return unpack_row(rows.withColumn("repeat", repeat).where("repeat = 1"))
+    winners = contenders.withColumn("repeat", repeat).where("repeat = 1").join(leaders, "holder")
+    return unpack_row(lone.select("row").union(winners.select("row")))
 
 
 def similar_pairs(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -155,7 +162,7 @@ def _candidates(documents: DataFrame, texts: DataFrame, settings: JoinSettings)
     if members.where(is_crowded).isEmpty():
         return members
     holders = materialize(texts.join(members.where(is_crowded), "digest", "semi").select("holder"))
-    crowded = _with_texts(holders, documents).dropDuplicates(["holder"]).select("holder.digest", "text")
+    crowded = _with_texts(holders, documents).select("holder.digest", "text")
     circles = find_circles(crowded, settings.n, settings.threshold, settings.code_points)
     circled = members.where(is_crowded).join(circles, "digest")
     split = materialize(circled.select("digest", "grams", F.xxhash64("bucket", "circle").alias("bucket")))
@@ -168,7 +175,10 @@ def _in_shared_buckets(banded: DataFrame) -> DataFrame:
 
 
 def _with_texts(holders: DataFrame, documents: DataFrame) -> DataFrame:
-    return documents.select(_holder(_digest()), whole_text().cast("binary").alias("text")).join(holders, "holder")
+    """Add the ``text`` of each ``holder``, once however often its row is repeated."""
+    texts = documents.select(_holder(_digest()), whole_text().cast("binary").alias("text"))
+    wanted, _ = BloomFilter(holders.select("holder")).split(texts, F.col("holder"))
+    return wanted.dropDuplicates(["holder"]).join(holders, "holder")
 
 
 def _place(members: DataFrame, settings: JoinSettings, groups: DataFrame | None = None) -> DataFrame:
@@ -232,7 +242,7 @@ def _tiles(documents: DataFrame, texts: DataFrame, placed: DataFrame, settings:
     [(crowd,)] = placed.agg(F.max("crowd")).collect()
     lanes = ceil((crowd or 1) / settings.lane_texts)
     candidates = materialize(_meetings(placed, lanes).join(texts, "digest"))
-    fetched = _with_texts(candidates, documents).dropDuplicates(["holder", "lane"])
+    fetched = _with_texts(candidates, documents)
     if lanes > 1:
         # Otherwise one task would copy a text to all the tiles of a huge bucket.
         fetched = fetched.repartition(shuffle_partitions(documents.sparkSession), F.xxhash64("digest", "lane"))

@@ -11,6 +11,7 @@ from tallyroll.llm.corpus import load_documents
 from tallyroll.llm.jaccard_join import JoinSettings, drop_near_copies, similar_pairs, similarity_classes
 from tallyroll.llm.minhash import Banding, gram_hashes
 from tallyroll.llm.prefix_filter import find_circles
+from tallyroll.session import changed_settings
 from tests.llm.corpora import assert_untouched, bag, corpus, odd_rows, prose, words_of
 
 SMALL_BLOCKS = JoinSettings(block_texts=16, lane_texts=20)
@@ -160,6 +161,28 @@ def test_pairs_of_odd_rows(odd_documents):
     assert bag(similar_pairs(odd_documents)) == bag([(1, 2, 1.0), (1, 3, 1.0), (6, None, 1.0)])
 
 
+def shuffled_rows(frame, column: str) -> int:
+    """Run ``frame``, and count the rows of its shuffles that carry ``column`` or an aggregate's copy of it."""
+    with changed_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame.collect()
+    nodes, count = [frame._jdf.queryExecution().executedPlan()], 0
+    for node in nodes:
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+        if node.nodeName() == "Exchange" and {column, "first"} & set(node.schema().fieldNames()):
+            count += node.metrics().apply("shuffleRecordsWritten").value()
+    return count
+
+
+def test_neither_lone_texts_nor_the_repeats_of_a_row_are_shuffled(spark, no_broadcast):
+    lone = [(at, prose(at, 30)) for at in range(2, 1002)]
+    documents = corpus(spark, [(0, prose(0, 200))] * 3000 + [(1, edited(prose(0, 200), 1, 1)), *lone])
+    holders = documents.where("doc_id < 2").select(jaccard_join._holder(jaccard_join._digest())).distinct()
+    fetched, kept = jaccard_join._with_texts(holders, documents), drop_near_copies(documents)
+    assert 2 <= shuffled_rows(fetched, "text") < 30 and 2 <= shuffled_rows(kept, "row") < 30
+    assert bag(fetched.select("holder.doc_id")) == bag([(0,), (1,)])
+    assert bag(kept.select("doc_id", "text")) == bag([(0, prose(0, 200)), *lone])
+
+
 def test_no_rows(no_documents):
     assert similarity_classes(no_documents).collect() == similar_pairs(no_documents).collect() == []
 
