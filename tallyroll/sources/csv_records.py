@@ -63,7 +63,7 @@ def read_records(spark: SparkSession, folder: str, wanted: Mapping[str, Sequence
     A row has its ``file``, with that file's ``separator``, ``encoding`` and ``lines_read``; the ``line_no`` at
     which it starts, and its ``lines`` with the empty ones after it. A sound record has the ``wanted`` columns,
     each from the first of its headings that the file has. A broken one has its ``reason`` and its text as ``record``.
-    ``enclosed`` counts the lines of a row after its first that have just as many fields as the header.
+    ``enclosed`` counts the lines of a row after its first that look like records of their own.
     """
     pieces = _pieces(spark, folder)
     files = _survey(pieces, [heading for headings in wanted.values() for heading in headings])
@@ -199,11 +199,6 @@ def _with_cells(records: DataFrame, wanted: Mapping[str, Sequence[str]]) -> Data
         quoted = F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(pattern), 1)
         return F.when(record.contains('"'), quoted).otherwise(F.split(record, separator))
 
-    def is_as_wide_as_header(line: Column) -> Column:
-        return F.length(line) - F.length(F.replace(line, F.col("separator"))) + 1 == layout["_width"]
-
-    later_lines = F.filter(F.split(record, _LINE_END), lambda line, at: (at > 0) & is_as_wide_as_header(line))
-    enclosed = F.when((F.col("lines") > 1) & (layout["_width"] > 1), F.size(later_lines)).otherwise(0)
     places = (grids.position_of(*headings).cast("int").alias(column) for column, headings in wanted.items())
     of_header = F.when(grids.is_header(), F.struct(F.size("fields").alias("_width"), *places))
     fault = (
@@ -216,7 +211,7 @@ def _with_cells(records: DataFrame, wanted: Mapping[str, Sequence[str]]) -> Data
         records.withColumn("fields", _by_separator(fields))
         .withColumn("headings", F.when(grids.is_header(), F.transform("fields", cell_of)))
         .withColumn("layout", F.first(of_header).over(Window.partitionBy("file").orderBy("row_no")))
-        .withColumns({"reason": fault, "enclosed": enclosed.cast("long")})
+        .withColumns({"reason": fault, "enclosed": _enclosed_lines(record, layout["_width"])})
         .withColumns({column: F.when(is_sound, F.try_element_at("fields", layout[column])) for column in wanted})
         .withColumns({column: cell_of(F.col(column)) for column in wanted})
         .withColumn("record", F.when(reason.isNotNull(), record))
@@ -224,6 +219,14 @@ def _with_cells(records: DataFrame, wanted: Mapping[str, Sequence[str]]) -> Data
     )
 
 
+def _enclosed_lines(record: Column, width: Column) -> Column:
+    """How many later lines of a record have ``width`` fields; 0 if any has fewer, as around a real line break."""
+    lines = F.array_remove(F.split(record, _LINE_END), "")
+    widths = F.transform(lines, lambda line: F.length(line) - F.length(F.replace(line, F.col("separator"))) + 1)
+    alike = F.size(F.filter(widths, lambda fields, at: (at > 0) & (fields == width)))
+    return F.when((F.col("lines") > 1) & (width > 1) & (F.array_min(widths) >= width), alike).otherwise(0).cast("long")
+
+
 def _by_separator(expression: Callable[[str], Column]) -> Column:
     """Spark compiles a pattern once only if it is a constant, so each separator gets its own."""
     return F.coalesce(*(F.when(F.col("separator") == each, expression(each)) for each in _SEPARATORS))

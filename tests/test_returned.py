@@ -138,9 +138,9 @@ def test_every_readable_extension_is_loaded_and_notes_and_lock_files_are_passed_
 
 def test_records_caught_between_two_stray_quotes_are_pointed_out(spark, tmp_path, caplog):
     (tmp_path / "a.csv").write_text('name;id;nota\nIVO;4;\nANA;1;"dice que\nEVA;2;\rLUZ;3;mide 5"\nTEO;5;\n')
-    (tmp_path / "b.csv").write_text('name,id,nota\nNOA,6,"vino ayer\ny hoy, sola"\n\n')
+    (tmp_path / "b.csv").write_text('name,id,nota\nNOA,6,"vino ayer\ny hoy, sola"\n\n"PAZ\nMORA",7,\n')
     account = Outputs(spark).table("account")
-    assert returned.read_corrections(spark, str(tmp_path), account=account).count() == 4
+    assert returned.read_corrections(spark, str(tmp_path), account=account).count() == 5
     assert bag(rows(account.read(), "enclosed_lines", "first_enclosing_line")) == bag([(2, 3), (0, None)])
     assert "2 lines within quoted cells" in caplog.text and "at line 3 of" in caplog.text and "/a.csv" in caplog.text
 
