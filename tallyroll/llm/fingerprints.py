@@ -27,20 +27,24 @@ _PART_SHINGLES = 2048
 
 
 def sketch(text: Column, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS, word: str = WORD) -> Column:
-    """The sketch of a whole text, whose words are the matches of ``word``."""
+    """The sketch of a whole text, whose words are the matches of ``word``. Each word is hashed once."""
 
     def of_words(words: Column) -> Column:
-        shingles = F.greatest(F.size(words) - shingle_words + 1, F.lit(1))
+        last_start = F.greatest(F.size(words) - shingle_words, F.lit(0))
+
+        def shingle_from(at: Column) -> Column:
+            # A word beyond the end is null, which the hash passes over.
+            return F.xxhash64(*(F.get(words, at + ahead) for ahead in range(shingle_words)))
 
         def add_part(so_far: Column, first: Column) -> Column:
-            starts = F.sequence(first, F.least(first + _PART_SHINGLES - 1, shingles))
-            return merge(so_far, F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, shingle_words))), k)
+            starts = F.sequence(first, F.least(first + _PART_SHINGLES - 1, last_start))
+            return merge(so_far, F.transform(starts, shingle_from), k)
 
         nothing = F.array().cast("array<long>")
-        parts = F.sequence(F.lit(1), shingles, F.lit(_PART_SHINGLES))
+        parts = F.sequence(F.lit(0), last_start, F.lit(_PART_SHINGLES))
         return F.when(F.size(words) > 0, F.aggregate(parts, nothing, add_part)).otherwise(nothing)
 
-    return _once(F.regexp_extract_all(text, F.lit(word), 0), of_words)
+    return _once(F.transform(F.regexp_extract_all(text, F.lit(word), 0), lambda each: F.xxhash64(each)), of_words)
 
 
 def merge(first: Column, second: Column, k: int = SKETCH_SIZE) -> Column:

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,8 +15,12 @@ def shingles(text) -> set:
     return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} if words else set()
 
 
+def plain_sketch(text: str, k: int = 64) -> list[int]:
+    return sorted(spark_hash(*(np.int64(spark_hash(word.encode())) for word in each)) for each in shingles(text))[:k]
+
+
 def plain_resemblance(first: str, second: str, k: int = 64) -> float:
-    a, b = (sorted(spark_hash(*map(str.encode, each)) for each in shingles(text))[:k] for text in (first, second))
+    a, b = plain_sketch(first, k), plain_sketch(second, k)
     limit = min((hashes[-1] for hashes in (a, b) if len(hashes) == k), default=2**63)
     return len({*a} & {*b}) / sum(each <= limit for each in {*a, *b}) if a or b else 1.0
 
@@ -62,7 +67,7 @@ def test_a_sketch_is_the_smallest_hashes_of_the_whole_text(odd_documents):
     assert len(rows) == len(odd_rows())
     for row in rows:
         assert len(row.all) == len(shingles(row.text))
-        assert row.sketch == sorted(row.all)[:64]
+        assert row.sketch == sorted(row.all)[:64] == plain_sketch(row.text)
 
 
 def test_sketches_of_parts_merge_to_that_of_the_group(spark):
