@@ -64,11 +64,11 @@ def text_hash() -> Column:
 
 
 def find_candidates(documents: DataFrame, repository: str, owner: str) -> DataFrame:
-    """One row per match: ``doc_id``, ``text_hash``, ``repository``, ``owner``, ``kind``, ``start``, ``end``,
-    ``has_cue``, ``secret_sha256`` and ``looks_random``.
+    """One row per match: ``doc_id``, ``text_hash``, ``repository``, ``owner``, ``kind``, ``match_start``,
+    ``start``, ``end``, ``has_cue``, ``secret_sha256`` and ``looks_random``.
 
     Matches are leftmost and do not overlap within a kind. Positions count code points from 0, and
-    ``end`` is exclusive.
+    ``end`` is exclusive. ``start`` is that of the secret, which in an assignment lies after ``match_start``.
     """
     holders = F.col(repository).alias("repository"), F.col(owner).alias("owner")
     texts = documents.select("doc_id", text_hash(), *holders, whole_text().alias("text"))
@@ -133,10 +133,11 @@ def _spans(text: Column, matches: Column, detector: Detector) -> Column:
     strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
     secrets = F.regexp_extract_all(text, F.lit(detector.pattern), detector.group)
     spans = F.zip_with(
-        F.arrays_zip(gaps.alias("gap"), secrets.alias("secret")),
+        F.arrays_zip(gaps.alias("gap"), matches.alias("match"), secrets.alias("secret")),
         _running_sums(strides, F.size(matches)),
         lambda found, end: F.struct(
             F.lit(detector.kind).alias("kind"),
+            (end - F.length(found["match"])).alias("match_start"),
             (end - F.length(found["secret"])).alias("start"),
             end.alias("end"),
             F.right(found["gap"], F.lit(_CUE_REACH)).rlike(detector.cue).alias("has_cue"),
