@@ -11,7 +11,8 @@ compared. There are two kinds of signature:
   nearly all of it goes into each, so hardly any keys share one without being near.
 
 Pieces are used unless there are so many keys of a length that their blocks would fill up, as with
-millions of IDs. A block that is crowded all the same, as when long keys share boilerplate, is split by
+millions of IDs. Those keys are left to ``operators.short_keys``, which makes their deletions only after the
+shuffle. A block that is crowded all the same, as when long keys share boilerplate, is split by
 what remains of its keys without the piece and their common start and end: by deletions if that is short,
 else by pieces again. Whatever stays crowded is cut into tiles, so no block is ever left to one task.
 
@@ -21,7 +22,7 @@ reports it, so the pairs need no shuffle at all.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import factorial, inf
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from tallyroll.functions import edits
 from tallyroll.functions.text import common_prefix_length, within_edits
 from tallyroll.operators.joins import LANES, in_tiles, join_skewed, lane_counts
+from tallyroll.operators.short_keys import ShortKeyJoin
 from tallyroll.operators.sizing import broadcast_limit, bytes_per_file, estimated_bytes, scanned_bytes, spread
 from tallyroll.session import run_together
 from tallyroll.storage.scratch import materialize
@@ -77,11 +79,15 @@ class Nearness:
 
 @dataclass(frozen=True)
 class _Blocking:
-    """The narrowest piece in use, the crowded blocks of each cut, and the most that the left side weighs."""
+    """The narrowest piece in use, the crowded blocks of each cut, and the most that the left side weighs.
+
+    Given ``short_keys``, that join takes the right keys that are too short for pieces.
+    """
 
     narrowest: int
     splits: Sequence[DataFrame] = ()
     left_bytes: float = inf
+    short_keys: ShortKeyJoin | None = None
 
 
 def near_pairs(
@@ -99,15 +105,20 @@ def near_pairs(
         lambda: _join(left, right, blocking, nearness, where, "inner"), lambda: _owns_pair(blocking, nearness)
     )
     # As a filter this would be moved into the join, which could then not be compiled.
-    return met.select(*columns, F.explode(F.when(is_owned, F.array(distance))).alias("distance"))
+    pairs = met.select(*columns, F.explode(F.when(is_owned, F.array(distance))).alias("distance"))
+    return pairs.unionByName(blocking.short_keys.near_pairs(left, right, where)) if blocking.short_keys else pairs
 
 
 def having_neighbour(
     left: DataFrame, right: DataFrame, nearness: Nearness, where: Column | None = None
 ) -> DataFrame:
     """The left rows that ``near_pairs`` would pair with anything, found without listing pairs."""
-    found = _join(left, right, _choose_blocking(left, right, nearness), nearness, where, "left_semi")
-    return found.select(*(F.col(f"{column}_1").alias(column) for column in left.columns)).distinct()
+    blocking = _choose_blocking(left, right, nearness)
+    found = _join(left, right, blocking, nearness, where, "left_semi")
+    found = found.select(*(F.col(f"{column}_1").alias(column) for column in left.columns))
+    if blocking.short_keys:
+        found = found.union(blocking.short_keys.having_neighbour(left, right, where))
+    return found.distinct()
 
 
 def lasting_signatures(keys: DataFrame, nearness: Nearness, to_probe: bool = False) -> DataFrame:
@@ -160,13 +171,19 @@ def _owns_pair(blocking: _Blocking, nearness: Nearness) -> Column:
 def _choose_blocking(left: DataFrame, right: DataFrame, nearness: Nearness) -> _Blocking:
     columns, is_left = [nearness.key, *nearness.within], F.col("_is_left")
     keys = left.select(*columns, F.lit(True).alias("_is_left")).union(right.select(*columns, F.lit(False)))
-    narrowest = _narrowest_piece(keys, nearness)
-    members, splits = _first_cut(keys, nearness, narrowest, is_left), []
+    blocking = _Blocking(_narrowest_piece(keys, nearness))
+    if blocking.narrowest > _NARROW_PIECE:
+        # The next width goes along, since most left keys of both would otherwise take part in both joins.
+        narrowest = min(blocking.narrowest + 1, _WIDE_PIECE)
+        longest = narrowest * (nearness.max_dist + 1) - 1
+        short_keys = ShortKeyJoin(nearness.key, nearness.max_dist, nearness.within, longest)
+        blocking = _Blocking(narrowest, short_keys=short_keys)
+    members, splits = _first_cut(_for_pieces(keys, blocking, is_left), nearness, blocking, is_left), []
     while True:
         counters = _full_counters(members, nearness, len(left.columns))
         overall, *full = counters.orderBy("_counter").take(2) or [{"_left_bytes": 0}]
         if not full or (blocks := _crowded_blocks(members, counters, nearness)).isEmpty():
-            return _Blocking(narrowest, splits, inf if splits else overall["_left_bytes"])
+            return replace(blocking, splits=splits, left_bytes=inf if splits else overall["_left_bytes"])
         members = materialize(join_skewed(members, blocks, ["_block"], "left_semi", spread_by=nearness.key))
         splits.append(materialize(_plan_splits(members, blocks, nearness, may_recut=len(splits) < _MAX_RECUTS)))
         members = _split(members, splits[-1].where(F.col("_how") == _RECUT), nearness, is_left, "inner")
@@ -189,9 +206,17 @@ def _narrowest_piece(keys: DataFrame, nearness: Nearness) -> int:
     return filled_up + 1 if filled_up else _NARROW_PIECE
 
 
-def _first_cut(rows: DataFrame, nearness: Nearness, narrowest: int, is_left: Column) -> DataFrame:
+def _for_pieces(rows: DataFrame, blocking: _Blocking, is_left: Column) -> DataFrame:
+    """Without the rows whose pairs are all found by the join of short keys."""
+    if not (short := blocking.short_keys):
+        return rows
+    return rows.where(F.length(short.key) + F.when(is_left, short.max_dist).otherwise(0) > short.longest)
+
+
+def _first_cut(rows: DataFrame, nearness: Nearness, blocking: _Blocking, is_left: Column) -> DataFrame:
     whole = {"_text": F.col(nearness.key), "_block": F.xxhash64(F.lit(0), *nearness.within), "_deletes": F.lit(False)}
-    return _cut(rows.dropna(subset=nearness.key).withColumns(whole), F.lit(True), nearness, narrowest, is_left)
+    cut = _cut(rows.dropna(subset=nearness.key).withColumns(whole), F.lit(True), nearness, blocking.narrowest, is_left)
+    return cut.where(~F.col("_deletes")) if blocking.short_keys else cut
 
 
 def _cut(rows: DataFrame, applies: Column, nearness: Nearness, narrowest: int, is_left: Column) -> DataFrame:
@@ -291,11 +316,11 @@ def _split(rows: DataFrame, splits: DataFrame, nearness: Nearness, is_left: Colu
 
 def _signatures(side: DataFrame, blocking: _Blocking, nearness: Nearness, is_left: bool) -> DataFrame:
     """The side's columns, what ``_owns_pair`` needs to know of how a signature came about, and the signature."""
-    suffix, rows = "_1" if is_left else "_2", side
+    suffix, rows = "_1" if is_left else "_2", _for_pieces(side, blocking, F.lit(is_left))
     if bytes_per_file(side) > _KEY_BYTES_PER_SMALL_FILE or blocking.splits or blocking.narrowest > _NARROW_PIECE:
-        rows = spread(side, nearness.key, *nearness.within, bytes_per_task=_KEY_BYTES_PER_TASK)
+        rows = spread(rows, nearness.key, *nearness.within, bytes_per_task=_KEY_BYTES_PER_TASK)
     rows = rows.withColumn("_bigrams", _bigram_bits(F.col(nearness.key)))
-    rows = _first_cut(rows, nearness, blocking.narrowest, F.lit(is_left)).withColumnRenamed("_place", "_place0")
+    rows = _first_cut(rows, nearness, blocking, F.lit(is_left)).withColumnRenamed("_place", "_place0")
     texts, places = [], ["_place0"]
     for depth, splits in enumerate(blocking.splits, start=1):
         texts, places = [*texts, f"_text{depth}"], [*places, f"_place{depth}"]
