@@ -18,6 +18,7 @@ from tallyroll.errors import require_columns
 from tallyroll.functions.identifiers import is_valid_id
 from tallyroll.functions.text import trim
 from tallyroll.operators.joins import join_skewed
+from tallyroll.operators.prefilter import split_by_keys
 from tallyroll.operators.sizing import is_small
 from tallyroll.storage.scratch import materialize
 from tallyroll.vocabulary import EMPTY_ANSWERS, KEEP_FIRST, KEEP_SECOND
@@ -130,7 +131,25 @@ def trace(
     records: DataFrame, by_id: DataFrame, by_name: DataFrame, only_invalid: bool = False
 ) -> DataFrame:
     """Run all three passes with the given decision and correction rules, keeping ``ID_BY_PASS``."""
-    return backfill(trace_decisions(records, by_id), by_name, only_invalid, sample_from=records)
+    reached, others = trace_in_parts(records, by_id, by_name, only_invalid)
+    return reached.unionByName(others)
+
+
+def trace_in_parts(
+    records: DataFrame, by_id: DataFrame, by_name: DataFrame, only_invalid: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``trace`` in two parts. The first has every entry that a rule with a target fits.
+
+    Where the rules are too many to broadcast, only that part is shuffled to meet them.
+    """
+    if is_small(by_id) and is_small(by_name):
+        traced = backfill(trace_decisions(records, by_id), by_name, only_invalid, sample_from=records)
+        return traced, traced.where(F.lit(False))
+    decided, others = split_by_keys(records, _effective(by_id).select(F.col("old_id").alias("id")))
+    others = others.withColumns(dict.fromkeys(ID_BY_PASS[:-1], F.col("id")))
+    named, others = split_by_keys(others, _effective(by_name).select(match_columns(by_name)))
+    reached = trace_decisions(decided, by_id).unionByName(named)
+    return backfill(reached, by_name, only_invalid, sample_from=records), others
 
 
 def without_trace(traced: DataFrame) -> DataFrame:
