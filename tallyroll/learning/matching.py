@@ -8,9 +8,11 @@ from tallyroll.learning.comparisons import TRAITS, compare, standardize, with_bo
 from tallyroll.learning.scorecard import score
 from tallyroll.operators.alerts import typo_pairs
 from tallyroll.operators.corrections import trim_cells
-from tallyroll.operators.joins import join_skewed
+from tallyroll.operators.joins import join_null_safe, reduce_by_key
 from tallyroll.operators.participants import id_counts
 from tallyroll.operators.people import assign_people, best_records, distinct_profiles, pairs_in_blocks
+from tallyroll.operators.prefilter import split_by_keys
+from tallyroll.operators.sizing import is_small
 from tallyroll.operators.typos import unordered_pair
 from tallyroll.storage.scratch import materialize
 from tallyroll.vocabulary import DIFFERENT_PEOPLE, KEEP_FIRST, KEEP_SECOND
@@ -42,8 +44,9 @@ def compare_typo_alerts(records: DataFrame) -> DataFrame:
     """Every typo alert, with the suspect's entry compared to the best record of the other ID."""
     alerts = materialize(typo_pairs(materialize(id_counts(records))))
     named = alerts.select(F.explode(F.array("id_1", "id_2")).alias("id")).distinct()
-    entries = join_skewed(records, named, ["id"], "left_semi", spread_by="row_ord")
-    best = best_records(entries, voted=["name", "birth_date", "sex", "town"])
+    # An ID that slips through the filter gets a profile which no alert asks for.
+    entries = join_null_safe(records, named, ["id"], "semi") if is_small(named) else split_by_keys(records, named)[0]
+    best = reduce_by_key(entries, "id", lambda rows: best_records(rows, voted=["name", "birth_date", "sex", "town"]))
     profiles = materialize(standardize(best.withColumn("key", F.col("id"))))
     keyed = alerts.withColumns({"key_1": F.col("id_1"), "key_2": F.col("id_2")})
     # Relatives are often issued consecutive numbers, so a different last digit is a kind of its own.

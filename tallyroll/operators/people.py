@@ -31,11 +31,14 @@ def best_records(records: DataFrame, voted: Sequence[str] = ("name", "birth_date
         {"name": blank_as_null("name"), "phone": blank_as_null(trim("phone"))}
     )
     dated_phone = F.when(F.col("phone").isNotNull(), F.struct("received_at", "row_ord", "phone"))
-    votes = cleaned.groupingSets([["id", column] for column in voted], "id", *voted).agg(
+    # Grouping sets would shuffle records again that are already partitioned by ID.
+    ballots, ballot = cleaned.withColumn("_ballot", F.explode(F.lit(list(range(len(voted)))))), F.col("_ballot")
+    choices = (F.when(ballot == number, F.col(column)).alias(column) for number, column in enumerate(voted))
+    votes = ballots.groupBy("id", ballot, *choices).agg(
         F.count("*").alias("votes"),
         F.min(roster_order()).alias("first"),
         F.max(dated_phone).alias("latest"),
-        F.when(F.grouping(voted[0]) == 0, F.count("*")).alias("occurrences"),
+        F.when(ballot == 0, F.count("*")).alias("occurrences"),
     )
 
     def winner(column: str) -> Column:

@@ -4,8 +4,10 @@ from collections.abc import Callable
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyroll.operators import corrections
+from tallyroll.learning import matching
+from tallyroll.operators import corrections, joins
 from tallyroll.sources.dataset import load_corrections, load_decisions, load_records
 from tallyroll.vocabulary import KEEP_FIRST, KEEP_SECOND
 from tests.support import correction_rows, decision_rows, roster_rows, rows, write_tables
@@ -59,3 +61,20 @@ def test_a_rule_fits_a_program_that_is_stored_in_another_type(spark, no_broadcas
     records = spark.sql("values (1L, 'ANA', 7L, '0') t(row_ord, name, source, id)")
     found = spark.sql("values ('ANA', 7, '12345') t(name, source, id)")
     assert rows(corrections.correct(records, load_decisions(spark, data_dir), found), "id") == [("12345",)]
+
+
+def test_rows_of_a_hot_key_are_not_gathered_in_one_task(spark, no_broadcast):
+    keys = spark.range(20_000, numPartitions=4).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("key"))
+    placed = joins.reduce_by_key(keys, "key", lambda part: part.groupBy("key", F.spark_partition_id()).count())
+    counts = rows(placed, "key", "count")
+    assert sum(count for _, count in counts) == 20_000
+    assert [count for key, count in counts if key is None] == [2500] * 4
+
+
+def test_only_the_entries_of_alerts_are_shuffled_to_be_compared(spark, no_broadcast, data_dir, monkeypatch):
+    alerts = spark.sql("values ('1000010', '1000011', 1L) t(id_1, id_2, distance)")
+    monkeypatch.setattr(matching, "typo_pairs", lambda _: alerts)
+    records = load_records(spark, data_dir)
+    found, shuffled = with_rows_shuffled(spark, lambda: rows(matching.compare_typo_alerts(records), "id_1", "slip"))
+    assert found == [("1000010", "last_character")]
+    assert ENTRIES <= shuffled < 1.25 * ENTRIES
