@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyroll.learning import matching
-from tallyroll.operators import corrections, joins
+from tallyroll.operators import corrections, joins, review_effect
+from tallyroll.plans import reports
 from tallyroll.sources.dataset import load_corrections, load_decisions, load_records
-from tallyroll.vocabulary import KEEP_FIRST, KEEP_SECOND
-from tests.support import correction_rows, decision_rows, roster_rows, rows, write_tables
+from tallyroll.vocabulary import CONFIRMED, KEEP_FIRST, KEEP_SECOND, PENDING
+from tests.support import bag, correction_rows, decision_rows, roster_rows, rows, write_tables
 
 ENTRIES = 4000
 
@@ -78,3 +79,11 @@ def test_only_the_entries_of_alerts_are_shuffled_to_be_compared(spark, no_broadc
     found, shuffled = with_rows_shuffled(spark, lambda: rows(matching.compare_typo_alerts(records), "id_1", "slip"))
     assert found == [("1000010", "last_character")]
     assert ENTRIES <= shuffled < 1.25 * ENTRIES
+
+
+def test_status_transitions_shuffles_entries_only_to_count_them(spark, no_broadcast, data_dir, monkeypatch):
+    monkeypatch.setattr(review_effect, "having_neighbour", lambda suspects, *_: suspects.limit(0))
+    found, shuffled = with_rows_shuffled(spark, lambda: rows(reports.status_transitions(spark, data_dir)))
+    moved = [("absent", CONFIRMED, 4), (CONFIRMED, "absent", 2), (PENDING, "absent", 2)]
+    assert bag(found) == bag([(CONFIRMED, CONFIRMED, ENTRIES - 4), *moved])
+    assert ENTRIES <= shuffled < 2.25 * ENTRIES
