@@ -2,7 +2,7 @@
 
 Null and each placeholder count as one ID, so a single ID may hold a large share of all entries and
 names. Entries are therefore first reduced per ID and name, and per ID and program. After that, only
-counts and the short list of programs are combined per ID.
+counts and the short list of programs are combined per ID. For an ordinary ID, one task does both.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions.identifiers import is_unverifiable
 from tallyroll.functions.ordering import join_in_order, roster_order
+from tallyroll.operators.joins import reduce_by_key
 from tallyroll.operators.ranking import with_position
 from tallyroll.vocabulary import (
     CONFIRMED,
@@ -47,12 +48,16 @@ def id_usage(records: DataFrame) -> DataFrame:
     ``first`` is where in roster order that first happens. A name's row counts 1 in ``name_count``
     and has no ``source``; a program's row counts its entries in ``occurrences``.
     """
-    is_name = F.grouping("name") == 0
-    return records.groupingSets([["id", "name"], ["id", "source"]], "id", "name", "source").agg(
+    is_name = F.col("_is_name")
+    # Grouping sets would shuffle records again that are already partitioned by ID.
+    twice = records.withColumn("_is_name", F.explode(F.lit([True, False])))
+    twice = twice.withColumns({"name": F.when(is_name, F.col("name")), "source": F.when(~is_name, F.col("source"))})
+    usage = twice.groupBy("id", "name", "source", is_name).agg(
         F.min(roster_order()).alias("first"),
         F.when(is_name, 0).otherwise(F.count("*")).alias("occurrences"),
         is_name.cast("long").alias("name_count"),
     )
+    return usage.drop("_is_name")
 
 
 def is_name_row() -> Column:
@@ -82,8 +87,9 @@ def roll_up(usage: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
-def participants_of(records: DataFrame) -> DataFrame:
-    return roll_up(id_usage(records))
+def participants_of(records: DataFrame, *extra: Column) -> DataFrame:
+    """The participant table, with any ``extra`` aggregates of ``roll_up``. Reads ``records`` up to three times."""
+    return reduce_by_key(records, "id", lambda entries: roll_up(id_usage(entries), *extra))
 
 
 def in_several_programs(participants: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.operators import alerts, edits, feedback
 from tallyroll.operators.joins import join_null_safe, join_skewed
-from tallyroll.operators.participants import count_names, names_of_ids, participants_of
+from tallyroll.operators.participants import count_names, id_usage, names_of_ids, participants_of, roll_up
 from tallyroll.operators.records import RECORD_COLUMNS, normalize
 from tallyroll.session import run_together
 from tallyroll.sources.dataset import (
@@ -101,7 +101,7 @@ def _recount(records: DataFrame, roster_edits: DataFrame) -> tuple[DataFrame, Da
     affected = materialize(replaced.select("id").union(roster_edits.select("id")).distinct())
     edited = edits.apply_edits(records, roster_edits)
     entries = join_skewed(edited, affected, ["id"], "left_semi", spread_by="row_ord", sample_from=records)
-    return affected, materialize(participants_of(entries))
+    return affected, materialize(roll_up(id_usage(entries)))
 
 
 def _with_change(recounted: DataFrame, unedited: DataFrame) -> DataFrame:

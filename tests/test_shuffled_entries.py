@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.learning import matching
 from tallyroll.operators import corrections, joins, review_effect
+from tallyroll.operators.participants import participants_of
 from tallyroll.plans import reports
 from tallyroll.sources.dataset import load_corrections, load_decisions, load_records
 from tallyroll.vocabulary import CONFIRMED, KEEP_FIRST, KEEP_SECOND, PENDING
@@ -64,6 +65,13 @@ def test_a_rule_fits_a_program_that_is_stored_in_another_type(spark, no_broadcas
     assert rows(corrections.correct(records, load_decisions(spark, data_dir), found), "id") == [("12345",)]
 
 
+def test_entries_of_ordinary_ids_are_shuffled_once_to_become_participants(spark, no_broadcast, data_dir):
+    records = load_records(spark, data_dir)
+    found, shuffled = with_rows_shuffled(spark, lambda: rows(participants_of(records)))
+    assert bag(found) == bag(rows(records.selectExpr("id", "name", "1 a", "source", "1 b", "1 c")))
+    assert ENTRIES <= shuffled < 1.25 * ENTRIES
+
+
 def test_rows_of_a_hot_key_are_not_gathered_in_one_task(spark, no_broadcast):
     keys = spark.range(20_000, numPartitions=4).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("key"))
     placed = joins.reduce_by_key(keys, "key", lambda part: part.groupBy("key", F.spark_partition_id()).count())
