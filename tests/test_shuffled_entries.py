@@ -1,6 +1,7 @@
 """How much of the rosters is shuffled and stored when nothing is small enough to broadcast."""
 
 from collections.abc import Callable
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
@@ -10,7 +11,9 @@ from tallyroll.learning import matching
 from tallyroll.operators import corrections, joins, review_effect
 from tallyroll.operators.participants import participants_of
 from tallyroll.plans import reports
+from tallyroll.session import changed_settings
 from tallyroll.sources.dataset import load_corrections, load_decisions, load_records
+from tallyroll.stages import Workspace
 from tallyroll.vocabulary import CONFIRMED, KEEP_FIRST, KEEP_SECOND, PENDING
 from tests.support import bag, correction_rows, decision_rows, roster_rows, rows, write_tables
 
@@ -89,6 +92,16 @@ def test_only_the_entries_of_alerts_are_shuffled_to_be_compared(spark, no_broadc
     assert ENTRIES <= shuffled < 1.25 * ENTRIES
 
 
+def test_stored_entries_are_packed_tighter_unless_the_session_names_a_codec(spark, data_dir, out_dir):
+    def stored_bytes() -> int:
+        stored = Workspace(spark, out_dir).records.replace(load_records(spark, data_dir))
+        return sum(Path(file.removeprefix("file:")).stat().st_size for file in stored.inputFiles())
+
+    with changed_settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        with_snappy = stored_bytes()
+    assert stored_bytes() < 0.75 * with_snappy
+
+
 def test_status_transitions_shuffles_entries_only_to_count_them(spark, no_broadcast, data_dir, monkeypatch):
     monkeypatch.setattr(review_effect, "having_neighbour", lambda suspects, *_: suspects.limit(0))
     found, shuffled = with_rows_shuffled(spark, lambda: rows(reports.status_transitions(spark, data_dir)))
