@@ -65,7 +65,10 @@ def split_rules(rules: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def judge(answers: DataFrame, rules: DataFrame, traced: DataFrame, spread_by: str) -> DataFrame:
-    """Fill in every ``outcome``, and add the ``entries`` that the answer's rule changes; repeats each show all."""
+    """Fill in every ``outcome``, and add the ``entries`` that the answer's rule changes; repeats each show all.
+
+    ``traced`` needs only the entries that a rule with a target fits.
+    """
     keys = _rule_keys(answers)
 
     def at_pass(pass_no: int) -> Column:
@@ -83,8 +86,10 @@ def judge(answers: DataFrame, rules: DataFrame, traced: DataFrame, spread_by: st
     reach = materialize(join_null_safe(rules.drop("new_id"), changed, keys, "left"))
     entries = F.col("entries")
     by_reach = F.when(F.col("targets") > 1, CONFLICT).when(entries.isNull(), UNMATCHED).when(entries == 0, NO_CHANGE)
+    is_open = F.col("outcome").isNull()
     return (
-        join_skewed(answers, reach, keys, spread_by=spread_by)
+        join_skewed(answers.where(is_open), reach, keys, spread_by=spread_by)
+        .unionByName(answers.where(~is_open), allowMissingColumns=True)
         .withColumn("outcome", F.coalesce("outcome", by_reach, F.lit(APPLIED)))
         .withColumn("entries", F.when(F.col("outcome") == APPLIED, entries).otherwise(0))
         .drop("targets", "is_unedited")

@@ -7,6 +7,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from tallyroll import stages
 from tallyroll.learning import matching
 from tallyroll.operators import corrections, joins, review_effect
 from tallyroll.operators.participants import participants_of
@@ -68,6 +69,17 @@ def test_a_rule_fits_a_program_that_is_stored_in_another_type(spark, no_broadcas
     assert rows(corrections.correct(records, load_decisions(spark, data_dir), found), "id") == [("12345",)]
 
 
+def test_a_receipt_shuffles_only_the_entries_that_were_answered(spark, no_broadcast, data_dir, out_dir):
+    sheets = (load(spark, data_dir).withColumn("record_no", F.lit(1)) for load in (load_decisions, load_corrections))
+    inputs = load_records(spark, data_dir), stages.ReturnedSheets(*sheets), Workspace(spark, out_dir)
+    receipt, shuffled = with_rows_shuffled(
+        spark, lambda: stages.correct_with_receipt(*inputs, strict=False, only_invalid=False)
+    )
+    counted = rows(receipt.where("sheet_rows > 0"), "sheet", "outcome", "sheet_rows", "entries_changed")
+    assert sorted(counted) == [("corrections", "applied", 2, 2), ("decisions", "applied", 4, 3)]
+    assert 0 < shuffled < ENTRIES / 4
+
+
 def test_entries_of_ordinary_ids_are_shuffled_once_to_become_participants(spark, no_broadcast, data_dir):
     records = load_records(spark, data_dir)
     found, shuffled = with_rows_shuffled(spark, lambda: rows(participants_of(records)))
