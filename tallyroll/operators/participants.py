@@ -5,7 +5,7 @@ names. Entries are therefore first reduced per ID and name, and per ID and progr
 counts and the short list of programs are combined per ID. For an ordinary ID, one task does both.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyroll.functions.identifiers import is_unverifiable
@@ -118,6 +118,17 @@ def classify(participants: DataFrame, alerts: DataFrame | None = None) -> DataFr
     return marked.withColumn("status", status(F.col("id_1").isNotNull())).drop("id_1")
 
 
+def classify_in_order(participants: DataFrame, alerts: DataFrame | None = None) -> DataFrame:
+    """As ``classify``, in ``report_order``. The flagged IDs ride along in the sort, which spares a join's shuffle."""
+    if alerts is None:
+        return classify(participants).orderBy(report_order())
+    flagged = alerts.select(F.col("id_1").alias("id")).distinct().withColumn("_is_flag", F.lit(True))
+    both = participants.withColumn("_is_flag", F.lit(False)).unionByName(flagged, allowMissingColumns=True)
+    is_flagged = F.bool_or("_is_flag").over(Window.partitionBy("id"))
+    marked = both.repartitionByRange(report_order()).withColumn("status", status(is_flagged))
+    return marked.where(~F.col("_is_flag")).drop("_is_flag").orderBy(report_order())
+
+
 def name_slice() -> Column:
     """The stretch of ``NAMES_PER_SLICE`` roster rows in which a name first appears."""
     return F.col("first") - F.pmod("first", NAMES_PER_SLICE)

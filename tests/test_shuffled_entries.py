@@ -15,7 +15,8 @@ from tallyroll.plans import reports
 from tallyroll.session import changed_settings
 from tallyroll.sources.dataset import load_corrections, load_decisions, load_records
 from tallyroll.stages import Workspace
-from tallyroll.vocabulary import CONFIRMED, KEEP_FIRST, KEEP_SECOND, PENDING
+from tallyroll.storage.scratch import materialize
+from tallyroll.vocabulary import CONFIRMED, IN_REVIEW, KEEP_FIRST, KEEP_SECOND, PENDING
 from tests.support import bag, correction_rows, decision_rows, roster_rows, rows, write_tables
 
 ENTRIES = 4000
@@ -104,6 +105,16 @@ def test_only_the_entries_of_alerts_are_shuffled_to_be_compared(spark, no_broadc
     assert ENTRIES <= shuffled < 1.25 * ENTRIES
 
 
+def test_participants_are_shuffled_once_to_be_classified_and_sorted(spark, no_broadcast, data_dir, out_dir):
+    participants, workspace = materialize(participants_of(load_records(spark, data_dir))), Workspace(spark, out_dir)
+    alerts = spark.sql("values ('11111'), ('11111'), ('98765'), ('0'), (null) t(id_1)")
+    _, shuffled = with_rows_shuffled(spark, lambda: stages.report(participants, alerts, workspace))
+    doubtful = {"11111": IN_REVIEW, "0": PENDING, None: PENDING}
+    expected = [(*row, doubtful.get(row[0], CONFIRMED)) for row in rows(participants)]
+    assert bag(rows(workspace.participants.read())) == bag(expected)
+    assert ENTRIES <= shuffled < 1.25 * ENTRIES
+
+
 def test_stored_entries_are_packed_tighter_unless_the_session_names_a_codec(spark, data_dir, out_dir):
     def stored_bytes() -> int:
         stored = Workspace(spark, out_dir).records.replace(load_records(spark, data_dir))
