@@ -131,3 +131,12 @@ def test_status_transitions_shuffles_entries_only_to_count_them(spark, no_broadc
     moved = [("absent", CONFIRMED, 4), (CONFIRMED, "absent", 2), (PENDING, "absent", 2)]
     assert bag(found) == bag([(CONFIRMED, CONFIRMED, ENTRIES - 4), *moved])
     assert ENTRIES <= shuffled < 2.25 * ENTRIES
+
+
+def test_an_audit_shuffles_the_names_of_unshared_ids_once(spark, no_broadcast, data_dir, out_dir, monkeypatch):
+    no_typos = spark.sql("values ('', '', '', 1L, '') t(id_1, id_2, names, distance, alert_type)").limit(0)
+    monkeypatch.setattr(stages, "typo_alerts", lambda _: no_typos)
+    records, workspace = load_records(spark, data_dir).replace("44444", "11111", "id"), Workspace(spark, out_dir)
+    _, shuffled = with_rows_shuffled(spark, lambda: stages.audit(records, workspace))
+    assert rows(workspace.alerts.read(), "id_1", "names") == [("11111", "ANA | LUZ")]
+    assert ENTRIES <= shuffled < 1.25 * ENTRIES
