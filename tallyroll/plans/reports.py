@@ -11,13 +11,11 @@ from tallyroll.operators.participants import (
     classify,
     count_names,
     id_counts,
-    id_usage,
     in_one_program,
     in_several_programs,
     names_of_ids,
     participants_of,
     report_order,
-    roll_up,
 )
 from tallyroll.operators.ranking import sorted_with_position
 from tallyroll.operators.records import normalize
@@ -82,8 +80,8 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 @frees_scratch
 def program_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each program's unique participants, those that only it reached, and their statuses."""
-    usage = id_usage(load_spread_records(spark, data_dir))
-    return programs.reach(_audited(roll_up(usage, programs.attendance())))
+    participants = participants_of(load_spread_records(spark, data_dir), programs.attendance())
+    return programs.reach(_audited(participants))
 
 
 @frees_scratch

@@ -140,3 +140,10 @@ def test_an_audit_shuffles_the_names_of_unshared_ids_once(spark, no_broadcast, d
     _, shuffled = with_rows_shuffled(spark, lambda: stages.audit(records, workspace))
     assert rows(workspace.alerts.read(), "id_1", "names") == [("11111", "ANA | LUZ")]
     assert ENTRIES <= shuffled < 1.25 * ENTRIES
+
+
+def test_program_reach_shuffles_entries_once(spark, no_broadcast, data_dir, monkeypatch):
+    monkeypatch.setattr(reports, "ids_in_review", lambda ids: ids.selectExpr("id AS id_1").limit(0))
+    found, shuffled = with_rows_shuffled(spark, lambda: rows(reports.program_reach(spark, data_dir)))
+    assert sorted(row[:2] for row in found) == [("Base 1", ENTRIES - 1), ("Base 2", 1)]
+    assert ENTRIES <= shuffled < 1.25 * ENTRIES
