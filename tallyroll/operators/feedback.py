@@ -17,7 +17,7 @@ from tallyroll.operators.corrections import (
     with_replacement,
 )
 from tallyroll.operators.joins import join_null_safe, join_skewed
-from tallyroll.operators.participants import classify, id_counts, id_usage, roll_up
+from tallyroll.operators.participants import classify, id_counts, participants_of
 from tallyroll.operators.programs import attendance
 from tallyroll.operators.records import stack, unidentified
 from tallyroll.storage.scratch import materialize
@@ -107,7 +107,7 @@ def progress_by_program(
 
     An ID is answered by any decision that names it, and an entry by one valid ID for its name.
     """
-    participants = materialize(roll_up(id_usage(records), attendance()))
+    participants = materialize(participants_of(records, attendance()))
     named = trim_cells(decisions).where(F.col("decision") != "")
     decided = named.select(F.explode(F.array(*ALERT_KEYS)).alias("id"), F.lit(1).alias("ids_decided"))
     ids = (

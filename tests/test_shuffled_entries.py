@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyroll import stages
 from tallyroll.learning import matching
-from tallyroll.operators import corrections, joins, review_effect
+from tallyroll.operators import corrections, feedback, joins, review_effect
 from tallyroll.operators.participants import participants_of
-from tallyroll.plans import reports
+from tallyroll.plans import reports, review
 from tallyroll.session import changed_settings
 from tallyroll.sources.dataset import load_corrections, load_decisions, load_records
 from tallyroll.stages import Workspace
@@ -147,3 +147,10 @@ def test_program_reach_shuffles_entries_once(spark, no_broadcast, data_dir, monk
     found, shuffled = with_rows_shuffled(spark, lambda: rows(reports.program_reach(spark, data_dir)))
     assert sorted(row[:2] for row in found) == [("Base 1", ENTRIES - 1), ("Base 2", 1)]
     assert ENTRIES <= shuffled < 1.25 * ENTRIES
+
+
+def test_review_progress_shuffles_entries_once(spark, no_broadcast, data_dir, monkeypatch):
+    monkeypatch.setattr(feedback, "ids_in_review", lambda ids: ids.selectExpr("id AS id_1").limit(0))
+    found, shuffled = with_rows_shuffled(spark, lambda: rows(review.review_progress(spark, data_dir)))
+    assert found == [("Base 1", 0, 0, 2, 1)]
+    assert ENTRIES <= shuffled < 1.25 * ENTRIES
