@@ -7,6 +7,8 @@ from collections.abc import Iterator
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _CANDIDATES_AT_ONCE = 2**18
 
@@ -15,7 +17,7 @@ _FIRST_REACH = 16
 
 
 def candidate_pairs(
-    keys: list[str],
+    keys: pa.Array,
     is_left: np.ndarray,
     group: np.ndarray,
     depth: np.ndarray,
@@ -26,15 +28,17 @@ def candidate_pairs(
     """Batches of left positions, right positions, and whether the search stopped there, having ``enough``.
 
     A row's ``group`` stands for the first ``depth`` characters of its variants, with ``deleted`` more among them.
+    Equal keys are only sure to be paired in the group that they reach without a deletion.
     """
-    width = max(map(len, keys)) + max_dist + 1
-    characters = np.array(keys, f"U{width}").view(np.uint32).reshape(-1, width)
-    low_bytes = np.ascontiguousarray(characters.T, np.uint8)
+    encoded = keys.dictionary_encode()
+    codes = encoded.indices.to_numpy()
+    characters = _characters(encoded.dictionary, max_dist + 1)[codes]
+    low_bytes = np.ascontiguousarray(characters.astype(np.uint8).T)
     mask = (1 << len(keys).bit_length()) - 1
-    probes, known = (
-        _variants(characters, np.flatnonzero(side), group, depth + deleted, max_dist - deleted, mask)
-        for side in (is_left, ~is_left)
-    )
+    shared = _shared(_variants(characters, group, depth + deleted, max_dist - deleted, mask), codes, mask)
+    whole = (group + codes.astype(np.int64) * (mask + 1)) & ~mask | np.arange(len(keys))
+    variants = np.sort(np.concatenate([shared, whole[deleted == 0]]))
+    probes, known = (variants[side[variants & mask]] for side in (is_left, ~is_left))
     first = np.searchsorted(known, probes & ~mask)
     count = np.searchsorted(known, probes | mask, "right") - first
     order = np.sort((probes & mask) << 32 | np.arange(len(probes)))
@@ -59,26 +63,45 @@ def candidate_pairs(
         reach *= 4
 
 
-def _variants(
-    characters: np.ndarray, rows: np.ndarray, group: np.ndarray, used: np.ndarray, spare: np.ndarray, mask: int
-) -> np.ndarray:
+def _characters(keys: pa.Array, padding: int) -> np.ndarray:
+    """A row of code points for each key, with at least ``padding`` zeros at its end."""
+    try:
+        keys.validate(full=True)
+    except pa.ArrowInvalid:
+        keys = pa.array([key.decode(errors="replace") for key in keys.cast(pa.binary()).to_pylist()])
+    width = pc.max(pc.utf8_length(keys)).as_py() + padding
+    padded = pa.ListArray.from_arrays([0, len(keys)], pc.utf8_rpad(keys.cast(pa.string()), width, "\0"))
+    text = pc.binary_join(padded, "")[0].as_py()
+    return np.frombuffer(text.encode("utf-32-le"), "<u4").reshape(-1, width)
+
+
+def _variants(characters: np.ndarray, group: np.ndarray, used: np.ndarray, spare: np.ndarray, mask: int) -> np.ndarray:
     """Sorted hashes of what up to ``spare`` deletions leave after the ``used`` characters, the row under ``mask``."""
     width = characters.shape[1]
     factors = np.random.default_rng(0).integers(-(2**63), 2**63, width)
-    lengths = ((characters[rows] != 0) * np.arange(1, width + 1, dtype=np.int16)).max(1)
-    shapes = (used[rows].astype(np.int64) * width + spare[rows]) * width + lengths
+    lengths = ((characters != 0) * np.arange(1, width + 1, dtype=np.int16)).max(1)
+    shapes = (used.astype(np.int64) * width + spare) * width + lengths
     hashes = [np.empty(0, np.int64)]
     for shape in _distinct(shapes):
-        alike = rows[shapes == shape]
+        alike = np.flatnonzero(shapes == shape)
         rest = characters[alike, used[alike[0]] : shape % width].astype(np.int64)
-        places = range(rest.shape[1])
-        gaps = [gap for size in range(spare[alike[0]] + 1) for gap in combinations(places, size)]
-        kept = np.array([[place not in gap for place in places] for gap in gaps], bool)
+        gaps = [gap for size in range(spare[alike[0]] + 1) for gap in combinations(range(rest.shape[1]), size)]
+        kept = np.ones((len(gaps), rest.shape[1]), bool)
+        kept.put([at * rest.shape[1] + place for at, gap in enumerate(gaps) for place in gap], False)
         hashed = rest @ (factors[kept.cumsum(1) - 1] * kept).T + group[alike, None]
         hashes.append((hashed & ~mask | alike[:, None]).ravel())
     return _distinct(np.concatenate(hashes))
 
 
+def _shared(variants: np.ndarray, codes: np.ndarray, mask: int) -> np.ndarray:
+    """Those of the sorted ``variants`` that keys with different ``codes`` have. Most belong to one key alone."""
+    hashes, owners = variants & ~mask, codes[variants & mask]
+    common = _distinct(hashes[1:][(hashes[1:] == hashes[:-1]) & (owners[1:] != owners[:-1])])
+    first, end = np.searchsorted(hashes, common), np.searchsorted(hashes, common, "right")
+    count = end - first
+    return variants[np.repeat(end - np.cumsum(count), count) + np.arange(count.sum())]
+
+
 def _may_be_near(first: np.ndarray, second: np.ndarray, max_dist: int) -> np.ndarray:
     """The diagonal band of Levenshtein's table, for the pair of keys in each column at once."""
     shifts = range(-max_dist, max_dist + 1)

@@ -4,6 +4,7 @@ Near keys share a deletion variant, and so they share its start. The dozens of v
 different starts: ten of three characters, for two edits. The key is sent to the *group* of each start, and only
 there are the variants made and matched. A group that is too large for a task, as when keys share a prefix, is
 divided by one more character until it fits. Of the groups in which two keys meet, one owns the pair.
+The keys that go from one task to another travel together, in compressed parcels.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,19 +16,23 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.functions import deletions, edits
+from tallyroll.functions import deletions, edits, packing
 from tallyroll.functions.text import within_edits
 from tallyroll.operators.sizing import use_all_cores
 from tallyroll.storage.scratch import materialize
 
 # The matcher travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(deletions)
+cloudpickle.register_pickle_by_value(packing)
 
 _FIRST_DEPTH = 3
 
 # A group with more variants than the first is divided. Small groups share a bucket, and buckets a task.
 _MOST_GROUP_VARIANTS, _BUCKET_VARIANTS, _TASK_VARIANTS = 2**23, 2**18, 2**23
 
+# A task holds this much of its keys before it packs them.
+_BYTES_PACKED_AT_ONCE = 64 * 2**20
+
 # The sample only decides how groups are divided and dealt to tasks; every key takes part in the join.
 _SAMPLE_FRACTION = 0.005
 
@@ -49,7 +54,8 @@ class ShortKeyJoin:
 
     def near_pairs(self, left: DataFrame, right: DataFrame, where: Column | None) -> DataFrame:
         first, second = F.col(f"{self.key}_1"), F.col(f"{self.key}_2")
-        kept = F.when(first == second, first).otherwise(edits.unedited_characters(first, second, self.max_dist))
+        start_alike = F.left(first, F.col("_depth")) == F.left(second, F.col("_depth"))
+        kept = F.when(start_alike, first).otherwise(edits.unedited_characters(first, second, self.max_dist))
         start = F.rpad(kept, F.col("_depth"), _PADDING)
         is_owned = F.xxhash64(start, *(f"{column}_1" for column in self.within)) == F.col("_group")
         distance = F.array(F.levenshtein(first, second, self.max_dist).cast("long"))
@@ -90,25 +96,31 @@ class ShortKeyJoin:
         of_right = [f"{column}_2" for column in right.columns]
         keys = self._side(left, 1).unionByName(self._side(right, 2), allowMissingColumns=True)
         stored_as = {name: "_key" if name in (key_1, key_2) else name for name in (*of_left, *of_right)}
+        divided, variants = self._plan(keys)
+        tasks = max(ceil(variants / _TASK_VARIANTS), left.sparkSession.sparkContext.defaultParallelism)
+        buckets_per_task = ceil(variants / tasks / _BUCKET_VARIANTS)
 
-        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            bucket = pa.concat_batches(list(batches))
-            texts = [key.decode(errors="replace") for key in bucket["_key"].cast(pa.binary()).to_numpy(False)]
-            placement = (bucket[name].to_numpy(False) for name in _PLACEMENT)
-            for firsts, seconds, stopped in deletions.candidate_pairs(texts, *placement, max_dist, enough):
-                taken = {name: bucket[stored_as[name]].take(firsts) for name in of_left}
-                taken |= {name: bucket[stored_as[name]].take(seconds) for name in of_right}
-                yield pa.record_batch({**taken, "_stopped": pa.array(stopped)})
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in packing.gathered(batches, _BYTES_PACKED_AT_ONCE):
+                buckets = rows["_group"].to_numpy() % (tasks * buckets_per_task)
+                for task, part in packing.in_ranges(rows, buckets, buckets_per_task):
+                    yield pa.record_batch({"_task": pa.array([task], "int32"), "_parcel": [packing.pack(part, "_key")]})
 
-        divided, variants = self._plan(keys)
-        grouped = self._in_groups(use_all_cores(keys, "_key"), divided).select(
-            *dict.fromkeys([*stored_as.values(), *_PLACEMENT]),
-            F.pmod("_group", F.lit(ceil(variants / _BUCKET_VARIANTS))).alias("_bucket"),
-        )
+        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = packing.unpack(parcel for batch in batches for parcel in batch["_parcel"].to_pylist())
+            for _, bucket in packing.in_ranges(rows, rows["_group"].to_numpy() % buckets_per_task, 1):
+                placement = (bucket[name].to_numpy(False) for name in _PLACEMENT)
+                for firsts, seconds, stopped in deletions.candidate_pairs(bucket["_key"], *placement, max_dist, enough):
+                    taken = {name: bucket[stored_as[name]].take(firsts) for name in of_left}
+                    taken |= {name: bucket[stored_as[name]].take(seconds) for name in of_right}
+                    yield pa.record_batch({**taken, "_stopped": pa.array(stopped)})
+
+        columns = dict.fromkeys([*stored_as.values(), *_PLACEMENT])
+        grouped = self._in_groups(use_all_cores(keys, "_key"), divided).select(*columns)
         paired = [F.col(stored).alias(name) for name, stored in stored_as.items()]
         schema = grouped.select(*paired, F.lit(True).alias("_stopped")).schema.toNullable()
-        tasks = max(ceil(variants / _TASK_VARIANTS), left.sparkSession.sparkContext.defaultParallelism)
-        return grouped.repartition(tasks, "_bucket").groupBy("_bucket").applyInArrow(match, schema)
+        parcels = grouped.mapInArrow(send, "_task int, _parcel binary")
+        return parcels.repartitionById(tasks, F.col("_task")).groupBy("_task").applyInArrow(match, schema)
 
     def _side(self, side: DataFrame, number: int) -> DataFrame:
         for column in self.within:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyroll.operators import edit_distance, short_keys
 from tallyroll.operators.edit_distance import Nearness, having_neighbour, near_pairs
 from tallyroll.operators.short_keys import ShortKeyJoin
+from tallyroll.session import changed_settings
 from tests.support import bag, rows
 from tests.test_edit_distance import ALL_SHORT_KEYS, compare_all, keys, with_slips
 
@@ -70,3 +71,29 @@ def test_pairs_stay_within_their_group_and_carry_their_columns(spark):
     side = spark.sql("values ('ANA', 1, 1), ('ANNA', 1, 2), ('ANA', 2, 3), ('ANA', null, 4) t(key, day, n)")
     found = ShortKeyJoin("key", 2, ["day"], 8).near_pairs(side, side, F.col("n_1") <= F.col("n_2"))
     assert sorted(rows(found, "n_1", "n_2", "distance")) == [(1, 1, 0), (1, 2, 1), (2, 2, 0), (3, 3, 0)]
+
+
+def test_keys_are_shuffled_in_compressed_parcels(spark, no_broadcast):
+    values = [str(number) for number in random.Random(3).sample(range(10**10, 10**11), 10_000)]
+    side, before = keys(spark, values), shuffle_files(spark)
+    found = ShortKeyJoin("key", 2, (), 11).near_pairs(side, side, None)
+    assert bag(row[:1] for row in rows(found) if row[2] == 0) == bag(zip(values))
+    assert 0 < sum(file.stat().st_size for file in shuffle_files(spark) - before) < 250 * len(values)
+
+
+def test_no_key_is_lost_between_many_parcels_and_buckets(spark, monkeypatch):
+    monkeypatch.setattr(short_keys, "_SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(short_keys, "_BUCKET_VARIANTS", 200)
+    monkeypatch.setattr(short_keys, "_BYTES_PACKED_AT_ONCE", 5000)
+    values = [str(number) for number in random.Random(4).sample(range(10**5), 300)]
+    left, right = values[:200], values[100:]
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        found = rows(ShortKeyJoin("key", 2, (), 8).near_pairs(keys(spark, left), keys(spark, right), None))
+    assert bag(found) == compare_all(left, right, 2)
+
+
+def test_a_key_that_is_not_valid_text_keeps_its_neighbours(spark):
+    # The damaged key is made up for the test.
+    side = spark.sql("values ('12345'), (cast(x'3132ff3435' as string)) t(key)")
+    found = ShortKeyJoin("key", 2, (), 8).near_pairs(side, side, None)
+    assert sorted(rows(found, "distance")) == [(0,), (0,), (1,), (1,)]
