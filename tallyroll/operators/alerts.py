@@ -5,6 +5,8 @@ close IDs that are both seen once give two alerts, so that neither passes as con
 alert pairs an ID with itself when it has been used under several names.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +34,15 @@ def with_several_names(participants: DataFrame) -> DataFrame:
     return participants.where(F.col("name_count") > 1)
 
 
-def typo_pairs(counts: DataFrame, max_dist: int = MAX_TYPO_EDITS) -> DataFrame:
-    """``id_1``, ``id_2`` and ``distance`` of every typo alert, from stored IDs and occurrences."""
-    suspects, known = seen_once(counts).select("id"), counts.select("id")
+def typo_pairs(
+    counts: DataFrame, max_dist: int = MAX_TYPO_EDITS, *, of_suspect: Sequence[str] = (), of_target: Sequence[str] = ()
+) -> DataFrame:
+    """``id_1``, ``id_2`` and ``distance`` of every typo alert, from stored IDs and occurrences.
+
+    The small columns ``of_suspect`` and ``of_target`` come along, suffixed likewise. Unlike ``describe_side``
+    this shuffles no alert, and alerts grow faster than the IDs do.
+    """
+    suspects, known = seen_once(counts).select("id", *of_suspect), counts.select("id", *of_target)
     return near_pairs(suspects, known, Nearness("id", max_dist), ids_differ())
 
 

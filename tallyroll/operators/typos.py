@@ -54,14 +54,12 @@ def most_urgent(records: DataFrame, decisions: DataFrame, per_program: int) -> D
     """Each program's first undecided typo alerts: the closest, then those with the best-known target."""
     counts = _counts_with_program(records)
     decided = trim_cells(decisions).where(F.col("decision") != "")
-    undecided = (
-        typo_pairs(counts)
-        .withColumn("pair", unordered_pair())
-        .join(decided.select(unordered_pair().alias("pair")).distinct(), "pair", "left_anti")
-    )
-    alerts = describe_side(undecided, seen_once(counts).select("id", "source"), 1)
-    alerts = describe_side(alerts, counts.select("id", "occurrences"), 2).withColumnsRenamed(
-        {"source_1": "source", "occurrences_2": "target_entries"}
+    # Spark would move an anti join into the search, where a pair still has a row for each signature that it shares.
+    alerts = (
+        typo_pairs(counts, of_suspect=["source"], of_target=["occurrences"])
+        .join(decided.select(unordered_pair().alias("pair")).distinct(), unordered_pair() == F.col("pair"), "left")
+        .where(F.col("pair").isNull())
+        .withColumnsRenamed({"source_1": "source", "occurrences_2": "target_entries"})
     )
     # Spark cuts each task's rows to the limit before the shuffle, so a large program is no burden.
     order = Window.partitionBy("source").orderBy("distance", F.desc("target_entries"), "id_1", "id_2")
