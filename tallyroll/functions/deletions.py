@@ -1,9 +1,9 @@
-"""Pairing the keys of one bucket by their deletion variants, inside a task. See ``operators.short_keys``.
+"""Grouping and pairing keys by their deletion variants, inside a task. See ``operators.short_keys``.
 
 Keys count as followed by any number of zero characters. A pair too many may come out, but never one too few.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -15,6 +15,34 @@ _CANDIDATES_AT_ONCE = 2**18
 # Where a few neighbours are enough, a variant first meets only this many others.
 _FIRST_REACH = 16
 
+_HASH_FACTOR = 0x5851F42D4C957F2D
+
+
+def in_groups(
+    batches: Iterable[pa.RecordBatch], max_dist: int, first_depth: int, divided: Sequence[Sequence[int]]
+) -> Iterator[pa.RecordBatch]:
+    """One row for each ``_start`` that a ``_key``'s variants have, with the fewest characters ``_deleted`` to get it.
+
+    A start is ``_depth`` characters in UTF-32, which are hashed into the row's ``_group``. It has ``first_depth``
+    of them, and one more each time that its group is among those ``divided`` at that depth.
+    """
+    for keys in filter(len, batches):
+        characters = _characters(keys["_key"], first_depth + len(divided) + max_dist)
+        count = len(keys)
+        starts = [np.arange(count), keys["_group"].to_numpy(), np.empty((count, 0), "u4"), np.zeros(count, np.int32)]
+        for depth in range(1, first_depth + len(divided) + 1):
+            starts = _lengthened(characters, *starts, max_dist)
+            if depth < first_depth:
+                continue
+            goes_on = np.isin(starts[1], np.array([*divided, []][depth - first_depth], np.int64))
+            row, group, start, deleted = (column[~goes_on] for column in starts)
+            starts = [column[goes_on] for column in starts]
+            encoded = pa.py_buffer(start.astype(">u4").tobytes())
+            texts = pa.Array.from_buffers(pa.binary(4 * depth), len(row), [None, encoded])
+            placement = {"_group": group, "_start": texts.cast(pa.binary()), "_depth": np.full_like(deleted, depth)}
+            carried = {name: keys[name].take(row) for name in keys.schema.names}
+            yield pa.record_batch({**carried, **placement, "_deleted": deleted})
+
 
 def candidate_pairs(
     keys: pa.Array,
@@ -75,6 +103,24 @@ def _characters(keys: pa.Array, padding: int) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4").reshape(-1, width)
 
 
+def _lengthened(
+    characters: np.ndarray, row: np.ndarray, group: np.ndarray, start: np.ndarray, deleted: np.ndarray, max_dist: int
+) -> list[np.ndarray]:
+    """Each start with each different character that the remaining deletions can bring next."""
+    longer = []
+    for skipped in range(max_dist + 1):
+        able = np.flatnonzero(deleted + skipped <= max_dist)
+        at = row[able] * characters.shape[1] + start.shape[1] + deleted[able]
+        following, is_new = characters.take(at + skipped), np.ones(len(able), bool)
+        for fewer in range(skipped):
+            is_new &= characters.take(at + fewer) != following
+        able, following = able[is_new], following[is_new]
+        mixed = (group[able] ^ following) * _HASH_FACTOR
+        lengthened = np.column_stack([start.take(able, 0), following])
+        longer.append((row[able], mixed ^ mixed >> 32, lengthened, deleted[able] + skipped))
+    return [np.concatenate(column) for column in zip(*longer, strict=True)]
+
+
 def _variants(characters: np.ndarray, group: np.ndarray, used: np.ndarray, spare: np.ndarray, mask: int) -> np.ndarray:
     """Sorted hashes of what up to ``spare`` deletions leave after the ``used`` characters, the row under ``mask``."""
     width = characters.shape[1]

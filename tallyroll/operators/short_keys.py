@@ -7,8 +7,9 @@ divided by one more character until it fits. Of the groups in which two keys mee
 The keys that go from one task to another travel together, in compressed parcels.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 
 import pyarrow as pa
@@ -56,13 +57,12 @@ class ShortKeyJoin:
         first, second = F.col(f"{self.key}_1"), F.col(f"{self.key}_2")
         start_alike = F.left(first, F.col("_depth")) == F.left(second, F.col("_depth"))
         kept = F.when(start_alike, first).otherwise(edits.unedited_characters(first, second, self.max_dist))
-        start = F.rpad(kept, F.col("_depth"), _PADDING)
-        is_owned = F.xxhash64(start, *(f"{column}_1" for column in self.within)) == F.col("_group")
+        is_owned = F.encode(F.rpad(kept, F.col("_depth"), _PADDING), "UTF-32") == F.col("_start")
         distance = F.array(F.levenshtein(first, second, self.max_dist).cast("long"))
         return (
             self._candidates(left, right)
             .withColumn("distance", F.explode(F.when(self._is_match(where) & is_owned, distance)))
-            .drop("_group", "_depth", "_stopped")
+            .drop("_start", "_depth", "_stopped")
         )
 
     def having_neighbour(self, left: DataFrame, right: DataFrame, where: Column | None) -> DataFrame:
@@ -88,20 +88,21 @@ class ShortKeyJoin:
         return matches & within_edits(f"{self.key}_1", f"{self.key}_2", self.max_dist)
 
     def _candidates(self, left: DataFrame, right: DataFrame, enough: int | None = None) -> DataFrame:
-        """Both sides' suffixed columns for the pairs that may be near, once for each ``_group`` that they share."""
+        """Both sides' suffixed columns for the pairs that may be near, once for each ``_start`` that they share."""
         max_dist, key_1, key_2 = self.max_dist, f"{self.key}_1", f"{self.key}_2"
         left = left.where(F.length(self.key) <= self.longest + max_dist)
         right = right.where(F.length(self.key) <= self.longest)
-        of_left = [*(f"{column}_1" for column in left.columns), "_group", "_depth"]
+        of_left = [*(f"{column}_1" for column in left.columns), "_start", "_depth"]
         of_right = [f"{column}_2" for column in right.columns]
         keys = self._side(left, 1).unionByName(self._side(right, 2), allowMissingColumns=True)
         stored_as = {name: "_key" if name in (key_1, key_2) else name for name in (*of_left, *of_right)}
         divided, variants = self._plan(keys)
         tasks = max(ceil(variants / _TASK_VARIANTS), left.sparkSession.sparkContext.defaultParallelism)
         buckets_per_task = ceil(variants / tasks / _BUCKET_VARIANTS)
+        in_groups = self._grouping(divided)
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in packing.gathered(batches, _BYTES_PACKED_AT_ONCE):
+            for rows in packing.gathered(in_groups(batches), _BYTES_PACKED_AT_ONCE):
                 buckets = rows["_group"].to_numpy() % (tasks * buckets_per_task)
                 for task, part in packing.in_ranges(rows, buckets, buckets_per_task):
                     yield pa.record_batch({"_task": pa.array([task], "int32"), "_parcel": [packing.pack(part, "_key")]})
@@ -115,11 +116,10 @@ class ShortKeyJoin:
                     taken |= {name: bucket[stored_as[name]].take(seconds) for name in of_right}
                     yield pa.record_batch({**taken, "_stopped": pa.array(stopped)})
 
-        columns = dict.fromkeys([*stored_as.values(), *_PLACEMENT])
-        grouped = self._in_groups(use_all_cores(keys, "_key"), divided).select(*columns)
+        grouped = keys.withColumns({"_start": F.lit(b""), "_depth": F.lit(0)})
         paired = [F.col(stored).alias(name) for name, stored in stored_as.items()]
         schema = grouped.select(*paired, F.lit(True).alias("_stopped")).schema.toNullable()
-        parcels = grouped.mapInArrow(send, "_task int, _parcel binary")
+        parcels = self._seeded(use_all_cores(keys, "_key")).mapInArrow(send, "_task int, _parcel binary")
         return parcels.repartitionById(tasks, F.col("_task")).groupBy("_task").applyInArrow(match, schema)
 
     def _side(self, side: DataFrame, number: int) -> DataFrame:
@@ -139,34 +139,20 @@ class ShortKeyJoin:
         for more in range(self.max_dist):
             ways = ways * (rest - more) / (more + 1)
             variants += F.when(F.col("_deleted") + more < self.max_dist, ways).otherwise(0)
-        sample, divided = materialize(keys.sample(_SAMPLE_FRACTION, seed=0)), []
+        sample, divided = materialize(self._seeded(keys).select("_key", "_group").sample(_SAMPLE_FRACTION, seed=0)), []
+        placed = "_key string, _group long, _start binary, _depth int, _deleted int"
         load = F.sum(variants / _SAMPLE_FRACTION).alias("_load")
         while True:
-            loads = self._in_groups(sample, divided).rollup("_group").agg(load)
+            loads = sample.mapInArrow(self._grouping(divided), placed).rollup("_group").agg(load)
             large = dict(loads.where(F.col("_group").isNull() | (F.col("_load") > _MOST_GROUP_VARIANTS)).collect())
             total = large.pop(None, 1)
             if not large or _FIRST_DEPTH + len(divided) > self.longest:
                 return divided, total
             divided.append(list(large))
 
-    def _in_groups(self, keys: DataFrame, divided: Sequence[Sequence[int]]) -> DataFrame:
-        """One row for each start that a key's variants have, with the fewest characters ``_deleted`` to get it."""
-        start, deleted, skipped, padded = map(F.col, ("_start", "_deleted", "_skipped", "_padded"))
-        group, at = F.xxhash64(start, *self.within), F.col("_depth") + deleted + 1
-        following = F.substring(padded, at + skipped, 1)
-        reached = F.rpad("_key", _FIRST_DEPTH + len(divided) + self.max_dist, _PADDING)
-        rows = keys.withColumns({"_padded": reached, "_start": F.lit(""), "_depth": F.lit(0), "_deleted": F.lit(0)})
-        for applies in [*[F.lit(True)] * _FIRST_DEPTH, *(group.isin(*groups) for groups in divided)]:
-            skips = F.sequence(F.lit(0), F.when(applies, self.max_dist - deleted).otherwise(0))
-            rows = (
-                rows.withColumn("_skipped", F.explode(skips))
-                .where((skipped == 0) | ~F.contains(F.substring(padded, at, skipped), following))
-                .withColumns(
-                    {
-                        "_start": F.when(applies, F.concat(start, following)).otherwise(start),
-                        "_depth": F.col("_depth") + applies.cast("int"),
-                        "_deleted": deleted + skipped,
-                    }
-                )
-            )
-        return rows.withColumn("_group", group)
+    def _seeded(self, keys: DataFrame) -> DataFrame:
+        """Each key in the ``_group`` that ``within`` alone gives it."""
+        return keys.withColumn("_group", F.xxhash64(F.lit(0), *self.within)).drop(*self.within)
+
+    def _grouping(self, divided: Sequence[Sequence[int]]) -> Callable:
+        return partial(deletions.in_groups, max_dist=self.max_dist, first_depth=_FIRST_DEPTH, divided=divided)

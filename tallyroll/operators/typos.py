@@ -23,8 +23,7 @@ def unordered_pair() -> Column:
 
 def slips_by_program(records: DataFrame) -> DataFrame:
     """Per program and kind of slip, the typo alerts and the suspect IDs behind them."""
-    counts = _counts_with_program(records)
-    alerts = describe_side(typo_pairs(counts), seen_once(counts).select("id", "source"), 1)
+    alerts = typo_pairs(_counts_with_program(records), of_suspect=["source"])
     kind = slip_kind(F.col("id_1"), F.col("id_2"), F.col("distance"))
     return alerts.groupBy(F.col("source_1").alias("source"), kind.alias("kind")).agg(
         F.count("*").alias("alerts"), F.count_distinct("id_1").alias("suspect_ids")

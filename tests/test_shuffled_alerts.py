@@ -24,3 +24,9 @@ def test_review_priority_shuffles_alerts_only_to_meet_the_decisions(spark, no_br
     found, shuffled = with_rows_shuffled(spark, lambda: rows(audit.review_priority(spark, dense_dir)))
     assert bag(found) == bag(sql_rows(dense_dir, audit_sql.REVIEW_PRIORITY))
     assert 0 < shuffled < 1.5 * ALERTS
+
+
+def test_typo_kinds_counts_alerts_where_they_are_found(spark, no_broadcast, dense_dir):
+    found, shuffled = with_rows_shuffled(spark, lambda: rows(audit.typo_kinds(spark, dense_dir)))
+    assert bag(found) == bag(sql_rows(dense_dir, audit_sql.TYPO_KINDS))
+    assert 0 < shuffled < ALERTS / 2
