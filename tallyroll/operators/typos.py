@@ -71,7 +71,9 @@ def most_urgent(records: DataFrame, decisions: DataFrame, per_program: int) -> D
 
 def linked_ids(counts: DataFrame) -> DataFrame:
     """The ``component`` of each valid ``id`` that a typo alert ties to another valid one."""
-    links = typo_pairs(identified(counts)).select("id_1", "id_2")
+    alerts = typo_pairs(identified(counts), of_target=["occurrences"])
+    # Two IDs that are both seen once have an alert each way, and these are one link.
+    links = alerts.where((F.col("occurrences_2") != 1) | (F.col("id_1") < F.col("id_2"))).select("id_1", "id_2")
     return connected_components(links).withColumnRenamed("node", "id")
 
 

@@ -2,6 +2,8 @@
 
 import pytest
 
+from tallyroll.operators import typos
+from tallyroll.operators.components import connected_components
 from tallyroll.plans import audit, audit_sql
 from tallyroll.vocabulary import KEEP_FIRST
 from tests.support import bag, decision_rows, roster_rows, rows, sql_rows, write_tables
@@ -30,3 +32,15 @@ def test_typo_kinds_counts_alerts_where_they_are_found(spark, no_broadcast, dens
     found, shuffled = with_rows_shuffled(spark, lambda: rows(audit.typo_kinds(spark, dense_dir)))
     assert bag(found) == bag(sql_rows(dense_dir, audit_sql.TYPO_KINDS))
     assert 0 < shuffled < ALERTS / 2
+
+
+def test_typo_clusters_links_mirrored_alerts_once(spark, dense_dir, monkeypatch):
+    links = []
+
+    def note_then_connect(edges):
+        links.extend(rows(edges))
+        return connected_components(edges)
+
+    monkeypatch.setattr(typos, "connected_components", note_then_connect)
+    assert bag(rows(audit.typo_clusters(spark, dense_dir))) == bag(sql_rows(dense_dir, audit_sql.TYPO_CLUSTERS))
+    assert len(links) == len({frozenset(link) for link in links}) == 100 * 99 // 2
