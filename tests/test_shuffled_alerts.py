@@ -1,10 +1,12 @@
 """How much the jobs on typo alerts shuffle when nothing is small enough to broadcast."""
 
+import random
+
 import pytest
 
-from tallyroll.operators import typos
+from tallyroll.operators import edit_distance, typos
 from tallyroll.operators.components import connected_components
-from tallyroll.plans import audit, audit_sql
+from tallyroll.plans import audit, audit_sql, upkeep, upkeep_sql
 from tallyroll.vocabulary import KEEP_FIRST
 from tests.support import bag, decision_rows, roster_rows, rows, sql_rows, write_tables
 from tests.test_shuffled_entries import with_rows_shuffled
@@ -12,6 +14,8 @@ from tests.test_shuffled_entries import with_rows_shuffled
 # Of a hundred IDs that are all near each other, 99 are seen once.
 ALERTS = 99 * 99
 
+SCATTERED_IDS = 1000
+
 
 @pytest.fixture(scope="module")
 def dense_dir(tmp_path_factory) -> str:
@@ -22,6 +26,17 @@ def dense_dir(tmp_path_factory) -> str:
     return write_tables(folder, roster_rows=roster_rows(*entries), alert_decisions=decision_rows(*decisions))
 
 
+@pytest.fixture
+def scattered_dir(tmp_path, monkeypatch) -> str:
+    """IDs of which a tenth have a neighbour, searched as millions of them are."""
+    monkeypatch.setattr(edit_distance, "_narrowest_piece", lambda *_: 4)
+    # All people and IDs are made up for the test.
+    ids = random.Random(0).sample(range(10**10, 10**11), SCATTERED_IDS - 50)
+    entries = [(1, f"PERSONA {n}", str(each)) for n, each in enumerate([*ids, *(n + 1 for n in ids[:50]), *ids[40:60]])]
+    decisions = [(str(ids[0]), str(ids[0] + 1), KEEP_FIRST), (str(ids[1]), str(ids[2]), KEEP_FIRST)]
+    return write_tables(tmp_path, roster_rows=roster_rows(*entries), alert_decisions=decision_rows(*decisions))
+
+
 def test_review_priority_shuffles_alerts_only_to_meet_the_decisions(spark, no_broadcast, dense_dir):
     found, shuffled = with_rows_shuffled(spark, lambda: rows(audit.review_priority(spark, dense_dir)))
     assert bag(found) == bag(sql_rows(dense_dir, audit_sql.REVIEW_PRIORITY))
@@ -44,3 +59,9 @@ def test_typo_clusters_links_mirrored_alerts_once(spark, dense_dir, monkeypatch)
     monkeypatch.setattr(typos, "connected_components", note_then_connect)
     assert bag(rows(audit.typo_clusters(spark, dense_dir))) == bag(sql_rows(dense_dir, audit_sql.TYPO_CLUSTERS))
     assert len(links) == len({frozenset(link) for link in links}) == 100 * 99 // 2
+
+
+def test_alert_queue_refresh_does_not_shuffle_a_row_per_start_of_an_id(spark, no_broadcast, scattered_dir):
+    found, shuffled = with_rows_shuffled(spark, lambda: rows(upkeep.alert_queue_refresh(spark, scattered_dir)))
+    assert bag(found) == bag(sql_rows(scattered_dir, upkeep_sql.ALERT_QUEUE_REFRESH))
+    assert 0 < shuffled < 10 * SCATTERED_IDS
