@@ -6,7 +6,7 @@ import pytest
 
 from tallyroll.operators import edit_distance, typos
 from tallyroll.operators.components import connected_components
-from tallyroll.plans import audit, audit_sql, upkeep, upkeep_sql
+from tallyroll.plans import audit, audit_sql, reports, reports_sql, upkeep, upkeep_sql
 from tallyroll.vocabulary import KEEP_FIRST
 from tests.support import bag, decision_rows, roster_rows, rows, sql_rows, write_tables
 from tests.test_shuffled_entries import with_rows_shuffled
@@ -65,3 +65,9 @@ def test_alert_queue_refresh_does_not_shuffle_a_row_per_start_of_an_id(spark, no
     found, shuffled = with_rows_shuffled(spark, lambda: rows(upkeep.alert_queue_refresh(spark, scattered_dir)))
     assert bag(found) == bag(sql_rows(scattered_dir, upkeep_sql.ALERT_QUEUE_REFRESH))
     assert 0 < shuffled < 10 * SCATTERED_IDS
+
+
+def test_quality_summary_does_not_shuffle_a_row_per_start_of_an_id(spark, no_broadcast, scattered_dir):
+    found, shuffled = with_rows_shuffled(spark, lambda: rows(reports.quality_summary(spark, scattered_dir)))
+    assert bag(found) == bag(sql_rows(scattered_dir, reports_sql.QUALITY_SUMMARY))
+    assert 0 < shuffled < 10 * SCATTERED_IDS
