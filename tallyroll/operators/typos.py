@@ -34,8 +34,7 @@ def best_matches(records: DataFrame) -> DataFrame:
     """For each suspect ID its likeliest target: same name, then fewest edits, then most entries."""
     names = materialize(names_of_ids(records))
     counts = materialize(count_names(names, F.min(blank_as_null("name")).alias("name")))
-    alerts = describe_side(typo_pairs(counts), seen_once(counts).select("id", "name"), 1)
-    alerts = describe_side(alerts, counts.select("id", "occurrences"), 2)
+    alerts = describe_side(typo_pairs(counts, of_target=["occurrences"]), seen_once(counts).select("id", "name"), 1)
     alerts = alerts.join(names.toDF("id_2", "name_1", "entries"), ["id_2", "name_1"], "left")
     same_name = F.col("entries").isNotNull()
     best = F.min_by(

@@ -71,3 +71,9 @@ def test_quality_summary_does_not_shuffle_a_row_per_start_of_an_id(spark, no_bro
     found, shuffled = with_rows_shuffled(spark, lambda: rows(reports.quality_summary(spark, scattered_dir)))
     assert bag(found) == bag(sql_rows(scattered_dir, reports_sql.QUALITY_SUMMARY))
     assert 0 < shuffled < 10 * SCATTERED_IDS
+
+
+def test_typo_best_match_shuffles_alerts_only_to_compare_names(spark, no_broadcast, dense_dir):
+    found, shuffled = with_rows_shuffled(spark, lambda: rows(audit.typo_best_match(spark, dense_dir)))
+    assert bag(found) == bag(sql_rows(dense_dir, audit_sql.TYPO_BEST_MATCH))
+    assert 0 < shuffled < 2.5 * ALERTS
