@@ -77,3 +77,9 @@ def test_typo_best_match_shuffles_alerts_only_to_compare_names(spark, no_broadca
     found, shuffled = with_rows_shuffled(spark, lambda: rows(audit.typo_best_match(spark, dense_dir)))
     assert bag(found) == bag(sql_rows(dense_dir, audit_sql.TYPO_BEST_MATCH))
     assert 0 < shuffled < 2.5 * ALERTS
+
+
+def test_unique_count_range_does_not_shuffle_a_row_per_start_of_an_id(spark, no_broadcast, scattered_dir):
+    found, shuffled = with_rows_shuffled(spark, lambda: rows(reports.unique_count_range(spark, scattered_dir)))
+    assert bag(found) == bag(sql_rows(scattered_dir, reports_sql.UNIQUE_COUNT_RANGE))
+    assert 0 < shuffled < 10 * SCATTERED_IDS
