@@ -6,7 +6,7 @@ import pytest
 
 from tallyroll.operators import edit_distance, typos
 from tallyroll.operators.components import connected_components
-from tallyroll.plans import audit, audit_sql, reports, reports_sql, upkeep, upkeep_sql
+from tallyroll.plans import audit, audit_sql, cycle, cycle_sql, reports, reports_sql, upkeep, upkeep_sql
 from tallyroll.vocabulary import KEEP_FIRST
 from tests.support import bag, decision_rows, roster_rows, rows, sql_rows, write_tables
 from tests.test_shuffled_entries import with_rows_shuffled
@@ -83,3 +83,9 @@ def test_unique_count_range_does_not_shuffle_a_row_per_start_of_an_id(spark, no_
     found, shuffled = with_rows_shuffled(spark, lambda: rows(reports.unique_count_range(spark, scattered_dir)))
     assert bag(found) == bag(sql_rows(scattered_dir, reports_sql.UNIQUE_COUNT_RANGE))
     assert 0 < shuffled < 10 * SCATTERED_IDS
+
+
+def test_report_participants_does_not_shuffle_a_row_per_start_of_an_id(spark, no_broadcast, scattered_dir):
+    found, shuffled = with_rows_shuffled(spark, lambda: rows(cycle.report_participants(spark, scattered_dir)))
+    assert bag(found) == bag(sql_rows(scattered_dir, cycle_sql.REPORT_PARTICIPANTS))
+    assert 0 < shuffled < 10 * SCATTERED_IDS
