@@ -4,22 +4,32 @@ In each step every node joins whichever of itself and its neighbours has the sma
 edges are rewritten between the groups so formed. A new hash per step shrinks any graph, long chains
 included, by a constant factor (Bögeholz, Brand and Todor, "In-database Connected Component
 Analysis", 2020). No step gathers the neighbours of a node, so a hub is only a hot join key.
+
+A dense graph has far more edges than nodes. Each task therefore first reduces its own edges to a forest
+(Lattanzi, Moseley, Suri and Vassilvitskii, "Filtering", 2011), and only that is stored and shuffled.
 """
 
+from functools import partial
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyroll.functions import forests
 from tallyroll.operators.joins import join_skewed
 from tallyroll.storage.scratch import discard, frees_scratch, materialize
 
+# These functions travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(forests)
+
 # Once contraction has left no more edges than this, one task finishes them in a fraction of a
 # second, where each further step would take several Spark jobs.
 SMALL_REMAINDER = 200_000
 
+# A task holds this much of its edges before it reduces them.
+_BYTES_THINNED_AT_ONCE = 32 * 2**20
+
 
 @frees_scratch
 def connected_components(edges: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
@@ -27,7 +37,7 @@ def connected_components(edges: DataFrame, small_remainder: int = SMALL_REMAINDE
 
     Edges have no direction. A node whose only edges lead to itself gets no row.
     """
-    edges = materialize(edges.toDF("a", "b").where(F.col("a") != F.col("b")))
+    edges = materialize(_thin(edges.toDF("a", "b").where(F.col("a") != F.col("b"))))
     levels = []
     for step in count():
         groups = materialize(_join_smallest_neighbour(edges, step))
@@ -43,6 +53,12 @@ def connected_components(edges: DataFrame, small_remainder: int = SMALL_REMAINDE
     return labels
 
 
+def _thin(edges: DataFrame) -> DataFrame:
+    """Edges with the same components, of which a task leaves about one for each node that it has seen."""
+    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return ordered.mapInArrow(partial(forests.thinned, size=_BYTES_THINNED_AT_ONCE), ordered.schema)
+
+
 def _join_smallest_neighbour(edges: DataFrame, step: int) -> DataFrame:
     ranked = [
         F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("node"))
@@ -70,18 +86,6 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame, **spreading) -> Da
 
 
 def _finish(edges: DataFrame) -> DataFrame:
-    """Label a remainder of checked size by hooking roots together and shortening the paths."""
-
-    def label(batches):
-        table = pa.Table.from_batches(list(batches))
-        ends = pa.concat_arrays(table["a"].chunks + table["b"].chunks).dictionary_encode()
-        first, second = np.split(ends.indices.to_numpy(), 2)
-        root = np.arange(len(ends.dictionary))
-        while (root[first] != root[second]).any():
-            low, high = np.sort([root[first], root[second]], axis=0)
-            np.minimum.at(root, high, low)
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch([ends.dictionary, ends.dictionary.take(root)], ["a", "b"])
-
-    return edges.coalesce(1).mapInArrow(label, edges.schema).toDF("node", "component")
+    """Label a remainder of checked size in one task."""
+    labels = edges.coalesce(1).mapInArrow(lambda batches: iter([forests.rooted(batches)]), edges.schema)
+    return labels.toDF("node", "component")

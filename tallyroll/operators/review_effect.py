@@ -65,12 +65,13 @@ def count_bounds(records: DataFrame) -> DataFrame:
     """
     ids = materialize(count_names(names_of_ids(records)))
     is_valid = is_valid_id("id")
-    stands_for_group = F.coalesce("component", "id") == F.col("id")
+    # One ID stands for each group. The others are only counted, where a join would shuffle all IDs.
+    merged = linked_ids(ids).where(F.col("component") != F.col("id")).select("component")
     at_most = F.when(is_valid, F.col("name_count")).otherwise(F.col("occurrences"))
-    return ids.join(linked_ids(ids), "id", "left").agg(
-        F.count("*").alias("reported"),
+    return ids.unionByName(merged, allowMissingColumns=True).agg(
+        F.count("occurrences").alias("reported"),
         F.count_if(is_valid).alias("valid_ids"),
-        F.count_if(is_valid & stands_for_group).alias("low_count"),
+        (F.count_if(is_valid) - F.count("component")).alias("low_count"),
         F.zeroifnull(F.sum(at_most)).alias("high_count"),
     )
 

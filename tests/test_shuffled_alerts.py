@@ -85,6 +85,12 @@ def test_unique_count_range_does_not_shuffle_a_row_per_start_of_an_id(spark, no_
     assert 0 < shuffled < 10 * SCATTERED_IDS
 
 
+def test_unique_count_range_shuffles_by_its_ids_and_not_by_their_links(spark, no_broadcast, dense_dir):
+    found, shuffled = with_rows_shuffled(spark, lambda: rows(reports.unique_count_range(spark, dense_dir)))
+    assert found == sql_rows(dense_dir, reports_sql.UNIQUE_COUNT_RANGE) == [(100, 100, 1, 100)]
+    assert 0 < shuffled < ALERTS / 2
+
+
 def test_report_participants_does_not_shuffle_a_row_per_start_of_an_id(spark, no_broadcast, scattered_dir):
     found, shuffled = with_rows_shuffled(spark, lambda: rows(cycle.report_participants(spark, scattered_dir)))
     assert bag(found) == bag(sql_rows(scattered_dir, cycle_sql.REPORT_PARTICIPANTS))
